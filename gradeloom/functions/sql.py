@@ -1,0 +1,28 @@
+"""Helpers for composing expression text."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | bool | int | float | Iterable) -> str:
+    """A Python value as a SQL literal; a collection becomes an array."""
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    if isinstance(value, float):
+        return f"{float(value)!r}D"
+    if isinstance(value, int):
+        return str(value).upper()
+    return f"array({', '.join(map(literal, value))})"
+
+
+def identifier(name: str) -> str:
+    """A column name, quoted so that dots and spaces are part of it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Expression texts as columns, for methods such as ``agg`` that do not take text."""
+    return [F.expr(expression) for expression in expressions]

@@ -1,0 +1,136 @@
+"""Fitting one effect per person and one per item, as in a Rasch model or a two-way layout.
+
+There are as many unknowns as people and items, too many for a library that keeps coefficients on
+one machine. Here they stay in a table. A sweep takes a Newton step for all people at once and then
+for all items, each a join and a sum. Plain sweeps creep, so every sweep starts from the blend of
+the recent results whose steps cancel best (Anderson, "Iterative Procedures for Nonlinear Integral
+Equations", 1965); that takes only the dot products of those steps.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, Observation
+
+from gradeloom.functions.sql import exprs, literal
+from gradeloom.workspace import materialize, materialize_all
+
+MAX_SWEEPS = 200
+
+# How many recent sweeps are blended.
+_MEMORY = 8
+
+
+@dataclass(frozen=True)
+class Family:
+    """How an observation depends on ``score``, the sum of its person's and its item's effect.
+
+    Attributes:
+        mean: The expected outcome of one trial, as an expression in ``score``.
+        variance: The variance of one trial, as an expression in ``mean``.
+        max_step: The longest step that cannot overshoot.
+    """
+
+    mean: str
+    variance: str
+    max_step: float
+
+
+LEAST_SQUARES = Family(mean="score", variance="1D", max_step=1e300)
+LOGISTIC = Family(mean="1 / (1 + exp(-score))", variance="mean * (1 - mean)", max_step=1.0)
+
+
+def fit_effects(
+    observations: DataFrame, family: Family, tolerance: float = 1e-7
+) -> tuple[DataFrame, DataFrame]:
+    """Minimize the negative log-likelihood plus half the sum of all squared effects.
+
+    ``observations`` has a non-null ``person`` and ``item`` of any type, a number of ``trials`` and
+    their summed ``outcome``. It is read three times. Returns the ``effect`` of each ``person`` and
+    that of each ``item``, once no effect moves by more than ``tolerance`` in a sweep (relative to
+    its size, if that exceeds 1).
+    """
+    names = materialize_all(**{side: _number(observations, side) for side in ("person", "item")})
+    links = materialize(
+        observations.join(names["person"], "person")
+        .join(names["item"], "item")
+        .selectExpr("person_id", "item_id", "trials", "outcome")
+    )
+    start = ("0D AS effect", "array() AS results", "array() AS steps")
+    people, items = (names[side].selectExpr(f"{side}_id AS id", *start) for side in names)
+    products = np.zeros((0, 0))
+    for _ in range(MAX_SWEEPS):
+        moved_people = _step(links, "person", people, items, family)
+        moved_items = _step(links, "item", items, moved_people, family)
+        kept = min(len(products), _MEMORY - 1)
+        state, progress = _save(moved_people.unionByName(moved_items), kept + 1)
+        settled = (progress["longest"] or 0) <= tolerance
+        if settled:
+            weights = [1.0]
+        else:
+            products = _remember(products[:kept, :kept], [progress[f"dot_{n}"] for n in range(kept + 1)])
+            weights = _blend(products)
+        effect = " + ".join(f"{literal(weight)} * results[{n}]" for n, weight in enumerate(weights))
+        state = state.selectExpr("*", f"{effect} AS effect")
+        people, items = state.where("side = 'person'"), state.where("side = 'item'")
+        if settled:
+            return _name(people, names["person"], "person"), _name(items, names["item"], "item")
+    raise RuntimeError(f"the effects did not settle within {MAX_SWEEPS} sweeps")
+
+
+def _number(observations: DataFrame, side: str) -> DataFrame:
+    members = observations.selectExpr(side).distinct()
+    return members.selectExpr(side, f"monotonically_increasing_id() AS {side}_id")
+
+
+def _name(effects: DataFrame, names: DataFrame, side: str) -> DataFrame:
+    numbered = effects.selectExpr(f"id AS {side}_id", "effect")
+    return names.join(numbered, f"{side}_id").selectExpr(side, "effect")
+
+
+def _step(links: DataFrame, side: str, own: DataFrame, other: DataFrame, family: Family) -> DataFrame:
+    """Move every effect of one side by a Newton step, the other side standing still."""
+    key, other_key = ("person_id", "item_id") if side == "person" else ("item_id", "person_id")
+    own = own.withColumnRenamed("id", key)
+    limit = literal(family.max_step)
+    return (
+        links.join(other.selectExpr(f"id AS {other_key}", "effect AS other_effect"), other_key)
+        .join(own, key)
+        .selectExpr(key, "trials", "outcome", "effect + other_effect AS score", f"{family.mean} AS mean")
+        .groupBy(key)
+        .agg(*exprs("sum(outcome - trials * mean) AS pull", f"sum(trials * {family.variance}) AS weight"))
+        .join(own, key)
+        .selectExpr(
+            f"'{side}' AS side",
+            f"{key} AS id",
+            f"greatest(-{limit}, least({limit}, (pull - effect) / (weight + 1))) AS step",
+            "effect + step AS effect",
+            f"slice(array(effect + step) || results, 1, {_MEMORY}) AS results",
+            f"slice(array(step) || steps, 1, {_MEMORY}) AS steps",
+        )
+    )
+
+
+def _save(state: DataFrame, remembered: int) -> tuple[DataFrame, dict]:
+    """Store a sweep's result, measuring on the way its longest step and its steps' dot products."""
+    progress = Observation()
+    dots = (f"sum(step * steps[{n}]) AS dot_{n}" for n in range(remembered))
+    measured = state.observe(progress, *exprs("max(abs(step) / greatest(1, abs(effect))) AS longest", *dots))
+    return materialize(measured.drop("step", "effect")), progress.get
+
+
+def _remember(earlier: np.ndarray, newest: list[float]) -> np.ndarray:
+    """The dot products of the recent steps, newest first. A step that grew discards the others."""
+    if len(earlier) and newest[0] > earlier[0, 0]:
+        return np.array([[newest[0]]])
+    products = np.pad(earlier, (1, 0))
+    products[0, :] = products[:, 0] = newest
+    return products
+
+
+def _blend(products: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, under which the recent steps add up to the shortest one."""
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-10 * np.eye(len(lengths)), 1 / lengths) / lengths
+    return weights / weights.sum()
