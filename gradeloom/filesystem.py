@@ -1,5 +1,6 @@
 """The few Hadoop file system calls that DataFrame readers and writers do not offer."""
 
+import re
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -10,10 +11,10 @@ def _locate(context: SparkContext, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
-def to_uri(context: SparkContext, path: str) -> str:
-    """``path`` as an absolute URI, resolved the way Spark resolves it."""
+def arrow_uri(context: SparkContext, path: str) -> str:
+    """``path`` resolved the way Spark resolves it, as a URI that Arrow's file systems open."""
     system, location = _locate(context, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def is_file(context: SparkContext, path: str) -> bool:

@@ -10,7 +10,7 @@ Equations", 1965); that takes only the dot products of those steps.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 
 from gradeloom.functions.sql import exprs, literal
 from gradeloom.workspace import materialize, materialize_all
@@ -63,7 +63,8 @@ def fit_effects(
         moved_people = _step(links, "person", people, items, family)
         moved_items = _step(links, "item", items, moved_people, family)
         kept = min(len(products), _MEMORY - 1)
-        state, progress = _save(moved_people.unionByName(moved_items), kept + 1)
+        state = materialize(moved_people.unionByName(moved_items).drop("step", "effect"))
+        progress = _measure(state, kept + 1)
         settled = (progress["longest"] or 0) <= tolerance
         if settled:
             weights = [1.0]
@@ -111,12 +112,10 @@ def _step(links: DataFrame, side: str, own: DataFrame, other: DataFrame, family:
     )
 
 
-def _save(state: DataFrame, remembered: int) -> tuple[DataFrame, dict]:
-    """Store a sweep's result, measuring on the way its longest step and its steps' dot products."""
-    progress = Observation()
-    dots = (f"sum(step * steps[{n}]) AS dot_{n}" for n in range(remembered))
-    measured = state.observe(progress, *exprs("max(abs(step) / greatest(1, abs(effect))) AS longest", *dots))
-    return materialize(measured.drop("step", "effect")), progress.get
+def _measure(state: DataFrame, remembered: int) -> Row:
+    """The longest step of the last sweep, and its steps' dot products with the remembered ones."""
+    dots = (f"sum(steps[0] * steps[{n}]) AS dot_{n}" for n in range(remembered))
+    return state.selectExpr("max(abs(steps[0]) / greatest(1, abs(results[0]))) AS longest", *dots).first()
 
 
 def _remember(earlier: np.ndarray, newest: list[float]) -> np.ndarray:

@@ -28,7 +28,9 @@ def cluster_profiles(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.selectExpr("*", "0 AS cluster", "profile AS centre")
     points = profiles.select(array_to_vector("profile").alias("features"))
-    centres = [centre.tolist() for centre in KMeans(k=groups, seed=seed).fit(points).clusterCenters()]
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than groups.
+    model = KMeans(k=groups, seed=seed, solver="row").fit(points)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     distances = ", ".join(
         " + ".join(f"pow(profile[{n}] - {literal(value)}, 2)" for n, value in enumerate(centre))
         for centre in centres

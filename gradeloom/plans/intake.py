@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sinks.stored_table import store
+from gradeloom.sources.folders import read_course_folders
 from gradeloom.sources.tables import CourseTables
-from gradeloom.sources.uploads import Uploads, decode_files, read_course_folders
+from gradeloom.sources.uploads import Uploads, decode_files
 from gradeloom.workspace import materialize, output_folder
 
 

@@ -1,7 +1,8 @@
 """Conventions of a term that are the same for every course."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Literal
 
@@ -51,5 +52,21 @@ class Policy:
         if self.percent_reading not in ("decimal", "digits"):
             raise ValueError(f"unknown percent reading {self.percent_reading!r}")
 
+    def to_json(self) -> str:
+        """The policy as a JSON object, as it is recorded beside the grades."""
+        return json.dumps(asdict(self), default=str)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Policy":
+        """The policy that a JSON object describes; attributes left out keep their defaults."""
+        readers = {
+            "version_digits": lambda found: {name: tuple(found[name]) for name in found},
+            "questions": tuple,
+            "week_start": date.fromisoformat,
+            "moved_days": lambda found: {int(day): found[day] for day in found},
+        }
+        given = json.loads(text)
+        return cls(**given | {name: readers[name](given[name]) for name in readers.keys() & given})
+
 
 DEFAULT_POLICY = Policy()

@@ -6,7 +6,6 @@ only streams finished blocks into place.
 """
 
 import posixpath
-import re
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -38,15 +37,17 @@ def write_text_files(blocks: DataFrame, root: str, order: Sequence[str] = ("bloc
     ``offset`` and ``length`` of its bytes.
     """
     receipt = _fields(blocks.drop("text")).add("offset", "long").add("length", "long")
-    write = partial(_write_blocks, root=_root_uri(blocks, root), receipt=to_arrow_schema(receipt))
+    uri = filesystem.arrow_uri(blocks.sparkSession.sparkContext, root)
+    write = partial(_write_blocks, root=uri, receipt=to_arrow_schema(receipt))
     arranged = blocks.repartition("file").sortWithinPartitions("file", *order)
     return materialize(arranged.mapInArrow(write, receipt))
 
 
 def read_back(receipts: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` that the written files hold at the place of each receipt."""
-    read = partial(_read_blocks, root=_root_uri(receipts, root))
-    cores = receipts.sparkSession.sparkContext.defaultParallelism
+    context = receipts.sparkSession.sparkContext
+    read = partial(_read_blocks, root=filesystem.arrow_uri(context, root))
+    cores = context.defaultParallelism
     schema = _fields(receipts).add("content", "binary")
     return receipts.repartition(cores, "file", "offset").mapInArrow(read, schema)
 
@@ -55,11 +56,6 @@ def _fields(table: DataFrame) -> StructType:
     return StructType(list(table.schema.fields))
 
 
-def _root_uri(table: DataFrame, root: str) -> str:
-    """``root`` as Arrow's file systems spell it."""
-    return re.sub(r"^s3a:", "s3:", filesystem.to_uri(table.sparkSession.sparkContext, root))
-
-
 def _write_blocks(
     batches: Iterator[pa.RecordBatch], root: str, receipt: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
