@@ -24,6 +24,7 @@ _COUNT = {"type": int, "metavar": "N"}
 _OPTIONS = {
     "policy": {"type": _read_policy, "metavar": "FILE", "help": "the term's conventions, as JSON"},
     "folders": {"metavar": "DIR", "help": "read uploads from DIR/<course_id>/"},
+    "attendance_sheets": {"metavar": "DIR", "help": "read filled-in forms from DIR/<course_id>/"},
     "run_at": _TIME | {"help": "the time that names the output"},
     "first_run_before": _TIME | {"help": "let a first run take the files older than this"},
     "late_from": _TIME | {"help": "when the grades were published"},

@@ -1,7 +1,5 @@
-"""Scalar functions, written as Spark SQL expression text.
+"""Scalar functions from columns to a column.
 
-Each takes column names or expression text and returns expression text for ``selectExpr``,
-``where`` or ``expr``. They use built-in functions only, and give null for input they cannot read
-instead of raising, also in ANSI mode. Text reaches the JVM in one call however long it is, where a
-``Column`` tree takes several calls per node; that keeps planning short for small courses.
+They use built-in Spark functions only, and give null for input that they cannot read instead of
+raising, also in ANSI mode.
 """

@@ -1,76 +1,90 @@
 """Wall-clock times. Nothing here depends on the session's time zone."""
 
-from gradeloom.functions.numbers import finite
-from gradeloom.functions.sql import literal
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gradeloom.functions.columns import first_match
+from gradeloom.functions.numbers import clip_magnitude
 from gradeloom.functions.text import piece
 from gradeloom.policy import Policy
 
-_ZONED_TIME = literal(r"(?s)\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d.{4}\z")
-_TIME_OF_DAY = literal(r"\A(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\z")
-_TWELVE_HOUR_TIME = literal(r"(?i)\A(?:0?[1-9]|1[0-2]):[0-5]\d [AP]M\z")
+_ZONED_TIME = r"(?s)\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d.{4}\z"
+_TIME_OF_DAY = r"\A(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\z"
+_TWELVE_HOUR_TIME = r"(?i)\A(?:0?[1-9]|1[0-2]):[0-5]\d [AP]M\z"
 
 # About 1,900 years. A longer period would overflow timestamps and decides nothing more.
 _LONGEST_PERIOD_SECONDS = 6e10
 
 
-def read_submitted_time(text: str) -> str:
+def wall_clock(moment: date) -> Column:
+    """A Python date or time as a timestamp without a zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def duration(seconds: Column | int) -> Column:
+    """A possibly fractional number of seconds as an interval."""
+    return F.expr("INTERVAL '1' SECOND") * seconds
+
+
+def bounded_duration(seconds: Column) -> Column:
+    """A finite number of seconds of any size as an interval that can be added to a time."""
+    return duration(clip_magnitude(seconds, _LONGEST_PERIOD_SECONDS))
+
+
+def read_submitted_time(text: Column) -> Column:
     """``2022-10-11 10:20:00 EDT`` as a timestamp; the zone is cut off and not applied."""
-    return f"IF({text} RLIKE {_ZONED_TIME}, try_cast(left({text}, 19) AS TIMESTAMP_NTZ), NULL)"
+    return F.when(text.rlike(_ZONED_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
-def read_time_of_day(text: str) -> str:
+def read_time_of_day(text: Column) -> Column:
     """``9:40`` or ``09:40:30`` as seconds since midnight."""
-    padded = f"concat({text}, ':00')"
-    hours, minutes, seconds = (f"try_cast({piece(padded, ':', n)} AS INT)" for n in (1, 2, 3))
-    return f"IF({text} RLIKE {_TIME_OF_DAY}, {hours} * 3600 + {minutes} * 60 + {seconds}, NULL)"
+    padded = F.concat(text, F.lit(":00"))
+    hours, minutes, seconds = (piece(padded, ":", n).try_cast("int") for n in (1, 2, 3))
+    return F.when(text.rlike(_TIME_OF_DAY), hours * 3600 + minutes * 60 + seconds)
 
 
-def time_of_day_text(seconds: str) -> str:
+def time_of_day_text(seconds: Column) -> Column:
     """Seconds since midnight as ``HH:mm:ss``."""
-    parts = f"{seconds} DIV 3600, {seconds} DIV 60 % 60, {seconds} % 60"
-    return f"IF({seconds} IS NULL, NULL, format_string('%02d:%02d:%02d', {parts}))"
+    on_some_day = wall_clock(date(2000, 1, 1)) + duration(seconds)
+    return F.substring_index(on_some_day.cast("string"), " ", -1)
 
 
-def read_hour(text: str) -> str:
+def read_hour(text: Column) -> Column:
     """The hour 0-23 of a twelve-hour time such as ``02:10 pm``."""
-    hour = f"try_cast({piece(text, ':', 1)} AS INT) % 12 + IF({text} RLIKE '[pP]', 12, 0)"
-    return f"IF({text} RLIKE {_TWELVE_HOUR_TIME}, {hour}, NULL)"
+    on_the_dial = piece(text, ":", 1).try_cast("int") % 12
+    afternoon = F.when(text.rlike("[pP]"), 12).otherwise(0)
+    return F.when(text.rlike(_TWELVE_HOUR_TIME), on_the_dial + afternoon)
 
 
-def slot_start(day: str, hour: str, policy: Policy) -> str:
+def slot_start(day: Column, hour: Column, policy: Policy) -> Column:
     """When the slot with this day number and hour begins, allowing for moved days."""
-    moves = " ".join(f"WHEN {planned} THEN {held}" for planned, held in policy.moved_days.items())
-    held_on = f"CASE {day} {moves} ELSE {day} END" if moves else day
-    return f"(TIMESTAMP_NTZ '{policy.week_start}' + INTERVAL '1' HOUR * ({held_on} * 24 + {hour}))"
+    moves = [(day == planned, held) for planned, held in policy.moved_days.items()]
+    held_on = first_match(moves).otherwise(day) if moves else day
+    return wall_clock(policy.week_start) + F.make_dt_interval(held_on, hour)
 
 
-def due_time(start: str, signed_out: str, policy: Policy) -> str:
+def due_time(start: Column, signed_out: Column, policy: Policy) -> Column:
     """When a student's work is due: at their sign-out on the slot's date, else at the slot's end.
 
     A sign-out after the end extends the slot, which is how staff grant extra time.
     """
-    midnight = f"CAST(CAST({start} AS DATE) AS TIMESTAMP_NTZ)"
-    slot_end = f"{start} + INTERVAL '{policy.slot_minutes}' MINUTE"
-    return f"IF({signed_out} IS NULL, {slot_end}, {midnight} + INTERVAL '1' SECOND * {signed_out})"
-
-
-def period(seconds: str) -> str:
-    """A possibly fractional number of seconds as an interval; a missing one is no time at all."""
-    limit = literal(_LONGEST_PERIOD_SECONDS)
-    bounded = f"greatest(-{limit}, least({limit}, coalesce({finite(seconds)}, 0D)))"
-    return f"(INTERVAL '1' SECOND * {bounded})"
+    slot_end = start + duration(policy.slot_minutes * 60)
+    sign_out = start.cast("date").cast("timestamp_ntz") + duration(signed_out)
+    return F.when(F.isnull(signed_out), slot_end).otherwise(sign_out)
 
 
-def seconds_past(time: str, cutoff: str) -> str:
+def seconds_past(time: Column, cutoff: Column) -> Column:
     """How many seconds ``time`` lies after ``cutoff``; null if it does not."""
-    return f"IF({time} > {cutoff}, timestampdiff(MICROSECOND, {cutoff}, {time}) / 1e6, NULL)"
+    return F.when(time > cutoff, F.timestamp_diff("MICROSECOND", cutoff, time) / 1e6)
 
 
-def period_number(time: str, minutes: int) -> str:
-    """The number of the ``minutes``-long period that holds ``time``; it never falls as time passes."""
-    return f"(timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', {time}) DIV {minutes})"
+def period_number(time: Column, minutes: int) -> Column:
+    """The number of the ``minutes``-long period that holds ``time``; it rises as time passes."""
+    return F.floor(F.timestamp_diff("MINUTE", wall_clock(date.min), time) / minutes)
 
 
-def run_stamp(time: str) -> str:
+def run_stamp(time: Column) -> Column:
     """A timestamp as ``yyyyMMddTHHmmss``, the prefix of output names."""
-    return f"translate(left(CAST({time} AS STRING), 19), ' -:', 'T')"
+    return F.translate(F.substring(time.cast("string"), 1, 19), " -:", "T")

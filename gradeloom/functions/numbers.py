@@ -1,73 +1,89 @@
 """Reading numbers from text, and the arithmetic that turns scores into points."""
 
-from gradeloom.functions.sql import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Two grades that differ by no more than this are the same grade.
 GRADE_TOLERANCE = 1e-9
 
 _NUMBER = r"-?[0-9]{1,9}(?:\.[0-9]{1,9})?"
-_PLAIN_NUMBER = literal(rf"\A *{_NUMBER} *\z")
-_PERCENT = literal(rf"\A *{_NUMBER} *+%? *\z")
-_DECIMAL = literal(r"\A *[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)? *\z")
-_WHOLE = literal(r"\A[0-9]{1,18}\z")
+_PLAIN_NUMBER = rf"\A *{_NUMBER} *\z"
+_PERCENT = rf"\A *{_NUMBER} *+%? *\z"
+_DECIMAL = r"\A *[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)? *\z"
+_WHOLE = r"\A[0-9]{1,18}\z"
 
 
-def finite(value: str) -> str:
+def finite(value: Column) -> Column:
     """A double, with NaN and the infinities turned into null."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def read_points(text: str) -> str:
+def read_points(text: Column) -> Column:
     """A gradebook cell as a double; null for notes such as ``EX`` or ``7,5``."""
-    return f"IF({text} RLIKE {_PLAIN_NUMBER}, try_cast({text} AS DOUBLE), NULL)"
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
 
 
-def read_decimal(text: str) -> str:
+def read_decimal(text: Column) -> Column:
     """A decimal number of any length as a double; spreadsheets may write it with an exponent."""
-    return f"IF({text} RLIKE {_DECIMAL}, {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
-def read_whole_number(text: str) -> str:
+def read_whole_number(text: Column) -> Column:
     """Text of 1 to 18 digits and nothing else as a bigint."""
-    return f"IF({text} RLIKE {_WHOLE}, try_cast({text} AS BIGINT), NULL)"
+    return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
 
 
-def read_percent(text: str, reading: str = "decimal") -> str:
+def read_percent(text: Column, reading: str = "decimal") -> Column:
     """Score text such as ``87.5%`` as an exact decimal number of percent.
 
     Percents stay decimal until the last division, so totals do not depend on the order in which
     rows are summed. The ``digits`` reading ignores everything but digits, the point and sign too.
     """
     if reading == "digits":
-        digits = f"regexp_replace({text}, '[^0-9]', '')"
-        return f"CAST({read_whole_number(digits)} AS DECIMAL(18, 0))"
-    return f"IF({text} RLIKE {_PERCENT}, try_cast(replace({text}, '%') AS DECIMAL(18, 9)), NULL)"
+        return read_whole_number(F.regexp_replace(text, "[^0-9]", "")).cast("decimal(18, 0)")
+    return F.when(text.rlike(_PERCENT), F.substring_index(text, "%", 1).try_cast("decimal(18, 9)"))
 
 
-def as_fraction(percent: str, problems: str = "1") -> str:
+def as_fraction(percent: Column, problems: Column | int = 1) -> Column:
     """A percent, or a sum of percents over ``problems`` problems, as a fraction of full marks."""
-    return f"try_divide(CAST({percent} AS DOUBLE), 100 * {problems})"
+    return F.try_divide(percent.cast("double"), F.lit(problems * 100))
 
 
-def unit_ratio(score: str, maximum: str) -> str:
+def unit_ratio(score: Column, maximum: Column) -> Column:
     """``score / maximum`` kept within 0..1.
 
     Out of a maximum of 0, a positive score is full marks, a negative one nothing, and 0 no grade.
     """
-    return f"""CASE
-        WHEN {finite(score)} IS NULL OR {finite(maximum)} IS NULL THEN NULL
-        WHEN {maximum} <> 0 THEN {clip_unit(f"try_divide({score}, {maximum})")}
-        WHEN {score} > 0 THEN 1D
-        WHEN {score} < 0 THEN 0D
-    END"""
+    return (
+        F.when(F.isnull(finite(score)) | F.isnull(finite(maximum)), None)
+        .when(maximum != 0, clip_unit(F.try_divide(score, maximum)))
+        .when(score > 0, 1.0)
+        .when(score < 0, 0.0)
+    )
 
 
-def clip_unit(value: str) -> str:
+def clip_unit(value: Column) -> Column:
     """A double kept within 0..1. Null stays null, which ``least`` and ``greatest`` would lose."""
-    return f"CASE WHEN {value} <= 0 THEN 0D WHEN {value} > 1 THEN 1D ELSE {value} END"
+    return F.when(value <= 0, 0.0).when(value > 1, 1.0).otherwise(value)
+
+
+def clip_magnitude(value: Column, limit: float) -> Column:
+    """A non-null double kept within ``-limit``..``limit``."""
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), value))
+
+
+def same_grade(one: Column, other: Column) -> Column:
+    """Whether two grades are equal up to rounding noise; null if either is missing."""
+    return F.abs(one - other) <= GRADE_TOLERANCE
+
+
+def higher_grade(one: Column, other: Column) -> Column:
+    """Whether ``one`` exceeds ``other`` by more than rounding noise; null if either is missing."""
+    return one - other > GRADE_TOLERANCE
 
 
-def student_number_text(value: str) -> str:
+def student_number_text(value: Column) -> Column:
     """A student number that a spreadsheet turned into a double, as plain digits again."""
-    whole = f"CAST(try_cast(rint({value}) AS BIGINT) AS STRING)"
-    return f"IF({value} < {literal(2.0**63)}, {whole}, NULL)"
+    return F.when(value < 2.0**63, F.rint(value).try_cast("bigint").cast("string"))

@@ -1,86 +1,108 @@
 """Codes and marks that are hidden in free text, and text that goes into files."""
 
-from gradeloom.functions.sql import literal
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gradeloom.functions.columns import first_match, nth
 from gradeloom.policy import Policy
 
-_PRESENT_MARK = literal(r"(?i)\A(?:y|true\z|1(?:\.0+)?\z)")
-_QUIZ_FILE_NAME = literal(r"\A[0-9]{1,2}\.[0-9]{1,2}\.")
-_ASSIGNMENT_ID = literal(r"\(([0-9]{6})\)")
-_NEEDS_QUOTES = literal(r'[",\r\n]')
-_UNSAFE_IN_FILE_NAME = literal(r"[/:\\\x00-\x1f]")
+_PRESENT_MARK = r"(?i)\A(?:y|true\z|1(?:\.0+)?\z)"
+_QUIZ_FILE_NAME = r"\A[0-9]{1,2}\.[0-9]{1,2}\."
+_ASSIGNMENT_ID = r"\(([0-9]{6})\)"
+_UNSAFE_IN_FILE_NAME = r"[/:\\\x00-\x1f]"
 
+# Common file systems allow 255 bytes, which has to leave room for an extension.
+_LONGEST_FILE_NAME_BYTES = 240
 
-def piece(text: str, separator: str, number: int) -> str:
+
+def piece(text: Column, separator: str, number: int) -> Column:
     """Piece ``number`` (from 1) of a text that is known to have that many."""
-    head = f"substring_index({text}, {literal(separator)}, {number})"
-    return head if number == 1 else f"substring_index({head}, {literal(separator)}, -1)"
+    head = F.substring_index(text, separator, number)
+    return head if number == 1 else F.substring_index(head, separator, -1)
 
 
-def quiz_file_name(path: str) -> str:
+def quiz_file_name(path: Column) -> Column:
     """The last part of a path if it reads ``<day>.<hour>.<version>...``, else null."""
-    name = f"substring_index({path}, '/', -1)"
-    return f"IF({name} RLIKE {_QUIZ_FILE_NAME}, {name}, NULL)"
+    name = F.substring_index(path, "/", -1)
+    return F.when(name.rlike(_QUIZ_FILE_NAME), name)
 
 
-def quiz_version(path: str) -> str:
+def quiz_version(path: Column) -> Column:
     """The version that a quiz file's name states."""
     return piece(quiz_file_name(path), ".", 3)
 
 
-def assigned_version(student_number: str, policy: Policy) -> str:
+def slot_name(day: Column, hour: Column) -> Column:
+    """The name ``<day>.<hour>`` that sections which meet at the same time share."""
+    return F.concat(day.cast("string"), F.lit("."), hour.cast("string"))
+
+
+def assigned_version(student_number: Column, policy: Policy) -> Column:
     """The quiz version that a student has to sit, by the last digit of their number."""
-    choices = " ".join(
-        f"WHEN {digit} THEN {literal(version)}"
-        for version, digits in policy.version_digits.items()
-        for digit in digits
-    )
-    return f"CASE pmod({student_number}, 10) {choices} END"
+    digit = F.pmod(student_number, 10)
+    versions = policy.version_digits.items()
+    return first_match((digit.isin(list(digits)), version) for version, digits in versions)
 
 
-def is_present(mark: str) -> str:
+def is_present(mark: Column) -> Column:
     """Whether a hand-entered mark says present: ``y...``, ``true`` or ``1``. Never null."""
-    return f"coalesce({mark} RLIKE {_PRESENT_MARK}, FALSE)"
+    return mark.rlike(_PRESENT_MARK).eqNullSafe(True)
 
 
-def question_number(title: str, policy: Policy) -> str:
+def question_number(title: Column, policy: Policy) -> Column:
     """The index in ``policy.questions`` of the first name that a title contains, in any case."""
-    patterns = (literal(rf"(?i)\Q{name}\E") for name in policy.questions)
-    choices = " ".join(f"WHEN {title} RLIKE {name} THEN {n}" for n, name in enumerate(patterns))
-    return f"CASE {choices} END"
+    names = enumerate(policy.questions)
+    return first_match((title.rlike(_in_any_case(name)), number) for number, name in names)
 
 
-def question_name(number: str, policy: Policy) -> str:
+def question_name(number: Column, policy: Policy) -> Column:
     """The standard question with this index."""
-    return f"get({literal(policy.questions)}, {number})"
+    return nth(policy.questions, number)
+
+
+def without_question_names(title: Column, policy: Policy) -> Column:
+    """A title with a space in place of each standard question's name."""
+    return F.regexp_replace(title, "|".join(map(_in_any_case, policy.questions)), " ")
 
 
-def practical_code(sections: str, policy: Policy) -> str:
+def practical_code(sections: Column, policy: Policy) -> Column:
     """The first practical, such as ``PRA0102``, in a gradebook's list of sections."""
-    return f"nullif(regexp_extract({sections}, {literal(policy.practical_pattern)}, 1), '')"
+    return _first_group(sections, policy.practical_pattern)
 
 
-def assignment_id(header: str) -> str:
+def assignment_id(header: Column) -> Column:
     """The first six digits in parentheses in a gradebook header; null if it is no assignment."""
-    return f"nullif(regexp_extract({header}, {_ASSIGNMENT_ID}, 1), '')"
+    return _first_group(header, _ASSIGNMENT_ID)
 
 
-def fold_email(email: str) -> str:
+def fold_email(email: Column) -> Column:
     """An email without surrounding spaces and with A-Z in lower case."""
-    return f"translate(trim({email}), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def csv_line(*fields: str) -> str:
+def csv_line(*fields: Column) -> Column:
     """Text fields as one CSV line with its line break. Null is written as an empty field."""
-    quoted = (
-        f"""IF({field} RLIKE {_NEEDS_QUOTES},
-               concat('"', replace({field}, '"', '""'), '"'),
-               coalesce({field}, ''))"""
-        for field in fields
-    )
-    return f"concat(concat_ws(',', {', '.join(quoted)}), '\\n')"
+    empty, quote, doubled = F.lit(""), F.lit('"'), F.lit('""')
 
+    def written(field: Column) -> Column:
+        quoted = F.concat(quote, F.replace(field, quote, doubled), quote)
+        return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(field, empty))
 
-def safe_file_name(name: str) -> str:
+    return F.concat(F.concat_ws(",", *map(written, fields)), F.lit("\n"))
+
+
+def safe_file_name(name: Column) -> Column:
     """A name from the data that stays inside its folder and within common file name limits."""
-    cleaned = f"regexp_replace({name}, {_UNSAFE_IN_FILE_NAME}, '_')"
-    return f"IF(octet_length({name}) <= 240, {cleaned}, left({cleaned}, 60))"
+    cleaned = F.regexp_replace(name, _UNSAFE_IN_FILE_NAME, "_")
+    shortened = F.substring(cleaned, 1, _LONGEST_FILE_NAME_BYTES // 4)
+    return F.when(F.octet_length(name) <= _LONGEST_FILE_NAME_BYTES, cleaned).otherwise(shortened)
+
+
+def _in_any_case(name: str) -> str:
+    return rf"(?i)\Q{name}\E"
+
+
+def _first_group(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -1,9 +1,9 @@
 """Putting questions and courses on common scales, through the students whom they share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradeloom.functions.sql import exprs, literal
-from gradeloom.models.effects import LEAST_SQUARES, LOGISTIC, fit_effects
+from gradeloom.models.effects import LEAST_SQUARES, LOGISTIC, fit_item_effects
 from gradeloom.workspace import materialize
 
 
@@ -13,17 +13,17 @@ def rasch_items(responses: DataFrame) -> DataFrame:
     An item is one question in one quiz version of a course. ``pass_chance`` is the chance that a
     person of average ability passes it.
     """
+    item = F.struct("course_id", "version", "question").alias("item")
     observations = materialize(
-        responses.groupBy(*exprs("email AS person", "struct(course_id, version, question) AS item")).agg(
-            *exprs("count(*) AS trials", "count_if(score >= 1) AS outcome")
+        responses.groupBy(F.col("email").alias("person"), item).agg(
+            F.count("*").alias("trials"), F.count_if(F.col("score") >= 1).alias("outcome")
         )
     )
-    _, easiness = fit_effects(observations, LOGISTIC)
-    return (
-        observations.groupBy("item")
-        .agg(*exprs("sum(trials) AS responses", "sum(outcome) AS passes"))
-        .join(easiness, "item")
-        .selectExpr("item.*", "responses", "passes", "1 / (1 + exp(-effect)) AS pass_chance")
+    return fit_item_effects(observations, LOGISTIC).select(
+        "item.*",
+        F.col("trials").alias("responses"),
+        F.col("outcome").alias("passes"),
+        LOGISTIC.mean(F.col("effect")).alias("pass_chance"),
     )
 
 
@@ -33,17 +33,16 @@ def adjust_course_means(grades: DataFrame) -> DataFrame:
     ``adjusted_mean`` is what an average student would get in the course.
     """
     means = materialize(
-        grades.where("user_id IS NOT NULL")
-        .groupBy(*exprs("user_id AS person", "course_id AS item"))
-        .agg(*exprs("avg(fraction) AS fraction"))
-        .where("fraction IS NOT NULL")
+        grades.where(F.isnotnull("user_id"))
+        .groupBy(F.col("user_id").alias("person"), F.col("course_id").alias("item"))
+        .agg(F.avg("fraction").alias("fraction"))
+        .where(F.isnotnull("fraction"))
     )
-    overall = literal(means.selectExpr("coalesce(avg(fraction), 0D)").first()[0])
-    centred = means.selectExpr("person", "item", "1 AS trials", f"fraction - {overall} AS outcome")
-    _, leniency = fit_effects(centred, LEAST_SQUARES)
-    return (
-        means.groupBy("item")
-        .agg(*exprs("count(*) AS students", "avg(fraction) AS raw_mean"))
-        .join(leniency, "item")
-        .selectExpr("item AS course_id", "students", "raw_mean", f"{overall} + effect AS adjusted_mean")
+    overall = means.agg(F.avg("fraction")).first()[0] or 0.0
+    centred = means.withColumns({"trials": F.lit(1), "outcome": F.col("fraction") - overall})
+    return fit_item_effects(centred, LEAST_SQUARES).select(
+        F.col("item").alias("course_id"),
+        F.col("trials").alias("students"),
+        (overall + F.col("outcome") / F.col("trials")).alias("raw_mean"),
+        (overall + F.col("effect")).alias("adjusted_mean"),
     )

@@ -3,33 +3,34 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gradeloom.workspace import run_together
 
 FOLDS = 3
 
 
-def fold_of(key: str) -> str:
+def fold_of(key: str) -> Column:
     """The fold of a key. Equal keys share a fold, and new data moves no key to another one."""
-    return f"int(pmod(xxhash64({key}), {FOLDS}))"
+    return F.pmod(F.xxhash64(key), FOLDS).cast("int")
 
 
 def predict_out_of_fold(
-    rows: DataFrame, learn: Callable[[DataFrame, DataFrame], DataFrame], guess: str
+    rows: DataFrame, learn: Callable[[DataFrame, DataFrame], DataFrame], guess: Column
 ) -> DataFrame:
     """Add an ``estimate`` to all ``rows``, which have a ``fold`` and a possibly null ``label``.
 
     ``learn(examples, held_out)`` fits a model and returns ``held_out`` with its ``estimate``. Where
-    the other folds hold no example, the expression ``guess`` stands in. Folds are fitted side by side.
+    the other folds hold no example, ``guess`` stands in. Folds are fitted side by side.
     """
 
     def predict(fold: int) -> DataFrame:
-        examples = rows.where(f"fold <> {fold} AND label IS NOT NULL")
-        held_out = rows.where(f"fold = {fold}")
+        examples = rows.where((F.col("fold") != fold) & F.isnotnull("label"))
+        held_out = rows.where(F.col("fold") == fold)
         if examples.isEmpty():
-            return held_out.selectExpr("*", f"{guess} AS estimate")
-        return learn(examples, held_out).selectExpr(*rows.columns, "estimate")
+            return held_out.withColumn("estimate", guess)
+        return learn(examples, held_out).select(*rows.columns, "estimate")
 
     folds = run_together(rows.sparkSession, *(partial(predict, fold) for fold in range(FOLDS)))
     return reduce(DataFrame.union, folds)

@@ -7,12 +7,14 @@ the recent results whose steps cancel best (Anderson, "Iterative Procedures for
 Equations", 1965); that takes only the dot products of those steps.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gradeloom.functions.sql import exprs, literal
+from gradeloom.functions.numbers import clip_magnitude
 from gradeloom.workspace import materialize, materialize_all
 
 MAX_SWEEPS = 200
@@ -23,99 +25,106 @@ _MEMORY = 8
 
 @dataclass(frozen=True)
 class Family:
-    """How an observation depends on ``score``, the sum of its person's and its item's effect.
+    """How an observation depends on its score, the sum of its person's and its item's effect.
 
     Attributes:
-        mean: The expected outcome of one trial, as an expression in ``score``.
-        variance: The variance of one trial, as an expression in ``mean``.
+        mean: The expected outcome of one trial, given the score.
+        variance: The variance of one trial, given that mean.
         max_step: The longest step that cannot overshoot.
     """
 
-    mean: str
-    variance: str
+    mean: Callable[[Column], Column]
+    variance: Callable[[Column], Column]
     max_step: float
 
 
-LEAST_SQUARES = Family(mean="score", variance="1D", max_step=1e300)
-LOGISTIC = Family(mean="1 / (1 + exp(-score))", variance="mean * (1 - mean)", max_step=1.0)
+LEAST_SQUARES = Family(mean=lambda score: score, variance=lambda mean: F.lit(1.0), max_step=np.inf)
+LOGISTIC = Family(
+    mean=lambda score: 1 / (1 + F.exp(-score)),
+    variance=lambda mean: mean * (1 - mean),
+    max_step=1.0,
+)
 
 
-def fit_effects(
-    observations: DataFrame, family: Family, tolerance: float = 1e-7
-) -> tuple[DataFrame, DataFrame]:
+def fit_item_effects(observations: DataFrame, family: Family, tolerance: float = 1e-7) -> DataFrame:
     """Minimize the negative log-likelihood plus half the sum of all squared effects.
 
     ``observations`` has a non-null ``person`` and ``item`` of any type, a number of ``trials`` and
-    their summed ``outcome``. It is read three times. Returns the ``effect`` of each ``person`` and
-    that of each ``item``, once no effect moves by more than ``tolerance`` in a sweep (relative to
-    its size, if that exceeds 1).
+    their summed ``outcome``. It is read three times. Returns each item with those two sums and its
+    ``effect``, once no effect moves by more than ``tolerance`` in a sweep (relative to its size, if
+    that exceeds 1).
     """
     names = materialize_all(**{side: _number(observations, side) for side in ("person", "item")})
     links = materialize(
-        observations.join(names["person"], "person")
-        .join(names["item"], "item")
-        .selectExpr("person_id", "item_id", "trials", "outcome")
+        observations.join(names["person"].select("person", "person_id"), "person")
+        .join(names["item"].select("item", "item_id"), "item")
+        .select("person_id", "item_id", "trials", "outcome")
+    )
+    start = {"effect": F.lit(0.0), "results": F.array(), "steps": F.array()}
+    people, items = (
+        names[side].select(F.col(f"{side}_id").alias("id")).withColumns(start) for side in names
     )
-    start = ("0D AS effect", "array() AS results", "array() AS steps")
-    people, items = (names[side].selectExpr(f"{side}_id AS id", *start) for side in names)
     products = np.zeros((0, 0))
     for _ in range(MAX_SWEEPS):
         moved_people = _step(links, "person", people, items, family)
         moved_items = _step(links, "item", items, moved_people, family)
         kept = min(len(products), _MEMORY - 1)
-        state = materialize(moved_people.unionByName(moved_items).drop("step", "effect"))
-        progress = _measure(state, kept + 1)
-        settled = (progress["longest"] or 0) <= tolerance
+        state = materialize(moved_people.unionByName(moved_items).drop("effect"))
+        longest, *dots = _measure(state, kept + 1)
+        settled = (longest or 0) <= tolerance
         if settled:
             weights = [1.0]
         else:
-            products = _remember(products[:kept, :kept], [progress[f"dot_{n}"] for n in range(kept + 1)])
-            weights = _blend(products)
-        effect = " + ".join(f"{literal(weight)} * results[{n}]" for n, weight in enumerate(weights))
-        state = state.selectExpr("*", f"{effect} AS effect")
-        people, items = state.where("side = 'person'"), state.where("side = 'item'")
+            products = _remember(products[:kept, :kept], dots)
+            weights = _blend(products).tolist()
+        effect = sum(weight * F.get("results", n) for n, weight in enumerate(weights))
+        state = state.withColumn("effect", effect)
+        people, items = (state.where(F.col("side") == side) for side in names)
         if settled:
-            return _name(people, names["person"], "person"), _name(items, names["item"], "item")
+            return names["item"].join(items.withColumnRenamed("id", "item_id"), "item_id")
     raise RuntimeError(f"the effects did not settle within {MAX_SWEEPS} sweeps")
 
 
 def _number(observations: DataFrame, side: str) -> DataFrame:
-    members = observations.selectExpr(side).distinct()
-    return members.selectExpr(side, f"monotonically_increasing_id() AS {side}_id")
-
-
-def _name(effects: DataFrame, names: DataFrame, side: str) -> DataFrame:
-    numbered = effects.selectExpr(f"id AS {side}_id", "effect")
-    return names.join(numbered, f"{side}_id").selectExpr(side, "effect")
+    members = observations.groupBy(side).agg(
+        F.sum("trials").alias("trials"), F.sum("outcome").alias("outcome")
+    )
+    return members.withColumn(f"{side}_id", F.monotonically_increasing_id())
 
 
-def _step(links: DataFrame, side: str, own: DataFrame, other: DataFrame, family: Family) -> DataFrame:
+def _step(
+    links: DataFrame, side: str, own: DataFrame, other: DataFrame, family: Family
+) -> DataFrame:
     """Move every effect of one side by a Newton step, the other side standing still."""
     key, other_key = ("person_id", "item_id") if side == "person" else ("item_id", "person_id")
     own = own.withColumnRenamed("id", key)
-    limit = literal(family.max_step)
+    effect, trials = F.col("effect"), F.col("trials")
+    mean = family.mean(effect + F.col("other_effect"))
+    step = clip_magnitude((F.col("pull") - effect) / (F.col("weight") + 1), family.max_step)
     return (
-        links.join(other.selectExpr(f"id AS {other_key}", "effect AS other_effect"), other_key)
+        links.join(other.select("id", "effect").toDF(other_key, "other_effect"), other_key)
         .join(own, key)
-        .selectExpr(key, "trials", "outcome", "effect + other_effect AS score", f"{family.mean} AS mean")
         .groupBy(key)
-        .agg(*exprs("sum(outcome - trials * mean) AS pull", f"sum(trials * {family.variance}) AS weight"))
+        .agg(
+            F.sum(F.col("outcome") - trials * mean).alias("pull"),
+            F.sum(trials * family.variance(mean)).alias("weight"),
+        )
         .join(own, key)
-        .selectExpr(
-            f"'{side}' AS side",
-            f"{key} AS id",
-            f"greatest(-{limit}, least({limit}, (pull - effect) / (weight + 1))) AS step",
-            "effect + step AS effect",
-            f"slice(array(effect + step) || results, 1, {_MEMORY}) AS results",
-            f"slice(array(step) || steps, 1, {_MEMORY}) AS steps",
+        .select(
+            F.lit(side).alias("side"),
+            F.col(key).alias("id"),
+            (effect + step).alias("effect"),
+            F.slice(F.concat(F.array(effect + step), "results"), 1, _MEMORY).alias("results"),
+            F.slice(F.concat(F.array(step), "steps"), 1, _MEMORY).alias("steps"),
         )
     )
 
 
-def _measure(state: DataFrame, remembered: int) -> Row:
+def _measure(state: DataFrame, remembered: int) -> tuple:
     """The longest step of the last sweep, and its steps' dot products with the remembered ones."""
-    dots = (f"sum(steps[0] * steps[{n}]) AS dot_{n}" for n in range(remembered))
-    return state.selectExpr("max(abs(steps[0]) / greatest(1, abs(results[0]))) AS longest", *dots).first()
+    step = F.get("steps", 0)
+    longest = F.max(F.abs(step) / F.greatest(F.lit(1.0), F.abs(F.get("results", 0))))
+    return state.agg(longest, *(F.sum(step * F.get("steps", n)) for n in range(remembered))).first()
 
 
 def _remember(earlier: np.ndarray, newest: list[float]) -> np.ndarray:

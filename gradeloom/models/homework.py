@@ -4,102 +4,110 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradeloom.functions.numbers import as_fraction, clip_unit, read_percent
-from gradeloom.functions.sql import exprs
 from gradeloom.models.cross_fitting import fold_of, predict_out_of_fold
-from gradeloom.operators.keys import PERSON
+from gradeloom.operators.joins import look_up, with_match
+from gradeloom.operators.keys import COURSE, PERSON
 from gradeloom.workspace import materialize
 
 # Keeps a fit defined when there are few examples or two features agree.
 _RIDGE = 0.001
 
-# The models' inputs, over the columns of ``describe_homework``; all 0 for someone without homework.
-_FEATURES = (
-    "1D",
-    "mean_score",
-    "mean_score * mean_score",
-    "mean_score * log1p(answers)",
-    "log1p(answers)",
-    "full_share",
-    "zero_share",
-    "course_mean",
-    "answers / most_answers",
-    "exports / most_exports",
-)
+# The prediction where there is nothing to learn from.
+_EVEN_GUESS = 0.5
 
 
 def describe_homework(problem_scores: DataFrame) -> DataFrame:
-    """The ``homework`` features of each email with a readable score, relative to its course."""
+    """One row per email in the per-problem exports, with a column for each of the models' inputs.
+
+    Unreadable scores are missing, and the inputs are null for someone who has no other.
+    """
+    score = F.col("score")
     people = materialize(
-        problem_scores.where("email IS NOT NULL")
-        .selectExpr(
-            *PERSON,
-            "path",
-            f"{as_fraction(read_percent('score_raw'))} AS fraction",
-            f"{clip_unit('fraction')} AS score",
-        )
+        problem_scores.where(F.isnotnull("email"))
+        .withColumn("fraction", as_fraction(read_percent(F.col("score_raw"))))
+        .withColumn("score", clip_unit(F.col("fraction")))
         .groupBy(PERSON)
         .agg(
-            *exprs(
-                "count(score) AS answers",
-                "count(DISTINCT path) AS exports",
-                "avg(score) AS mean_score",
-                "avg(double(score = 1)) AS full_share",
-                "avg(double(score = 0)) AS zero_share",
-            )
+            F.count(score).alias("answers"),
+            F.count_distinct("path").alias("exports"),
+            F.avg(score).alias("mean_score"),
+            F.avg((score == 1).cast("double")).alias("full_share"),
+            F.avg((score == 0).cast("double")).alias("zero_share"),
         )
-        .where("answers > 0")
     )
-    courses = people.groupBy("course_id").agg(
-        *exprs("avg(mean_score) AS course_mean", "max(answers) AS most_answers", "max(exports) AS most_exports")
+    courses = people.groupBy(COURSE).agg(
+        F.avg("mean_score").alias("course_mean"),
+        F.max("answers").alias("most_answers"),
+        F.max("exports").alias("most_exports"),
+    )
+    mean_score, effort = F.col("mean_score"), F.log1p("answers")
+    features = {
+        "has_homework": F.lit(1.0),
+        "mean_score": mean_score,
+        "squared_score": mean_score * mean_score,
+        "score_by_effort": mean_score * effort,
+        "effort": effort,
+        "full_share": F.col("full_share"),
+        "zero_share": F.col("zero_share"),
+        "course_mean": F.col("course_mean"),
+        "share_answered": F.try_divide("answers", "most_answers"),
+        "share_handed_in": F.try_divide("exports", "most_exports"),
+    }
+    scored = F.col("answers") > 0
+    return look_up(people, courses, COURSE).select(
+        *PERSON, *(F.when(scored, value).alias(name) for name, value in features.items())
     )
-    return people.join(courses, "course_id").selectExpr(*PERSON, f"array({', '.join(_FEATURES)}) AS homework")
 
 
-def predict_totals(best_totals: DataFrame, problem_scores: DataFrame) -> DataFrame:
-    """The ``actual`` and ``predicted`` quiz total of everybody with a quiz total or with homework."""
+def predict_totals(best_totals: DataFrame, homework: DataFrame) -> DataFrame:
+    """The ``actual`` and ``predicted`` quiz total of everybody with a total or with homework."""
 
     def regress(examples: DataFrame, held_out: DataFrame) -> DataFrame:
-        model = LinearRegression(regParam=_RIDGE, solver="normal", predictionCol="estimate").fit(examples)
-        return model.transform(held_out)
+        regression = LinearRegression(regParam=_RIDGE, solver="normal", predictionCol="estimate")
+        return regression.fit(examples).transform(held_out)
 
-    labelled = (
-        best_totals.unionByName(problem_scores.selectExpr(*PERSON), allowMissingColumns=True)
-        .where("email IS NOT NULL")
-        .groupBy(PERSON)
-        .agg(*exprs(f"max({clip_unit('best_total')}) AS label"))
+    actuals = best_totals.select(*PERSON, clip_unit(F.col("best_total")).alias("label"))
+    people = _with_features(actuals, homework, "full")
+    return predict_out_of_fold(people, regress, F.lit(_EVEN_GUESS)).select(
+        *PERSON,
+        F.col("label").alias("actual"),
+        "fold",
+        clip_unit(F.col("estimate")).alias("predicted"),
     )
-    return predict_out_of_fold(_with_features(labelled, problem_scores), regress, "0.5D").selectExpr(
-        *PERSON, "label AS actual", "fold", f"{clip_unit('estimate')} AS predicted"
+
+
+def label_absences(enrolled: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Enrolled emails of courses where anybody submitted; ``label`` is 1 for those who did not."""
+    submitters = materialize(attempts.select(PERSON).distinct())
+    return (
+        with_match(enrolled.select(PERSON).distinct(), submitters, COURSE)
+        .join(submitters.withColumn("label", F.lit(0.0)), PERSON, "left")
+        .fillna(1.0, ["label"])
     )
 
 
-def predict_absences(enrolled: DataFrame, attempts: DataFrame, problem_scores: DataFrame) -> DataFrame:
-    """The ``risk`` that an enrolled email submits nothing, in courses where anybody submitted."""
+def predict_absences(labelled: DataFrame, homework: DataFrame) -> DataFrame:
+    """The ``risk`` that each of the people from ``label_absences`` submits nothing."""
 
     def classify(examples: DataFrame, held_out: DataFrame) -> DataFrame:
         model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(examples)
         return model.transform(held_out).withColumn("estimate", vector_to_array("probability")[1])
 
-    submitters = materialize(attempts.selectExpr(*PERSON, "0D AS label").distinct())
-    labelled = (
-        enrolled.selectExpr(*PERSON)
-        .distinct()
-        .join(submitters, PERSON, "left")
-        .join(submitters.selectExpr("course_id").distinct(), "course_id", "left_semi")
-        .fillna(1.0, ["label"])
-    )
-    return predict_out_of_fold(_with_features(labelled, problem_scores), classify, "0.5D").selectExpr(
-        *PERSON, "label = 1 AS no_submission", "fold", "estimate AS risk"
+    people = _with_features(labelled, homework, "left")
+    return predict_out_of_fold(people, classify, F.lit(_EVEN_GUESS)).select(
+        *PERSON,
+        (F.col("label") == 1).alias("no_submission"),
+        "fold",
+        F.col("estimate").alias("risk"),
     )
 
 
-def _with_features(labelled: DataFrame, problem_scores: DataFrame) -> DataFrame:
-    rows = labelled.join(describe_homework(problem_scores), PERSON, "left").selectExpr(
-        *PERSON,
-        "label",
-        f"{fold_of('course_id')} AS fold",
-        f"coalesce(homework, array_repeat(0D, {len(_FEATURES)})) AS homework",
+def _with_features(labelled: DataFrame, homework: DataFrame, how: str) -> DataFrame:
+    inputs = F.array(*(F.zeroifnull(name) for name in homework.columns if name not in PERSON))
+    people = labelled.join(homework, PERSON, how).select(
+        *PERSON, "label", fold_of("course_id").alias("fold"), inputs.alias("inputs")
     )
-    return materialize(rows).withColumn("features", array_to_vector("homework"))
+    return materialize(people).withColumn("features", array_to_vector("inputs"))

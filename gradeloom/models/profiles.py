@@ -2,42 +2,44 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gradeloom.functions.sql import exprs, literal
+from gradeloom.functions.columns import index_of, nth
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.workspace import materialize
 
 
 def skill_profiles(question_scores: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each email's mean score per question less the mean of those; 0 for a question never met."""
-    means = ", ".join(f"avg(scores[{n}])" for n in range(len(policy.questions)))
+    means = [F.avg(F.get("scores", n)) for n in range(len(policy.questions))]
+    questions_met = sum(mean.isNotNull().cast("int") for mean in means)
+    level = F.try_divide(sum(map(F.zeroifnull, means)), questions_met)
+    profile = F.transform("means", lambda mean: F.zeroifnull(mean - F.col("level")))
     return (
         question_scores.groupBy("email")
-        .agg(*exprs(f"array({means}) AS means"))
-        .selectExpr("*", "array_compact(means) AS met")
-        .where("size(met) > 0")
-        .selectExpr("*", "aggregate(met, 0D, (total, mean) -> total + mean) / size(met) AS level")
-        .selectExpr("email", "transform(means, mean -> coalesce(mean - level, 0D)) AS profile")
+        .agg(F.array(*means).alias("means"), level.alias("level"))
+        .where(F.isnotnull("level"))
+        .select("email", profile.alias("profile"))
     )
 
 
 def cluster_profiles(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Add each profile's k-means ``cluster``, of at most ``groups``, and that cluster's ``centre``."""
+    """Add each profile's k-means ``cluster``, of at most ``groups``, and its ``centre``."""
     profiles = materialize(profiles)
     if profiles.isEmpty():
-        return profiles.selectExpr("*", "0 AS cluster", "profile AS centre")
+        return profiles.withColumns({"cluster": F.lit(0), "centre": F.col("profile")})
     points = profiles.select(array_to_vector("profile").alias("features"))
     # Unlike the block solver, the row solver copes with fewer distinct profiles than groups.
     model = KMeans(k=groups, seed=seed, solver="row").fit(points)
     centres = [centre.tolist() for centre in model.clusterCenters()]
-    distances = ", ".join(
-        " + ".join(f"pow(profile[{n}] - {literal(value)}, 2)" for n, value in enumerate(centre))
-        for centre in centres
-    )
-    return profiles.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        "email",
-        "profile",
-        "int(array_position(distances, array_min(distances))) - 1 AS cluster",
-        f"{literal(centres)}[cluster] AS centre",
+    distances = F.col("distances")
+    return (
+        profiles.withColumn("distances", F.array(*map(_squared_distance, centres)))
+        .withColumn("cluster", index_of(F.array_min(distances), distances))
+        .select("email", "profile", "cluster", nth(centres, F.col("cluster")).alias("centre"))
     )
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return sum(F.pow(F.get("profile", n) - value, 2) for n, value in enumerate(centre))

@@ -4,9 +4,10 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradeloom.functions.sql import literal
-from gradeloom.functions.text import question_name, question_number
+from gradeloom.functions.columns import index_of
+from gradeloom.functions.text import question_name, question_number, without_question_names
 from gradeloom.models.cross_fitting import fold_of, predict_out_of_fold
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.workspace import materialize
@@ -27,36 +28,37 @@ def classify_titles(attempts: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
     def classify(examples: DataFrame, held_out: DataFrame) -> DataFrame:
         # The model gives chances only for the questions that occur, in ascending order.
-        seen = examples.selectExpr("sort_array(collect_set(label))").first()[0]
-        chances = (f"chances[{seen.index(n)}]" if n in seen else "0D" for n in range(size))
+        seen = sorted(examples.agg(F.collect_set("label")).first()[0])
+        chance_of = {label: F.get("chances", place) for place, label in enumerate(seen)}
+        chances = (chance_of.get(label, F.lit(0.0)) for label in range(size))
         return (
             NaiveBayes(smoothing=_SMOOTHING)
             .fit(examples)
             .transform(held_out)
             .withColumn("chances", vector_to_array("probability"))
-            .selectExpr("*", f"array({', '.join(chances)}) AS estimate")
+            .withColumn("estimate", F.array(*chances))
         )
 
-    names = literal("(?i)" + "|".join(rf"\Q{name}\E" for name in policy.questions))
+    title = F.col("problem_title")
     titles = materialize(
-        attempts.where("problem_title IS NOT NULL")
-        .selectExpr("problem_title")
+        attempts.where(title.isNotNull())
+        .select(title)
         .distinct()
-        .selectExpr(
-            "problem_title",
-            f"{question_number('problem_title', policy)} AS label",
-            f"{fold_of('problem_title')} AS fold",
-            f"regexp_replace(problem_title, {names}, ' ') AS text",
+        .select(
+            title,
+            question_number(title, policy).alias("label"),
+            fold_of("problem_title").alias("fold"),
+            without_question_names(title, policy).alias("text"),
         )
     )
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False)
     counts = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS)
     described = counts.transform(words.transform(titles))
-    likeliest = "int(array_position(estimate, array_max(estimate))) - 1"
-    return predict_out_of_fold(described, classify, literal([1 / size] * size)).selectExpr(
-        "problem_title",
-        f"{question_name('label', policy)} AS question",
+    confidence = F.array_max("estimate")
+    return predict_out_of_fold(described, classify, F.lit([1 / size] * size)).select(
+        title,
+        question_name(F.col("label"), policy).alias("question"),
         "fold",
-        f"{question_name(likeliest, policy)} AS predicted",
-        "array_max(estimate) AS confidence",
+        question_name(index_of(confidence, F.col("estimate")), policy).alias("predicted"),
+        confidence.alias("confidence"),
     )

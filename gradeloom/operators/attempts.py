@@ -1,77 +1,113 @@
 """The raw attempt log: typing its rows and finding the files that cannot be graded."""
 
-from pyspark.sql import DataFrame
+from enum import IntEnum
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gradeloom.functions.clock import read_submitted_time, slot_start
+from gradeloom.functions.columns import first_match, nth
 from gradeloom.functions.numbers import as_fraction, read_percent
-from gradeloom.functions.sql import exprs, literal
 from gradeloom.functions.text import piece, quiz_file_name
-from gradeloom.operators.keys import FILE, PERSON
+from gradeloom.operators.joins import look_up
+from gradeloom.operators.keys import FILE, PERSON, SITTING
 from gradeloom.policy import DEFAULT_POLICY, Policy
 
-# Why a file is rejected, gravest first. A ``fault_no`` is an index into this list.
-FAULTS = ("bad_name", "unknown_version", "bad_score", "bad_time", "bad_time_out")
+# What parsing and grading need of the log. Spark cannot prune the columns of a stream's batches.
+GRADED_COLUMNS = [*SITTING, "row_no", "problem_id", "score_raw", "submitted_raw"]
+
+
+class Fault(IntEnum):
+    """Why a file is rejected. The lower the number, the graver the fault."""
 
-FAULT_REASON = f"get({literal(FAULTS)}, fault_no)"
+    BAD_NAME = 0
+    UNKNOWN_VERSION = 1
+    BAD_SCORE = 2
+    BAD_TIME = 3
+    BAD_TIME_OUT = 4
 
-# The fault of an attempt that has been joined to its submitter's attendance.
-FAULT_WITH_ATTENDANCE = f"coalesce(own_fault_no, IF(bad_time_out, {FAULTS.index('bad_time_out')}, NULL))"
+
+def fault_reason(fault: Column) -> Column:
+    """What reports call a ``Fault``, such as ``bad_score``."""
+    return nth((member.name.lower() for member in Fault), fault)
+
+
+def parse_file_names(rows: DataFrame) -> DataFrame:
+    """Add the ``day``, ``hour`` and ``version`` that each row's ``path`` states, or nulls."""
+    day, hour, version = (piece(F.col("file_name"), ".", number) for number in (1, 2, 3))
+    return (
+        rows.withColumn("file_name", quiz_file_name(F.col("path")))
+        .withColumns({"day": day.cast("int"), "hour": hour.cast("int"), "version": version})
+        .drop("file_name")
+    )
 
 
 def parse_attempts(attempts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add typed values to every attempt; what cannot be read is null.
 
     ``day``, ``hour``, ``version`` and ``slot_start`` come from the file name. ``percent`` is the
-    exact score and ``score`` its fraction. ``own_fault_no`` is the row's gravest fault, if any.
+    exact score and ``score`` its fraction. ``fault`` is the row's gravest ``Fault``, if any.
     """
-    faulty = {
-        "bad_name": "day IS NULL",
-        "unknown_version": f"NOT array_contains({literal(policy.version_digits)}, version)",
-        "bad_score": "percent IS NULL",
-        "bad_time": "submitted_at IS NULL",
+    typed = {
+        "slot_start": slot_start(F.col("day"), F.col("hour"), policy),
+        "percent": read_percent(F.col("score_raw"), policy.percent_reading),
+        "submitted_at": read_submitted_time(F.col("submitted_raw")),
     }
-    faults = " ".join(f"WHEN {test} THEN {FAULTS.index(name)}" for name, test in faulty.items())
-    return parse_file_names(attempts).selectExpr(
-        "*",
-        f"{slot_start('day', 'hour', policy)} AS slot_start",
-        f"{read_percent('score_raw', policy.percent_reading)} AS percent",
-        f"{read_submitted_time('submitted_raw')} AS submitted_at",
-        f"{as_fraction('percent')} AS score",
-        f"CASE {faults} END AS own_fault_no",
+    fault = (
+        _name_fault(policy)
+        .when(F.isnull("percent"), Fault.BAD_SCORE)
+        .when(F.isnull("submitted_at"), Fault.BAD_TIME)
+    )
+    return (
+        parse_file_names(attempts)
+        .withColumns(typed)
+        .withColumns({"score": as_fraction(F.col("percent")), "fault": fault})
     )
 
 
-def parse_file_names(rows: DataFrame) -> DataFrame:
-    """Add the ``day``, ``hour`` and ``version`` that each row's ``path`` states, or nulls."""
-    return rows.selectExpr(
-        "*",
-        f"{quiz_file_name('path')} AS file_name",
-        f"CAST({piece('file_name', '.', 1)} AS INT) AS day",
-        f"CAST({piece('file_name', '.', 2)} AS INT) AS hour",
-        f"{piece('file_name', '.', 3)} AS version",
-    ).drop("file_name")
-
-
-def inspect_files(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+def inspect_files(
+    parsed: DataFrame, lines: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """One row per quiz file, with the ``reason`` to reject it or null.
 
     One faulty row rejects its whole file, so that a file is never half applied. An unreadable
-    sign-out time in the attendance ``lines`` is a fault of every attempt by that person.
+    sign-out time in the attendance ``lines`` is a fault of every attempt by that person. Only a
+    summary of each sitting is shuffled, and file names are read once per file.
     """
-    unclear = lines.where("bad_time_out").selectExpr(*PERSON, "bad_time_out").distinct()
-    first_rows = [
-        f"min(IF(fault_no = {fault_no}, row_no, NULL))" for fault_no in range(len(FAULTS))
-    ]
-    return (
-        parsed.join(unclear, PERSON, "left")
-        .selectExpr(*FILE, "row_no", f"{FAULT_WITH_ATTENDANCE} AS fault_no")
+    row, first_row = F.col("row_no"), F.col("first_row")
+    sittings = parsed.groupBy(SITTING).agg(
+        F.count("*").alias("rows"),
+        F.min(row).alias("first_row"),
+        F.min(F.when(F.isnull("percent"), row)).alias("first_bad_score"),
+        F.min(F.when(F.isnull("submitted_at"), row)).alias("first_bad_time"),
+    )
+    unclear = lines.where("bad_time_out").select(*PERSON, "bad_time_out").distinct()
+    files = (
+        look_up(sittings, unclear, PERSON, "left")
         .groupBy(FILE)
         .agg(
-            *exprs(
-                "min(fault_no) AS fault_no",
-                "count(*) AS file_rows",
-                f"coalesce({', '.join(first_rows)}) AS first_bad_row",
-            )
+            F.sum("rows").alias("file_rows"),
+            F.min(first_row).alias("first_row"),
+            F.min("first_bad_score").alias("first_bad_score"),
+            F.min("first_bad_time").alias("first_bad_time"),
+            F.min(F.when(F.col("bad_time_out"), first_row)).alias("first_bad_time_out"),
         )
-        .selectExpr(*FILE, f"{FAULT_REASON} AS reason", "file_rows", "first_bad_row")
     )
+    row_faults = {
+        "first_bad_score": Fault.BAD_SCORE,
+        "first_bad_time": Fault.BAD_TIME,
+        "first_bad_time_out": Fault.BAD_TIME_OUT,
+    }
+    name_fault = _name_fault(policy)
+    row_fault = first_match((F.isnotnull(first), fault) for first, fault in row_faults.items())
+    return parse_file_names(files).select(
+        *FILE,
+        fault_reason(F.coalesce(name_fault, row_fault)).alias("reason"),
+        "file_rows",
+        F.coalesce(F.when(name_fault.isNotNull(), first_row), *row_faults).alias("first_bad_row"),
+    )
+
+
+def _name_fault(policy: Policy) -> Column:
+    known = F.col("version").isin(list(policy.version_digits))
+    return F.when(F.isnull("day"), Fault.BAD_NAME).when(~known, Fault.UNKNOWN_VERSION)

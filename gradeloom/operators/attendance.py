@@ -1,11 +1,12 @@
 """Hand-entered quiz attendance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gradeloom.functions.clock import read_time_of_day, time_of_day_text
-from gradeloom.functions.sql import exprs
 from gradeloom.functions.text import assigned_version, is_present
-from gradeloom.operators.keys import PERSON
+from gradeloom.operators.joins import look_up
+from gradeloom.operators.keys import PERSON, SHEET
 from gradeloom.policy import DEFAULT_POLICY, Policy
 
 
@@ -15,19 +16,22 @@ def parse_lines(attendance: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     The sign-out time comes as seconds since midnight (``signed_out``) and as text (``time_out``).
     ``bad_time_out`` marks lines where staff wrote something else in its place.
     """
-    return attendance.selectExpr(
-        "*",
-        f"{is_present('present_raw')} AS present",
-        f"{assigned_version('student_num', policy)} AS assigned_version",
-        f"{read_time_of_day('time_out_raw')} AS signed_out",
-        f"{time_of_day_text('signed_out')} AS time_out",
-        "signed_out IS NULL AND coalesce(time_out_raw, '') <> '' AS bad_time_out",
-    )
+    entered, signed_out = F.col("time_out_raw"), F.col("signed_out")
+    typed = {
+        "present": is_present(F.col("present_raw")),
+        "assigned_version": assigned_version(F.col("student_num"), policy),
+        "signed_out": read_time_of_day(entered),
+    }
+    derived = {
+        "time_out": time_of_day_text(signed_out),
+        "bad_time_out": (entered != "").eqNullSafe(True) & signed_out.isNull(),
+    }
+    return attendance.withColumns(typed).withColumns(derived)
 
 
 def every_line(lines: DataFrame) -> DataFrame:
     """What the rules need of each parsed line. Audits use this, to show every disagreement."""
-    return lines.selectExpr(
+    return lines.select(
         *PERSON, "present", "student_num", "assigned_version", "signed_out", "bad_time_out"
     )
 
@@ -39,37 +43,39 @@ def deciding_lines(lines: DataFrame) -> DataFrame:
     the latest decides. However often a person is listed, at most one line per mark, version and
     kind of deadline is left, which bounds the fan-out of the join with their attempts.
     """
+    stayed = F.isnull("signed_out").alias("stayed")
     return (
-        lines.where("email IS NOT NULL")
-        .groupBy(*exprs(*PERSON, "present", "assigned_version", "signed_out IS NULL AS stayed"))
-        .agg(*exprs("max(signed_out) AS signed_out", "max(bad_time_out) AS bad_time_out"))
+        lines.groupBy(*PERSON, "present", "assigned_version", stayed)
+        .agg(F.max("signed_out").alias("signed_out"), F.max("bad_time_out").alias("bad_time_out"))
         .drop("stayed")
     )
 
 
 def weighted_lines(lines: DataFrame) -> DataFrame:
-    """One row per group of parsed lines that the rules treat alike, with their number in ``lines``."""
-    return (
-        lines.where("email IS NOT NULL")
-        .groupBy(*PERSON, "present", "assigned_version", "signed_out")
-        .agg(*exprs("max(bad_time_out) AS bad_time_out", "count(*) AS lines"))
+    """One row per group of parsed lines that the rules treat alike; see ``count_verdicts``."""
+    return lines.groupBy(*PERSON, "present", "assigned_version", "signed_out").agg(
+        F.max("bad_time_out").alias("bad_time_out"), F.count("*").alias("lines")
     )
 
 
+def count_verdicts(condition: Column) -> Column:
+    """Count the attempts judged against ``weighted_lines`` as if every line had been used."""
+    return F.sum(F.when(condition, F.coalesce("lines", F.lit(1))).otherwise(0))
+
+
 def summarize_sheets(lines: DataFrame, attempts: DataFrame) -> DataFrame:
     """Count each sheet's parsed lines, and the marks that the submissions contradict."""
-    submitters = attempts.selectExpr(*PERSON).distinct().selectExpr("*", "TRUE AS submitted")
+    submitters = attempts.select(PERSON).distinct().withColumn("submitted", F.lit(True))
+    present, submitted = F.col("present"), F.isnotnull("submitted")
     return (
-        lines.join(submitters, PERSON, "left")
-        .groupBy("course_id", "sheet")
+        look_up(lines, submitters, PERSON, "left")
+        .groupBy(SHEET)
         .agg(
-            *exprs(
-                "count(*) AS listed",
-                "count_if(present) AS present",
-                "count(signed_out) AS signed_out",
-                "count_if(bad_time_out) AS bad_time_outs",
-                "count_if(present AND submitted IS NULL) AS present_no_attempt",
-                "count_if(NOT present AND submitted) AS absent_with_attempt",
-            )
+            F.count("*").alias("listed"),
+            F.count_if(present).alias("present"),
+            F.count("signed_out").alias("signed_out"),
+            F.count_if("bad_time_out").alias("bad_time_outs"),
+            F.count_if(present & ~submitted).alias("present_no_attempt"),
+            F.count_if(~present & submitted).alias("absent_with_attempt"),
         )
     )

@@ -4,12 +4,23 @@ A per-problem export has a row per email and problem, and a totals export a row
 first reduced to one row per *person* (that email or login), and are handled alike from there on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import as_fraction, read_percent, unit_ratio
-from gradeloom.functions.sql import exprs
 from gradeloom.operators.gradebook import IDENTITY, attach_emails, student_rows
-from gradeloom.operators.keys import CELL, FILE, LOGIN, PERSON, STUDENT_ROW
+from gradeloom.operators.joins import look_up, without_match
+from gradeloom.operators.keys import (
+    ANSWER,
+    CELL,
+    COURSE,
+    FILE,
+    LOGIN,
+    PERSON,
+    SITTING,
+    STUDENT_ROW,
+)
 from gradeloom.policy import DEFAULT_POLICY, Policy
 
 PER_PROBLEM = "per_problem"
@@ -18,123 +29,100 @@ TOTALS = "totals"
 _EXPORT = [*FILE, "kind"]
 
 
-def list_exports(problem_scores: DataFrame, total_scores: DataFrame) -> DataFrame:
-    """Each export's ``kind``, ``export_rows`` and number of ``problems``.
+def inspect_exports(
+    problem_scores: DataFrame, total_scores: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each export's ``kind``, ``export_rows`` and number of ``problems``, and its ``fault`` if any.
 
-    A file that occurs in both tables is a per-problem export.
+    An unreadable score or a repeated key is a fault of the whole export, since there is no telling
+    which value was meant. A file that occurs in both tables is a per-problem export.
     """
-    per_problem = problem_scores.groupBy(FILE).agg(
-        *exprs("count(*) AS problem_rows", "count(DISTINCT problem_id) AS problems")
+    rows = F.col("rows")
+    repeated_answer = F.max((rows > 1) & F.isnotnull("email") & F.isnotnull("problem_id"))
+    per_problem = (
+        problem_scores.groupBy(ANSWER)
+        .agg(F.count("*").alias("rows"), F.max(_percent(policy).isNull()).alias("unreadable"))
+        .groupBy(FILE)
+        .agg(
+            F.lit(PER_PROBLEM).alias("kind"),
+            F.sum(rows).alias("export_rows"),
+            F.count_distinct("problem_id").alias("problems"),
+            F.when(F.max("unreadable"), "bad_score")
+            .when(repeated_answer, "repeated_key")
+            .alias("fault"),
+        )
     )
-    totals = total_scores.groupBy(FILE).agg(*exprs("count(*) AS total_rows"))
-    return per_problem.join(totals, FILE, "full").selectExpr(
-        *FILE,
-        f"IF(problem_rows IS NULL, '{TOTALS}', '{PER_PROBLEM}') AS kind",
-        "coalesce(problem_rows, total_rows) AS export_rows",
-        "problems",
+    totals = total_scores.groupBy(FILE).agg(
+        F.lit(TOTALS).alias("kind"),
+        F.count("*").alias("export_rows"),
+        F.when(F.count_distinct("user_id") < F.count("user_id"), "repeated_key").alias("fault"),
     )
+    only_totals = without_match(totals, problem_scores, FILE)
+    return per_problem.unionByName(only_totals, allowMissingColumns=True)
 
 
 def person_results(
     problem_scores: DataFrame, total_scores: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per export and person, with their result and the faults found in their rows.
+    """One row per export and person, with their result, provided that the export has no fault.
 
     The result is a summed ``percent`` in a per-problem export and a ``fraction`` in a totals one.
     """
     per_problem = (
-        problem_scores.selectExpr(
-            *FILE,
-            "email AS person",
-            "problem_id",
-            f"{read_percent('score_raw', policy.percent_reading)} AS percent",
-        )
-        .groupBy(*FILE, "person")
-        .agg(
-            *exprs(
-                f"'{PER_PROBLEM}' AS kind",
-                "sum(IF(problem_id IS NULL, NULL, percent)) AS percent",
-                "count(percent) < count(*) AS bad_score",
-                "person IS NOT NULL AND count(DISTINCT problem_id) < count(problem_id) AS repeated",
-            )
-        )
+        problem_scores.where(F.isnotnull("problem_id"))
+        .groupBy(SITTING)
+        .agg(F.sum(_percent(policy)).alias("percent"))
+        .withColumnRenamed("email", "person")
+        .withColumn("kind", F.lit(PER_PROBLEM))
     )
     totals = (
-        total_scores.where("user_id IS NOT NULL")
-        .groupBy(*exprs(*FILE, "user_id AS person"))
-        .agg(
-            *exprs(
-                f"'{TOTALS}' AS kind",
-                f"max({unit_ratio('total_score', 'max_points')}) AS fraction",
-                "FALSE AS bad_score",
-                "count(*) > 1 AS repeated",
-            )
-        )
+        total_scores.groupBy(*FILE, F.col("user_id").alias("person"))
+        .agg(F.max(unit_ratio(F.col("total_score"), F.col("max_points"))).alias("fraction"))
+        .withColumn("kind", F.lit(TOTALS))
     )
     return per_problem.unionByName(totals, allowMissingColumns=True)
 
 
-def judge_runs(resolved_runs: DataFrame, exports: DataFrame, results: DataFrame) -> DataFrame:
-    """Give every run with a resolved column its export's ``kind`` and a final ``status``.
-
-    An unreadable score or a repeated key refuses the whole run, since there is no telling which
-    value was meant.
-    """
-    faults = (
-        results.where("bad_score OR repeated")
-        .groupBy(_EXPORT)
-        .agg(*exprs("IF(max(bad_score), 'bad_score', 'repeated_key') AS fault"))
+def judge_runs(resolved_runs: DataFrame, exports: DataFrame) -> DataFrame:
+    """Give every run with a resolved column its export's ``kind`` and a final ``status``."""
+    status = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.isnull("kind"), "unknown_export")
+        .otherwise(F.coalesce("fault", F.lit("ok")))
     )
-    return (
-        resolved_runs.join(exports.join(faults, _EXPORT, "left"), FILE, "left")
-        .selectExpr(
-            "run_id",
-            *_EXPORT,
-            "run_at",
-            "col_no",
-            "header",
-            "points_possible",
-            "problems",
-            "coalesce(export_rows, 0) AS export_rows",
-            """CASE
-                WHEN status <> 'ok' THEN status
-                WHEN kind IS NULL THEN 'unknown_export'
-                ELSE coalesce(fault, 'ok')
-            END AS status""",
-        )
+    return look_up(resolved_runs, exports, FILE, "left").select(
+        "run_id",
+        *_EXPORT,
+        "run_at",
+        "col_no",
+        "header",
+        "points_possible",
+        "problems",
+        F.zeroifnull("export_rows").alias("export_rows"),
+        status.alias("status"),
     )
 
 
 def recipients(gradebook: DataFrame, roster: DataFrame) -> DataFrame:
     """Student rows with the ``person`` that each ``kind`` of export knows them as."""
-    by_email = attach_emails(gradebook, roster).selectExpr(
-        *STUDENT_ROW, *IDENTITY, f"'{PER_PROBLEM}' AS kind", "email AS person", "email", "roster_row"
+    by_email = (
+        attach_emails(gradebook, roster)
+        .select(*STUDENT_ROW, *IDENTITY, "email", "roster_row")
+        .withColumns({"kind": F.lit(PER_PROBLEM), "person": F.col("email")})
     )
-    by_login = student_rows(gradebook).selectExpr(
-        *STUDENT_ROW, *IDENTITY, f"'{TOTALS}' AS kind", "user_id AS person"
+    by_login = (
+        student_rows(gradebook)
+        .select(*STUDENT_ROW, *IDENTITY)
+        .withColumns({"kind": F.lit(TOTALS), "person": F.col("user_id")})
     )
     return by_email.unionByName(by_login, allowMissingColumns=True)
 
 
-_POINTS = f"coalesce(fraction, {as_fraction('percent', 'problems')}) * points_possible"
-
-
 def import_rows(runs: DataFrame, results: DataFrame, students: DataFrame) -> DataFrame:
     """The import table of each accepted run: all ``recipients``, blank where there is no result."""
-    return (
-        students.join(runs, ["course_id", "kind"])
-        .join(results, [*_EXPORT, "person"], "left")
-        .selectExpr(
-            "run_id",
-            "course_id",
-            "kind",
-            "row_no",
-            "roster_row",
-            *IDENTITY,
-            "email",
-            "header",
-            f"{_POINTS} AS points",
-        )
+    listed = students.join(runs, [*COURSE, "kind"])
+    return look_up(listed, results, [*_EXPORT, "person"], "left").select(
+        "run_id", *COURSE, "kind", "row_no", "roster_row", *IDENTITY, "email", "header", _points()
     )
 
 
@@ -142,11 +130,19 @@ def graded_cells(runs: DataFrame, results: DataFrame, students: DataFrame) -> Da
     """Just the cells that each accepted run gives points, taking a student's highest result."""
     return (
         results.join(runs, _EXPORT)
-        .selectExpr("run_id", "course_id", "col_no", "kind", "person", f"{_POINTS} AS points")
-        .join(students, ["course_id", "kind", "person"])
+        .select("run_id", *COURSE, "col_no", "kind", "person", _points())
+        .join(students, [*COURSE, "kind", "person"])
         .groupBy("run_id", *CELL)
-        .agg(*exprs("max(points) AS points"))
-        .where("points IS NOT NULL")
+        .agg(F.max("points").alias("points"))
+        .where(F.isnotnull("points"))
+    )
+
+
+def summarize_runs(runs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each judged run's outcome; ``graded`` counts the ``graded_cells`` of an accepted one."""
+    graded = F.when(F.col("status") == "ok", F.zeroifnull("count")).alias("graded")
+    return runs.join(cells.groupBy("run_id").count(), "run_id", "left").select(
+        "run_id", *_EXPORT, "export_rows", "status", graded
     )
 
 
@@ -154,32 +150,36 @@ def unmatched_people(
     problem_scores: DataFrame, total_scores: DataFrame, gradebook: DataFrame, roster: DataFrame
 ) -> DataFrame:
     """People in exports whose results reach no gradebook student, with the ``cause``."""
-    logins = student_rows(gradebook).selectExpr(*LOGIN).distinct().selectExpr("*", "TRUE AS arrives")
+    logins = student_rows(gradebook).select(LOGIN).distinct().withColumn("arrives", F.lit(True))
     emails = (
-        roster.join(logins, LOGIN, "left")
+        look_up(roster, logins, LOGIN, "left")
         .groupBy(PERSON)
-        .agg(*exprs("count(arrives) > 0 AS arrives"))
+        .agg((F.count("arrives") > 0).alias("arrives"))
     )
 
     def lost(source: str, scores: DataFrame, key: str, known: DataFrame, unknown: str) -> DataFrame:
+        people = scores.groupBy(*FILE, key).agg(F.count("*").alias("export_rows"))
+        cause = (
+            F.when(F.isnull(key), "no_key")
+            .when(F.isnull("arrives"), unknown)
+            .otherwise("not_in_gradebook")
+        )
         return (
-            scores.groupBy(*FILE, key)
-            .agg(*exprs("count(*) AS export_rows"))
-            .join(known, ["course_id", key], "left")
-            .where("arrives IS NOT TRUE")
-            .selectExpr(
-                f"'{source}' AS source",
-                *FILE,
-                f"{key} AS person",
-                f"""CASE
-                    WHEN {key} IS NULL THEN 'no_key'
-                    WHEN arrives IS NULL THEN '{unknown}'
-                    ELSE 'not_in_gradebook'
-                END AS cause""",
-                "export_rows",
-            )
+            look_up(people, known, [*COURSE, key], "left")
+            .where(not_true(F.col("arrives")))
+            .withColumns({"source": F.lit(source), "person": F.col(key), "cause": cause})
+            .select("source", *FILE, "person", "cause", "export_rows")
         )
 
     return lost("problem_scores", problem_scores, "email", emails, "not_in_roster").unionByName(
         lost("total_scores", total_scores, "user_id", logins, "not_in_gradebook")
     )
+
+
+def _percent(policy: Policy) -> Column:
+    return read_percent(F.col("score_raw"), policy.percent_reading)
+
+
+def _points() -> Column:
+    fraction = F.coalesce("fraction", as_fraction(F.col("percent"), F.col("problems")))
+    return (fraction * F.col("points_possible")).alias("points")

@@ -1,11 +1,14 @@
 """The gradebook export: its rows, its assignment columns, and the grades that go into them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradeloom.functions.numbers import GRADE_TOLERANCE, read_points
-from gradeloom.functions.sql import exprs
+from gradeloom.functions.columns import not_true
+from gradeloom.functions.numbers import read_points, same_grade
 from gradeloom.functions.text import assignment_id
-from gradeloom.operators.keys import CELL, COLUMN, LOGIN, PERSON, STUDENT_ROW
+from gradeloom.operators.joins import look_up, with_match
+from gradeloom.operators.keys import CELL, COLUMN, COURSE, LOGIN, PERSON, STUDENT_ROW
+from gradeloom.operators.ordering import number_rows
 
 # The columns that identify a student to the gradebook, with their headers in its files.
 IDENTITY_HEADERS = {
@@ -24,12 +27,12 @@ FIRST_STUDENT_ROW = 2
 
 def student_rows(gradebook: DataFrame) -> DataFrame:
     """The rows that stand for students."""
-    return gradebook.where(f"row_no >= {FIRST_STUDENT_ROW}")
+    return gradebook.where(F.col("row_no") >= FIRST_STUDENT_ROW)
 
 
 def metadata_rows(gradebook: DataFrame) -> DataFrame:
     """The rows above the students, which an import file has to repeat."""
-    return gradebook.where(f"row_no >= 0 AND row_no < {FIRST_STUDENT_ROW}")
+    return gradebook.where(F.col("row_no").between(0, FIRST_STUDENT_ROW - 1))
 
 
 def attach_emails(gradebook: DataFrame, roster: DataFrame) -> DataFrame:
@@ -37,29 +40,37 @@ def attach_emails(gradebook: DataFrame, roster: DataFrame) -> DataFrame:
 
     Students whom the roster lacks stay, with nulls.
     """
-    emails = roster.selectExpr(*LOGIN, "row_no AS roster_row", "email")
+    emails = roster.select(*LOGIN, F.col("row_no").alias("roster_row"), "email")
     return student_rows(gradebook).join(emails, LOGIN, "left")
 
 
 def enrolled_emails(gradebook: DataFrame, roster: DataFrame) -> DataFrame:
     """The roster lines whose email leads to a student of the gradebook."""
-    return roster.where("email IS NOT NULL").join(student_rows(gradebook), LOGIN, "left_semi")
+    return with_match(roster.where(F.isnotnull("email")), student_rows(gradebook), LOGIN)
 
 
 def attach_points_possible(columns: DataFrame, gradebook: DataFrame) -> DataFrame:
     """Add ``points_possible`` to gradebook columns; null where the gradebook states no number."""
     points = (
-        gradebook.where(f"row_no = {POINTS_ROW}")
-        .selectExpr("course_id", "posexplode(cells) AS (col_no, cell)")
-        .selectExpr(*COLUMN, f"{read_points('cell')} AS points_possible")
+        gradebook.where(F.col("row_no") == POINTS_ROW)
+        .select(*COURSE, F.posexplode("cells").alias("col_no", "cell"))
+        .select(*COLUMN, read_points(F.col("cell")).alias("points_possible"))
     )
     return columns.join(points, COLUMN, "left")
 
 
 def assignment_columns(columns: DataFrame, gradebook: DataFrame) -> DataFrame:
     """The columns whose header carries an assignment id, with that id and the points possible."""
-    named = columns.selectExpr("*", f"{assignment_id('header')} AS assignment_id")
-    return attach_points_possible(named.where("assignment_id IS NOT NULL"), gradebook)
+    return attach_points_possible(_with_assignment_id(columns), gradebook)
+
+
+def assignment_menu(columns: DataFrame, gradebook: DataFrame) -> DataFrame:
+    """The assignment columns with a ``menu_no`` that numbers them in the order of their headers."""
+    menu = number_rows(_with_assignment_id(columns), COURSE, ["header", "col_no"], "place")
+    menu_no = (F.col("place") + 1).cast("int").alias("menu_no")
+    return attach_points_possible(menu, gradebook).select(
+        *COLUMN, "header", "assignment_id", menu_no, "points_possible"
+    )
 
 
 def resolve_columns(requests: DataFrame, columns: DataFrame, gradebook: DataFrame) -> DataFrame:
@@ -69,94 +80,89 @@ def resolve_columns(requests: DataFrame, columns: DataFrame, gradebook: DataFram
     ``no_points``). Requests are not compared with every column of their course: headers are cut
     into pieces of the lengths that the course asks for, which makes the search an equi-join.
     """
-    wanted = ["course_id", "wanted"]
-    asked = requests.where("wanted <> ''")
-    widths = asked.selectExpr("course_id", "length(wanted) AS width").distinct()
-    first_match = (
+    search = [*COURSE, "wanted"]
+    header, width = F.col("header"), F.col("width")
+    asked = requests.where(F.col("wanted") != "")
+    widths = asked.select(*COURSE, F.length("wanted").alias("width")).distinct()
+    pieces = (
         attach_points_possible(columns, gradebook)
-        .join(widths, "course_id")
-        .where("length(header) > width")
-        .selectExpr("*", "explode(sequence(2, length(header) - width + 1)) AS start")
-        .selectExpr("*", "substring(header, start, width) AS wanted")
-        .where("NOT startswith(header, wanted)")
-        .join(asked, wanted, "left_semi")
-        .groupBy(wanted)
-        .agg(*exprs("min(struct(col_no, header, points_possible)) AS found"))
-        .selectExpr(*wanted, "found.*")
+        .join(widths, COURSE)
+        .where(F.length(header) > width)
+        .withColumn("start", F.explode(F.sequence(F.lit(2), F.length(header) - width + 1)))
+        .withColumn("wanted", F.substring(header, F.col("start"), width))
+        .where(~F.startswith(header, "wanted"))
     )
-    return requests.join(first_match, wanted, "left").selectExpr(
-        "*",
-        """CASE
-            WHEN col_no IS NULL THEN 'no_column'
-            WHEN points_possible IS NULL THEN 'no_points'
-            ELSE 'ok'
-        END AS status""",
+    first_columns = (
+        with_match(pieces, asked, search)
+        .groupBy(search)
+        .agg(F.min(F.struct("col_no", "header", "points_possible")).alias("found"))
+        .select(*search, "found.*")
     )
+    status = (
+        F.when(F.isnull("col_no"), "no_column")
+        .when(F.isnull("points_possible"), "no_points")
+        .otherwise("ok")
+    )
+    return look_up(requests, first_columns, search, "left").withColumn("status", status)
 
 
 def existing_grades(columns: DataFrame, gradebook: DataFrame) -> DataFrame:
     """One row per filled assignment cell of a student, as text, ``points`` and ``fraction``."""
+    fraction = F.try_divide("points", "points_possible").alias("fraction")
     return (
         student_rows(gradebook)
-        .selectExpr(*STUDENT_ROW, "user_id", "posexplode(cells) AS (col_no, cell_raw)")
-        .where("cell_raw IS NOT NULL")
+        .select(*STUDENT_ROW, "user_id", F.posexplode("cells").alias("col_no", "cell_raw"))
+        .where(F.isnotnull("cell_raw"))
         .join(assignment_columns(columns, gradebook), COLUMN)
-        .selectExpr(
-            *CELL,
-            "user_id",
-            "assignment_id",
-            "cell_raw",
-            f"{read_points('cell_raw')} AS points",
-            "try_divide(points, points_possible) AS fraction",
-        )
+        .withColumn("points", read_points(F.col("cell_raw")))
+        .select(*CELL, "user_id", "assignment_id", "cell_raw", "points", fraction)
     )
 
 
+def existing_points(columns: DataFrame, gradebook: DataFrame) -> DataFrame:
+    """The assignment cells of students that hold a number, with their ``points``."""
+    return existing_grades(columns, gradebook).where(F.isnotnull("points")).select(*CELL, "points")
+
+
 def award_points(students: DataFrame, targets: DataFrame, best_totals: DataFrame) -> DataFrame:
     """Scale each student's best total to the points of their course's target column.
 
     ``students`` comes from ``attach_emails``. No total gives a blank and not a zero, whatever the
     gradebook held before. Points are neither rounded nor clipped.
     """
+    points = (F.col("best_total") * F.col("points_possible")).alias("points")
     return (
-        students.join(best_totals, PERSON, "left")
-        .join(targets, "course_id")
-        .selectExpr(
-            *STUDENT_ROW,
-            "roster_row",
-            *IDENTITY,
-            "email",
-            "col_no",
-            "header",
-            "best_total * points_possible AS points",
-        )
+        look_up(students, best_totals, PERSON, "left")
+        .join(targets, COURSE)
+        .select(*STUDENT_ROW, "roster_row", *IDENTITY, "email", "col_no", "header", points)
     )
 
 
 def points_per_cell(grades: DataFrame) -> DataFrame:
     """The ``points`` that each cell gets; a student with several emails takes the highest."""
-    return grades.groupBy(CELL).agg(*exprs("max(points) AS points"))
+    return grades.groupBy(CELL).agg(F.max("points").alias("points"))
 
 
 def preview_changes(grades: DataFrame, gradebook: DataFrame) -> DataFrame:
     """The ``effect`` that uploading ``grades`` would have on each student's present cell."""
+    old, new = F.col("old_points"), F.col("new_points")
+    blank = not_true(F.col("old_raw") != "")
+    effect = (
+        F.when(blank & new.isNull(), "none")
+        .when(blank, "added")
+        .when(new.isNull(), "erased")
+        .when(old.isNull(), "replaced_text")
+        .when(same_grade(new, old), "same")
+        .when(new > old, "raised")
+        .otherwise("lowered")
+    )
     return (
         points_per_cell(grades)
+        .withColumnRenamed("points", "new_points")
         .join(gradebook, STUDENT_ROW)
-        .selectExpr(
-            *STUDENT_ROW,
-            "user_id",
-            "get(cells, col_no) AS old_raw",
-            f"{read_points('old_raw')} AS old_points",
-            "points AS new_points",
-            f"""CASE
-                WHEN coalesce(old_raw, '') = '' THEN IF(new_points IS NULL, 'none', 'added')
-                WHEN new_points IS NULL THEN 'erased'
-                WHEN old_points IS NULL THEN 'replaced_text'
-                WHEN abs(new_points - old_points) <= {GRADE_TOLERANCE} THEN 'same'
-                ELSE IF(new_points > old_points, 'raised', 'lowered')
-            END AS effect""",
-        )
+        .withColumn("old_raw", F.get("cells", "col_no"))
+        .withColumn("old_points", read_points(F.col("old_raw")))
+        .select(*STUDENT_ROW, "user_id", "old_raw", old, new, effect.alias("effect"))
     )
 
 
@@ -165,25 +171,34 @@ def total_term(cells: DataFrame, columns: DataFrame, gradebook: DataFrame) -> Da
 
     A blank is never taken as zero: it is counted as ``missing`` and left out of ``possible``.
     """
-    counting = assignment_columns(columns, gradebook).where("points_possible > 0")
-    earned = (
-        cells.where("points IS NOT NULL")
+    counting = assignment_columns(columns, gradebook).where(F.col("points_possible") > 0)
+    results = (
+        cells.where(F.isnotnull("points"))
         .join(counting, COLUMN)
         .groupBy(STUDENT_ROW)
-        .agg(*exprs("count(*) AS filled", "sum(points) AS points", "sum(points_possible) AS out_of"))
+        .agg(
+            F.count("*").alias("graded"),
+            F.sum("points").alias("earned"),
+            F.sum("points_possible").alias("possible"),
+        )
     )
-    assigned = counting.groupBy("course_id").agg(*exprs("count(*) AS assigned"))
+    assigned = counting.groupBy(COURSE).agg(F.count("*").alias("assigned"))
+    students = student_rows(gradebook).join(results, STUDENT_ROW, "left")
     return (
-        student_rows(gradebook)
-        .join(earned, STUDENT_ROW, "left")
-        .join(assigned, "course_id", "left")
-        .selectExpr(
+        look_up(students, assigned, COURSE, "left")
+        .fillna(0, ["graded", "assigned", "earned", "possible"])
+        .select(
             *STUDENT_ROW,
             "user_id",
-            "coalesce(filled, 0) AS graded",
-            "coalesce(assigned, 0) - graded AS missing",
-            "coalesce(points, 0D) AS earned",
-            "coalesce(out_of, 0D) AS possible",
-            "points / out_of AS fraction",
+            "graded",
+            (F.col("assigned") - F.col("graded")).alias("missing"),
+            "earned",
+            "possible",
+            F.try_divide("earned", "possible").alias("fraction"),
         )
     )
+
+
+def _with_assignment_id(columns: DataFrame) -> DataFrame:
+    named = columns.withColumn("assignment_id", assignment_id(F.col("header")))
+    return named.where(F.isnotnull("assignment_id"))

@@ -1,10 +1,10 @@
 """The order in which import runs take effect, and what each of them changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from gradeloom.functions.clock import period_number
-from gradeloom.functions.numbers import GRADE_TOLERANCE
-from gradeloom.functions.sql import exprs
+from gradeloom.functions.columns import not_true
+from gradeloom.functions.numbers import same_grade
 from gradeloom.operators.keys import CELL, COLUMN
 from gradeloom.operators.ordering import number_rows
 from gradeloom.workspace import materialize
@@ -14,18 +14,19 @@ RUN_ORDER = ["run_at", "run_id"]
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
-    """The ``run_at`` and ``run_id`` of the run that has the last word on each gradebook column."""
-    return (
-        runs.groupBy(COLUMN)
-        .agg(*exprs(f"max(struct({', '.join(RUN_ORDER)})) AS latest"))
-        .selectExpr(*COLUMN, "latest.*")
-    )
+    """The run that has the last word on each gradebook column.
+
+    Spark keeps only each column's latest in every task before the shuffle.
+    """
+    latest_first = Window.partitionBy(COLUMN).orderBy(*map(F.desc, RUN_ORDER))
+    ranked = runs.withColumn("rank", F.row_number().over(latest_first))
+    return ranked.where(F.col("rank") == 1).drop("rank")
 
 
 def replace_columns(cells: DataFrame, columns: DataFrame, new_cells: DataFrame) -> DataFrame:
-    """``cells`` with the given ``columns`` emptied and then filled with ``new_cells``."""
+    """``cells`` with the given distinct ``columns`` emptied and then filled with ``new_cells``."""
     untouched = cells.join(columns, COLUMN, "left_anti")
-    return untouched.selectExpr(*CELL, "points").unionByName(new_cells.selectExpr(*CELL, "points"))
+    return untouched.select(*CELL, "points").unionByName(new_cells.select(*CELL, "points"))
 
 
 def trace_changes(starting_cells: DataFrame, runs: DataFrame, run_cells: DataFrame) -> DataFrame:
@@ -35,39 +36,31 @@ def trace_changes(starting_cells: DataFrame, runs: DataFrame, run_cells: DataFra
     and the next step's old one, so the work follows the grades that exist and never touches the
     blank cells of a column.
     """
-    hour = period_number("run_at", 60)
-    steps = materialize(
-        number_rows(runs.selectExpr(*COLUMN, *RUN_ORDER), COLUMN, RUN_ORDER, hour, "step")
-    )
+    steps = materialize(number_rows(runs.select(*COLUMN, *RUN_ORDER), COLUMN, RUN_ORDER, "step"))
+    step, set_by, points = F.col("step"), F.col("set_by"), F.col("points")
     values = (
-        run_cells.join(steps.selectExpr("run_id", "step"), "run_id")
-        .selectExpr(*CELL, "step", "points")
-        .unionByName(starting_cells.selectExpr(*CELL, "-1L AS step", "points"))
+        run_cells.join(steps.select("run_id", step.alias("set_by")), "run_id")
+        .select(*CELL, points, set_by)
+        .unionByName(starting_cells.withColumn("set_by", F.lit(-1)))
     )
-    next_change = "lead(run_at) OVER (PARTITION BY course_id, row_no, col_no ORDER BY step)"
+    old, new = F.col("old_points"), F.col("new_points")
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "erased").otherwise("updated")
     return (
-        values.selectExpr("*", "explode(array(step, step + 1)) AS seen_at")
-        .groupBy(*exprs(*CELL, "seen_at"))
+        values.withColumn("step", F.explode(F.array(set_by, set_by + 1)))
+        .groupBy(*CELL, step)
         .agg(
-            *exprs(
-                "max(IF(step < seen_at, points, NULL)) AS old_points",
-                "max(IF(step = seen_at, points, NULL)) AS new_points",
-            )
+            F.max(F.when(set_by < step, points)).alias("old_points"),
+            F.max(F.when(set_by == step, points)).alias("new_points"),
         )
-        .where(f"(abs(new_points - old_points) <= {GRADE_TOLERANCE}) IS NOT TRUE")
-        .withColumnRenamed("seen_at", "step")
+        .where(not_true(same_grade(old, new)))
         .join(steps, [*COLUMN, "step"])
-        .selectExpr(
+        .select(
             *CELL,
             "run_id",
-            "old_points",
-            "new_points",
-            """CASE
-                WHEN old_points IS NULL THEN 'inserted'
-                WHEN new_points IS NULL THEN 'erased'
-                ELSE 'updated'
-            END AS action""",
-            "run_at AS valid_from",
-            f"{next_change} AS valid_to",
+            old,
+            new,
+            action.alias("action"),
+            F.col("run_at").alias("valid_from"),
+            F.lead("run_at").over(Window.partitionBy(CELL).orderBy(step)).alias("valid_to"),
         )
     )

@@ -1,13 +1,16 @@
 """Linking roster rows into people."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gradeloom.functions.sql import exprs
+from gradeloom.operators.joins import look_up
 from gradeloom.workspace import materialize
 
 # The roster columns that identify a person, and what their distinct values are counted as.
 IDENTIFIERS = {"user_id": "logins", "email": "emails", "student_num": "student_nums"}
 
+_LINE = ["course_id", "row_no"]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Point every ``node`` of a graph at the smallest one of its component, its ``parent``.
@@ -17,64 +20,66 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014): the edges never grow in number, and the passes grow
     only with the logarithm of the longest chain. Neighbours are aggregated and never collected.
     """
+    node, parent, lowest, moved = map(F.col, ("node", "parent", "lowest", "moved"))
 
-    def lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-        return links.groupBy(*exprs(f"node AS {name}")).agg(*exprs("min(parent) AS lowest"))
+    def beside_lowest_neighbour(links: DataFrame, of: str) -> DataFrame:
+        neighbours = links.groupBy(node.alias(of)).agg(F.min(parent).alias("lowest"))
+        return look_up(links, neighbours, [of], "left")
 
     edges = materialize(edges)
     while True:
-        lifted = edges.join(lowest_neighbours(edges, "parent"), "parent", "left").selectExpr(
-            "node", "coalesce(lowest, parent) AS parent", "lowest IS NOT NULL AS moved"
+        lifted = beside_lowest_neighbour(edges, of="parent").select(
+            node, F.coalesce(lowest, parent).alias("parent"), lowest.isNotNull().alias("moved")
         )
+        relinked = F.when(parent == lowest, node).otherwise(parent)
         edges = materialize(
-            lifted.join(lowest_neighbours(lifted, "node"), "node")
-            .groupBy(*exprs("IF(parent = lowest, node, parent) AS node", "lowest AS parent"))
-            .agg(*exprs("max(moved OR parent <> lowest) AS moved"))
+            beside_lowest_neighbour(lifted, of="node")
+            .groupBy(relinked.alias("node"), lowest.alias("parent"))
+            .agg(F.max(moved | (parent != lowest)).alias("moved"))
         )
-        if edges.where("moved").isEmpty():
+        if edges.where(moved).isEmpty():
             return edges.drop("moved")
 
 
 def cluster_roster(roster: DataFrame) -> DataFrame:
     """Each roster row with the first row of its cluster, and what that cluster holds.
 
-    Rows are linked by an equal login, email or student number. Each such value is represented by
-    the first row that has it. For most people that is the same row for all their values, so only
+    Rows are linked by an equal login, email or student number. Each such value is *owned* by the
+    first row that has it. For most people that is the same row for all their values, so only
     aliases and mix-ups become edges of the graph.
     """
-    values = ", ".join(f"string({column})" for column in IDENTIFIERS)
-    rows = roster.selectExpr("struct(course_id, row_no) AS row", f"array({values}) AS identifiers")
-    mentions = rows.selectExpr("row", "posexplode(identifiers) AS (kind, value)").dropna()
-    owners = materialize(mentions.groupBy("kind", "value").agg(*exprs("min(row) AS node")))
-    linked = materialize(
-        mentions.join(owners, ["kind", "value"])
-        .groupBy("row")
-        .agg(*exprs("min(node) AS node", "collect_set(node) AS owners"))
-    )
+    rows = _with_owners(roster).withColumn("node", F.coalesce(F.array_min("owners"), "row"))
     parents = connected_components(
-        linked.selectExpr("node AS parent", "explode(owners) AS owner")
-        .selectExpr("owner AS node", "parent")
-        .where("node <> parent")
+        rows.select(F.col("node").alias("parent"), F.explode("owners").alias("owner"))
+        .withColumnRenamed("owner", "node")
+        .where(F.col("node") > F.col("parent"))
         .distinct()
     )
-    root = "coalesce(parent, node) AS root"
-    members = (
-        linked.join(parents, "node", "left")
-        .selectExpr("row", root)
-        .union(rows.where("size(array_compact(identifiers)) = 0").selectExpr("row", "row"))
-    )
-    counts = (f"count_if(kind = {n}) AS {name}" for n, name in enumerate(IDENTIFIERS.values()))
-    clusters = (
-        owners.join(parents, "node", "left")
-        .selectExpr(root, "kind")
-        .unionByName(members, allowMissingColumns=True)
-        .groupBy("root")
-        .agg(*exprs("count(row) AS cluster_rows", *counts))
+    members = rows.join(parents, "node", "left").withColumn("root", F.coalesce("parent", "node"))
+    measures = {f"root_{column}": F.min_by(column, "row") for column in _LINE}
+    measures["cluster_rows"] = F.count("*")
+    for kind, name in enumerate(IDENTIFIERS.values()):
+        measures[name] = F.count_if(F.get("owners", kind) == F.col("row"))
+    clusters = members.groupBy("root").agg(*(value.alias(name) for name, value in measures.items()))
+    return look_up(members, clusters, ["root"]).select(*_LINE, *measures)
+
+
+def _with_owners(roster: DataFrame) -> DataFrame:
+    """Each line's ``row``, a number that rises with its key, and the ``owners`` of its values."""
+    values = F.array(*(F.col(column).cast("string") for column in IDENTIFIERS))
+    numbered = materialize(
+        roster.select(*_LINE, values.alias("values"))
+        .orderBy(_LINE)
+        .withColumn("row", F.monotonically_increasing_id())
     )
-    return members.join(clusters, "root").selectExpr(
-        "row.*",
-        "root.course_id AS root_course_id",
-        "root.row_no AS root_row_no",
-        "cluster_rows",
-        *IDENTIFIERS.values(),
+    each_value = F.posexplode("values").alias("kind", "value")
+    mentions = numbered.select(*_LINE, "row", each_value).dropna()
+    owners = mentions.groupBy("kind", "value").agg(F.min("row").alias("owner"))
+    by_kind = (F.max(F.when(F.col("kind") == n, F.col("owner"))) for n in range(len(IDENTIFIERS)))
+    nameless = numbered.where(F.isnull(F.array_max("values"))).drop("values")
+    return materialize(
+        look_up(mentions, owners, ["kind", "value"])
+        .groupBy(*_LINE, "row")
+        .agg(F.array(*by_kind).alias("owners"))
+        .unionByName(nameless, allowMissingColumns=True)
     )

@@ -1,5 +1,6 @@
 """The keys that rows are matched and grouped by. Matches are exact, and null matches nothing."""
 
+COURSE = ["course_id"]
 FILE = ["course_id", "path"]
 PROBLEM = ["course_id", "path", "problem_id"]
 SITTING = ["course_id", "path", "email"]
@@ -9,3 +10,6 @@ LOGIN = ["course_id", "user_id"]
 STUDENT_ROW = ["course_id", "row_no"]
 COLUMN = ["course_id", "col_no"]
 CELL = ["course_id", "row_no", "col_no"]
+PRACTICAL = ["course_id", "practical"]
+SHEET = ["course_id", "sheet"]
+SLOT = ["course_id", "slot"]

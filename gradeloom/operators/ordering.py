@@ -1,99 +1,148 @@
 """Ordered work on groups of any size.
 
-A window hands each group to one task, and one course can hold a large share of all rows. These
-operators cut every group into blocks of neighbouring rows, work on the blocks in parallel, and
-pass only one summary row per block through the group as a whole.
-
-``block`` is always expression text that is never null and never falls along the order, such as
-``row_block("row_no")``. Keys must not be null.
+A window or a collected list hands each group to one task, and one course can hold a large share of
+all rows. These operators cut such a group into blocks of neighbouring rows, work on the blocks in
+parallel, and pass only one summary row per block through the group as a whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from gradeloom.sizing import fits_one_task, shuffle_width
+from gradeloom.workspace import materialize
 
-from gradeloom.functions.sql import exprs, literal
+# The largest group that a single window is given.
+ROWS_PER_WINDOW = 500_000
 
+# How many rows of a file are joined into one piece of text.
 ROWS_PER_BLOCK = 20_000
 
-# How the aggregate of earlier blocks and that of earlier rows in the same block make one.
-_COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
+Order = Sequence[Column | str]
+
+
+class Running(NamedTuple):
+    """An aggregate of the earlier values, and how to ``combine`` its results for several runs."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column) -> Running:
+    """The sum of the earlier values, which starts at 0."""
+    return Running(value, F.sum, lambda one, other: F.zeroifnull(one) + F.zeroifnull(other))
 
 
-def row_block(row_number: str) -> str:
-    """Blocks for rows that are ordered by their position in a file."""
-    return f"({row_number} DIV {ROWS_PER_BLOCK})"
+def running_max(value: Column) -> Running:
+    """The highest of the earlier values, which starts at null."""
+    return Running(value, F.max, F.greatest)
 
 
-def over_earlier_rows(keys: Sequence[str], order: Sequence[str]) -> str:
-    """The window clause for all rows of a group that precede the current one."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
+def earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
+    """The window of all rows of a group that precede the current one."""
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: str,
-    **measures: tuple[str, str],
+    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Running
 ) -> DataFrame:
-    """Add columns that aggregate the rows before each row in its group.
+    """Add a column per measure that aggregates the rows before each row in its group.
 
-    A measure is ``name=("sum", expression)``, which starts at 0, or ``name=("max", expression)``,
-    which starts at null. ``rows`` is read twice, so materialize it first if it is costly.
+    Groups are counted first, and only those too large for one window are cut into blocks. So
+    ``rows`` is read more than once; materialize it if it is costly. Keys must not be null.
     """
-    blocked = rows.selectExpr("*", f"{block} AS block")
-    block_key = [*keys, "block"]
-    whole, before, within, combined = [], [], [], []
-    for name, (function, value) in measures.items():
-        whole.append(f"{function}({value}) AS {name}")
-        before.append(f"{function}({name}) {over_earlier_rows(keys, ['block'])} AS before_{name}")
-        within.append(f"{function}({value}) {over_earlier_rows(block_key, order)} AS within_{name}")
-        combined.append(_COMBINE[function].format(f"before_{name}", f"within_{name}") + f" AS {name}")
-    carried = (
-        blocked.groupBy(block_key)
-        .agg(*exprs(*whole))
-        .selectExpr(*block_key, *before)
-        .dropna("all", subset=[f"before_{name}" for name in measures])
-    )
-    return (
-        blocked.selectExpr("*", *within)
-        .join(carried, block_key, "left")
-        .selectExpr(*rows.columns, *combined)
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_WINDOW)
+    if fits_one_task(rows) or crowded.isEmpty():
+        return _accumulate_in_windows(rows, keys, order, measures)
+    crowded = materialize(crowded)
+    small = rows.join(crowded, list(keys), "left_anti").select(rows.columns)
+    large = rows.join(crowded, list(keys), "left_semi")
+    return _accumulate_in_windows(small, keys, order, measures).unionByName(
+        _accumulate_in_blocks(large, keys, order, measures)
     )
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, name: str
-) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add a column ``name`` that numbers the rows of each group from 0."""
-    return accumulate(rows, keys, order, block, **{name: ("sum", "1")})
+    return accumulate(rows, keys, order, **{name: running_sum(F.lit(1))})
+
+
+def row_block(position: str) -> Column:
+    """Blocks for rows that are ordered by the column that holds their ``position`` in a file."""
+    return F.floor(F.col(position) / ROWS_PER_BLOCK)
+
+
+def join_in_order(text: Column, order: Order, separator: str = "") -> Column:
+    """The aggregate that joins the non-null values of ``text``, for groups of bounded size."""
+    ordered = F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))
+    return F.array_join(ordered["text"], separator)
 
 
 def join_blocks(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    block: str,
-    text: str,
+    order: Order,
+    block: Column,
+    text: Column,
     separator: str = "",
 ) -> DataFrame:
-    """Join the non-null values of ``text`` in order, block by block.
+    """Join the non-null values of ``text`` in order, in blocks that never fall along that order.
 
-    Returns the keys, ``block``, the block's ``text`` (null if it has no value), and how many
-    ``entries`` (rows) and ``pieces`` (values) it holds.
+    Returns the keys, ``block``, the block's ``text``, and how many ``entries`` (rows) and
+    ``pieces`` (values) it holds.
     """
-    joined = f"listagg({text}, {literal(separator)}) WITHIN GROUP (ORDER BY {', '.join(order)})"
-    return rows.groupBy(*exprs(*keys, f"{block} AS block")).agg(
-        *exprs(f"{joined} AS text", "count(*) AS entries", f"count({text}) AS pieces")
+    return (
+        rows.withColumns({"block": block, "text": text})
+        .groupBy(*keys, "block")
+        .agg(
+            join_in_order(F.col("text"), order, separator).alias("text"),
+            F.count("*").alias("entries"),
+            F.count("text").alias("pieces"),
+        )
     )
 
 
 def join_groups(blocks: DataFrame, keys: Sequence[str], separator: str = "") -> DataFrame:
-    """Join the result of ``join_blocks`` into one row per group, with ``''`` for no text."""
-    joined = f"listagg(text, {literal(separator)}) WITHIN GROUP (ORDER BY block)"
+    """Join the result of ``join_blocks`` into one row per group."""
+    text = F.when(F.col("pieces") > 0, F.col("text"))
     return blocks.groupBy(*keys).agg(
-        *exprs(f"coalesce({joined}, '') AS text", "sum(entries) AS entries", "sum(pieces) AS pieces")
+        join_in_order(text, ["block"], separator).alias("text"),
+        F.sum("entries").alias("entries"),
+        F.sum("pieces").alias("pieces"),
+    )
+
+
+def _accumulate_in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]
+) -> DataFrame:
+    earlier, nothing = earlier_rows(keys, order), F.lit(None)
+    return rows.withColumns(
+        {
+            name: combine(nothing, aggregate(value).over(earlier))
+            for name, (value, aggregate, combine) in measures.items()
+        }
+    )
+
+
+def _accumulate_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]
+) -> DataFrame:
+    # Range boundaries come from a sample, so the blocks are stored before they are used twice.
+    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
+    blocked = materialize(ranges.withColumn("block", F.spark_partition_id()))
+    block_key, earlier_blocks = [*keys, "block"], earlier_rows(keys, ["block"])
+    totals, carried, combined = [], [], {}
+    for name, (value, aggregate, combine) in measures.items():
+        totals.append(aggregate(value).alias(name))
+        carried.append(aggregate(F.col(name)).over(earlier_blocks).alias(f"carried_{name}"))
+        combined[name] = combine(F.col(f"carried_{name}"), F.col(name))
+    offsets = blocked.groupBy(block_key).agg(*totals).select(*block_key, *carried)
+    return (
+        _accumulate_in_windows(blocked, block_key, order, measures)
+        .join(offsets, block_key)
+        .withColumns(combined)
+        .select(*rows.columns, *measures)
     )

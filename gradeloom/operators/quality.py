@@ -3,37 +3,33 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import as_fraction, read_percent
-from gradeloom.functions.sql import exprs, literal
-from gradeloom.functions.text import fold_email
 from gradeloom.operators.gradebook import enrolled_emails, student_rows
-from gradeloom.operators.keys import FILE, PERSON
-from gradeloom.workspace import materialize, spread
+from gradeloom.operators.keys import COURSE, FILE, PERSON
+
+# Nearly every score is a whole percent, which both readings get right.
+_WHOLE_PERCENT = r"\A[0-9]{1,9}%\z"
 
 
 def compare_percent_readings(**sources: DataFrame) -> DataFrame:
     """The score texts of the named tables that the decimal and digits readings do not agree on."""
-    texts = reduce(
-        DataFrame.unionByName,
-        (
-            table.selectExpr(f"{literal(name)} AS source", *FILE, "score_raw")
-            for name, table in sources.items()
-        ),
+    text = F.col("score_raw")
+    texts = (
+        rows.select(F.lit(name).alias("source"), *FILE, text) for name, rows in sources.items()
     )
-    # Nearly every score is a whole percent, which both readings get right.
-    whole_percent = literal(r"\A[0-9]{1,9}%\z")
     return (
-        texts.where(f"(score_raw RLIKE {whole_percent}) IS NOT TRUE")
-        .groupBy("source", *FILE, "score_raw")
+        reduce(DataFrame.unionByName, texts)
+        .where(not_true(text.rlike(_WHOLE_PERCENT)))
+        .groupBy("source", *FILE, text)
         .agg(
-            *exprs(
-                f"{as_fraction(read_percent('score_raw', 'decimal'))} AS decimal_score",
-                f"{as_fraction(read_percent('score_raw', 'digits'))} AS digits_score",
-                "count(*) AS occurrences",
-            )
+            as_fraction(read_percent(text, "decimal")).alias("decimal_score"),
+            as_fraction(read_percent(text, "digits")).alias("digits_score"),
+            F.count("*").alias("occurrences"),
         )
-        .where("(decimal_score = digits_score) IS NOT TRUE")
+        .where(not_true(F.col("decimal_score") == F.col("digits_score")))
     )
 
 
@@ -44,30 +40,27 @@ def find_repeated_keys(
 
     ``slots`` is the parsed timetable and ``lines`` the parsed attendance.
     """
+    marks = F.struct("present", "signed_out", "student_num").cast("string")
     lookups = (
         ("gradebook", student_rows(gradebook), "user_id", "section"),
         ("roster", roster, "user_id", "email"),
         ("roster", roster, "email", "user_id"),
-        ("attendance", lines, "email", "CAST(struct(present, signed_out, student_num) AS STRING)"),
+        ("attendance", lines, "email", marks),
         ("timetable", slots, "practical", "slot"),
     )
-    entries = reduce(
-        DataFrame.unionByName,
-        (
-            table.selectExpr(
-                "course_id", f"'{name}.{key}' AS key_name", f"{key} AS key_value", f"{found} AS found"
-            )
-            for name, table, key, found in lookups
-        ),
+    key = [*COURSE, "key_name", "key_value"]
+    entries = (
+        table.select(*COURSE, F.lit(f"{name}.{column}"), column, found).toDF(*key, "found")
+        for name, table, column, found in lookups
     )
-    key = ["course_id", "key_name", "key_value"]
     return (
-        entries.where("key_value IS NOT NULL")
+        reduce(DataFrame.unionByName, entries)
+        .where(F.isnotnull("key_value"))
         .groupBy(*key, "found")
-        .agg(*exprs("count(*) AS alike"))
+        .count()
         .groupBy(key)
-        .agg(*exprs("sum(alike) AS occurrences", "count(*) > 1 AS conflicting"))
-        .where("occurrences > 1")
+        .agg(F.sum("count").alias("occurrences"), (F.count("*") > 1).alias("conflicting"))
+        .where(F.col("occurrences") > 1)
     )
 
 
@@ -82,60 +75,13 @@ def reconcile_enrolment(
         "marked_present": lines.where("present"),
         "submitted": attempts,
     }
-    sightings = reduce(
-        DataFrame.unionByName,
-        (rows.selectExpr(*PERSON, f"{n} AS witness") for n, rows in enumerate(witnesses.values())),
+    sightings = (
+        rows.select(*PERSON, F.lit(flag).alias("witness")) for flag, rows in witnesses.items()
     )
     return (
-        sightings.where("email IS NOT NULL")
+        reduce(DataFrame.unionByName, sightings)
+        .where(F.isnotnull("email"))
         .groupBy(PERSON)
-        .agg(*exprs(*(f"max(witness = {n}) AS {flag}" for n, flag in enumerate(witnesses))))
-        .selectExpr("*", f"{' AND '.join(witnesses)} AS consistent")
-    )
-
-
-def suggest_emails(attempts: DataFrame, roster: DataFrame) -> DataFrame:
-    """For each submitter unknown to the roster, all roster emails at most one edit away.
-
-    Case and surrounding spaces are no edit. Two texts within one edit always share a *variant*,
-    the text itself or the text less one character. Joining on hashed variants therefore finds
-    every match without comparing all emails of a course with each other.
-    """
-    known = roster.where("email IS NOT NULL").selectExpr(*PERSON)
-    unmatched = materialize(
-        attempts.where("email IS NOT NULL")
-        .selectExpr(*PERSON)
-        .distinct()
-        .join(known, PERSON, "left_anti")
-    )
-    near_widths = unmatched.selectExpr(
-        "course_id", "explode(sequence(length(trim(email)) - 1, length(trim(email)) + 1)) AS width"
-    )
-    candidates = (
-        spread(known, *PERSON)
-        .distinct()
-        .selectExpr("course_id", "email AS roster_email", "length(trim(email)) AS width")
-        .join(near_widths, ["course_id", "width"], "left_semi")
-    )
-    distance = f"levenshtein({fold_email('email')}, {fold_email('roster_email')}, 1)"
-    matches = (
-        _variants(candidates, "roster_email")
-        .join(_variants(unmatched, "email"), ["course_id", "variant"])
-        .selectExpr(*PERSON, "roster_email")
-        .distinct()
-        .selectExpr("*", f"{distance} AS distance")
-        .where("distance >= 0")
-    )
-    return unmatched.join(matches, PERSON, "left")
-
-
-def _variants(emails: DataFrame, column: str) -> DataFrame:
-    return (
-        emails.selectExpr("course_id", column, f"{fold_email(column)} AS folded")
-        .selectExpr("*", "explode(sequence(0, length(folded))) AS cut")
-        .selectExpr(
-            "course_id",
-            column,
-            "xxhash64(concat(left(folded, cut), substring(folded, cut + 2))) AS variant",
-        )
+        .agg(*(F.max(F.col("witness") == flag).alias(flag) for flag in witnesses))
+        .withColumn("consistent", F.least(*witnesses))
     )

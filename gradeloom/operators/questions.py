@@ -1,39 +1,45 @@
 """Standard questions, which make the differently numbered problems of quiz files comparable."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gradeloom.functions.numbers import as_fraction
-from gradeloom.functions.sql import exprs, identifier
 from gradeloom.functions.text import question_name, question_number, quiz_version
+from gradeloom.operators.joins import look_up
 from gradeloom.operators.keys import FILE, PERSON, PROBLEM, SITTING
-from gradeloom.operators.scoring import if_counted, rejected_files
+from gradeloom.operators.scoring import (
+    gravest_fault,
+    if_counted,
+    outside_rejected_files,
+    scored_answers,
+    tally_answers,
+)
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.workspace import materialize
 
-_COUNTED_ROW = if_counted("row_no")
 
-
-def label_measures(policy: Policy) -> tuple[str, ...]:
-    """What a tally needs for ``score_questions``: each answer's first counted row and its question."""
-    return (
-        f"min({_COUNTED_ROW}) AS first_row",
-        f"min_by({question_number('problem_title', policy)}, {_COUNTED_ROW}) AS question_no",
+def tally_with_questions(checked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """A tally that also has each answer's ``first_row`` that counts and the question it names."""
+    counted_row = if_counted("row_no")
+    return tally_answers(
+        checked,
+        F.min(counted_row).alias("first_row"),
+        F.min_by(question_number(F.col("problem_title"), policy), counted_row).alias("question_no"),
     )
 
 
 def label_problems(checked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each problem's ``title`` on its first counted attempt, and the ``question`` that this names."""
-    problems = materialize(
+    """Each problem's ``title`` on its first counted attempt, and the ``question`` that it names."""
+    titles = materialize(
         checked.groupBy(*PROBLEM, "problem_title").agg(
-            *exprs("min(fault_no) AS fault_no", f"min({_COUNTED_ROW}) AS first_row")
+            gravest_fault(), F.min(if_counted("row_no")).alias("first_row")
         )
     )
     return (
-        problems.where("first_row IS NOT NULL")
-        .join(rejected_files(problems), FILE, "left_anti")
+        outside_rejected_files(titles.where(F.isnotnull("first_row")), titles)
         .groupBy(PROBLEM)
-        .agg(*exprs("min_by(problem_title, first_row) AS title"))
-        .selectExpr("*", f"{question_name(question_number('title', policy), policy)} AS question")
+        .agg(F.min_by("problem_title", "first_row").alias("title"))
+        .withColumn("question", question_name(question_number(F.col("title"), policy), policy))
     )
 
 
@@ -41,56 +47,67 @@ def score_questions(tally: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     """Each sitting's ``total``, and its ``scores`` on the standard questions in policy order.
 
     A score is null if the file has no problem on that question. Otherwise it is the highest over
-    those problems, a skipped one scoring 0. The tally must hold ``label_measures``.
+    those problems, a skipped one scoring 0. ``tally`` comes from ``tally_with_questions``.
     """
-    numbers = range(len(policy.questions))
+    on_question = [F.col("question_no") == number for number in range(len(policy.questions))]
+    count_per_question = F.array(*map(F.count_if, on_question))
+    best_per_question = F.array(*(F.max(F.when(on, F.col("score"))) for on in on_question))
     problems = materialize(
         tally.groupBy(PROBLEM).agg(
-            *exprs(
-                "min(fault_no) AS fault_no",
-                "min(first_row) AS first_row",
-                "min_by(question_no, first_row) AS question_no",
-            )
+            gravest_fault(),
+            F.min("first_row").alias("first_row"),
+            F.min_by("question_no", "first_row").alias("question_no"),
         )
     )
-    asked = (f"count_if(question_no = {n}) AS asked_{n}" for n in numbers)
     files = (
         problems.groupBy(FILE)
-        .agg(*exprs("min(fault_no) AS fault_no", "count(first_row) AS problems", *asked))
-        .where("fault_no IS NULL")
+        .agg(
+            gravest_fault(),
+            F.count("first_row").alias("problems"),
+            count_per_question.alias("asked"),
+        )
+        .where(F.isnull("fault"))
     )
-    answered = (f"count_if(question_no = {n}) AS answered_{n}" for n in numbers)
-    best = (f"max(IF(question_no = {n}, score, NULL)) AS best_{n}" for n in numbers)
-    scores = (f"IF(answered_{n} < asked_{n}, greatest(best_{n}, 0D), best_{n})" for n in numbers)
-    return (
-        tally.where("percent IS NOT NULL")
-        .selectExpr(*SITTING, "problem_id", "percent", f"{as_fraction('percent')} AS score")
+    sittings = (
+        scored_answers(tally)
+        .drop("question_no")
         .join(problems, PROBLEM)
         .groupBy(SITTING)
-        .agg(*exprs("sum(percent) AS percent", *answered, *best))
-        .join(files, FILE)
-        .selectExpr(
-            *SITTING,
-            f"array({', '.join(scores)}) AS scores",
-            f"{as_fraction('percent', 'problems')} AS total",
+        .agg(
+            F.sum("percent").alias("percent"),
+            count_per_question.alias("answered"),
+            best_per_question.alias("best"),
         )
     )
+    return look_up(sittings, files, FILE).select(
+        *SITTING,
+        F.array(*map(_question_score, range(len(policy.questions)))).alias("scores"),
+        as_fraction(F.col("percent"), F.col("problems")).alias("total"),
+    )
 
 
-def score_matrix(scored: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def score_matrix(
+    scored: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """``score_questions`` with a column per question and the number on the first roster row."""
-    numbers = roster.groupBy(PERSON).agg(*exprs("min_by(student_num, row_no) AS student_num"))
-    columns = (
-        f"scores[{n}] AS {identifier(name.lower())}" for n, name in enumerate(policy.questions)
+    numbers = roster.groupBy(PERSON).agg(F.min_by("student_num", "row_no").alias("student_num"))
+    scores = (F.get("scores", n).alias(name.lower()) for n, name in enumerate(policy.questions))
+    return look_up(scored, numbers, PERSON, "left").select(
+        *SITTING, *scores, "total", "student_num"
     )
-    return scored.join(numbers, PERSON, "left").selectExpr(*SITTING, *columns, "total", "student_num")
 
 
 def responses(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``score_questions`` with one row per sitting and question that its file asked."""
     return (
-        scored.selectExpr(*SITTING, f"{quiz_version('path')} AS version", "scores")
-        .selectExpr(*SITTING, "version", "posexplode(scores) AS (question_no, score)")
-        .where("score IS NOT NULL")
-        .selectExpr("*", f"{question_name('question_no', policy)} AS question")
+        scored.withColumn("version", quiz_version(F.col("path")))
+        .select(*SITTING, "version", F.posexplode("scores").alias("question_no", "score"))
+        .where(F.isnotnull("score"))
+        .withColumn("question", question_name(F.col("question_no"), policy))
     )
+
+
+def _question_score(number: int) -> Column:
+    best = F.get("best", number)
+    skipped_one = F.get("answered", number) < F.get("asked", number)
+    return F.when(skipped_one, F.greatest(best, F.lit(0.0))).otherwise(best)

@@ -1,9 +1,12 @@
 """Accounting for everybody who ends up without a quiz grade, and for every attempt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from gradeloom.functions.sql import exprs, literal
-from gradeloom.operators.keys import FILE, PERSON, SITTING
+from gradeloom.operators.attendance import count_verdicts
+from gradeloom.operators.joins import look_up, without_match
+from gradeloom.operators.keys import COURSE, FILE, PERSON, SITTING
+from gradeloom.operators.ordering import join_in_order
 from gradeloom.operators.rules import REASONS
 from gradeloom.workspace import materialize
 
@@ -15,29 +18,26 @@ NO_SUBMISSION = "No submission"
 
 def ungraded_sittings(submissions: DataFrame, grades: DataFrame, targets: DataFrame) -> DataFrame:
     """The files of submitters who got no points, in courses with a target column. 0 is a grade."""
-    return (
-        submissions.where("email IS NOT NULL")
-        .selectExpr(*SITTING)
-        .distinct()
-        .join(grades.where("points IS NOT NULL"), PERSON, "left_anti")
-        .join(targets, "course_id", "left_semi")
-    )
+    sittings = submissions.where(F.isnotnull("email")).select(SITTING).distinct()
+    graded = grades.where(F.isnotnull("points"))
+    return without_match(sittings, graded, PERSON).join(targets, COURSE, "left_semi")
 
 
 def non_submitters(students: DataFrame, submissions: DataFrame) -> DataFrame:
     """The emails of ``students`` that have no attempt at all, valid or not."""
-    emails = students.where("email IS NOT NULL").selectExpr(*PERSON).distinct()
-    return emails.join(submissions.selectExpr(*PERSON).distinct(), PERSON, "left_anti")
+    emails = students.where(F.isnotnull("email")).select(PERSON).distinct()
+    return emails.join(submissions.select(PERSON).distinct(), PERSON, "left_anti")
 
 
 def reason_lists(findings: DataFrame) -> DataFrame:
     """Each person's distinct ``reasons`` as one text, ordered by first file and then by rule."""
-    order = f"path, array_position({literal(REASONS)}, reason)"
+    reason = F.col("reason")
+    rule_no = F.array_position(F.lit(list(REASONS)), reason)
     return (
-        findings.groupBy(*PERSON, "reason")
-        .agg(*exprs("min(path) AS path"))
+        findings.groupBy(*PERSON, reason)
+        .agg(F.min("path").alias("path"))
         .groupBy(PERSON)
-        .agg(*exprs(f"listagg(reason, ', ') WITHIN GROUP (ORDER BY {order}) AS reasons"))
+        .agg(join_in_order(reason, ["path", rule_no], ", ").alias("reasons"))
     )
 
 
@@ -49,17 +49,15 @@ def explain_ungraded(
     A submitter against whom there is neither a failed rule nor a rejected file was scored, so
     their email must have failed to lead to a gradebook row.
     """
-    in_rejected_file = ungraded.join(rejected, FILE, "left_semi").selectExpr(
-        *SITTING, f"{literal(FILE_REJECTED)} AS reason"
+    in_rejected_file = ungraded.join(rejected, FILE, "left_semi")
+    findings = audit.select(*SITTING, "reason").unionByName(
+        in_rejected_file.withColumn("reason", F.lit(FILE_REJECTED))
     )
-    reasons = reason_lists(audit.selectExpr(*SITTING, "reason").unionByName(in_rejected_file))
     return (
-        ungraded.join(reasons, PERSON, "left")
-        .selectExpr(*PERSON, "path", f"coalesce(reasons, {literal(NOT_IN_GRADEBOOK)}) AS reasons")
-        .unionByName(
-            silent.selectExpr(*PERSON, f"{literal(NO_SUBMISSION)} AS reasons"),
-            allowMissingColumns=True,
-        )
+        look_up(ungraded, reason_lists(findings), PERSON, "left")
+        .fillna(NOT_IN_GRADEBOOK, ["reasons"])
+        .select(*PERSON, "path", "reasons")
+        .unionByName(silent.withColumn("reasons", F.lit(NO_SUBMISSION)), allowMissingColumns=True)
     )
 
 
@@ -68,29 +66,30 @@ def count_funnel(checked: DataFrame, attempts: DataFrame) -> DataFrame:
 
     ``checked`` holds all attempts, rejected files included, judged against weighted lines.
     """
+    late, valid, rejected = F.col("late"), F.col("valid"), F.col("rejected")
+    dropped_as_absent = ~late & F.col("absent") & F.col("enforce_attendance")
     outcomes = {
-        "checked": "TRUE",
-        "late": "late",
-        "absent": "NOT late AND absent AND attendance_enforced",
-        "wrong_version": "NOT (valid OR late OR absent AND attendance_enforced)",
-        "valid": "valid",
-        "warned": "valid AND (absent OR wrong_version)",
+        "checked": F.lit(True),
+        "late": late,
+        "absent": dropped_as_absent,
+        "wrong_version": ~(valid | late | dropped_as_absent),
+        "valid": valid,
+        "warned": valid & (F.col("absent") | F.col("wrong_version")),
     }
-    per_file = (f"sum(IF({test}, coalesce(lines, 1), 0)) AS {name}" for name, test in outcomes.items())
-    sizes = attempts.groupBy(FILE).agg(*exprs("count(*) AS file_rows"))
+    files = checked.groupBy(FILE).agg(
+        (F.count("fault") > 0).alias("rejected"),
+        *(count_verdicts(outcome).alias(name) for name, outcome in outcomes.items()),
+    )
+    sizes = attempts.groupBy(FILE).agg(F.count("*").alias("file_rows"))
     return (
-        checked.groupBy(FILE)
-        .agg(*exprs("count(fault_no) > 0 AS rejected", *per_file))
-        .join(sizes, FILE)
-        .groupBy("course_id")
+        files.join(sizes, FILE)
+        .groupBy(COURSE)
         .agg(
-            *exprs(
-                "count(*) AS files",
-                "sum(file_rows) AS input_rows",
-                "count_if(rejected) AS rejected_files",
-                "sum(IF(rejected, file_rows, 0)) AS rejected_rows",
-                *(f"sum(IF(rejected, 0, {name})) AS {name}" for name in outcomes),
-            )
+            F.count("*").alias("files"),
+            F.sum("file_rows").alias("input_rows"),
+            F.count_if(rejected).alias("rejected_files"),
+            F.sum(F.when(rejected, F.col("file_rows")).otherwise(0)).alias("rejected_rows"),
+            *(F.sum(F.when(rejected, 0).otherwise(F.col(name))).alias(name) for name in outcomes),
         )
     )
 
@@ -101,15 +100,14 @@ def sample_audit(audit: DataFrame, size: int, seed: int) -> DataFrame:
     Attempts are ranked by a hash of their identity, so the draw is repeatable. Spark keeps only
     the ``size`` lowest per stratum in each task before the shuffle, so no stratum gathers whole.
     """
-    stratum = ["course_id", "reason"]
-    members = materialize(audit.selectExpr(*stratum, "path", "row_no", "email").distinct())
-    populations = members.groupBy(stratum).agg(*exprs("count(*) AS population"))
-    lot = f"xxhash64({seed}, course_id, reason, path, row_no), path, row_no"
+    stratum, member = [*COURSE, "reason"], ["path", "row_no"]
+    members = materialize(audit.select(*stratum, *member, "email").distinct())
+    populations = members.groupBy(stratum).agg(F.count("*").alias("population"))
+    lot = F.xxhash64(F.lit(seed), *stratum, *member)
+    by_lot = Window.partitionBy(stratum).orderBy(lot, *member)
     return (
-        members.selectExpr(
-            "*", f"row_number() OVER (PARTITION BY course_id, reason ORDER BY {lot}) AS draw_no"
-        )
-        .where(f"draw_no <= {size}")
+        members.withColumn("draw_no", F.row_number().over(by_lot))
+        .where(F.col("draw_no") <= size)
         .join(populations, stratum)
-        .selectExpr(*stratum, "draw_no", "population", "path", "row_no", "email")
+        .select(*stratum, "draw_no", "population", *member, "email")
     )

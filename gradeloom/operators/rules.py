@@ -1,13 +1,26 @@
-"""The three rules that an attempt has to pass: deadline, attendance and quiz version."""
+"""The three rules that an attempt has to pass: deadline, attendance and quiz version.
 
-from pyspark.sql import DataFrame
+An attempt is judged by its course's settings, once for each attendance line of its submitter. The
+cutoff is inclusive and there is no earliest time. Someone on no sheet is absent and has no right
+version. Judging adds ``due_at`` and ``cutoff`` (the former plus grace), one flag per rule
+(``late``, ``absent``, ``wrong_version``) and ``valid``.
 
-from gradeloom.functions.clock import due_time, period, seconds_past
+The attempt log is shuffled at most once. While the tables keyed by course or file are small enough
+to broadcast, they are joined to the log itself. Beyond that they are joined to its distinct keys,
+together with the attendance, and the log meets all of them in a single join.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gradeloom.functions.clock import bounded_duration, due_time, duration, seconds_past
+from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import finite
-from gradeloom.functions.sql import literal
-from gradeloom.operators.attempts import FAULT_WITH_ATTENDANCE
-from gradeloom.operators.keys import PERSON
+from gradeloom.operators.attempts import Fault
+from gradeloom.operators.joins import join_matching_nulls, look_up, with_match
+from gradeloom.operators.keys import COURSE, FILE, PERSON, SITTING
 from gradeloom.policy import DEFAULT_POLICY, Policy
+from gradeloom.sizing import fits_broadcast
 
 # What the audit calls a failure of each rule, in the order of checking, and the suffix for a rule
 # that a course only logs.
@@ -18,89 +31,118 @@ IGNORED = " (ignored)"
 
 REASONS = (LATE, ABSENT, ABSENT + IGNORED, WRONG_VERSION, WRONG_VERSION + IGNORED)
 
-# A course's rule settings, with the values that apply where it states none.
-SETTINGS = {
-    "grace_seconds": f"coalesce({finite('grace_seconds')}, 0D)",
-    "enforce_attendance": "coalesce(enforce_attendance, TRUE)",
-    "enforce_version": "coalesce(enforce_version, TRUE)",
-}
+SWITCHES = ["enforce_attendance", "enforce_version"]
+
 
+def fill_settings(courses: DataFrame) -> DataFrame:
+    """The courses with no grace and with both rules enforced wherever they state nothing else."""
+    grace = F.zeroifnull(finite(F.col("grace_seconds")))
+    return courses.withColumn("grace_seconds", grace).fillna(True, SWITCHES)
 
-def passes(
-    late: str = "late",
-    enforce_attendance: str = "attendance_enforced",
-    enforce_version: str = "version_enforced",
-) -> str:
-    """Whether a row of ``check_attempts`` has no enforced failure, under these or other settings."""
-    return f"NOT ({late} OR absent AND {enforce_attendance} OR wrong_version AND {enforce_version})"
 
+def passes(late: Column, enforce_attendance: Column, enforce_version: Column) -> Column:
+    """Whether a judged attempt has no enforced failure, under its own or other settings."""
+    absent, wrong_version = F.col("absent"), F.col("wrong_version")
+    return ~(late | (absent & enforce_attendance) | (wrong_version & enforce_version))
 
-def check_attempts(
+
+def check_for_scoring(
     parsed: DataFrame, lines: DataFrame, courses: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Judge parsed attempts, once for each of the submitter's attendance ``lines``.
+    """Judge parsed attempts so that aggregating them by person takes no second shuffle.
 
-    Adds ``due_at`` and ``cutoff`` (the former plus grace), one flag per rule (``late``, ``absent``,
-    ``wrong_version``), ``valid`` and ``fault_no``. The cutoff is inclusive and there is no earliest
-    time. Someone on no sheet is absent and has no right version. ``parsed`` may be a stream.
+    An attempt without an email never counts, so it may be judged without its course's settings.
     """
-    settings = courses.selectExpr(
-        "course_id", f"{period('grace_seconds')} AS grace", "enforce_attendance", "enforce_version"
-    )
-    return (
-        parsed.join(settings, "course_id", "left")
-        .join(lines, PERSON, "left")
-        .selectExpr(
-            "*",
-            f"{SETTINGS['enforce_attendance']} AS attendance_enforced",
-            f"{SETTINGS['enforce_version']} AS version_enforced",
-            f"{due_time('slot_start', 'signed_out', policy)} AS due_at",
-            "due_at + coalesce(grace, INTERVAL '0' SECOND) AS cutoff",
-            "submitted_at > cutoff AS late",
-            "present IS NOT TRUE AS absent",
-            "(assigned_version = version) IS NOT TRUE AS wrong_version",
-            f"{passes()} AS valid",
-            f"{FAULT_WITH_ATTENDANCE} AS fault_no",
-        )
-    )
+    settings = _settings(courses)
+    if fits_broadcast(settings):
+        return _judge(_attach_conditions(parsed, settings, lines), policy)
+    people = _attach_conditions(parsed.select(PERSON).distinct(), settings, lines)
+    return _judge(look_up(parsed, people, PERSON, "left"), policy)
+
+
+def check_for_audit(
+    parsed: DataFrame,
+    lines: DataFrame,
+    courses: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    *,
+    rejected: DataFrame | None = None,
+    people: DataFrame | None = None,
+) -> DataFrame:
+    """Judge every parsed attempt, or just those outside ``rejected`` files or by ``people``."""
+    settings = _settings(courses)
+
+    def attach(rows: DataFrame) -> DataFrame:
+        if rejected is not None:
+            rows = rows.join(rejected, FILE, "left_anti")
+        if people is not None:
+            rows = with_match(rows, people, PERSON)
+        return _attach_conditions(rows, settings, lines)
+
+    if fits_broadcast(settings) and (rejected is None or fits_broadcast(rejected)):
+        return _judge(attach(parsed), policy)
+    sittings = attach(parsed.select(SITTING).distinct())
+    return _judge(join_matching_nulls(parsed, sittings, SITTING), policy)
 
 
 def list_reasons(checked: DataFrame) -> DataFrame:
     """Add ``reasons``: each row's failures in rule order, up to the first one that is enforced."""
 
-    def label(reason: str, enforced: str) -> str:
-        return f"IF({enforced}, {literal(reason)}, {literal(reason + IGNORED)})"
-
-    absent = label(ABSENT, "attendance_enforced")
-    wrong_version = label(WRONG_VERSION, "version_enforced")
-    return checked.selectExpr(
-        "*",
-        f"""CASE
-            WHEN late THEN array({literal(LATE)})
-            WHEN absent AND wrong_version AND NOT attendance_enforced
-                THEN array({absent}, {wrong_version})
-            WHEN absent THEN array({absent})
-            WHEN wrong_version THEN array({wrong_version})
-            ELSE array()
-        END AS reasons""",
+    def label(reason: str, switch: str) -> Column:
+        return F.when(F.col(switch), reason).otherwise(reason + IGNORED)
+
+    absent, wrong_version = F.col("absent"), F.col("wrong_version")
+    absence = label(ABSENT, "enforce_attendance")
+    mismatch = label(WRONG_VERSION, "enforce_version")
+    reasons = (
+        F.when(F.col("late"), F.lit([LATE]))
+        .when(absent & wrong_version & ~F.col("enforce_attendance"), F.array(absence, mismatch))
+        .when(absent, F.array(absence))
+        .when(wrong_version, F.array(mismatch))
+        .otherwise(F.array())
     )
+    return checked.withColumn("reasons", reasons)
 
 
 def audit_failures(checked: DataFrame) -> DataFrame:
     """One audit row per logged failure, with what staff need to answer a student's complaint."""
-    return list_reasons(checked).selectExpr(
-        "course_id",
-        "path",
+    return list_reasons(checked).select(
+        *FILE,
         "row_no",
         "student_name",
         "email",
-        "CAST(student_num AS STRING) AS student_num",
-        "explode(reasons) AS reason",
+        F.col("student_num").cast("string"),
+        F.explode("reasons").alias("reason"),
         "submitted_at",
         "score_raw",
         "problem_title",
         "assignment_title",
         "present",
         "cutoff",
-        f"{seconds_past('submitted_at', 'cutoff')} AS seconds_past_due",
+        seconds_past(F.col("submitted_at"), F.col("cutoff")).alias("seconds_past_due"),
+    )
+
+
+def _settings(courses: DataFrame) -> DataFrame:
+    grace = bounded_duration(F.col("grace_seconds")).alias("grace")
+    return fill_settings(courses).select(*COURSE, grace, *SWITCHES)
+
+
+def _attach_conditions(rows: DataFrame, settings: DataFrame, lines: DataFrame) -> DataFrame:
+    return rows.join(settings, COURSE, "left").join(lines, PERSON, "left")
+
+
+def _judge(attempts: DataFrame, policy: Policy) -> DataFrame:
+    findings = {
+        "due_at": due_time(F.col("slot_start"), F.col("signed_out"), policy),
+        "absent": not_true(F.col("present")),
+        "wrong_version": not_true(F.col("assigned_version") == F.col("version")),
+        "fault": F.coalesce("fault", F.when(F.col("bad_time_out"), Fault.BAD_TIME_OUT)),
+    }
+    return (
+        attempts.fillna(True, SWITCHES)
+        .withColumns(findings)
+        .withColumn("cutoff", F.col("due_at") + F.coalesce("grace", duration(0)))
+        .withColumn("late", F.col("submitted_at") > F.col("cutoff"))
+        .withColumn("valid", passes(F.col("late"), *map(F.col, SWITCHES)))
     )

@@ -1,50 +1,33 @@
 """Finding grades that follow the rules and are still not what staff meant."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gradeloom.functions.clock import time_of_day_text
-from gradeloom.functions.numbers import GRADE_TOLERANCE
-from gradeloom.functions.sql import exprs
+from gradeloom.functions.columns import not_true
+from gradeloom.functions.numbers import higher_grade, same_grade
+from gradeloom.functions.text import slot_name
 from gradeloom.operators.attempts import parse_file_names
-from gradeloom.operators.keys import LOGIN, PERSON, SITTING
-from gradeloom.operators.rosters import SLOT, slot_name
+from gradeloom.operators.keys import LOGIN, PERSON, SITTING, SLOT
 from gradeloom.policy import DEFAULT_POLICY, Policy
 
+_HOUR = 3600
+
 
 def compare_totals(old: DataFrame, new: DataFrame) -> DataFrame:
     """The people whose best total differs between two gradings, with the ``effect``."""
-    before = old.selectExpr(*PERSON, "best_total AS old_total")
-    after = new.selectExpr(*PERSON, "best_total AS new_total")
-    return (
-        before.join(after, PERSON, "full")
-        .where(f"(abs(new_total - old_total) <= {GRADE_TOLERANCE}) IS NOT TRUE")
-        .selectExpr(
-            "*",
-            """CASE
-                WHEN old_total IS NULL THEN 'added'
-                WHEN new_total IS NULL THEN 'erased'
-                ELSE IF(new_total > old_total, 'raised', 'lowered')
-            END AS effect""",
-        )
+    before, after = F.col("old_total"), F.col("new_total")
+    effect = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "erased")
+        .when(after > before, "raised")
+        .otherwise("lowered")
     )
-
-
-def certain_corrections(suggestions: DataFrame) -> DataFrame:
-    """The email that each unknown submitter ``meant``, where one suggestion is the nearest."""
     return (
-        suggestions.where("distance IS NOT NULL")
-        .groupBy(*PERSON, "distance")
-        .agg(*exprs("IF(count(*) = 1, max(roster_email), NULL) AS meant"))
-        .groupBy(PERSON)
-        .agg(*exprs("min_by(meant, distance) AS meant"))
-        .where("meant IS NOT NULL")
-    )
-
-
-def correct_emails(attempts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The attempts under the emails that their submitters meant."""
-    return attempts.join(corrections, PERSON, "left").selectExpr(
-        "* EXCEPT (email, meant)", "coalesce(meant, email) AS email"
+        old.select(*PERSON, F.col("best_total").alias("old_total"))
+        .join(new.select(*PERSON, F.col("best_total").alias("new_total")), PERSON, "full")
+        .where(not_true(same_grade(before, after)))
+        .withColumn("effect", effect)
     )
 
 
@@ -53,22 +36,23 @@ def sign_outs_outside_slots(
 ) -> DataFrame:
     """Each sitting's distinct sign-out times that lie outside its slot, with a ``finding``."""
     length = policy.slot_minutes * 60
-    other_half_of_day = "seconds_into_slot - sign(seconds_into_slot) * 12 * 3600"
-    sign_outs = lines.where("time_out_raw IS NOT NULL").selectExpr(*PERSON, "signed_out")
+    into_slot = F.col("signed_out") - F.col("hour") % 24 * _HOUR
+    in_other_half_of_day = into_slot - F.signum(into_slot) * 12 * _HOUR
+    finding = (
+        F.when(in_other_half_of_day.between(0, length), "twelve_hours_off")
+        .when(into_slot < 0, "before_slot")
+        .otherwise("after_slot")
+    )
+    sign_outs = lines.where(F.isnotnull("time_out_raw")).select(*PERSON, "signed_out").distinct()
     return (
-        parse_file_names(attempts.selectExpr(*SITTING).distinct())
-        .join(sign_outs.distinct(), PERSON)
-        .selectExpr("*", "signed_out - hour % 24 * 3600 AS seconds_into_slot")
-        .where(f"seconds_into_slot NOT BETWEEN 0 AND {length}")
-        .selectExpr(
+        parse_file_names(attempts.select(SITTING).distinct())
+        .join(sign_outs, PERSON)
+        .where(~into_slot.between(0, length))
+        .select(
             *SITTING,
-            f"{time_of_day_text('signed_out')} AS time_out",
-            "seconds_into_slot",
-            f"""CASE
-                WHEN {other_half_of_day} BETWEEN 0 AND {length} THEN 'twelve_hours_off'
-                WHEN seconds_into_slot < 0 THEN 'before_slot'
-                ELSE 'after_slot'
-            END AS finding""",
+            time_of_day_text(F.col("signed_out")).alias("time_out"),
+            into_slot.alias("seconds_into_slot"),
+            finding.alias("finding"),
         )
     )
 
@@ -81,35 +65,39 @@ def uncovered_sittings(
     ``files`` comes from ``inspect_files``, and ``slots`` from ``login_slots``.
     """
     sitting = [*SLOT, "version"]
-    present = lines.where("present AND student_num IS NOT NULL")
+    present = (
+        lines.where(F.col("present") & F.isnotnull("student_num"))
+        .select(*PERSON, F.col("assigned_version").alias("version"))
+        .distinct()
+    )
     delivered = (
         parse_file_names(files)
-        .groupBy(*exprs("course_id", f"{slot_name('day', 'hour')} AS slot", "version"))
-        .agg(*exprs("count(reason) AS rejected_files", "max(reason IS NULL) AS usable"))
+        .withColumn("slot", slot_name(F.col("day"), F.col("hour")))
+        .groupBy(sitting)
+        .agg(F.count("reason").alias("rejected_files"), F.max(F.isnull("reason")).alias("usable"))
     )
     return (
         roster.join(slots, LOGIN)
-        .join(present.selectExpr(*PERSON, "assigned_version AS version").distinct(), PERSON)
+        .join(present, PERSON)
         .groupBy(sitting)
-        .agg(*exprs("count(DISTINCT email) AS students"))
+        .agg(F.count_distinct("email").alias("students"))
         .join(delivered, sitting, "left")
-        .where("usable IS NOT TRUE")
-        .selectExpr(*sitting, "students", "coalesce(rejected_files, 0) AS rejected_files")
+        .where(not_true(F.col("usable")))
+        .select(*sitting, "students", F.zeroifnull("rejected_files").alias("rejected_files"))
     )
 
 
 def conflicting_lines(grades: DataFrame) -> DataFrame:
     """The logins that an import table lists several times with different points, or with none."""
+    partly_blank = F.col("blank_lines").between(1, F.col("lines") - 1)
     return (
-        grades.where("user_id IS NOT NULL")
+        grades.where(F.isnotnull("user_id"))
         .groupBy(LOGIN)
         .agg(
-            *exprs(
-                "count(*) AS lines",
-                "count_if(points IS NULL) AS blank_lines",
-                "min(points) AS lowest",
-                "max(points) AS highest",
-            )
+            F.count("*").alias("lines"),
+            F.count_if(F.isnull("points")).alias("blank_lines"),
+            F.min("points").alias("lowest"),
+            F.max("points").alias("highest"),
         )
-        .where(f"highest - lowest > {GRADE_TOLERANCE} OR blank_lines BETWEEN 1 AND lines - 1")
+        .where(higher_grade(F.col("highest"), F.col("lowest")) | partly_blank)
     )

@@ -5,66 +5,84 @@ whole file. Problems of different files never combine. A *sitting* is one email
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gradeloom.functions.numbers import as_fraction
-from gradeloom.functions.sql import exprs
+from gradeloom.functions.numbers import as_fraction, higher_grade
 from gradeloom.functions.text import quiz_version
-from gradeloom.operators.attempts import FAULT_REASON
+from gradeloom.operators.attempts import fault_reason
+from gradeloom.operators.joins import look_up
 from gradeloom.operators.keys import ANSWER, FILE, PERSON, SITTING
 
 
-def counts(valid: str = "valid") -> str:
-    """Whether an attempt counts towards a grade: it is valid and says whose answer to what it is."""
-    return f"({valid} AND email IS NOT NULL AND problem_id IS NOT NULL)"
+def if_counted(value: str, valid: Column | None = None) -> Column:
+    """The column ``value`` of an attempt that counts, and null, which aggregates skip, otherwise.
 
+    An attempt counts if it says whose answer to what it is, and is valid: by its own verdict, or
+    by the test ``valid`` if that is given.
+    """
+    valid = F.col("valid") if valid is None else valid
+    return F.when(valid & F.isnotnull("email") & F.isnotnull("problem_id"), F.col(value))
 
-def if_counted(value: str, valid: str = "valid") -> str:
-    """``value`` for an attempt that counts, and null, which aggregates skip, for any other."""
-    return f"IF({counts(valid)}, {value}, NULL)"
 
+def gravest_fault() -> Column:
+    """The aggregate that carries the faults of rows up to their file."""
+    return F.min("fault").alias("fault")
 
-BEST_PERCENT = f"max({if_counted('percent')}) AS percent"
 
-# Further aggregates for ``tally_answers``: how many attempts counted, and the first of the best.
-TRIES = (
-    f"count(DISTINCT {if_counted('row_no')}) AS tries",
-    f"min_by(row_no, {if_counted('struct(-percent, row_no)')}) AS row_no",
-)
+def tally_answers(checked: DataFrame, *measures: Column) -> DataFrame:
+    """One row per file, email and problem, with its best ``percent`` and any further aggregates.
 
+    Answers without a counted attempt stay, and carry their gravest ``fault``. So this one pass
+    over the log also tells who submitted anything and which files have to be rejected.
+    """
+    best = F.max(if_counted("percent")).alias("percent")
+    return checked.groupBy(ANSWER).agg(gravest_fault(), best, *measures)
 
-def tally_answers(checked: DataFrame, *measures: str) -> DataFrame:
-    """Reduce checked attempts to one row per file, email and problem, with the given aggregates.
 
-    Answers without a counted attempt stay, and carry their gravest ``fault_no``. So this one pass
-    over the log also tells who submitted anything and which files have to be rejected.
+def tally_tries(checked: DataFrame) -> DataFrame:
+    """A tally that also has each answer's number of ``tries`` and the ``row_no`` of its best.
+
+    Rows that were loaded twice count once, and of equally good tries the first is the best.
     """
-    return checked.groupBy(ANSWER).agg(*exprs("min(fault_no) AS fault_no", *measures))
+    # One exact number orders by score and then by row. A struct would make Spark sort all rows.
+    in_last_places = F.col("percent") * 10 ** checked.schema["percent"].dataType.scale
+    merit = in_last_places.cast("decimal(18, 0)") * Decimal(10**19) - F.col("row_no")
+    return (
+        checked.groupBy(*ANSWER, "row_no")
+        .agg(gravest_fault(), F.max(if_counted("percent")).alias("percent"))
+        .withColumn("merit", merit)
+        .groupBy(ANSWER)
+        .agg(
+            gravest_fault(),
+            F.max("percent").alias("percent"),
+            F.count("percent").alias("tries"),
+            F.max_by("row_no", "merit").alias("row_no"),
+        )
+    )
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine the ``BEST_PERCENT`` tallies of parts of a log into the tally of the whole."""
-    return tally_answers(tallies, "max(percent) AS percent")
+    """Combine the tallies of parts of a log into the tally of the whole."""
+    return tallies.groupBy(ANSWER).agg(gravest_fault(), F.max("percent").alias("percent"))
 
 
 def rejected_files(tally: DataFrame) -> DataFrame:
     """The files that hold a faulty row, with the ``reason``."""
-    return (
-        tally.where("fault_no IS NOT NULL")
-        .groupBy(FILE)
-        .agg(*exprs("min(fault_no) AS fault_no"))
-        .selectExpr(*FILE, f"{FAULT_REASON} AS reason")
-    )
+    reason = fault_reason(F.min("fault")).alias("reason")
+    return tally.where(F.isnotnull("fault")).groupBy(FILE).agg(reason)
 
 
-def best_answers(tally: DataFrame) -> DataFrame:
-    """The answers that earn marks, with the best ``score`` of each."""
-    return (
-        tally.where("percent IS NOT NULL")
-        .join(rejected_files(tally), FILE, "left_anti")
-        .selectExpr("*", f"{as_fraction('percent')} AS score")
-    )
+def outside_rejected_files(rows: DataFrame, tally: DataFrame) -> DataFrame:
+    """Those of ``rows`` in whose file the tally shows no fault."""
+    return look_up(rows, rejected_files(tally), FILE, "left_anti")
+
+
+def scored_answers(tally: DataFrame) -> DataFrame:
+    """The answers with a counted attempt, in rejected files too, and the best ``score`` of each."""
+    return tally.where(F.isnotnull("percent")).withColumn("score", as_fraction(F.col("percent")))
 
 
 def total_sittings(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,33 +91,43 @@ def total_sittings(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A file's problems are those that anybody has a counted attempt at. A skipped problem scores 0,
     and one that nobody answered in time drops out for everybody. ``by`` names further key columns.
     """
+    scored = F.isnotnull("percent")
+    problems = F.count_distinct(F.when(scored, F.col("problem_id"))).alias("problems")
     files = (
         tally.groupBy(*FILE, *by)
-        .agg(
-            *exprs(
-                "min(fault_no) AS fault_no",
-                "count(DISTINCT IF(percent IS NULL, NULL, problem_id)) AS problems",
-            )
-        )
-        .where("fault_no IS NULL")
-        .selectExpr(*FILE, *by, f"{quiz_version('path')} AS version", "problems")
+        .agg(gravest_fault(), problems)
+        .where(F.isnull("fault"))
+        .withColumn("version", quiz_version(F.col("path")))
     )
-    return (
-        tally.where("percent IS NOT NULL")
+    sums = (
+        tally.where(scored)
         .groupBy(*SITTING, *by)
-        .agg(*exprs("count(*) AS answered", "sum(percent) AS percent"))
-        .join(files, [*FILE, *by])
-        .selectExpr(
-            *SITTING,
-            *by,
-            "version",
-            "answered",
-            "problems",
-            f"{as_fraction('percent', 'problems')} AS total",
-        )
+        .agg(F.count("*").alias("answered"), F.sum("percent").alias("percent"))
+    )
+    total = as_fraction(F.col("percent"), F.col("problems")).alias("total")
+    return look_up(sums, files, [*FILE, *by]).select(
+        *SITTING, *by, "version", "answered", "problems", total
     )
 
 
 def best_totals(sittings: DataFrame) -> DataFrame:
     """Each person's ``best_total`` in a course, and the number of their ``sittings``."""
-    return sittings.groupBy(PERSON).agg(*exprs("max(total) AS best_total", "count(*) AS sittings"))
+    return sittings.groupBy(PERSON).agg(
+        F.max("total").alias("best_total"), F.count("*").alias("sittings")
+    )
+
+
+def beside_best_total(sittings: DataFrame) -> DataFrame:
+    """Add the person's ``best_total`` to each of the sittings, which are read twice."""
+    return look_up(sittings, best_totals(sittings), PERSON).select(*sittings.columns, "best_total")
+
+
+def merge_best_totals(published: DataFrame, new: DataFrame) -> DataFrame:
+    """What merging each ``new`` best total into the ``published`` ones gives; the higher stays."""
+    old, higher = F.col("old_total"), F.greatest("old_total", "best_total")
+    action = (
+        F.when(old.isNull(), "inserted").when(higher_grade(higher, old), "raised").otherwise("kept")
+    )
+    return new.join(published.withColumnRenamed("best_total", "old_total"), PERSON, "left").select(
+        *PERSON, old, higher.alias("new_total"), action.alias("action")
+    )

@@ -1,11 +1,11 @@
 """Working sessions: runs of a person's attempts without a long gap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from gradeloom.functions.clock import period_number
-from gradeloom.functions.sql import exprs
+from gradeloom.functions.clock import duration, period_number
 from gradeloom.operators.keys import PERSON
-from gradeloom.operators.ordering import over_earlier_rows
+from gradeloom.operators.ordering import earlier_rows
 
 
 def activity_spans(parsed: DataFrame, gap_minutes: int) -> DataFrame:
@@ -14,17 +14,16 @@ def activity_spans(parsed: DataFrame, gap_minutes: int) -> DataFrame:
     Attempts within one such period always belong to one session. So however many a person makes,
     ``merge_spans`` sees no more rows for them than there are periods.
     """
+    time = F.col("submitted_at")
     return (
-        parsed.where("email IS NOT NULL")
-        .groupBy(*exprs(*PERSON, f"{period_number('submitted_at', gap_minutes)} AS period"))
+        parsed.where(F.isnotnull("email"))
+        .groupBy(*PERSON, period_number(time, gap_minutes).alias("period"))
         .agg(
-            *exprs(
-                "min(submitted_at) AS first_at",
-                "max(submitted_at) AS last_at",
-                "count(submitted_at) AS attempts",
-            )
+            F.min(time).alias("first_at"),
+            F.max(time).alias("last_at"),
+            F.count(time).alias("attempts"),
         )
-        .where("attempts > 0")
+        .where(F.col("attempts") > 0)
         .drop("period")
     )
 
@@ -34,12 +33,16 @@ def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
 
     A session is a span itself, so stored sessions can be merged with those of new attempts.
     """
-    reach = f"max(last_at) {over_earlier_rows(PERSON, ['first_at'])} + INTERVAL '{gap_minutes}' MINUTE"
-    openings = "count_if(opens) OVER (PARTITION BY course_id, email ORDER BY first_at)"
+    reach = F.max("last_at").over(earlier_rows(PERSON, ["first_at"])) + duration(gap_minutes * 60)
+    so_far = Window.partitionBy(PERSON).orderBy("first_at")
     return (
-        spans.selectExpr("*", f"first_at > {reach} AS opens")
-        .selectExpr("*", f"{openings} AS session_no")
+        spans.withColumn("opens", F.col("first_at") > reach)
+        .withColumn("session_no", F.count_if("opens").over(so_far))
         .groupBy(*PERSON, "session_no")
-        .agg(*exprs("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(attempts) AS attempts"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("attempts").alias("attempts"),
+        )
         .drop("session_no")
     )

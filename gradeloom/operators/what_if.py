@@ -1,15 +1,18 @@
 """Quiz results under other rule settings. All scenarios share one pass over the attempts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gradeloom.functions.numbers import GRADE_TOLERANCE
-from gradeloom.functions.sql import exprs, literal
-from gradeloom.operators.keys import ANSWER, FILE, PERSON
+from gradeloom.functions.clock import duration
+from gradeloom.functions.columns import nth
+from gradeloom.functions.numbers import as_fraction, higher_grade
+from gradeloom.operators.attendance import count_verdicts
+from gradeloom.operators.keys import ANSWER, COURSE, FILE, PERSON, PROBLEM, SITTING
 from gradeloom.operators.rules import passes
-from gradeloom.operators.scoring import if_counted, tally_answers, total_sittings
+from gradeloom.operators.scoring import gravest_fault, if_counted
 from gradeloom.workspace import materialize
 
 
@@ -19,12 +22,12 @@ def compare_rule_modes(checked: DataFrame) -> DataFrame:
     Changes are counted against the mode that enforces both.
     """
     modes = list(product((True, False), repeat=2))
-    scenarios = [passes("late", literal(sheet), literal(version)) for sheet, version in modes]
+    scenarios = [passes(F.col("late"), F.lit(sheet), F.lit(version)) for sheet, version in modes]
     attendance_modes, version_modes = zip(*modes)
-    return _compare(_tally(checked, scenarios), len(modes)).selectExpr(
-        "course_id",
-        f"{literal(attendance_modes)}[scenario] AS enforce_attendance",
-        f"{literal(version_modes)}[scenario] AS enforce_version",
+    return _compare(checked, scenarios, counts={}).select(
+        *COURSE,
+        nth(attendance_modes, F.col("scenario")).alias("enforce_attendance"),
+        nth(version_modes, F.col("scenario")).alias("enforce_version"),
         "scored",
         "mean_total",
         "gained",
@@ -39,63 +42,77 @@ def compare_grace_periods(checked: DataFrame, graces: Sequence[int]) -> DataFram
     More grace can lower a total, by bringing a problem into a file's divisor. ``checked`` must
     have been judged against weighted lines, so that late verdicts can be counted.
     """
-    lateness = [f"submitted_at > due_at + INTERVAL '{grace}' SECOND" for grace in graces]
-    late_counts = (
-        f"sum(IF({late}, coalesce(lines, 1), 0)) AS late_{n}" for n, late in enumerate(lateness)
-    )
-    tally = _tally(checked, [passes(late) for late in lateness], *late_counts)
-    numbers = range(len(graces))
-    late = (
-        tally.groupBy(FILE)
-        .agg(*exprs(*(f"IF(count(fault_no) > 0, 0, sum(late_{n})) AS late_{n}" for n in numbers)))
-        .groupBy("course_id")
-        .agg(*exprs(f"array({', '.join(f'sum(late_{n})' for n in numbers)}) AS late"))
-    )
-    return (
-        _compare(tally, len(graces))
-        .join(late, "course_id")
-        .selectExpr(
-            "course_id",
-            f"{literal(graces)}[scenario] AS grace",
-            "late[scenario] AS late",
-            "scored",
-            "mean_total",
-            "raised",
-            "lowered",
-        )
+    lateness = [F.col("submitted_at") > F.col("due_at") + duration(grace) for grace in graces]
+    switches = F.col("enforce_attendance"), F.col("enforce_version")
+    scenarios = [passes(late, *switches) for late in lateness]
+    counts = {f"late_{n}": count_verdicts(late) for n, late in enumerate(lateness)}
+    return _compare(checked, scenarios, counts).select(
+        *COURSE,
+        nth(graces, F.col("scenario")).alias("grace"),
+        F.get(F.array(*counts), "scenario").alias("late"),
+        "scored",
+        "mean_total",
+        "raised",
+        "lowered",
     )
 
 
-def _tally(checked: DataFrame, scenarios: Sequence[str], *measures: str) -> DataFrame:
-    """A tally whose ``percents`` holds the best percent under each scenario's test of validity."""
-    percents = ", ".join(f"max({if_counted('percent', valid)})" for valid in scenarios)
-    return materialize(tally_answers(checked, f"array({percents}) AS percents", *measures))
+def _compare(
+    checked: DataFrame, scenarios: Sequence[Column], counts: dict[str, Column]
+) -> DataFrame:
+    """One row per course and ``scenario``, a test of validity, compared with the first of them.
 
-
-def _compare(tally: DataFrame, scenarios: int) -> DataFrame:
-    """One row per course and scenario, with changes counted against scenario 0."""
-    numbers = range(scenarios)
-    stacked = tally.selectExpr(*ANSWER, "fault_no", "posexplode(percents) AS (scenario, percent)")
+    Every scenario has a column of its own up to the end, so no row is shuffled more than once.
+    ``counts`` are further aggregates of attempts, summed over the course's accepted files.
+    """
+    percents = [f"percent_{n}" for n in range(len(scenarios))]
+    divisors = [f"problems_{n}" for n in range(len(scenarios))]
+    tally = materialize(
+        checked.groupBy(ANSWER).agg(
+            gravest_fault(),
+            *_named(percents, (F.max(if_counted("percent", valid)) for valid in scenarios)),
+            *_named(counts, counts.values()),
+        )
+    )
+    summed_counts = _named(counts, map(F.sum, counts))
+    files = materialize(
+        tally.groupBy(PROBLEM)
+        .agg(gravest_fault(), *_named(percents, map(F.max, percents)), *summed_counts)
+        .groupBy(FILE)
+        .agg(gravest_fault(), *_named(divisors, map(F.count, percents)), *summed_counts)
+    )
+    accepted = F.isnull("fault")
+    totals = map(as_fraction, map(F.col, percents), map(F.col, divisors))
     people = (
-        total_sittings(stacked, by=["scenario"])
+        tally.groupBy(SITTING)
+        .agg(*_named(percents, map(F.sum, percents)))
+        .join(files.where(accepted), FILE)
         .groupBy(PERSON)
-        .agg(*exprs(*(f"max(IF(scenario = {n}, total, NULL)) AS best_{n}" for n in numbers)))
+        .agg(F.array(*map(F.max, totals)).alias("best_totals"))
     )
-    outcomes = ", ".join(
-        f"""struct(
-            {n} AS scenario,
-            count(best_{n}) AS scored,
-            avg(best_{n}) AS mean_total,
-            count_if(best_{n} IS NOT NULL AND best_0 IS NULL) AS gained,
-            count_if(best_{n} - best_0 > {GRADE_TOLERANCE}) AS raised,
-            count_if(best_0 - best_{n} > {GRADE_TOLERANCE}) AS lowered
-        )"""
-        for n in numbers
-    )
-    every_course = tally.selectExpr("course_id")
+    accepted_counts = (F.zeroifnull(F.sum(F.when(accepted, F.col(name)))) for name in counts)
     return (
-        people.unionByName(every_course, allowMissingColumns=True)
-        .groupBy("course_id")
-        .agg(*exprs(f"array({outcomes}) AS outcomes"))
-        .selectExpr("course_id", "inline(outcomes)")
+        people.unionByName(files, allowMissingColumns=True)
+        .groupBy(COURSE)
+        .agg(
+            F.array(*map(_outcome, range(len(scenarios)))).alias("outcomes"),
+            *_named(counts, accepted_counts),
+        )
+        .select(*COURSE, *counts, F.inline("outcomes"))
     )
+
+
+def _outcome(scenario: int) -> Column:
+    best, baseline = F.get("best_totals", scenario), F.get("best_totals", 0)
+    return F.struct(
+        F.lit(scenario).alias("scenario"),
+        F.count(best).alias("scored"),
+        F.avg(best).alias("mean_total"),
+        F.count_if(best.isNotNull() & baseline.isNull()).alias("gained"),
+        F.count_if(higher_grade(best, baseline)).alias("raised"),
+        F.count_if(higher_grade(baseline, best)).alias("lowered"),
+    )
+
+
+def _named(names: Iterable[str], columns: Iterable[Column]) -> list[Column]:
+    return [column.alias(name) for name, column in zip(names, columns, strict=True)]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.operators import identity, quality
+from gradeloom.operators import identity, quality, typos
 from gradeloom.operators.attendance import parse_lines, summarize_sheets
 from gradeloom.operators.rosters import parse_timetable
 from gradeloom.sources.tables import CourseTables
@@ -45,7 +45,7 @@ def suggest_email_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     ``distance`` is 0 for a difference in case or spacing only, and 1 for one wrong character.
     """
     tables = CourseTables(spark, data_dir)
-    return quality.suggest_emails(tables.quiz_attempts, tables.roster)
+    return typos.suggest_emails(tables.quiz_attempts, tables.roster)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The gradebook as a whole: its columns, its grades, and how imports and the quiz change them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeloom.operators import gradebook, history
-from gradeloom.operators.keys import COLUMN
+from gradeloom.operators.keys import COURSE
 from gradeloom.plans.import_batch import ImportBatch
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.plans.stored_gradebook import StoredGradebook
@@ -18,23 +19,21 @@ def assignment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     ``menu_no`` numbers a course's columns in the order of their headers.
     """
     tables = CourseTables(spark, data_dir)
-    # A course has no more columns than one gradebook row has cells, so a plain window will do.
-    menu_no = "row_number() OVER (PARTITION BY course_id ORDER BY header, col_no) AS menu_no"
-    return gradebook.assignment_columns(tables.gradebook_columns, tables.gradebook).selectExpr(
-        *COLUMN, "header", "assignment_id", menu_no, "points_possible"
-    )
+    return gradebook.assignment_menu(tables.gradebook_columns, tables.gradebook)
 
 
 def resolve_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the column and points possible that each quiz and import run writes to, or say why not."""
+    """Find the column and points possible that each quiz and import run writes to, if any."""
     tables = CourseTables(spark, data_dir)
-    quizzes = tables.courses.selectExpr("'quiz' AS kind", "course_id", "quiz_assignment_id AS wanted")
-    runs = tables.import_runs.selectExpr(
-        "'import' AS kind", "course_id", "run_id", "assignment_id AS wanted"
+    quizzes = tables.courses.select(
+        F.lit("quiz").alias("kind"), *COURSE, F.col("quiz_assignment_id").alias("wanted")
+    )
+    runs = tables.import_runs.select(
+        F.lit("import").alias("kind"), *COURSE, "run_id", F.col("assignment_id").alias("wanted")
     )
     requests = runs.unionByName(quizzes, allowMissingColumns=True)
     resolved = gradebook.resolve_columns(requests, tables.gradebook_columns, tables.gradebook)
-    return resolved.selectExpr(*runs.columns, "col_no", "header", "points_possible", "status")
+    return resolved.select(*runs.columns, "col_no", "header", "points_possible", "status")
 
 
 def gradebook_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,27 +55,34 @@ def upsert_gradebook(
     """
     tables = CourseTables(spark, data_dir)
     stored = StoredGradebook(spark, f"{output_folder(spark, out_dir)}/gradebook")
-    batch, _ = run_together(spark, lambda: ImportBatch(tables, policy), lambda: stored.start_from(tables))
+    batch, _ = run_together(
+        spark, lambda: ImportBatch(tables, policy), lambda: stored.start_from(tables)
+    )
     stored.merge(batch)
     return stored.cells()
 
 
-def grade_history(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def grade_history(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Trace which import run set, changed or erased each grade, and for how long that held."""
     tables = CourseTables(spark, data_dir)
     batch = ImportBatch(tables, policy)
-    grades = gradebook.existing_grades(tables.gradebook_columns, tables.gradebook)
-    runs = batch.accepted
-    return history.trace_changes(grades.where("points IS NOT NULL"), runs, batch.cells(runs))
+    starting_cells = gradebook.existing_points(tables.gradebook_columns, tables.gradebook)
+    return history.trace_changes(starting_cells, batch.accepted, batch.cells(batch.accepted))
 
 
-def term_totals(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def term_totals(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Combine existing grades, all imports and then the quiz into each student's result so far."""
     tables = CourseTables(spark, data_dir)
     quiz = QuizRun(tables, policy)
-    batch, quiz_grades = run_together(spark, lambda: ImportBatch(tables, policy), lambda: quiz.grades)
-    winners = batch.accepted.join(history.latest_runs(batch.accepted), "run_id", "left_semi")
+    batch, quiz_grades = run_together(
+        spark, lambda: ImportBatch(tables, policy), lambda: quiz.grades
+    )
+    winners = history.latest_runs(batch.accepted)
     cells = gradebook.existing_grades(tables.gradebook_columns, tables.gradebook)
-    cells = history.replace_columns(cells, batch.accepted, batch.cells(winners))
+    cells = history.replace_columns(cells, winners, batch.cells(winners))
     cells = history.replace_columns(cells, quiz.targets, gradebook.points_per_cell(quiz_grades))
     return gradebook.total_term(cells, tables.gradebook_columns, tables.gradebook)

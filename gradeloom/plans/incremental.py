@@ -3,14 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeloom.functions.numbers import GRADE_TOLERANCE
-from gradeloom.functions.sql import exprs
+from gradeloom.functions.clock import wall_clock
 from gradeloom.operators import scoring
 from gradeloom.operators.keys import FILE, PERSON
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.policy import DEFAULT_POLICY, Policy
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable, StoredTable
 from gradeloom.sources.tables import CourseTables
 from gradeloom.workspace import materialize, output_folder, run_together
 
@@ -27,34 +27,31 @@ class GradingLedger:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.totals = StoredTable(spark, f"{out_dir}/sitting_totals", key=FILE)
+        self.totals = KeyedTable(spark, f"{out_dir}/sitting_totals", key=FILE)
         self.finished = StoredTable(spark, f"{out_dir}/finished_files")
 
     def grade_new_files(self, tables: CourseTables, policy: Policy = DEFAULT_POLICY) -> None:
-        """Score the files that the record does not hold, as the next run. Rejecting one finishes it."""
+        """As the next run, score or reject the files that the record does not hold."""
         runs_so_far = self.finished.last_commit() or 0
         if runs_so_far:
             unfinished = tables.quiz_attempts.join(self.finished.read(), FILE, "left_anti")
             tables = tables.replace(quiz_attempts=unfinished)
         run = QuizRun(tables, policy)
         files = run.tally.groupBy(FILE).agg(
-            *exprs(
-                f"{runs_so_far + 1} AS run_no",
-                "IF(count(fault_no) > 0, 'rejected', 'scored') AS status",
-            )
+            F.lit(runs_so_far + 1).alias("run_no"),
+            F.when(F.count("fault") > 0, "rejected").otherwise("scored").alias("status"),
         )
         self.totals.upsert(run.sittings, clearing=files)
         self.finished.append(files, commit_no=runs_so_far + 1)
 
     def sitting_totals(self) -> DataFrame:
         """The stored totals, each beside its student's best over all files finished so far."""
-        totals = self.totals.read()
-        return totals.join(scoring.best_totals(totals), PERSON).selectExpr(*totals.columns, "best_total")
+        return scoring.beside_best_total(self.totals.read())
 
     def summary(self) -> DataFrame:
         """Each finished file with its run, its status and what is stored for it."""
-        stored = self.totals.read().groupBy(FILE)
-        stored = stored.agg(*exprs("count(*) AS sittings", "avg(total) AS mean_total"))
+        by_file = self.totals.read().groupBy(FILE)
+        stored = by_file.agg(F.count("*").alias("sittings"), F.avg("total").alias("mean_total"))
         return self.finished.read().join(stored, FILE, "left").fillna(0, ["sittings"])
 
 
@@ -69,11 +66,12 @@ def resume_quiz_grading(
     """Score the quiz files that earlier runs have not finished, and list which run handled each.
 
     On a new ``out_dir``, a first run takes the files that arrived before ``first_run_before``. The
-    next one knows only what that run stored. The tables are ``sitting_totals`` and ``finished_files``.
+    next one knows only what that run stored. The tables are ``sitting_totals`` and
+    ``finished_files``.
     """
     tables = CourseTables(spark, data_dir)
     ledger = GradingLedger(spark, output_folder(spark, out_dir))
-    if first_run_before and ledger.finished.last_commit() is None:
+    if first_run_before and not ledger.finished.exists():
         early, _ = _split_by_arrival(tables, first_run_before)
         ledger.grade_new_files(early, policy)
     ledger.grade_new_files(tables, policy)
@@ -94,36 +92,24 @@ def regrade_late_files(
     falls, so merging the same files again changes nothing.
     """
     early, late = _split_by_arrival(CourseTables(spark, data_dir), late_from)
-    published = StoredTable(spark, f"{output_folder(spark, out_dir)}/best_totals", key=PERSON)
+    published = KeyedTable(spark, f"{output_folder(spark, out_dir)}/best_totals", key=PERSON)
 
     def publish() -> None:
-        if published.last_commit() is None:
-            published.replace(QuizRun(early, policy).best_totals.drop("sittings"))
+        if not published.exists():
+            published.upsert(QuizRun(early, policy).best_totals.drop("sittings"))
 
     late_totals, _ = run_together(spark, lambda: QuizRun(late, policy).best_totals, publish)
-    changes = materialize(
-        late_totals.join(published.read().withColumnRenamed("best_total", "old_total"), PERSON, "left")
-        .selectExpr(
-            *PERSON,
-            "old_total",
-            "greatest(old_total, best_total) AS new_total",
-            f"""CASE
-                WHEN old_total IS NULL THEN 'inserted'
-                WHEN new_total - old_total > {GRADE_TOLERANCE} THEN 'raised'
-                ELSE 'kept'
-            END AS action""",
-        )
-    )
-    higher = changes.where("NOT new_total <=> old_total")
-    published.upsert(higher.selectExpr(*PERSON, "new_total AS best_total"))
+    changes = materialize(scoring.merge_best_totals(published.read(), late_totals))
+    higher = changes.where(~F.equal_null("new_total", "old_total"))
+    published.upsert(higher.select(*PERSON, F.col("new_total").alias("best_total")))
     return changes
 
 
 def _split_by_arrival(tables: CourseTables, cutoff: datetime) -> tuple[CourseTables, CourseTables]:
     """The records with the quiz files that were complete before ``cutoff``, and with the others."""
     attempts = tables.quiz_attempts
-    late_rows = attempts.where(f"received_at >= TIMESTAMP_NTZ '{cutoff.isoformat()}'")
-    late_files = materialize(late_rows.selectExpr(*FILE).distinct())
+    late_rows = attempts.where(F.col("received_at") >= wall_clock(cutoff))
+    late_files = materialize(late_rows.select(FILE).distinct())
     return (
         tables.replace(quiz_attempts=attempts.join(late_files, FILE, "left_anti")),
         tables.replace(quiz_attempts=attempts.join(late_files, FILE, "left_semi")),

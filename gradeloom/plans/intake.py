@@ -8,11 +8,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.operators.joins import with_match, without_match
+from gradeloom.operators.keys import COURSE
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sinks.stored_table import store
 from gradeloom.sources.folders import read_course_folders
 from gradeloom.sources.tables import CourseTables
-from gradeloom.sources.uploads import Uploads, decode_files
+from gradeloom.sources.uploads import Uploads, decode_files, decode_returned_sheets
 from gradeloom.workspace import materialize, output_folder
 
 
@@ -34,8 +36,10 @@ def check_course_files(
     return uploads.statuses().drop("received_at")
 
 
-def read_gradebook_files(spark: SparkSession, data_dir: str, *, folders: str | None = None) -> DataFrame:
-    """Load the gradebook exports, keeping row order, the metadata rows and each course's columns."""
+def read_gradebook_files(
+    spark: SparkSession, data_dir: str, *, folders: str | None = None
+) -> DataFrame:
+    """Load the gradebook exports, keeping row order, metadata rows and each course's columns."""
     return Uploads(decode_files(course_files(spark, data_dir, folders), ["gradebook"])).gradebook()
 
 
@@ -51,7 +55,9 @@ def read_roster_files(
     return Uploads(blocks, policy).roster()
 
 
-def read_timetable_files(spark: SparkSession, data_dir: str, *, folders: str | None = None) -> DataFrame:
+def read_timetable_files(
+    spark: SparkSession, data_dir: str, *, folders: str | None = None
+) -> DataFrame:
     """Load the timetable files, which are separated by tabs although they are named as CSV."""
     return Uploads(decode_files(course_files(spark, data_dir, folders), ["timetable"])).timetable()
 
@@ -108,14 +114,34 @@ def read_attendance_workbooks(
 
 def course_files(spark: SparkSession, data_dir: str, folders: str | None) -> DataFrame:
     """The uploaded files: from ``folders`` if given, else from the table in ``data_dir``."""
-    return read_course_folders(spark, folders) if folders else CourseTables(spark, data_dir).course_files
+    if folders:
+        return read_course_folders(spark, folders)
+    return CourseTables(spark, data_dir).course_files
 
 
-def load_uploads(files: DataFrame, kinds: Collection[str], policy: Policy = DEFAULT_POLICY) -> Uploads:
+def load_uploads(
+    files: DataFrame, kinds: Collection[str], policy: Policy = DEFAULT_POLICY
+) -> Uploads:
     """Decode the files of the given kinds once, for a job that reads them several times."""
     return Uploads(materialize(decode_files(files, kinds, policy)), policy)
 
 
+def with_returned_sheets(
+    tables: CourseTables, folder: str, out_dir: str, policy: Policy = DEFAULT_POLICY
+) -> CourseTables:
+    """The records with the attendance of the forms ``<folder>/<course_id>/<practical>.csv``.
+
+    Everybody on a form that cannot be read would count as absent. So such forms are quarantined and
+    their courses left out, like those that have returned none.
+    """
+    files = read_course_folders(tables.spark, folder)
+    forms = Uploads(materialize(decode_returned_sheets(files, policy)), policy)
+    quarantine(forms, out_dir)
+    returned = with_match(tables.courses, forms.statuses(), COURSE)
+    readable = without_match(returned, forms.failures(), COURSE)
+    return tables.replace(attendance=forms.attendance(), courses=readable)
+
+
 def quarantine(uploads: Uploads, out_dir: str) -> None:
     """Store the files that failed as the table ``quarantined_files``."""
     store(uploads.failures(), out_dir, "quarantined_files")

@@ -8,9 +8,12 @@ from gradeloom.operators.questions import responses
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sources.tables import CourseTables
+from gradeloom.workspace import run_together
 
 
-def rasch_difficulty(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def rasch_difficulty(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Put the questions of all courses and versions on one scale, allowing for who took them."""
     run = QuizRun.with_questions(CourseTables(spark, data_dir), policy)
     return calibration.rasch_items(responses(run.question_scores, policy))
@@ -19,16 +22,24 @@ def rasch_difficulty(spark: SparkSession, data_dir: str, *, policy: Policy = DEF
 def course_leniency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how generously each course grades, allowing for its students' results elsewhere."""
     tables = CourseTables(spark, data_dir)
-    return calibration.adjust_course_means(existing_grades(tables.gradebook_columns, tables.gradebook))
+    grades = existing_grades(tables.gradebook_columns, tables.gradebook)
+    return calibration.adjust_course_means(grades)
 
 
-def predict_quiz_total(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def predict_quiz_total(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Learn quiz totals from homework, to estimate excused students' results and flag surprises.
 
     Each course is predicted by a ridge regression fitted on other courses.
     """
     tables = CourseTables(spark, data_dir)
-    return homework.predict_totals(QuizRun(tables, policy).best_totals, tables.problem_scores)
+    totals, habits = run_together(
+        spark,
+        lambda: QuizRun(tables, policy).best_totals,
+        lambda: homework.describe_homework(tables.problem_scores),
+    )
+    return homework.predict_totals(totals, habits)
 
 
 def predict_no_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +49,12 @@ def predict_no_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = CourseTables(spark, data_dir)
     enrolled = enrolled_emails(tables.gradebook, tables.roster)
-    return homework.predict_absences(enrolled, tables.quiz_attempts, tables.problem_scores)
+    absences, habits = run_together(
+        spark,
+        lambda: homework.label_absences(enrolled, tables.quiz_attempts),
+        lambda: homework.describe_homework(tables.problem_scores),
+    )
+    return homework.predict_absences(absences, habits)
 
 
 def classify_problem_titles(
@@ -58,4 +74,5 @@ def cluster_skill_profiles(
 ) -> DataFrame:
     """Group students by which standard questions they are relatively weak in, to plan reviews."""
     run = QuizRun.with_questions(CourseTables(spark, data_dir), policy)
-    return profiles.cluster_profiles(profiles.skill_profiles(run.question_scores, policy), groups, seed)
+    skills = profiles.skill_profiles(run.question_scores, policy)
+    return profiles.cluster_profiles(skills, groups, seed)

@@ -4,8 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.operators import gradebook, quality, rosters, safeguards
-from gradeloom.operators.attempts import inspect_files
+from gradeloom.operators import gradebook, rosters, safeguards, typos
 from gradeloom.operators.attendance import parse_lines
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.policy import DEFAULT_POLICY, Policy
@@ -30,7 +29,7 @@ def missing_quiz_files(
     """
     tables = CourseTables(spark, data_dir)
     run = QuizRun(tables, policy)
-    files = inspect_files(run.attempts, run.lines)
+    files = run.inspect_files()
     slots = rosters.login_slots(tables.gradebook, tables.timetable, policy)
     return safeguards.uncovered_sittings(files, run.lines, slots, tables.roster)
 
@@ -68,9 +67,9 @@ def email_correction_impact(
     tables = CourseTables(spark, data_dir)
 
     def grade_corrected() -> DataFrame:
-        suggestions = quality.suggest_emails(tables.quiz_attempts, tables.roster)
-        corrections = materialize(safeguards.certain_corrections(suggestions))
-        attempts = safeguards.correct_emails(tables.quiz_attempts, corrections)
+        suggestions = typos.suggest_emails(tables.quiz_attempts, tables.roster)
+        corrections = materialize(typos.certain_corrections(suggestions))
+        attempts = typos.correct_emails(tables.quiz_attempts, corrections)
         return QuizRun(tables.replace(quiz_attempts=attempts), policy).best_totals
 
     gradings = run_together(spark, lambda: QuizRun(tables, policy).best_totals, grade_corrected)

@@ -1,37 +1,46 @@
 """One grading of every course's quiz, and the results that follow from it."""
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from gradeloom.operators import attendance, gradebook, questions, reconcile, rules, scoring
 from gradeloom.operators.attempts import inspect_files, parse_attempts
-from gradeloom.operators.keys import FILE, PERSON
+from gradeloom.operators.keys import PERSON
 from gradeloom.policy import DEFAULT_POLICY, Policy
+from gradeloom.sizing import spread
 from gradeloom.sources.tables import CourseTables
-from gradeloom.workspace import materialize, run_together, spread
+from gradeloom.workspace import materialize, run_together
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class QuizRun:
     """Wires the quiz operators together. Each result is built on first use and then shared.
 
     The attempt log is by far the largest input. All grades and statistics come from the ``tally``,
-    which takes one pass over it; ``measures`` adds aggregates to that pass. Only audits, which show
-    single attempts, read the log again.
+    which takes one pass over it. Only audits, which show single attempts, read the log again.
+
+    Args:
+        tally_with: What reduces the checked attempts to the tally, for runs that need more of each
+            answer than its best score.
     """
 
     def __init__(
-        self, tables: CourseTables, policy: Policy = DEFAULT_POLICY, measures: Sequence[str] = ()
+        self,
+        tables: CourseTables,
+        policy: Policy = DEFAULT_POLICY,
+        tally_with: Step = scoring.tally_answers,
     ):
         self.tables = tables
         self.policy = policy
-        self._measures = measures
+        self._tally_with = tally_with
 
     @classmethod
     def with_questions(cls, tables: CourseTables, policy: Policy = DEFAULT_POLICY) -> "QuizRun":
         """A run that also reads the problem titles, as ``question_scores`` needs."""
-        return cls(tables, policy, questions.label_measures(policy))
+        return cls(tables, policy, partial(questions.tally_with_questions, policy=policy))
 
     @cached_property
     def attempts(self) -> DataFrame:
@@ -43,29 +52,35 @@ class QuizRun:
         """The parsed attendance."""
         return attendance.parse_lines(self.tables.attendance, self.policy)
 
-    def check(
-        self, select_lines: Callable[[DataFrame], DataFrame] = attendance.deciding_lines
-    ) -> DataFrame:
-        """All attempts, those of faulty files too, judged against the selected attendance lines."""
+    def check(self, select_lines: Step = attendance.deciding_lines) -> DataFrame:
+        """All attempts, those of faulty files too, judged for scoring by the selected lines."""
         lines = select_lines(self.lines)
-        return rules.check_attempts(self.attempts, lines, self.tables.courses, self.policy)
+        return rules.check_for_scoring(self.attempts, lines, self.tables.courses, self.policy)
+
+    def verdicts(
+        self,
+        rejected: DataFrame | None = None,
+        people: DataFrame | None = None,
+        select_lines: Step = attendance.every_line,
+    ) -> DataFrame:
+        """The attempts judged for an audit; ``rejected`` files and ``people`` narrow them down."""
+        lines, courses = select_lines(self.lines), self.tables.courses
+        return rules.check_for_audit(
+            self.attempts, lines, courses, self.policy, rejected=rejected, people=people
+        )
 
     def inspect_files(self) -> DataFrame:
-        """The files to reject with their first bad row, found without scoring anything."""
-        return inspect_files(self.attempts, self.lines).where("reason IS NOT NULL")
+        """Every file with the reason to reject it, if any, found without scoring anything."""
+        return inspect_files(self.attempts, self.lines, self.policy)
 
-    def verdicts(self, rejected: DataFrame, people: DataFrame | None = None) -> DataFrame:
-        """The attempts outside ``rejected`` files, or just those of ``people``, line by line."""
-        attempts = self.attempts.join(rejected, FILE, "left_anti")
-        if people is not None:
-            attempts = attempts.join(people, PERSON, "left_semi")
-        lines = attendance.every_line(self.lines)
-        return rules.check_attempts(attempts, lines, self.tables.courses, self.policy)
+    def faulty_files(self) -> DataFrame:
+        """The files that ``inspect_files`` rejects, with their first bad row."""
+        return self.inspect_files().dropna(subset="reason")
 
     @cached_property
     def tally(self) -> DataFrame:
         """One row per file, email and problem."""
-        return materialize(scoring.tally_answers(self.check(), scoring.BEST_PERCENT, *self._measures))
+        return materialize(self._tally_with(self.check()))
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -96,10 +111,9 @@ class QuizRun:
     def targets(self) -> DataFrame:
         """The courses whose quiz has a gradebook column with points, and their rule settings."""
         tables = self.tables
-        settings = (f"{value} AS {name}" for name, value in rules.SETTINGS.items())
-        requests = tables.courses.selectExpr("course_id", "quiz_assignment_id AS wanted", *settings)
+        requests = tables.courses.withColumnRenamed("quiz_assignment_id", "wanted")
         resolved = gradebook.resolve_columns(requests, tables.gradebook_columns, tables.gradebook)
-        return materialize(resolved.where("status = 'ok'"))
+        return materialize(rules.fill_settings(resolved.where(resolved.status == "ok")))
 
     @cached_property
     def grades(self) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators import rosters
 from gradeloom.operators.keys import STUDENT_ROW
-from gradeloom.operators.ordering import join_groups
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sinks.roster_files import write_attendance_sheets, write_invites
 from gradeloom.sinks.stored_table import store
@@ -18,12 +17,12 @@ def timetable_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_list(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Join gradebook, roster and timetable into one list of students with email, practical and slot.
+    """Join gradebook, roster and timetable into a list of students with email and slot.
 
     Students without a match stay, and repeated keys multiply rows.
     """
     listed = ("email", "user_id", "student_num", "practical", "slot")
-    return list_class(CourseTables(spark, data_dir), policy).selectExpr(
+    return list_class(CourseTables(spark, data_dir), policy).select(
         *STUDENT_ROW, "roster_row", "timetable_row", *listed
     )
 
@@ -90,7 +89,9 @@ def wrong_slot_sittings(
     return rosters.find_wrong_slots(tables.quiz_attempts, slots, tables.roster)
 
 
-def slot_clashes(spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def slot_clashes(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Find the students whose quizzes in different courses fall in the same slot."""
     tables = CourseTables(spark, data_dir)
     slots = rosters.login_slots(tables.gradebook, tables.timetable, policy)
@@ -108,11 +109,7 @@ def publish_invites(tables: CourseTables, out_dir: str, policy: Policy) -> DataF
     blocks = materialize(rosters.invite_blocks(list_class(tables, policy)))
     banners = rosters.slot_banners(blocks, tables.courses, policy)
     write_invites(blocks, banners, f"{out_dir}/invites")
-    return (
-        join_groups(blocks, rosters.SLOT, rosters.EMAIL_SEPARATOR)
-        .join(banners, rosters.SLOT)
-        .selectExpr(*rosters.SLOT, "slot_no", "banner", "pieces AS invited", "text AS emails")
-    )
+    return rosters.invite_lists(blocks, banners)
 
 
 def publish_forms(tables: CourseTables, out_dir: str, policy: Policy) -> DataFrame:

@@ -1,14 +1,17 @@
 """A stored gradebook that import runs are merged into."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeloom.operators.gradebook import existing_grades
+from gradeloom.operators.gradebook import existing_points
 from gradeloom.operators.history import RUN_ORDER, latest_runs
 from gradeloom.operators.keys import CELL, COLUMN
 from gradeloom.plans.import_batch import ImportBatch
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable
 from gradeloom.sources.tables import CourseTables
 
+_STAMP = [*COLUMN, *RUN_ORDER]
+
 
 class StoredGradebook:
     """The cells that hold points, each with the run that set it.
@@ -20,30 +23,25 @@ class StoredGradebook:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, key=COLUMN)
+        self.path = path
+        self._table = KeyedTable(spark, path, key=COLUMN)
 
     def start_from(self, tables: CourseTables) -> None:
         """Store the grades of the gradebook export, unless the table exists already."""
-        if self._table.last_commit() is None:
-            grades = existing_grades(tables.gradebook_columns, tables.gradebook)
-            self._table.replace(
-                grades.where("points IS NOT NULL").selectExpr(
-                    *CELL,
-                    "points",
-                    "CAST(NULL AS BIGINT) AS run_id",
-                    "CAST(NULL AS TIMESTAMP_NTZ) AS run_at",
-                )
-            )
+        if not self._table.exists():
+            none = F.lit(None)
+            no_run = {"run_id": none.cast("bigint"), "run_at": none.cast("timestamp_ntz")}
+            cells = existing_points(tables.gradebook_columns, tables.gradebook)
+            self._table.upsert(cells.withColumns(no_run))
 
     def merge(self, batch: ImportBatch) -> None:
         """Apply each column's latest accepted run, unless a later one has been applied before."""
-        stamp = [*COLUMN, *RUN_ORDER]
-        applied = self._table.read().where("row_no IS NULL").selectExpr(*stamp)
-        latest = latest_runs(batch.accepted.selectExpr(*stamp).unionByName(applied))
-        winners = batch.accepted.join(latest, "run_id", "left_semi").join(applied, "run_id", "left_anti")
+        applied = self._table.read().where(F.isnull("row_no")).select(_STAMP)
+        contenders = batch.accepted.unionByName(applied, allowMissingColumns=True)
+        winners = latest_runs(contenders).join(applied, "run_id", "left_anti")
         cells = batch.cells(winners)
-        self._table.upsert(cells.unionByName(winners.selectExpr(*stamp), allowMissingColumns=True))
+        self._table.upsert(cells.unionByName(winners.select(_STAMP), allowMissingColumns=True))
 
     def cells(self) -> DataFrame:
         """The present grades; ``run_id`` is null for those that no run has touched."""
-        return self._table.read().where("row_no IS NOT NULL").selectExpr(*CELL, "points", "run_id")
+        return self._table.read().where(F.isnotnull("row_no")).select(*CELL, "points", "run_id")

@@ -1,34 +1,49 @@
 """Spark session settings that the jobs rely on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # A join is often followed by an aggregate on the same key. Spark leaves a skewed partition of such
-# a join whole, to save a shuffle, unless it is told that splitting matters more.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# a join whole, to save a shuffle, unless it is told that splitting matters more. And the rows of
+# one hot key compress so well that their partition looks far smaller than the work that it holds.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 # Streams keep every key they have seen, because no attempt is ever too late. That state belongs on
-# disk, and only its changes should be copied to the checkpoint.
+# disk, only its changes should be copied to the checkpoint, and counting it costs a read per write.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# These can only be chosen when a session starts. Jobs share most of their generated code, so it is
+# worth keeping, and recording a Python call site for every column makes planning twice as slow.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of ``settings`` that the session's owner has not chosen a value for."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Leave ``master`` out when ``spark-submit`` chooses it."""
-    builder = (
-        SparkSession.builder.appName("gradeloom")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config(map=settings or {})
-    )
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("gradeloom").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

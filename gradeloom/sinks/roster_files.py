@@ -1,11 +1,12 @@
 """The files that staff get before a quiz: invite lists and blank attendance sheets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from gradeloom.functions.sql import literal
 from gradeloom.functions.text import csv_line, safe_file_name
-from gradeloom.operators.ordering import join_blocks, over_earlier_rows, row_block
-from gradeloom.operators.rosters import EMAIL_SEPARATOR, PRACTICAL, SLOT
+from gradeloom.operators.keys import PRACTICAL, SLOT
+from gradeloom.operators.ordering import earlier_rows, join_blocks, row_block
+from gradeloom.operators.rosters import EMAIL_SEPARATOR
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sinks.text_files import write_text_files
 from gradeloom.sources.layouts import layouts
@@ -28,31 +29,28 @@ _FORM_COLUMNS = {
 
 def write_invites(blocks: DataFrame, banners: DataFrame, root: str) -> None:
     """Write ``<root>/<course_id>/invites.txt``: each slot's banner and emails, in slot order."""
-    follows_emails = f"sum(pieces) {over_earlier_rows(SLOT, ['block'])} > 0"
-    in_slot = "OVER (PARTITION BY course_id, slot ORDER BY block)"
-    text = f"""concat_ws(
-        '',
-        IF(lag(block) {in_slot} IS NULL, format_string({literal(SLOT_OPENING)}, banner), NULL),
-        IF(pieces > 0 AND {follows_emails}, {literal(EMAIL_SEPARATOR)}, NULL),
-        text,
-        IF(lead(block) {in_slot} IS NULL, {literal(SLOT_CLOSING)}, NULL)
-    )"""
-    framed = blocks.join(banners, SLOT).selectExpr(
-        "concat(course_id, '/invites.txt') AS file", "slot_no", "block", f"{text} AS text"
+    in_slot = Window.partitionBy(SLOT).orderBy("block")
+    follows_emails = F.sum("pieces").over(earlier_rows(SLOT, ["block"])) > 0
+    text = F.concat_ws(
+        "",
+        F.when(F.lag("block").over(in_slot).isNull(), F.format_string(SLOT_OPENING, "banner")),
+        F.when((F.col("pieces") > 0) & follows_emails, EMAIL_SEPARATOR),
+        "text",
+        F.when(F.lead("block").over(in_slot).isNull(), SLOT_CLOSING),
+    )
+    file = F.format_string("%d/invites.txt", "course_id")
+    framed = blocks.join(banners, SLOT).select(
+        file.alias("file"), "slot_no", "block", text.alias("text")
     )
     write_text_files(framed, root, ["slot_no", "block"])
 
 
 def write_attendance_sheets(forms: DataFrame, root: str, policy: Policy = DEFAULT_POLICY) -> None:
-    """Write ``<root>/<course_id>/<practical>.csv`` under the headers that attendance intake expects."""
+    """Write ``<root>/<course_id>/<practical>.csv`` under the headers that intake expects."""
     headers = layouts(policy)["attendance"].headers
-    header = csv_line(*(literal(headers[column]) for column in _FORM_COLUMNS.values()))
-    blocks = join_blocks(forms, PRACTICAL, ["line_no"], row_block("line_no"), csv_line(*_FORM_COLUMNS))
-    write_text_files(
-        blocks.selectExpr(
-            f"concat(course_id, '/', {safe_file_name('practical')}, '.csv') AS file",
-            "block",
-            f"concat(IF(block = 0, {header}, ''), text) AS text",
-        ),
-        root,
-    )
+    header = csv_line(*(F.lit(headers[column]) for column in _FORM_COLUMNS.values()))
+    line = csv_line(*map(F.col, _FORM_COLUMNS))
+    file = F.format_string("%d/%s.csv", "course_id", safe_file_name(F.col("practical")))
+    text = F.concat_ws("", F.when(F.col("block") == 0, header), "text")
+    blocks = join_blocks(forms, PRACTICAL, ["line_no"], row_block("line_no"), line)
+    write_text_files(blocks.select(file.alias("file"), "block", text.alias("text")), root)

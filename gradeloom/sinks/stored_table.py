@@ -1,14 +1,26 @@
-"""Parquet tables that change by whole commits, so that a stopped job leaves nothing half done."""
+"""Parquet tables that change by whole commits, so that a stopped job leaves nothing half done.
+
+A table is a folder of numbered Parquet folders, for one writer at a time. One of them counts once
+Spark has put its ``_SUCCESS`` marker there. A *full* commit stands for the whole table, and a
+*delta* adds to it. Nothing is overwritten or deleted, so readers are never disturbed; folders
+before the newest full commit are no longer read and may be cleaned away.
+
+Writing under a ``commit_no`` that the table has reached does nothing. A stream passes its batch id,
+which makes a replayed batch harmless.
+"""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradeloom import filesystem
-from gradeloom.functions.sql import exprs
+from gradeloom.functions.columns import not_true
+from gradeloom.operators.joins import look_up, without_match
 
 # A keyed table is rewritten in one piece once reading it would take this many commits.
 MAX_LIVE_COMMITS = 24
@@ -21,77 +33,30 @@ class _Commit(NamedTuple):
     folder: str
 
 
-class StoredTable:
-    """A table kept as numbered Parquet folders, for one writer at a time.
+class _CommitFolders:
+    """The folders of one table, and how they are numbered, written and read."""
 
-    A folder counts once Spark has put its ``_SUCCESS`` marker there. A *full* commit stands for the
-    whole table, and a *delta* adds to it. Nothing is overwritten or deleted, so readers are never
-    disturbed; folders before the newest full commit are no longer read and may be cleaned away.
-
-    Writing under a ``commit_no`` that the table has reached does nothing. A stream passes its batch
-    id, which makes a replayed batch harmless.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.key = list(key)
+        self._written_schema: StructType | None = None
 
     def last_commit(self) -> int | None:
         """The number of the newest commit; ``None`` if nothing has been stored."""
         return next((commit.number for commit in self._live_commits()), None)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        folder = self._write(rows.selectExpr("*", "TRUE AS live"), "full", self._number(None))
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def append(self, rows: DataFrame, commit_no: int | None = None) -> None:
-        """Add ``rows`` to a table without a key."""
-        if (number := self._number(commit_no)) is not None:
-            self._write(rows.selectExpr("*", "TRUE AS live"), "delta", number)
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return self.last_commit() is not None
 
-    def upsert(
-        self, rows: DataFrame, clearing: DataFrame | None = None, commit_no: int | None = None
-    ) -> None:
-        """Replace all stored rows of each key in ``rows``, and drop those of the keys in ``clearing``."""
-        if (number := self._number(commit_no)) is None:
-            return
-        changes = rows.selectExpr("*", "TRUE AS live")
-        if clearing is not None:
-            cleared = clearing.selectExpr(*self.key, "FALSE AS live")
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
-        if len(list(self._live_commits())) < MAX_LIVE_COMMITS:
-            self._write(changes, "delta", number)
-        else:
-            unchanged = self.read().join(changes, self.key, "left_anti")
-            self._write(rows.unionByName(unchanged).selectExpr("*", "TRUE AS live"), "full", number)
+    def _has_reached(self, commit_no: int | None) -> bool:
+        return commit_no is not None and commit_no < self._next_number()
 
-    def read(self) -> DataFrame:
-        """The table as of its newest commit."""
-        commits = list(self._live_commits())
-        if not commits:
-            raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        rows = self.spark.read.parquet(*(commit.folder for commit in commits))
-        columns = [name for name in rows.columns if name not in ("live", "commit_no")]
-        if self.key and len(commits) > 1:
-            rewritten = (
-                rows.where(f"commit_no > {commits[-1].number}")
-                .groupBy(self.key)
-                .agg(*exprs("max(commit_no) AS newest"))
-            )
-            rows = rows.join(rewritten, self.key, "left").where("(commit_no < newest) IS NOT TRUE")
-        return rows.where("live").select(columns)
-
-    def _number(self, requested: int | None) -> int | None:
-        """The number to commit under, or ``None`` if the requested one has been reached."""
+    def _next_number(self) -> int:
         last = self.last_commit()
-        following = 0 if last is None else last + 1
-        if requested is None:
-            return following
-        return requested if requested >= following else None
+        return 0 if last is None else last + 1
 
-    def _live_commits(self):
+    def _live_commits(self) -> Iterator[_Commit]:
         """The finished commits that make up the table, newest first."""
         context = self.spark.sparkContext
         for name in reversed(filesystem.list_names(context, self.path)):
@@ -102,14 +67,85 @@ class StoredTable:
                 if parts[2] == "full":
                     return
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> str:
+    def _write(self, rows: DataFrame, kind: str, number: int) -> _Commit:
         folder = f"{self.path}/{number:010d}-{kind}-{uuid4().hex}"
-        (
-            rows.selectExpr("*", f"{number}L AS commit_no")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self._written_schema = rows.schema
+        return _Commit(number, folder)
+
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        folders = [commit.folder for commit in commits]
+        return self.spark.read.load(folders, "parquet", self._written_schema)
+
+
+class StoredTable(_CommitFolders):
+    """A table that is replaced or appended to. Its folders hold exactly the rows given."""
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._read([self._write(rows, "full", self._next_number())])
+
+    def append(self, rows: DataFrame, commit_no: int) -> None:
+        """Add ``rows`` to the table."""
+        if not self._has_reached(commit_no):
+            self._write(rows, "delta", commit_no)
+
+    def read(self) -> DataFrame:
+        """The table as of its newest commit."""
+        return self._read(list(self._live_commits()))
+
+
+class KeyedTable(_CommitFolders):
+    """A table in which a commit replaces all rows of the keys that it mentions, and writes no more.
+
+    Stored rows carry their ``commit_no``, and a key is emptied by a row that is not ``live``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path)
+        self.key = list(key)
+
+    def upsert(
+        self, rows: DataFrame, clearing: DataFrame | None = None, commit_no: int | None = None
+    ) -> None:
+        """Replace the stored rows of each key in ``rows``, and drop the keys in ``clearing``."""
+        if self._has_reached(commit_no):
+            return
+        number = self._next_number() if commit_no is None else commit_no
+        changes = rows.withColumn("live", F.lit(True))
+        if clearing is not None:
+            cleared = clearing.select(*self.key, F.lit(False).alias("live"))
+            changes = changes.unionByName(cleared, allowMissingColumns=True)
+        earlier_commits = len(list(self._live_commits()))
+        if earlier_commits >= MAX_LIVE_COMMITS:
+            unchanged = without_match(self._current(), changes, self.key)
+            changes = changes.unionByName(unchanged).where("live")
+        kind = "delta" if 0 < earlier_commits < MAX_LIVE_COMMITS else "full"
+        self._write(changes.withColumn("commit_no", F.lit(number).cast("bigint")), kind, number)
+
+    def read(self) -> DataFrame:
+        """The table as of its newest commit."""
+        return self._current().where("live").drop("live")
+
+    def _current(self) -> DataFrame:
+        """Each key's rows in the newest commit that mentions it."""
+        commits = list(self._live_commits())
+        rows = self._read(commits)
+        if len(commits) == 1:
+            return rows.drop("commit_no")
+        commit_no = F.col("commit_no")
+        rewritten = (
+            rows.where(commit_no > commits[-1].number)
+            .groupBy(self.key)
+            .agg(F.max(commit_no).alias("newest"))
+        )
+        return (
+            look_up(rows, rewritten, self.key, "left")
+            .where(not_true(commit_no < F.col("newest")))
+            .select(rows.drop("commit_no").columns)
         )
-        return folder
 
 
 def store(rows: DataFrame, out_dir: str, name: str) -> DataFrame:

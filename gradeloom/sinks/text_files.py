@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradeloom import filesystem
+from gradeloom.sizing import shuffle_width
 from gradeloom.workspace import materialize
 
 # Tasks get this module's functions with their work, so executors need no copy of the package.
@@ -45,11 +46,10 @@ def write_text_files(blocks: DataFrame, root: str, order: Sequence[str] = ("bloc
 
 def read_back(receipts: DataFrame, root: str) -> DataFrame:
     """Add the ``content`` that the written files hold at the place of each receipt."""
-    context = receipts.sparkSession.sparkContext
-    read = partial(_read_blocks, root=filesystem.arrow_uri(context, root))
-    cores = context.defaultParallelism
+    spark = receipts.sparkSession
+    read = partial(_read_blocks, root=filesystem.arrow_uri(spark.sparkContext, root))
     schema = _fields(receipts).add("content", "binary")
-    return receipts.repartition(cores, "file", "offset").mapInArrow(read, schema)
+    return receipts.repartition(shuffle_width(spark), "file", "offset").mapInArrow(read, schema)
 
 
 def _fields(table: DataFrame) -> StructType:

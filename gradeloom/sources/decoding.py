@@ -159,7 +159,7 @@ def _cell_text(cell: ElementTree.Element, strings: list[str], time_styles: set[s
 
 
 def _joined_runs(item: ElementTree.Element) -> str:
-    """The text of a string item without its phonetic hints, and with ``_x000D_`` and such undone."""
+    """A string item's text without its phonetic hints, and with ``_x000D_`` and such undone."""
     namespace = item.tag[: item.tag.find("}") + 1]
     runs = (item, *item.findall(f"{namespace}r"))
     text = "".join(run.findtext(f"{namespace}t", "") for run in runs)

@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gradeloom import filesystem
+from gradeloom.sizing import shuffle_width
 
 # Tasks get this module's functions with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,14 +38,14 @@ def read_course_folders(spark: SparkSession, root: str) -> DataFrame:
         for entry in system.get_file_info(FileSelector(base))
         if not entry.is_file and re.fullmatch("[0-9]{1,18}", entry.base_name)
     ]
-    cores = spark.sparkContext.defaultParallelism
+    tasks = shuffle_width(spark)
     return (
         spark.createDataFrame(pa.table({"folder": pa.array(names, pa.string())}))
-        .repartition(cores, "folder")
+        .repartition(tasks, "folder")
         .mapInArrow(partial(_list_files, root=uri), from_arrow_schema(_LISTED))
-        .repartition(cores, "folder", "path")
+        .repartition(tasks, "folder", "path")
         .mapInArrow(partial(_read_files, root=uri), from_arrow_schema(_READ))
-        .selectExpr("CAST(folder AS BIGINT) AS course_id", "path", "content", "received_at")
+        .select(F.col("folder").cast("bigint").alias("course_id"), "path", "content", "received_at")
     )
 
 

@@ -30,6 +30,11 @@ SCHEMAS = {
 }
 
 
+def column_names(table: str) -> list[str]:
+    """The columns of one of the tables in ``SCHEMAS``, in order."""
+    return [column.split()[0] for column in SCHEMAS[table].split(",")]
+
+
 class CourseTables:
     """The records of any number of courses, with one attribute per table in ``SCHEMAS``.
 

@@ -1,44 +1,53 @@
 """Uploaded course files: sorting them by kind, judging them, and reading them into tables.
 
-Each file is decoded once, where it lies, into blocks of rows that carry their headers. Everything
-else is a projection of those blocks, so reading needs no shuffle.
+Each file is decoded once into blocks of rows that carry their headers. Everything else is a
+projection of those blocks, so no row is shuffled while it is read.
 """
 
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gradeloom.functions.columns import first_match, index_of
 from gradeloom.functions.numbers import read_decimal, read_whole_number
-from gradeloom.functions.sql import exprs, literal
 from gradeloom.operators.exports import PER_PROBLEM, TOTALS
 from gradeloom.operators.gradebook import FIRST_STUDENT_ROW, IDENTITY
-from gradeloom.operators.keys import FILE
+from gradeloom.operators.joins import look_up
+from gradeloom.operators.keys import COURSE, FILE
 from gradeloom.policy import DEFAULT_POLICY, Policy
+from gradeloom.sizing import cores, estimated_bytes
 from gradeloom.sources.decoding import decode_batches
 from gradeloom.sources.layouts import layouts
-from gradeloom.workspace import spread
+from gradeloom.sources.tables import column_names
 
 ROWS_PER_BLOCK = 2000
 
-FILE_KIND = """CASE
-    WHEN path = 'gradebook.csv' THEN 'gradebook'
-    WHEN path = 'roster.csv' THEN 'roster'
-    WHEN path = 'timetable.csv' THEN 'timetable'
-    WHEN path = 'attendance.xlsx' THEN 'attendance'
-    WHEN startswith(path, 'quiz_exports/') AND endswith(path, '.xlsx') THEN 'quiz'
-    WHEN startswith(path, 'score_exports/') AND (endswith(path, '.csv') OR endswith(path, '.xlsx'))
-        THEN 'scores'
-    ELSE 'other'
-END"""
+# Decoding is slow, so files are dealt out evenly unless there is this much for every core anyway.
+_FULL_SPLIT_BYTES = 128 * 2**20
 
 _BLOCK_SCHEMA = """course_id BIGINT, path STRING, received_at TIMESTAMP_NTZ, kind STRING,
     size_bytes BIGINT, data_rows BIGINT, file_headers ARRAY<STRING>, leads_file BOOLEAN,
     sheet STRING, headers ARRAY<STRING>, first_row BIGINT, rows ARRAY<ARRAY<STRING>>"""
 
 
+def file_kind(path: Column) -> Column:
+    """What a file holds, by its exact path within the course's folder."""
+    is_csv, is_workbook = path.endswith(".csv"), path.endswith(".xlsx")
+    return (
+        F.when(path == "gradebook.csv", "gradebook")
+        .when(path == "roster.csv", "roster")
+        .when(path == "timetable.csv", "timetable")
+        .when(path == "attendance.xlsx", "attendance")
+        .when(path.startswith("quiz_exports/") & is_workbook, "quiz")
+        .when(path.startswith("score_exports/") & (is_csv | is_workbook), "scores")
+        .otherwise("other")
+    )
+
+
 def decode_files(
     files: DataFrame, kinds: Collection[str] | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -48,39 +57,16 @@ def decode_files(
     also repeats what is known of its file: ``kind``, ``layout``, ``status`` and ``data_rows``.
     Every file, even one that cannot be read, has exactly one block that ``leads_file``.
     """
-    described = files.selectExpr(
-        *FILE,
-        "received_at",
-        f"{FILE_KIND} AS kind",
-        "CAST(length(content) AS BIGINT) AS size_bytes",
-        "IF(kind = 'other', NULL, content) AS content",
-        "CASE WHEN kind = 'timetable' THEN '\\t' WHEN endswith(path, '.csv') THEN ',' END AS delimiter",
-        "kind = 'attendance' AS all_sheets",
-    )
+    sorted_files = files.withColumn("kind", file_kind(F.col("path")))
     if kinds is not None:
-        described = described.where(f"array_contains({literal(kinds)}, kind)")
-    schema = StructType.fromDDL(_BLOCK_SCHEMA)
-    decode = partial(decode_batches, schema=to_arrow_schema(schema), rows_per_block=ROWS_PER_BLOCK)
-    known = layouts(policy)
-    needed = " ".join(
-        f"WHEN '{name}' THEN {literal(layout.needed.values())}" for name, layout in known.items()
-    )
-    has_problems = f"array_contains(file_headers, {literal(known[PER_PROBLEM].needed['problem_id'])})"
-    return (
-        spread(described, *FILE)
-        .mapInArrow(decode, schema)
-        .selectExpr(
-            "*",
-            f"IF(kind = 'scores', IF({has_problems}, '{PER_PROBLEM}', '{TOTALS}'), kind) AS layout",
-            f"""CASE
-                WHEN kind = 'other' THEN 'ignored'
-                WHEN data_rows IS NULL THEN 'unreadable'
-                WHEN size(array_except(CASE layout {needed} END, file_headers)) > 0
-                    THEN 'missing_header'
-                ELSE 'ok'
-            END AS status""",
-        )
-    )
+        sorted_files = sorted_files.where(F.col("kind").isin(list(kinds)))
+    return _decode(sorted_files, policy)
+
+
+def decode_returned_sheets(files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Like ``decode_files``, for attendance that comes back as the forms ``<practical>.csv``."""
+    forms = files.where(F.col("path").endswith(".csv")).withColumn("kind", F.lit("attendance"))
+    return _decode(forms, policy).withColumn("sheet", F.regexp_replace("path", r"\.csv\z", ""))
 
 
 class Uploads:
@@ -96,128 +82,177 @@ class Uploads:
 
     def statuses(self) -> DataFrame:
         """One row per file: ``ok``, ``ignored``, ``unreadable`` or ``missing_header``."""
-        return self.blocks.where("leads_file").selectExpr(
-            *FILE,
-            "kind",
-            "status",
-            "IF(status = 'ok', data_rows, NULL) AS data_rows",
-            "size_bytes",
-            "received_at",
+        data_rows = F.when(_is_ok(), F.col("data_rows")).alias("data_rows")
+        return self.blocks.where("leads_file").select(
+            *FILE, "kind", "status", data_rows, "size_bytes", "received_at"
         )
 
     def failures(self) -> DataFrame:
         """The files that should have been read and could not be, with the ``reason``."""
-        failed = self.statuses().where("status NOT IN ('ok', 'ignored')")
-        return failed.selectExpr(*FILE, "kind", "status AS reason")
+        failed = self.statuses().where(~F.col("status").isin("ok", "ignored"))
+        return failed.select(*FILE, "kind", F.col("status").alias("reason"))
 
     def lacking(self, courses: DataFrame, kinds: Collection[str]) -> DataFrame:
-        """For each of the courses, the ``kinds`` of which it has no readable file, with the ``reason``."""
-        states = ", ".join(
-            f"struct('{kind}' AS kind, coalesce(max(IF(kind = '{kind}', status, NULL)), 'missing') AS reason)"
-            for kind in kinds
-        )
+        """The ``kinds`` of which each of the courses has no readable file, with the ``reason``."""
+
+        def state(kind: str) -> Column:
+            status = F.max(F.when(F.col("kind") == kind, F.col("status")))
+            reason = F.coalesce(status, F.lit("missing"))
+            return F.struct(F.lit(kind).alias("kind"), reason.alias("reason"))
+
         return (
             self.statuses()
-            .unionByName(courses.selectExpr("course_id"), allowMissingColumns=True)
-            .groupBy("course_id")
-            .agg(*exprs(f"array({states}) AS states"))
-            .selectExpr("course_id", "inline(states)")
-            .where("reason <> 'ok'")
+            .unionByName(courses.select(COURSE), allowMissingColumns=True)
+            .groupBy(COURSE)
+            .agg(F.array(*map(state, kinds)).alias("states"))
+            .select(*COURSE, F.inline("states"))
+            .where(F.col("reason") != "ok")
         )
 
+    def check_runs(self, runs: DataFrame) -> DataFrame:
+        """Add the ``reason`` why an import run's files rule it out; null if all are readable."""
+        readable = self.blocks.where(F.col("leads_file") & _is_ok())
+        kind, layout = F.col("kind"), F.col("layout")
+        exports = readable.where(kind == "scores").select(*FILE, layout)
+        courses = readable.groupBy(COURSE).agg(
+            F.max(kind == "gradebook").alias("has_gradebook"),
+            F.max(kind == "roster").alias("has_roster"),
+        )
+        reason = (
+            F.when(layout.isNull(), "unknown_export")
+            .when(~F.col("has_gradebook"), "no_gradebook")
+            .when((layout == PER_PROBLEM) & ~F.col("has_roster"), "no_roster")
+        )
+        described = look_up(runs.join(exports, FILE, "left"), courses, COURSE, "left")
+        return described.select(*runs.columns, reason.alias("reason"))
+
     def gradebook(self) -> DataFrame:
-        """Gradebook rows; the columns beyond the identity ones come as ``headers`` and ``cells``."""
-        known = ", ".join(f"at_{column}" for column in self._layouts["gradebook"].headers)
-        others = f"array_except(sequence(0, size(headers) - 1), array({known})) AS others"
-        return self._rows(["gradebook"], others).selectExpr(
-            "course_id",
+        """Gradebook rows, with all but the identity columns as ``headers`` and ``cells``."""
+        return self._rows(self._gradebook_blocks()).select(
+            *COURSE,
             "row_no",
-            f"row_no >= {FIRST_STUDENT_ROW} AS is_student",
+            (F.col("row_no") >= FIRST_STUDENT_ROW).alias("is_student"),
             *IDENTITY,
-            f"{read_decimal('integration_id')} AS integration_id",
-            "transform(others, n -> headers[n]) AS headers",
-            "transform(others, n -> get(fields, n)) AS cells",
+            read_decimal(F.col("integration_id")).alias("integration_id"),
+            F.col("other_headers").alias("headers"),
+            F.transform("other_places", lambda place: F.get("fields", place)).alias("cells"),
         )
 
     def gradebook_columns(self) -> DataFrame:
         """The headers of each gradebook's ``cells``."""
-        first_rows = self.gradebook().where("row_no = 0")
-        return first_rows.selectExpr("course_id", "posexplode(headers) AS (col_no, header)")
+        columns = F.posexplode("other_headers").alias("col_no", "header")
+        return self._gradebook_blocks().where("leads_file").select(*COURSE, columns)
 
     def roster(self) -> DataFrame:
         """Roster rows."""
-        number = f"{read_whole_number('student_num')} AS student_num"
-        return self._rows(["roster"]).selectExpr("course_id", "row_no", "user_id", "email", number)
+        return _with_student_number(self._table("roster", "roster"))
 
     def timetable(self) -> DataFrame:
         """Timetable rows."""
-        columns = self._layouts["timetable"].headers
-        return self._rows(["timetable"]).selectExpr("course_id", "row_no", *columns)
+        return self._table("timetable", "timetable")
 
     def attendance(self) -> DataFrame:
         """The rows of all attendance sheets; a column that a sheet lacks is null there."""
-        return self._rows(["attendance"]).selectExpr(
-            "course_id",
-            "sheet",
-            "row_no",
-            "email",
-            "user_id",
-            f"{read_whole_number('student_num')} AS student_num",
-            "practical",
-            "present_raw",
-            "time_out_raw",
-            "comments",
-        )
+        return _with_student_number(self._table("attendance", "attendance"))
 
     def quiz_attempts(self) -> DataFrame:
         """The rows on the first sheet of each quiz workbook."""
-        return self._rows(["quiz"]).selectExpr(
-            *FILE,
-            "row_no",
-            "student_name",
-            "email",
-            "assignment_title",
-            "problem_id",
-            "problem_title",
-            "score_raw",
-            "submitted_raw",
-            "received_at",
-        )
+        return self._table("quiz", "quiz_attempts")
 
     def scores(self) -> DataFrame:
         """The rows of score exports of both kinds; the other ``kind``'s columns are null."""
-        return self._rows([PER_PROBLEM, TOTALS]).selectExpr(
+        return self._rows(self._blocks_of(PER_PROBLEM, TOTALS)).select(
             *FILE,
             "row_no",
-            "layout AS kind",
+            F.col("layout").alias("kind"),
             "email",
             "problem_id",
             "score_raw",
             "sid",
             "user_id",
-            f"{read_decimal('total_score')} AS total_score",
-            f"{read_decimal('max_points')} AS max_points",
+            read_decimal(F.col("total_score")).alias("total_score"),
+            read_decimal(F.col("max_points")).alias("max_points"),
         )
 
     def empty_exports(self) -> DataFrame:
-        """The score exports that hold headers only, which ``scores`` cannot show, with their ``kind``."""
-        empty = self.blocks.where("kind = 'scores' AND status = 'ok' AND data_rows = 0")
-        return empty.selectExpr(*FILE, "layout AS kind")
-
-    def _rows(self, layout_names: list[str], *per_block: str) -> DataFrame:
-        """The numbered data rows of the given layouts, with a text column for each known header."""
-        places = {
-            column: f"IF(layout = '{name}', int(array_position(headers, {literal(header)})) - 1, -1)"
+        """The score exports with headers only, which ``scores`` cannot show, and their ``kind``."""
+        empty = self._blocks_of(PER_PROBLEM, TOTALS).where(F.col("data_rows") == 0)
+        return empty.select(*FILE, F.col("layout").alias("kind"))
+
+    def _blocks_of(self, *layout_names: str) -> DataFrame:
+        """The readable blocks of some layouts, with the ``places`` of their known headers."""
+        layout = F.col("layout")
+        places = (
+            F.when(layout == name, index_of(F.lit(header), F.col("headers"))).alias(column)
             for name in layout_names
             for column, header in self._layouts[name].headers.items()
-        }
+        )
+        chosen = self.blocks.where(_is_ok() & layout.isin(*layout_names))
+        return chosen.withColumn("places", F.struct(*places))
+
+    def _gradebook_blocks(self) -> DataFrame:
+        every_place = F.sequence(F.lit(0), F.size("headers") - 1)
+        other_headers = F.transform("other_places", lambda place: F.get("headers", place))
         return (
-            self.blocks.where(f"status = 'ok' AND array_contains({literal(layout_names)}, layout)")
-            .selectExpr("*", *(f"{place} AS at_{column}" for column, place in places.items()), *per_block)
-            .selectExpr("* EXCEPT (rows)", "posexplode(rows) AS (place, fields)")
-            .selectExpr(
-                "*",
-                "first_row + place AS row_no",
-                *(f"get(fields, at_{column}) AS {column}" for column in places),
-            )
+            self._blocks_of("gradebook")
+            .withColumn("other_places", F.array_except(every_place, F.array("places.*")))
+            .withColumn("other_headers", other_headers)
         )
+
+    def _table(self, layout_name: str, table_name: str) -> DataFrame:
+        return self._rows(self._blocks_of(layout_name)).select(column_names(table_name))
+
+    @staticmethod
+    def _rows(blocks: DataFrame) -> DataFrame:
+        """The numbered data rows of blocks, with a text column for each of their ``places``."""
+        known = blocks.schema["places"].dataType.names
+        return (
+            blocks.select("*", F.posexplode("rows").alias("place", "fields"))
+            .withColumn("row_no", F.col("first_row") + F.col("place"))
+            .withColumns({name: F.get("fields", f"places.{name}") for name in known})
+        )
+
+
+def _decode(files: DataFrame, policy: Policy) -> DataFrame:
+    kind = F.col("kind")
+    delimiter = F.when(kind == "timetable", "\t").when(F.col("path").endswith(".csv"), ",")
+    described = files.select(
+        *FILE,
+        "received_at",
+        kind,
+        F.length("content").cast("bigint").alias("size_bytes"),
+        F.when(kind != "other", F.col("content")).alias("content"),
+        delimiter.alias("delimiter"),
+        (kind == "attendance").alias("all_sheets"),
+    )
+    tasks = cores(files.sparkSession)
+    if estimated_bytes(files) < tasks * _FULL_SPLIT_BYTES:
+        described = described.repartition(tasks, *FILE)
+    schema = StructType.fromDDL(_BLOCK_SCHEMA)
+    decode = partial(decode_batches, schema=to_arrow_schema(schema), rows_per_block=ROWS_PER_BLOCK)
+    return _judge(described.mapInArrow(decode, schema), policy)
+
+
+def _judge(blocks: DataFrame, policy: Policy) -> DataFrame:
+    """Add the ``layout`` and ``status`` of each block's file."""
+    known, kind = layouts(policy), F.col("kind")
+    has_problems = F.array_contains("file_headers", known[PER_PROBLEM].needed["problem_id"])
+    layout = F.when(kind != "scores", kind).when(has_problems, PER_PROBLEM).otherwise(TOTALS)
+    needed = first_match(
+        (F.col("layout") == name, F.lit(list(known[name].needed.values()))) for name in known
+    )
+    status = (
+        F.when(kind == "other", "ignored")
+        .when(F.isnull("data_rows"), "unreadable")
+        .when(F.size(F.array_except(needed, "file_headers")) > 0, "missing_header")
+        .otherwise("ok")
+    )
+    return blocks.withColumn("layout", layout).withColumn("status", status)
+
+
+def _is_ok() -> Column:
+    return F.col("status") == "ok"
+
+
+def _with_student_number(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("student_num", read_whole_number(F.col("student_num")))

@@ -1,16 +1,16 @@
 """Watching quiz activity while the attempt logs are still arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeloom.functions.clock import seconds_past
-from gradeloom.functions.sql import exprs
-from gradeloom.operators.attempts import parse_attempts
-from gradeloom.operators.attendance import every_line
+from gradeloom.operators.attempts import GRADED_COLUMNS, parse_attempts
+from gradeloom.operators.joins import with_match
 from gradeloom.operators.keys import FILE, PERSON
 from gradeloom.operators.sessions import activity_spans, merge_spans
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.policy import DEFAULT_POLICY, Policy
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable, StoredTable
 from gradeloom.sources.tables import CourseTables
 from gradeloom.streaming.runner import catch_up
 from gradeloom.workspace import materialize, output_folder
@@ -32,13 +32,13 @@ def stream_late_attempts(
     audit = StoredTable(spark, f"{output_folder(spark, out_dir)}/late_attempts")
 
     def append_late(attempts: DataFrame, batch_id: int) -> None:
-        checked = QuizRun(tables.replace(quiz_attempts=attempts), policy).check(every_line)
-        overdue = f"{seconds_past('submitted_at', 'cutoff')} AS seconds_past_due"
+        checked = QuizRun(tables.replace(quiz_attempts=attempts), policy).verdicts()
+        overdue = seconds_past(F.col("submitted_at"), F.col("cutoff")).alias("seconds_past_due")
         columns = (*FILE, "row_no", "email", "submitted_at", "cutoff", overdue)
-        audit.append(checked.where("late").selectExpr(*columns), batch_id)
+        audit.append(checked.where("late").select(*columns), batch_id)
 
     attempts = tables.stream("quiz_attempts", files_per_batch)
-    catch_up(attempts.writeStream.foreachBatch(append_late), audit.path)
+    catch_up(attempts.select(GRADED_COLUMNS).writeStream.foreachBatch(append_late), audit.path)
     return audit.read()
 
 
@@ -56,13 +56,18 @@ def stream_submission_load(
     The windows that a batch changes are updated in the table ``submission_load``.
     """
     path = f"{output_folder(spark, out_dir)}/submission_load"
-    load = StoredTable(spark, path, key=["course_id", "window_start"])
+    load = KeyedTable(spark, path, key=["course_id", "window_start"])
     attempts = CourseTables(spark, data_dir).stream("quiz_attempts", files_per_batch)
     windows = (
         parse_attempts(attempts, policy)
-        .groupBy(*exprs("course_id", f"window(submitted_at, '{window_minutes} minutes') AS window"))
-        .agg(*exprs("count(*) AS attempts", "count_if(score >= 1) AS full_marks", "avg(score) AS mean_score"))
-        .selectExpr("course_id", "window.start AS window_start", "attempts", "full_marks", "mean_score")
+        .groupBy("course_id", F.window("submitted_at", f"{window_minutes} minutes"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("score") >= 1).alias("full_marks"),
+            F.avg("score").alias("mean_score"),
+        )
+        .withColumn("window_start", F.col("window.start"))
+        .select(*load.key, "attempts", "full_marks", "mean_score")
     )
 
     def update_windows(changed: DataFrame, batch_id: int) -> None:
@@ -86,15 +91,16 @@ def stream_work_sessions(
     A session ends at a gap of more than ``gap_minutes``. A late row can extend a session or join
     two, so each batch rewrites the sessions of its own students in the table ``work_sessions``.
     """
-    sessions = StoredTable(spark, f"{output_folder(spark, out_dir)}/work_sessions", key=PERSON)
+    sessions = KeyedTable(spark, f"{output_folder(spark, out_dir)}/work_sessions", key=PERSON)
 
     def extend_sessions(attempts: DataFrame, batch_id: int) -> None:
-        spans = activity_spans(parse_attempts(attempts), gap_minutes)
-        if sessions.last_commit() is not None:
+        spans = activity_spans(attempts, gap_minutes)
+        if sessions.exists():
             spans = materialize(spans)
-            spans = spans.unionByName(sessions.read().join(spans, PERSON, "left_semi"))
+            spans = spans.unionByName(with_match(sessions.read(), spans, PERSON))
         sessions.upsert(merge_spans(spans, gap_minutes), commit_no=batch_id)
 
     attempts = CourseTables(spark, data_dir).stream("quiz_attempts", files_per_batch)
-    catch_up(attempts.writeStream.foreachBatch(extend_sessions), sessions.path)
+    times = parse_attempts(attempts).select(*PERSON, "submitted_at")
+    catch_up(times.writeStream.foreachBatch(extend_sessions), sessions.path)
     return sessions.read()

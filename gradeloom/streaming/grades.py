@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators import scoring
+from gradeloom.operators.attempts import GRADED_COLUMNS
+from gradeloom.operators.joins import with_match
 from gradeloom.operators.keys import FILE, PERSON
 from gradeloom.plans.import_batch import ImportBatch
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.plans.stored_gradebook import StoredGradebook
 from gradeloom.policy import DEFAULT_POLICY, Policy
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable, StoredTable
 from gradeloom.sources.tables import CourseTables
 from gradeloom.streaming.runner import catch_up
 from gradeloom.workspace import materialize, output_folder, run_together
@@ -31,22 +33,22 @@ def stream_quiz_grades(
     out_dir = output_folder(spark, out_dir)
     tables = CourseTables(spark, data_dir)
     tallies = StoredTable(spark, f"{out_dir}/quiz_tallies")
-    sittings = StoredTable(spark, f"{out_dir}/quiz_sittings", key=FILE)
-    best = StoredTable(spark, f"{out_dir}/quiz_best_totals", key=PERSON)
+    sittings = KeyedTable(spark, f"{out_dir}/quiz_sittings", key=FILE)
+    best = KeyedTable(spark, f"{out_dir}/quiz_best_totals", key=PERSON)
 
     def update_totals(attempts: DataFrame, batch_id: int) -> None:
         tally = QuizRun(tables.replace(quiz_attempts=attempts), policy).tally
         tallies.append(tally, batch_id)
-        files = tally.selectExpr(*FILE).distinct()
+        files = tally.select(FILE).distinct()
         if batch_id > 0:
-            tally = materialize(scoring.merge_tallies(tallies.read().join(files, FILE, "left_semi")))
+            tally = materialize(scoring.merge_tallies(with_match(tallies.read(), files, FILE)))
         sittings.upsert(scoring.total_sittings(tally), files, batch_id)
-        people = tally.where("percent IS NOT NULL").selectExpr(*PERSON).distinct()
-        theirs = sittings.read().join(people, PERSON, "left_semi")
+        people = scoring.scored_answers(tally).select(PERSON).distinct()
+        theirs = with_match(sittings.read(), people, PERSON)
         best.upsert(scoring.best_totals(theirs), people, batch_id)
 
     attempts = tables.stream("quiz_attempts", files_per_batch)
-    catch_up(attempts.writeStream.foreachBatch(update_totals), best.path)
+    catch_up(attempts.select(GRADED_COLUMNS).writeStream.foreachBatch(update_totals), best.path)
     return best.read()
 
 
@@ -71,13 +73,15 @@ def stream_gradebook_upserts(
     def apply_runs(runs: DataFrame, batch_id: int) -> None:
         requested = tables.replace(
             import_runs=runs,
-            problem_scores=tables.problem_scores.join(runs, FILE, "left_semi"),
-            total_scores=tables.total_scores.join(runs, FILE, "left_semi"),
+            problem_scores=with_match(tables.problem_scores, runs, FILE),
+            total_scores=with_match(tables.total_scores, runs, FILE),
         )
         batch = ImportBatch(requested, policy)
-        run_together(spark, lambda: stored.merge(batch), lambda: refused.append(batch.refused, batch_id))
+        run_together(
+            spark, lambda: stored.merge(batch), lambda: refused.append(batch.refused, batch_id)
+        )
 
     stored.start_from(tables)
     runs = tables.stream("import_runs", files_per_batch)
-    catch_up(runs.writeStream.foreachBatch(apply_runs), f"{out_dir}/gradebook")
+    catch_up(runs.writeStream.foreachBatch(apply_runs), stored.path)
     return stored.cells()

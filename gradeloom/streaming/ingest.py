@@ -1,9 +1,9 @@
 """Loading attempts and workbooks exactly once as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeloom.functions.sql import exprs, literal
-from gradeloom.operators.attempts import FAULTS, parse_attempts
+from gradeloom.operators.attempts import GRADED_COLUMNS, fault_reason, parse_attempts
 from gradeloom.operators.keys import FILE
 from gradeloom.plans.intake import load_uploads
 from gradeloom.policy import DEFAULT_POLICY, Policy
@@ -28,7 +28,9 @@ def stream_attempt_ingest(
     """
     path = f"{output_folder(spark, out_dir)}/typed_attempts"
     attempts = CourseTables(spark, data_dir).stream("quiz_attempts", files_per_batch)
-    typed = parse_attempts(attempts.dropDuplicates([*FILE, "row_no"]), policy).selectExpr(
+    first_copies = attempts.select(GRADED_COLUMNS).dropDuplicates([*FILE, "row_no"])
+    faulty = F.isnotnull("fault")
+    typed = parse_attempts(first_copies, policy).select(
         *FILE,
         "row_no",
         "email",
@@ -37,9 +39,9 @@ def stream_attempt_ingest(
         "slot_start",
         "score",
         "submitted_at",
-        f"get({literal(FAULTS)}, own_fault_no) AS reason",
-        "IF(own_fault_no IS NULL, NULL, struct(score_raw, submitted_raw)) AS raw",
-        "own_fault_no IS NOT NULL AS quarantined",
+        fault_reason(F.col("fault")).alias("reason"),
+        F.when(faulty, F.struct("score_raw", "submitted_raw")).alias("raw"),
+        faulty.alias("quarantined"),
     )
     writer = typed.writeStream.format("parquet").partitionBy("quarantined").option("path", path)
     catch_up(writer, path)
@@ -55,21 +57,21 @@ def stream_workbook_intake(
 ) -> DataFrame:
     """Load each uploaded quiz workbook into the table ``quiz_attempts``, and log the outcome.
 
-    Returns the table ``workbook_log``. A workbook that fails is logged and does not stop the stream.
+    Returns the table ``workbook_log``. A workbook that fails is logged and stops nothing.
     """
     out_dir = output_folder(spark, out_dir)
     attempts = StoredTable(spark, f"{out_dir}/quiz_attempts")
     log = StoredTable(spark, f"{out_dir}/workbook_log")
 
     def load_workbooks(files: DataFrame, batch_id: int) -> None:
-        if log.last_commit() is not None:
+        if log.exists():
             files = files.join(log.read(), FILE, "left_anti")
         uploads = load_uploads(files, ["quiz"])
         rows = uploads.quiz_attempts()
         counts = rows.groupBy(FILE).agg(
-            *exprs("count(*) AS stored_rows", "count(DISTINCT email) AS submitters")
+            F.count("*").alias("stored_rows"), F.count_distinct("email").alias("submitters")
         )
-        outcomes = uploads.statuses().selectExpr(*FILE, "received_at", "status")
+        outcomes = uploads.statuses().select(*FILE, "received_at", "status")
         attempts.append(rows, batch_id)
         log.append(outcomes.join(counts, FILE, "left").fillna(0), batch_id)
 

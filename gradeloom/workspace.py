@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom import filesystem
 
-# Spark does not cut files into splits smaller than this.
-MIN_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
@@ -63,22 +60,6 @@ def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, run_together(spark, *steps)))
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's estimate of a table's size; for a plain scan, the size of its files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Share an input among all cores if its files are too small to occupy half of them.
-
-    Meant for tables with costly work per row ahead. Larger inputs are returned as they are.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.isStreaming or estimated_bytes(table) >= cores * MIN_SPLIT_BYTES // 2:
-        return table
-    return table.repartition(cores, *keys)
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

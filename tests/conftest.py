@@ -13,7 +13,8 @@ from tests.support.tables import write_tables
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A task may fail once, as when its executor is lost.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",

@@ -136,7 +136,8 @@ class _Course:
                     "problem_title": self.draw(TITLES),
                     "score_raw": self.fault(SCORES, [None, "n/a", "%", "1e2%"]),
                     "submitted_raw": self.fault(
-                        [f"{time} EDT", f"{time}\n😀ab"], [None, f"{time}", "2022-02-30 10:00:00 EDT"]
+                        [f"{time} EDT", f"{time}\n😀ab"],
+                        [None, f"{time}", "2022-02-30 10:00:00 EDT"],
                     ),
                     "received_at": arrival - timedelta(days=self.draw([0], [1])),
                 }
@@ -144,7 +145,8 @@ class _Course:
 
     def problem_scores(self):
         for path in ("a.csv", "b.xlsx", "repeats.csv"):
-            answers = [(email, n) for email in EMAILS[:9] + ODD_EMAILS[:3] for n in ("1", "2", None)]
+            emails = EMAILS[:9] + ODD_EMAILS[:3]
+            answers = [(email, n) for email in emails for n in ("1", "2", None)]
             answers = self.some(answers, 6 if path == "repeats.csv" else 0)[3:]
             answers += [(None, "9"), (None, "9"), (EMAILS[9], None)]
             for row_no, (email, problem_id) in enumerate(answers):
@@ -192,5 +194,6 @@ def odd_records(seed: int = 1) -> dict[str, list[dict]]:
         course = _Course(course_id, seed)
         for table in tables:
             if lacking.get(course_id) != table:
-                records[table] += [{"course_id": course_id} | row for row in getattr(course, table)()]
+                drawn = getattr(course, table)()
+                records[table] += [{"course_id": course_id} | row for row in drawn]
     return dict(records)

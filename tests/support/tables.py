@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gradeloom.definitions import sql_definition
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable, StoredTable
 from gradeloom.sources.tables import SCHEMAS
 
 _TYPES = {
@@ -62,7 +62,8 @@ def rows(table: DataFrame) -> list[dict]:
 
 
 def stored(spark, path, key=()) -> list[dict]:
-    return rows(StoredTable(spark, str(path), key).read())
+    table = KeyedTable(spark, str(path), key) if key else StoredTable(spark, str(path))
+    return rows(table.read())
 
 
 def pick(records: list[dict], *columns: str) -> list[tuple]:

@@ -1,20 +1,10 @@
 """Every job against its plain SQL definition, on sample tables and on awkward ones."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from gradeloom.catalog import JOBS
-from gradeloom.definitions import has_definition
-from tests.support.tables import assert_same_rows, defined, rows, write_tables
-
-DEFINED_JOBS = [name for name in JOBS if has_definition(name)]
-
-
-def run_all(spark, data_dir: str, names) -> dict[str, Future]:
-    """Run jobs side by side, as one alone spends most of its time planning."""
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda job: rows(job(spark, data_dir)), JOBS[name]) for name in names}
+from tests.support.jobs import DEFINED_JOBS, run_all
+from tests.support.tables import assert_same_rows, defined, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])

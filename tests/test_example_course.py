@@ -144,3 +144,19 @@ def test_attendance_sheet_files(spark, enforced, tmp_path):
         "e@example.edu,e,1000000007,PRA0103,,,",
         ",,1000000008,PRA0103,,,",
     ]
+
+
+def test_filled_in_sheets_take_the_place_of_the_attendance_table(spark, enforced, tmp_path):
+    rosters.build_attendance_sheets(spark, enforced, out_dir=tmp_path)
+    sheets = tmp_path / "attendance_sheets"
+    first, second, _ = sorted((sheets / "1").iterdir())
+    first.write_text(first.read_text().replace("PRA0101,,,", "PRA0101,Y,,"))
+
+    def grade():
+        return quiz.grade_quiz(spark, enforced, out_dir=tmp_path, attendance_sheets=str(sheets))
+
+    assert points(grade()) == {"a": 7.5, "b": 9.0}
+    second.write_text("Email,Here?\n")
+    assert rows(grade()) == []
+    quarantined = stored(spark, tmp_path / "quarantined_files")
+    assert pick(quarantined, "path", "reason") == [("PRA0102.csv", "missing_header")]

@@ -165,7 +165,8 @@ def test_every_accepted_run_gets_an_import_file_of_its_own(spark, data_dir, tmp_
     imported = rows(imports.import_problem_scores(spark, data_dir, out_dir=tmp_path))
 
     expected = defaultdict(list)
-    for run_id, *_, name, points in pick(imported, "run_id", "row_no", "roster_row", "student", "points"):
+    in_order = pick(imported, "run_id", "row_no", "roster_row", "student", "points")
+    for run_id, *_, name, points in in_order:
         expected[run_id].append((name or "", points))
     written = {}
     for path in tmp_path.glob("score_imports/*/*/*"):

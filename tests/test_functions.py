@@ -8,28 +8,37 @@ from functools import partial
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from gradeloom.functions import clock, numbers, text
-from gradeloom.functions.sql import literal
 from gradeloom.policy import DEFAULT_POLICY, Policy
 
-NAN, INF = "double('nan')", "double('inf')"
+NAN, INF = float("nan"), float("inf")
 
 
-def evaluate(spark, *expressions: str) -> list:
-    named = (f"{expression} AS value_{n}" for n, expression in enumerate(expressions))
-    return list(spark.sql(f"SELECT {', '.join(named)}").first())
+def evaluate(spark, *columns: Column) -> list:
+    named = (column.alias(f"value_{n}") for n, column in enumerate(columns))
+    return list(spark.range(1, numPartitions=1).select(*named).first())
+
+
+def string(value: str | None) -> Column:
+    return F.lit(value).cast("string")
+
+
+def double(value: float | None) -> Column:
+    return F.lit(value).cast("double")
 
 
 def score(reading: str):
     return lambda value: numbers.as_fraction(numbers.read_percent(value, reading))
 
 
-def time_of_day(value: str) -> str:
+def time_of_day(value: Column) -> Column:
     return clock.time_of_day_text(clock.read_time_of_day(value))
 
 
-def question(title: str) -> str:
+def question(title: Column) -> Column:
     return text.question_name(text.question_number(title, DEFAULT_POLICY), DEFAULT_POLICY)
 
 
@@ -105,46 +114,48 @@ READERS = {
 def test_reader_accepts_and_refuses(spark, name):
     function, readable, unreadable = READERS[name]
     cases = readable | dict.fromkeys(unreadable)
-    values = evaluate(spark, function("string(NULL)"), *(function(literal(case)) for case in cases))
+    values = evaluate(spark, *(function(string(case)) for case in [None, *cases]))
     assert dict(zip([None, *cases], values)) == {None: None} | cases
 
 
 def test_presence_marks(spark):
     present = ["1", "1.00", "TRUE", "true", "Y", "yes", "Yes (late)"]
     absent = ["0", "10", "1.", "1d", "no", "present", " y", "true\n", ""]
-    marks = [*map(literal, present + absent), "string(NULL)"]
+    marks = map(string, [*present, *absent, None])
     assert evaluate(spark, *map(text.is_present, marks)) == [True] * 7 + [False] * 10
 
 
 def test_ratio_is_clipped_and_survives_a_zero_maximum(spark):
     cases = {
-        ("30D", "40D"): 0.75,
-        ("45D", "40D"): 1.0,
-        ("-4D", "40D"): 0.0,
-        ("5D", "0D"): 1.0,
-        ("-5D", "0D"): 0.0,
-        ("0D", "0D"): None,
-        ("double(NULL)", "40D"): None,
-        (NAN, "40D"): None,
-        ("5D", INF): None,
+        (30, 40): 0.75,
+        (45, 40): 1.0,
+        (-4, 40): 0.0,
+        (5, 0): 1.0,
+        (-5, 0): 0.0,
+        (0, 0): None,
+        (None, 40): None,
+        (NAN, 40): None,
+        (5, INF): None,
     }
-    assert evaluate(spark, *(numbers.unit_ratio(*case) for case in cases)) == list(cases.values())
+    ratios = (numbers.unit_ratio(double(score), double(maximum)) for score, maximum in cases)
+    assert evaluate(spark, *ratios) == list(cases.values())
 
 
 def test_student_numbers_become_plain_digits(spark):
-    cases = {"1000000001D": "1000000001", "2.5D": "2", "3.5D": "4", "-0.4D": "0"}
-    cases |= dict.fromkeys([NAN, INF, f"-{INF}", literal(2.0**63), "-1e19D", "double(NULL)"])
-    assert evaluate(spark, *map(numbers.student_number_text, cases)) == list(cases.values())
+    cases = {1000000001: "1000000001", 2.5: "2", 3.5: "4", -0.4: "0"}
+    cases |= dict.fromkeys([NAN, INF, -INF, 2.0**63, -1e19, None])
+    texts = (numbers.student_number_text(double(case)) for case in cases)
+    assert evaluate(spark, *texts) == list(cases.values())
 
 
 def test_slots_follow_the_calendar_of_the_policy(spark):
     spring = Policy(week_start=date(2023, 3, 5), moved_days={})
     assert evaluate(
         spark,
-        clock.slot_start("2", "10", DEFAULT_POLICY),
-        clock.slot_start("1", "9", DEFAULT_POLICY),
-        clock.slot_start("28", "25", DEFAULT_POLICY),
-        clock.slot_start("1", "9", spring),
+        clock.slot_start(F.lit(2), F.lit(10), DEFAULT_POLICY),
+        clock.slot_start(F.lit(1), F.lit(9), DEFAULT_POLICY),
+        clock.slot_start(F.lit(28), F.lit(25), DEFAULT_POLICY),
+        clock.slot_start(F.lit(1), F.lit(9), spring),
     ) == [
         datetime(2022, 10, 11, 10),
         datetime(2022, 10, 17, 9),
@@ -154,20 +165,21 @@ def test_slots_follow_the_calendar_of_the_policy(spark):
 
 
 def test_lateness_ignores_daylight_saving_time(spark):
-    before, after = "TIMESTAMP_NTZ '2022-11-06 00:30:00.5'", "TIMESTAMP_NTZ '2022-11-06 03:30:00'"
+    before = clock.wall_clock(datetime(2022, 11, 6, 0, 30, 0, 500_000))
+    after = clock.wall_clock(datetime(2022, 11, 6, 3, 30))
     pairs = [(after, before), (after, after), (before, after)]
     assert evaluate(spark, *(clock.seconds_past(*pair) for pair in pairs)) == [10_799.5, None, None]
 
 
 def test_file_names_cannot_leave_their_folder(spark):
-    names = map(literal, ["../a\\b:c\n", "é" * 300])
+    names = map(string, ["../a\\b:c\n", "é" * 300])
     assert evaluate(spark, *map(text.safe_file_name, names)) == [".._a_b_c_", "é" * 60]
 
 
 @settings(max_examples=25, deadline=None, database=None)
 @given(st.lists(st.text(alphabet="a ,\"'\\\r\n%é😀"), min_size=2, max_size=6))
 def test_csv_lines_read_back_unchanged(spark, fields):
-    (line,) = evaluate(spark, text.csv_line(*map(literal, fields)))
+    (line,) = evaluate(spark, text.csv_line(*map(string, fields)))
     assert list(csv.reader(io.StringIO(line, newline=""))) == [fields]
 
 

@@ -24,7 +24,8 @@ def search_clusters(roster: list[dict]) -> list[dict]:
         about["cluster_rows"] = len(cluster)
         for name, count in IDENTIFIERS.items():
             about[count] = len({row.get(name) for row in cluster} - {None})
-        found += [{"course_id": row["course_id"], "row_no": row["row_no"]} | about for row in cluster]
+        for row in cluster:
+            found.append({"course_id": row["course_id"], "row_no": row["row_no"]} | about)
     return found
 
 

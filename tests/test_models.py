@@ -109,7 +109,8 @@ def test_a_fold_never_learns_from_its_own_labels(spark, odd_dir, tmp_path):
     after = rows(changed.where("fold = 0"))
 
     assert after and all(row["no_submission"] for row in after)
-    risks = [[risk for *_, risk in pick(run, "course_id", "email", "risk")] for run in (before, after)]
+    picked = (pick(run, "course_id", "email", "risk") for run in (before, after))
+    risks = [[risk for *_, risk in people] for people in picked]
     assert risks[1] == pytest.approx(risks[0])
 
 
@@ -156,7 +157,8 @@ def test_profiles_lie_nearest_to_their_own_centre(spark, sample_dir):
     for row in clustered:
         means = {question: np.mean(values) for question, values in scores[row["email"]].items()}
         level = np.mean(list(means.values()))
-        assert row["profile"] == pytest.approx([means.get(name, level) - level for name in QUESTIONS])
+        expected = [means.get(name, level) - level for name in QUESTIONS]
+        assert row["profile"] == pytest.approx(expected)
     centres = {(row["cluster"], tuple(row["centre"])) for row in clustered}
     assert sorted(cluster for cluster, _ in centres) == [0, 1, 2, 3]
     profiles = np.array([row["profile"] for row in clustered])

@@ -3,7 +3,7 @@
 import pytest
 
 from gradeloom.sinks import stored_table
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable, StoredTable
 from tests.support.tables import pick, rows
 
 
@@ -15,7 +15,7 @@ def frame(spark):
     return build
 
 
-def content(table: StoredTable) -> list[tuple]:
+def content(table: StoredTable | KeyedTable) -> list[tuple]:
     return pick(rows(table.read()), "name", "value")
 
 
@@ -52,11 +52,12 @@ def test_an_unfinished_commit_is_invisible_and_can_be_repeated(spark, tmp_path,
 @pytest.mark.parametrize("live_commits", [2, 24])
 def test_upserts_replace_and_clear_whole_keys(spark, tmp_path, frame, monkeypatch, live_commits):
     monkeypatch.setattr(stored_table, "MAX_LIVE_COMMITS", live_commits)
-    table = StoredTable(spark, str(tmp_path), key=["name"])
+    table = KeyedTable(spark, str(tmp_path), key=["name"])
     table.upsert(frame(("a", 1), ("a", 2), ("b", 1), ("c", 1), ("d", 1)))
     table.upsert(frame(("a", 3)), clearing=frame(("a", 0), ("b", 0)))
     assert content(table) == [("a", 3), ("c", 1), ("d", 1)]
     table.upsert(frame(("e", 4)), clearing=frame(("c", 0)))
     table.upsert(frame(("b", 5), ("b", 6)))
     assert content(table) == [("a", 3), ("b", 5), ("b", 6), ("d", 1), ("e", 4)]
-    assert any("full" in folder.name for folder in tmp_path.iterdir()) == (live_commits == 2)
+    _, *later_commits = sorted(tmp_path.iterdir())
+    assert any("full" in folder.name for folder in later_commits) == (live_commits == 2)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gradeloom.catalog import JOBS
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable
 from gradeloom.streaming import activity, grades, ingest
 from tests.support.example_course import email, example_course
 from tests.support.files import upload, workbook
@@ -74,7 +74,7 @@ def test_later_rows_lower_and_withdraw_totals_despite_a_crash(spark, tmp_path):
     tables = example_course()
     data_dir = write_tables(tmp_path / "in", **tables)
     first_attempt = tables["quiz_attempts"][0]
-    upsert = StoredTable.upsert
+    upsert = KeyedTable.upsert
 
     def totals() -> dict:
         current = rows(grades.stream_quiz_grades(spark, data_dir, out_dir=tmp_path))
@@ -90,7 +90,7 @@ def test_later_rows_lower_and_withdraw_totals_despite_a_crash(spark, tmp_path):
     assert totals() == pytest.approx({"a": 2 / 3, "b": 0.6, "x": 0.4 / 3})
     add_file(data_dir, "quiz_attempts", [first_attempt | {"row_no": 21, "score_raw": "n/a"}])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "upsert", crash_before_last_step)
+        patch.setattr(KeyedTable, "upsert", crash_before_last_step)
         totals()
     assert totals() == {"a": 0.2, "b": 0.6}
 

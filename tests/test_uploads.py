@@ -15,6 +15,8 @@ QUIZ_HEADERS = [
 ]
 QUIZ = workbook({"Attempts": [QUIZ_HEADERS, ["a@example.edu"]], "Other": [["x"], ["y"], ["z"]]})
 SPLIT_HEADERS = {"A": [["Email", "StudentNum"], ["a", 1]], "B": [["Present?", "Time out"], ["Y"]]}
+BLANK_FIRST_SHEET = workbook({"A": [], "B": [QUIZ_HEADERS]})
+MIXED_LAYOUT = b"Problem ID,SID,Login,Total Score,Max Points\n"
 
 # Path and content, and the kind, status and number of data rows that they must get.
 FILES = [
@@ -34,10 +36,10 @@ FILES = [
     ("quiz_exports/hole.xlsx", QUIZ[:80] + bytes(20) + QUIZ[100:], "quiz", "unreadable", None),
     ("quiz_exports/~$lock.xlsx", b"\x05staff", "quiz", "unreadable", None),
     ("quiz_exports/zip.xlsx", archive({"a.txt": "text"}), "quiz", "unreadable", None),
-    ("quiz_exports/blank.xlsx", workbook({"A": [], "B": [QUIZ_HEADERS]}), "quiz", "missing_header", None),
+    ("quiz_exports/blank.xlsx", BLANK_FIRST_SHEET, "quiz", "missing_header", None),
     ("attendance.xlsx", workbook(SPLIT_HEADERS), "attendance", "ok", 2),
     ("score_exports/poll.csv", b"Name,Answer\nA,B\n", "scores", "missing_header", None),
-    ("score_exports/x.csv", b"Problem ID,SID,Login,Total Score,Max Points\n", "scores", "missing_header", None),
+    ("score_exports/x.csv", MIXED_LAYOUT, "scores", "missing_header", None),
 ]
 
 
@@ -47,7 +49,9 @@ def uploaded(folder, files: dict[str, bytes]) -> str:
 
 def assert_files_judged(spark, checked, out_dir):
     columns = ("course_id", "path", "size_bytes", "kind", "status", "data_rows")
-    expected = [(n, path, len(content), *verdict) for n, (path, content, *verdict) in enumerate(FILES)]
+    expected = [
+        (n, path, len(content), *verdict) for n, (path, content, *verdict) in enumerate(FILES)
+    ]
     assert pick(rows(checked), *columns) == expected
     assert pick(stored(spark, out_dir / "quarantined_files"), "course_id", "reason") == [
         (n, status) for n, *_, status, _ in expected if status not in ("ok", "ignored")
@@ -57,7 +61,8 @@ def assert_files_judged(spark, checked, out_dir):
 def test_files_in_a_table_are_sorted_and_judged(spark, tmp_path):
     files = [upload(n, path, content) for n, (path, content, *_) in enumerate(FILES)]
     data_dir = write_tables(tmp_path / "in", course_files=files)
-    assert_files_judged(spark, intake.check_course_files(spark, data_dir, out_dir=tmp_path), tmp_path)
+    checked = intake.check_course_files(spark, data_dir, out_dir=tmp_path)
+    assert_files_judged(spark, checked, tmp_path)
 
 
 def test_course_folders_give_the_same_verdicts(spark, tmp_path):
@@ -126,7 +131,11 @@ def test_attendance_sheets_stack_by_header(spark, tmp_path):
 
 
 def test_exports_read_alike_from_csv_and_workbooks(spark, tmp_path):
-    totals = [["Max Points", "Login", "SID", "Total Score"], [40, "u1", 41, -2.5], [40, None, 42, "EX"]]
+    totals = [
+        ["Max Points", "Login", "SID", "Total Score"],
+        [40, "u1", 41, -2.5],
+        [40, None, 42, "EX"],
+    ]
     answers = [["SID", "% Score", "Problem ID", "Student Email"], [41, "50%", 7, "a@example.edu"]]
     files = {}
     for name, cells in {"totals": totals, "answers": answers}.items():
