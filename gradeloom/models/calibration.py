@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.models.effects import LEAST_SQUARES, LOGISTIC, fit_item_effects
+from gradeloom.models.effects import fit_item_effects
+from gradeloom.models.effects.families import LEAST_SQUARES, LOGISTIC
 from gradeloom.workspace import materialize
 
 
@@ -23,7 +24,7 @@ def rasch_items(responses: DataFrame) -> DataFrame:
         "item.*",
         F.col("trials").alias("responses"),
         F.col("outcome").alias("passes"),
-        LOGISTIC.mean(F.col("effect")).alias("pass_chance"),
+        LOGISTIC.mean(F.col("effect"), F.exp).alias("pass_chance"),
     )
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gradeloom.models.effects import broadcast
 from gradeloom.plans import modelling
 from gradeloom.policy import QUESTIONS
 from tests.support.example_course import example_course
@@ -29,6 +30,15 @@ def assert_courses_stay_in_one_fold(predictions: pd.DataFrame) -> None:
     assert (predictions.groupby("course_id").fold.nunique() == 1).all()
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def each_solver(request, monkeypatch):
+    """Fit with several blocks of people, and again as if there were too many items for that."""
+    monkeypatch.setattr(broadcast, "LINKS_PER_BLOCK", 40)
+    if request.param == "joined":
+        monkeypatch.setattr("gradeloom.models.effects.MAX_BROADCAST_ITEMS", 0)
+
+
+@pytest.mark.usefixtures("each_solver")
 def test_rasch_fit_equals_the_dense_newton_solution(spark, odd_dir):
     responses = defined(odd_dir, "question_responses")
     items = [(row["course_id"], row["version"], row["question"]) for row in responses]
@@ -50,6 +60,7 @@ def test_rasch_fit_equals_the_dense_newton_solution(spark, odd_dir):
         assert item["pass_chance"] == pytest.approx(1 / (1 + np.exp(-effects[column])), abs=1e-7)
 
 
+@pytest.mark.usefixtures("each_solver")
 def test_leniency_equals_the_dense_ridge_solution(spark, odd_dir):
     grades = pd.DataFrame(defined(odd_dir, "gradebook_grades"))
     means = grades.groupby(["course_id", "user_id"]).fraction.mean().dropna().reset_index()
