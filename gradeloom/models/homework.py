@@ -1,8 +1,7 @@
 """What homework says about a student's quiz. Courses are never split between folds."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +92,11 @@ def predict_absences(labelled: DataFrame, homework: DataFrame) -> DataFrame:
     """The ``risk`` that each of the people from ``label_absences`` submits nothing."""
 
     def classify(examples: DataFrame, held_out: DataFrame) -> DataFrame:
-        model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(examples)
-        return model.transform(held_out).withColumn("estimate", vector_to_array("probability")[1])
+        # With so few inputs, Newton's method needs a tenth of the passes that L-BFGS takes.
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=_RIDGE, tol=1e-3, maxIter=10, predictionCol="estimate"
+        )
+        return regression.fit(examples).transform(held_out)
 
     people = _with_features(labelled, homework, "left")
     return predict_out_of_fold(people, classify, F.lit(_EVEN_GUESS)).select(

@@ -109,11 +109,14 @@ def resolve_columns(requests: DataFrame, columns: DataFrame, gradebook: DataFram
 def existing_grades(columns: DataFrame, gradebook: DataFrame) -> DataFrame:
     """One row per filled assignment cell of a student, as text, ``points`` and ``fraction``."""
     fraction = F.try_divide("points", "points_possible").alias("fraction")
-    return (
+    cells = (
         student_rows(gradebook)
         .select(*STUDENT_ROW, "user_id", F.posexplode("cells").alias("col_no", "cell_raw"))
         .where(F.isnotnull("cell_raw"))
-        .join(assignment_columns(columns, gradebook), COLUMN)
+        .join(_with_assignment_id(columns), COLUMN)
+    )
+    return (
+        attach_points_possible(cells, gradebook)
         .withColumn("points", read_points(F.col("cell_raw")))
         .select(*CELL, "user_id", "assignment_id", "cell_raw", "points", fraction)
     )

@@ -28,7 +28,9 @@ def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataF
 
 def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Keys may repeat in both."""
-    return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")
+    # Spark would move an anti join below an aggregate that made ``rows``, and join its whole input.
+    found = others.select(*keys).distinct().withColumn("matched", F.lit(True))
+    return look_up(rows, found, keys, "left").where(F.isnull("matched")).drop("matched")
 
 
 def join_matching_nulls(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

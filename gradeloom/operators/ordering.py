@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from gradeloom.sizing import fits_one_task, shuffle_width
 from gradeloom.workspace import materialize
 
-# The largest group that a single window is given.
+# About the largest group that a single window is given, and how many of its rows reveal its size.
 ROWS_PER_WINDOW = 500_000
+_PROBED_ROWS = 1000
 
 # How many rows of a file are joined into one piece of text.
 ROWS_PER_BLOCK = 20_000
@@ -51,13 +52,13 @@ def accumulate(
 ) -> DataFrame:
     """Add a column per measure that aggregates the rows before each row in its group.
 
-    Groups are counted first, and only those too large for one window are cut into blocks. So
-    ``rows`` is read more than once; materialize it if it is costly. Keys must not be null.
+    Only the groups that look too large for one window are cut into blocks; either way every row
+    gets its exact value. ``rows`` is read more than once, so materialize it if it is costly. Keys
+    must not be null.
     """
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_WINDOW)
-    if fits_one_task(rows) or crowded.isEmpty():
+    if fits_one_task(rows) or _crowded_groups(rows, keys).isEmpty():
         return _accumulate_in_windows(rows, keys, order, measures)
-    crowded = materialize(crowded)
+    crowded = materialize(_crowded_groups(rows, keys))
     small = rows.join(crowded, list(keys), "left_anti").select(rows.columns)
     large = rows.join(crowded, list(keys), "left_semi")
     return _accumulate_in_windows(small, keys, order, measures).unionByName(
@@ -115,6 +116,13 @@ def join_groups(blocks: DataFrame, keys: Sequence[str], separator: str = "") ->
     )
 
 
+def _crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of groups with roughly more than ``ROWS_PER_WINDOW`` rows, found by probing."""
+    share = min(1.0, _PROBED_ROWS / ROWS_PER_WINDOW)
+    probed = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return probed.where(F.col("count") > share * ROWS_PER_WINDOW)
+
+
 def _accumulate_in_windows(
     rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]
 ) -> DataFrame:

@@ -45,22 +45,23 @@ def tally_answers(checked: DataFrame, *measures: Column) -> DataFrame:
 def tally_tries(checked: DataFrame) -> DataFrame:
     """A tally that also has each answer's number of ``tries`` and the ``row_no`` of its best.
 
-    Rows that were loaded twice count once, and of equally good tries the first is the best.
+    Rows that were loaded twice count once, and of equally good tries the first is the best. Tries
+    are counted as bits in words of 64 row numbers, so that each task can merge its own.
     """
+    row, percent = F.col("row_no"), F.col("percent")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(row, 64).cast("int"))
     # One exact number orders by score and then by row. A struct would make Spark sort all rows.
-    in_last_places = F.col("percent") * 10 ** checked.schema["percent"].dataType.scale
-    merit = in_last_places.cast("decimal(18, 0)") * Decimal(10**19) - F.col("row_no")
+    in_last_places = percent * 10 ** checked.schema["percent"].dataType.scale
+    merit = in_last_places.cast("decimal(18, 0)") * Decimal(10**19) - row
+    best = gravest_fault(), F.max(percent).alias("percent"), F.max_by(row, "merit").alias("row_no")
     return (
-        checked.groupBy(*ANSWER, "row_no")
-        .agg(gravest_fault(), F.max(if_counted("percent")).alias("percent"))
+        checked.withColumn("percent", if_counted("percent"))
+        .withColumn("merit", merit)
+        .groupBy(*ANSWER, F.shiftright(row, 6).alias("word"))
+        .agg(*best, F.bit_or(F.when(percent.isNotNull(), bit).otherwise(0)).alias("bits"))
         .withColumn("merit", merit)
         .groupBy(ANSWER)
-        .agg(
-            gravest_fault(),
-            F.max("percent").alias("percent"),
-            F.count("percent").alias("tries"),
-            F.max_by("row_no", "merit").alias("row_no"),
-        )
+        .agg(*best, F.sum(F.bit_count("bits")).alias("tries"))
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gradeloom.functions.text import fold_email
 from gradeloom.operators.joins import with_match
 from gradeloom.operators.keys import COURSE, PERSON
-from gradeloom.sizing import spread
 from gradeloom.workspace import materialize
 
 
@@ -18,24 +17,23 @@ def suggest_emails(attempts: DataFrame, roster: DataFrame) -> DataFrame:
     the roster. Of the rest, a match shares a *variant* with the unknown email, the text itself or
     the text less one character, so an equi-join on variants finds it.
     """
-    known = roster.where(F.isnotnull("email")).select(PERSON).distinct()
-    submitters = attempts.where(F.isnotnull("email")).select(PERSON).distinct()
-    folded = fold_email(F.col("email"))
-    unmatched = materialize(submitters.join(known, PERSON, "left_anti").withColumn("typed", folded))
-
+    emails = materialize(
+        roster.select(*PERSON, F.lit(True).alias("known"))
+        .union(attempts.select(*PERSON, F.lit(False)))
+        .where(F.isnotnull("email"))
+        .groupBy(PERSON)
+        .agg(F.max("known").alias("known"), fold_email(F.col("email")).alias("folded"))
+    )
+    unmatched = emails.where(~F.col("known")).withColumnRenamed("folded", "typed")
+    known = emails.where("known").withColumnsRenamed({"email": "roster_email", "folded": "listed"})
     typed, listed = F.col("typed"), F.col("listed")
-    typed_halves = unmatched.withColumn("half", F.explode(_halves(typed, F.length(typed))))
-    near_halves = F.concat(*(_halves(listed, F.length(listed) + more) for more in (-1, 0, 1)))
-    listed_halves = known.withColumn("listed", folded).withColumn("half", F.explode(near_halves))
-    candidates = (
-        with_match(listed_halves, typed_halves, [*COURSE, "half"])
-        .select(*COURSE, F.col("email").alias("roster_email"), listed)
-        .transform(spread, *COURSE, "roster_email")
-        .distinct()
+    candidates = with_match(
+        _with_halves(known, listed, [-1, 1]), _with_halves(unmatched, typed, [0]), [*COURSE, "half"]
     )
+    # Spark does not know how much the variants multiply rows, so it must not broadcast them.
     matches = (
-        _with_variants(candidates, listed)
-        .join(_with_variants(unmatched, typed), [*COURSE, "variant"])
+        _with_variants(candidates.select(*COURSE, "roster_email", listed).distinct(), listed)
+        .join(_with_variants(unmatched, typed).hint("merge"), [*COURSE, "variant"])
         .groupBy(*PERSON, "roster_email")
         .agg(F.min(F.levenshtein(typed, listed, threshold=1)).alias("distance"))
         .where(F.col("distance") >= 0)
@@ -61,10 +59,11 @@ def correct_emails(attempts: DataFrame, corrections: DataFrame) -> DataFrame:
     return corrected.withColumn("email", F.coalesce("meant", "email")).drop("meant")
 
 
-def _halves(text: Column, length: Column) -> Column:
-    """Hashes of the start and the end of ``text``, each half as long as a text of ``length``."""
-    half = F.shiftright(length, 1)
-    return F.array(F.xxhash64(F.lit(0), F.left(text, half)), F.xxhash64(F.right(text, half)))
+def _with_halves(emails: DataFrame, text: Column, length_changes: list[int]) -> DataFrame:
+    """Add the hashed start and end of ``text``, each ``half`` as long as it is after a change."""
+    sizes = [F.shiftright(F.length(text) + change, 1) for change in length_changes]
+    halves = (F.xxhash64(end(text, size)) for size in sizes for end in (F.left, F.right))
+    return emails.withColumn("half", F.explode(F.array(*halves)))
 
 
 def _with_variants(emails: DataFrame, text: Column) -> DataFrame:

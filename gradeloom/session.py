@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# A join is often followed by an aggregate on the same key. Spark leaves a skewed partition of such
-# a join whole, to save a shuffle, unless it is told that splitting matters more. And the rows of
-# one hot key compress so well that their partition looks far smaller than the work that it holds.
-SKEW_SETTINGS = {
+BATCH_SETTINGS = {
+    # Spark leaves a skewed partition whole if splitting it would cost a shuffle later on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one hot key compress so well that their partition looks smaller than its work.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # An attempt takes some ten bytes of Parquet, so even a megabyte is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 # Streams keep every key they have seen, because no attempt is ever too late. That state belongs on

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom import filesystem
-from gradeloom.session import SKEW_SETTINGS, STREAM_SETTINGS, apply_defaults
+from gradeloom.session import BATCH_SETTINGS, STREAM_SETTINGS, apply_defaults
 
 SCHEMAS = {
     "courses": """course_id BIGINT, code STRING, faculty STRING, quiz_assignment_id STRING,
@@ -45,7 +45,7 @@ class CourseTables:
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
         if unknown := given.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
-        apply_defaults(spark, SKEW_SETTINGS)
+        apply_defaults(spark, BATCH_SETTINGS)
         self.spark = spark
         self.folder = folder
         self._tables = given

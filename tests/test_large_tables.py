@@ -10,7 +10,7 @@ from gradeloom import CourseTables, sizing
 from gradeloom.operators import ordering, rules, scoring
 from gradeloom.operators.joins import join_matching_nulls, look_up, with_match, without_match
 from gradeloom.plans.quiz_run import QuizRun
-from gradeloom.session import SKEW_SETTINGS, apply_defaults
+from gradeloom.session import BATCH_SETTINGS, apply_defaults
 from tests.support.jobs import DEFINED_JOBS, run_all
 from tests.support.tables import assert_same_rows, defined, pick, rows
 
@@ -87,7 +87,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(large, join):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    apply_defaults(session, SKEW_SETTINGS)
+    apply_defaults(session, BATCH_SETTINGS)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     table = session.range(30_000, numPartitions=8).withColumn("key", key)
 

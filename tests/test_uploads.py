@@ -76,7 +76,8 @@ def test_course_folders_give_the_same_verdicts(spark, tmp_path):
 
 def test_gradebook_keeps_order_spaces_and_its_own_columns(spark, tmp_path):
     content = (
-        '﻿ID,"Quiz, 1 (123456)",Student,,SIS User ID,SIS Login ID,Section,Integration ID,ID\r\n'
+        "\N{BYTE ORDER MARK}"
+        'ID,"Quiz, 1 (123456)",Student,,SIS User ID,SIS Login ID,Section,Integration ID,ID\r\n'
         ",,,,,,,,\r\n"
         "\r\n"
         ",10,    Points Possible\r\n"
