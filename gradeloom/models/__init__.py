@@ -1 +1 @@
-"""Fitted models. Only a handful of coefficients ever leaves the executors."""
+"""Fitted models. Observations and everything about single people stay on the executors."""

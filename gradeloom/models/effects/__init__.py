@@ -18,13 +18,12 @@ from gradeloom.workspace import materialize
 MAX_BROADCAST_ITEMS = 2_000_000
 
 
-def fit_item_effects(observations: DataFrame, family: Family, tolerance: float = 1e-7) -> DataFrame:
+def fit_item_effects(observations: DataFrame, family: Family) -> DataFrame:
     """Minimize the negative log-likelihood plus half the sum of all squared effects.
 
     ``observations`` has one row per non-null ``person`` and ``item``, with a number of ``trials``
     and their summed ``outcome``. It is read more than once. Returns each item with those two sums
-    and its ``effect``, once no effect moves by more than ``tolerance`` in a sweep (relative to its
-    size, if that exceeds 1).
+    and its ``effect``.
     """
     items = materialize(
         observations.groupBy("item")
@@ -42,7 +41,7 @@ def fit_item_effects(observations: DataFrame, family: Family, tolerance: float =
         "person", "item_id", "trials", "outcome"
     )
     if item_count <= MAX_BROADCAST_ITEMS:
-        effects = fit_by_broadcast(links, items.select("item_id"), link_count, family, tolerance)
+        effects = fit_by_broadcast(links, items.select("item_id"), link_count, family)
     else:
-        effects = fit_by_joins(links, items.select("item_id"), family, tolerance)
+        effects = fit_by_joins(links, items.select("item_id"), family)
     return items.join(effects, "item_id")

@@ -14,6 +14,15 @@ MAX_SWEEPS = 200
 # How many recent sweeps are blended.
 MEMORY = 8
 
+# The step below which effects count as settled, and the share of an effect that is rounding noise.
+_TOLERANCE = 1e-10
+_NOISE = 1e-13
+
+
+def is_settled(longest_step: float, largest_effect: float) -> bool:
+    """Whether a sweep has moved so little that it is the last."""
+    return longest_step <= max(_TOLERANCE, _NOISE * largest_effect)
+
 
 class Blender:
     """Remembers the dot products of the recent steps, newest first."""

@@ -20,7 +20,7 @@ PULL_SCHEMA = "item_id BIGINT, pull DOUBLE, weight DOUBLE"
 
 # A person's effect is settled once its Newton step is this short. That takes a handful of steps,
 # unless the outcomes are so large that their rounding noise is longer.
-_SETTLED = 1e-11
+_SETTLED = 1e-12
 _MAX_STEPS = 50
 
 

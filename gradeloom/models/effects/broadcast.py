@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.models.effects.acceleration import Blender
+from gradeloom.models.effects.acceleration import Blender, is_settled
 from gradeloom.models.effects.blocks import BLOCK_SCHEMA, PULL_SCHEMA, pack_block, pull_items
 from gradeloom.models.effects.families import Family
 from gradeloom.workspace import materialize
@@ -18,7 +18,7 @@ LINKS_PER_BLOCK = 50_000
 
 
 def fit_by_broadcast(
-    links: DataFrame, items: DataFrame, link_count: int, family: Family, tolerance: float
+    links: DataFrame, items: DataFrame, link_count: int, family: Family
 ) -> DataFrame:
     """The ``effect`` of each ``item_id``. The caller has checked that ``items`` are few enough."""
     block_no = F.pmod(F.xxhash64("person"), math.ceil(link_count / LINKS_PER_BLOCK))
@@ -32,7 +32,7 @@ def fit_by_broadcast(
         pull, weight = _sum_pulls(blocks, ids, effects, family)
         step = np.clip((pull - effects) / (weight + 1), -family.max_step, family.max_step)
         moved = effects + step
-        if np.all(np.abs(step) <= tolerance * np.maximum(1, np.abs(moved))):
+        if is_settled(np.abs(step).max(), np.abs(moved).max()):
             return links.sparkSession.createDataFrame(pa.table({"item_id": ids, "effect": moved}))
         steps, results = [step, *steps][: blender.depth], [moved, *results][: blender.depth]
         weights = blender.weigh([step @ other for other in steps])

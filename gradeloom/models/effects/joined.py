@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gradeloom.functions.numbers import clip_magnitude
-from gradeloom.models.effects.acceleration import MEMORY, Blender
+from gradeloom.models.effects.acceleration import MEMORY, Blender, is_settled
 from gradeloom.models.effects.families import Family
 from gradeloom.operators.joins import look_up
 from gradeloom.workspace import materialize
@@ -16,7 +16,7 @@ from gradeloom.workspace import materialize
 _PERSON, _ITEM = "person_id", "item_id"
 
 
-def fit_by_joins(links: DataFrame, items: DataFrame, family: Family, tolerance: float) -> DataFrame:
+def fit_by_joins(links: DataFrame, items: DataFrame, family: Family) -> DataFrame:
     """The ``effect`` of each ``item_id``."""
     names = materialize(
         links.select("person").distinct().withColumn(_PERSON, F.monotonically_increasing_id())
@@ -29,8 +29,8 @@ def fit_by_joins(links: DataFrame, items: DataFrame, family: Family, tolerance:
         moved_people = _step(links, _PERSON, people, items, family)
         moved_items = _step(links, _ITEM, items, moved_people, family)
         state = materialize(moved_people.unionByName(moved_items))
-        longest, *dots = _measure(state, blender.depth)
-        if longest <= tolerance:
+        longest_step, largest_effect, *dots = _measure(state, blender.depth)
+        if is_settled(longest_step, largest_effect):
             return state.where(F.col("side") == _ITEM).select(F.col("id").alias(_ITEM), "effect")
         blend = sum(share * F.get("results", n) for n, share in enumerate(blender.weigh(dots)))
         state = state.withColumn("effect", blend)
@@ -66,7 +66,7 @@ def _step(
 
 
 def _measure(state: DataFrame, depth: int) -> Row:
-    """The longest step of the last sweep, and its steps' dot products with the recent ones."""
+    """The last sweep's longest step and largest effect, and its dot products with recent steps."""
     step = F.get("steps", 0)
-    longest = F.max(F.abs(step) / F.greatest(F.lit(1.0), F.abs("effect")))
-    return state.agg(longest, *(F.sum(step * F.get("steps", n)) for n in range(depth))).first()
+    dots = (F.sum(step * F.get("steps", n)) for n in range(depth))
+    return state.agg(F.max(F.abs(step)), F.max(F.abs("effect")), *dots).first()

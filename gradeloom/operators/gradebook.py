@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import read_points, same_grade
 from gradeloom.functions.text import assignment_id
-from gradeloom.operators.joins import look_up, with_match
+from gradeloom.operators.joins import attach_all, look_up, with_match
 from gradeloom.operators.keys import CELL, COLUMN, COURSE, LOGIN, PERSON, STUDENT_ROW
 from gradeloom.operators.ordering import number_rows
 
@@ -41,7 +41,7 @@ def attach_emails(gradebook: DataFrame, roster: DataFrame) -> DataFrame:
     Students whom the roster lacks stay, with nulls.
     """
     emails = roster.select(*LOGIN, F.col("row_no").alias("roster_row"), "email")
-    return student_rows(gradebook).join(emails, LOGIN, "left")
+    return attach_all(student_rows(gradebook), emails, LOGIN)
 
 
 def enrolled_emails(gradebook: DataFrame, roster: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import same_grade
+from gradeloom.operators.joins import look_up
 from gradeloom.operators.keys import CELL, COLUMN
 from gradeloom.operators.ordering import number_rows
 from gradeloom.workspace import materialize
@@ -25,7 +26,7 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 def replace_columns(cells: DataFrame, columns: DataFrame, new_cells: DataFrame) -> DataFrame:
     """``cells`` with the given distinct ``columns`` emptied and then filled with ``new_cells``."""
-    untouched = cells.join(columns, COLUMN, "left_anti")
+    untouched = look_up(cells, columns, COLUMN, "left_anti")
     return untouched.select(*CELL, "points").unionByName(new_cells.select(*CELL, "points"))
 
 

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeloom.sizing import has_crowded_keys
+
 # Coalescing to this many partitions merges none, and makes Spark forget how rows are placed.
 _ALL_PARTITIONS = 2**31 - 1
 
@@ -33,6 +35,18 @@ def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return look_up(rows, found, keys, "left").where(F.isnull("matched")).drop("matched")
 
 
+def attach_all(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which any number of ``details`` may share a key.
+
+    Spark never splits the right side of a left join. So if a key is crowded there, the matches
+    come from an inner join and the other rows are added to them.
+    """
+    if not has_crowded_keys(details, keys):
+        return rows.join(details, list(keys), "left")
+    unmatched = without_match(rows, details, keys)
+    return rows.join(details, list(keys)).unionByName(unmatched, allowMissingColumns=True)
+
+
 def join_matching_nulls(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a null key matches a null key."""
     renamed = {key: f"other_{key}" for key in keys}

@@ -11,13 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gradeloom.sizing import fits_one_task, shuffle_width
+from gradeloom.sizing import crowded_keys, has_crowded_keys, shuffle_width
 from gradeloom.workspace import materialize
 
-# About the largest group that a single window is given, and how many of its rows reveal its size.
-ROWS_PER_WINDOW = 500_000
-_PROBED_ROWS = 1000
-
 # How many rows of a file are joined into one piece of text.
 ROWS_PER_BLOCK = 20_000
 
@@ -56,9 +52,9 @@ def accumulate(
     gets its exact value. ``rows`` is read more than once, so materialize it if it is costly. Keys
     must not be null.
     """
-    if fits_one_task(rows) or _crowded_groups(rows, keys).isEmpty():
+    if not has_crowded_keys(rows, keys):
         return _accumulate_in_windows(rows, keys, order, measures)
-    crowded = materialize(_crowded_groups(rows, keys))
+    crowded = materialize(crowded_keys(rows, keys))
     small = rows.join(crowded, list(keys), "left_anti").select(rows.columns)
     large = rows.join(crowded, list(keys), "left_semi")
     return _accumulate_in_windows(small, keys, order, measures).unionByName(
@@ -116,13 +112,6 @@ def join_groups(blocks: DataFrame, keys: Sequence[str], separator: str = "") ->
     )
 
 
-def _crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of groups with roughly more than ``ROWS_PER_WINDOW`` rows, found by probing."""
-    share = min(1.0, _PROBED_ROWS / ROWS_PER_WINDOW)
-    probed = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    return probed.where(F.col("count") > share * ROWS_PER_WINDOW)
-
-
 def _accumulate_in_windows(
     rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]
 ) -> DataFrame:

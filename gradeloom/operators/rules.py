@@ -17,7 +17,7 @@ from gradeloom.functions.clock import bounded_duration, due_time, duration, seco
 from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import finite
 from gradeloom.operators.attempts import Fault
-from gradeloom.operators.joins import join_matching_nulls, look_up, with_match
+from gradeloom.operators.joins import attach_all, join_matching_nulls, look_up, with_match
 from gradeloom.operators.keys import COURSE, FILE, PERSON, SITTING
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sizing import fits_broadcast
@@ -51,12 +51,17 @@ def check_for_scoring(
 ) -> DataFrame:
     """Judge parsed attempts so that aggregating them by person takes no second shuffle.
 
-    An attempt without an email never counts, so it may be judged without its course's settings.
+    ``lines`` must have been reduced to a few per person. An attempt without an email never counts,
+    so it may be judged without its course's settings.
     """
     settings = _settings(courses)
+
+    def attach(rows: DataFrame) -> DataFrame:
+        return rows.join(settings, COURSE, "left").join(lines, PERSON, "left")
+
     if fits_broadcast(settings):
-        return _judge(_attach_conditions(parsed, settings, lines), policy)
-    people = _attach_conditions(parsed.select(PERSON).distinct(), settings, lines)
+        return _judge(attach(parsed), policy)
+    people = attach(parsed.select(PERSON).distinct())
     return _judge(look_up(parsed, people, PERSON, "left"), policy)
 
 
@@ -77,7 +82,7 @@ def check_for_audit(
             rows = rows.join(rejected, FILE, "left_anti")
         if people is not None:
             rows = with_match(rows, people, PERSON)
-        return _attach_conditions(rows, settings, lines)
+        return attach_all(rows.join(settings, COURSE, "left"), lines, PERSON)
 
     if fits_broadcast(settings) and (rejected is None or fits_broadcast(rejected)):
         return _judge(attach(parsed), policy)
@@ -128,10 +133,6 @@ def _settings(courses: DataFrame) -> DataFrame:
     return fill_settings(courses).select(*COURSE, grace, *SWITCHES)
 
 
-def _attach_conditions(rows: DataFrame, settings: DataFrame, lines: DataFrame) -> DataFrame:
-    return rows.join(settings, COURSE, "left").join(lines, PERSON, "left")
-
-
 def _judge(attempts: DataFrame, policy: Policy) -> DataFrame:
     findings = {
         "due_at": due_time(F.col("slot_start"), F.col("signed_out"), policy),

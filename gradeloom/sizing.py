@@ -1,10 +1,17 @@
 """Choices that depend on how large a table is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # One task gets through this much stored data in seconds, should all of it have the same key.
 ONE_TASK_BYTES = 16 * 2**20
 
+# A key with more rows than this is crowded. A probe that meets a thousand of them tells as much.
+ONE_TASK_ROWS = 500_000
+_PROBED_ROWS = 1000
+
 
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
@@ -31,6 +38,21 @@ def fits_one_task(table: DataFrame) -> bool:
     return estimated_bytes(table) < ONE_TASK_BYTES
 
 
+def crowded_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The non-null keys with roughly more than ``ONE_TASK_ROWS`` rows.
+
+    They are estimated from a probe of the rows, to choose between plans that give the same result.
+    """
+    share = min(1.0, _PROBED_ROWS / ONE_TASK_ROWS)
+    probed = table.select(*keys).sample(share, seed=0).dropna().groupBy(*keys).count()
+    return probed.where(F.col("count") > share * ONE_TASK_ROWS).drop("count")
+
+
+def has_crowded_keys(table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether there are any ``crowded_keys``. Unless the table is small, this reads its keys."""
+    return not (fits_one_task(table) or crowded_keys(table, keys).isEmpty())
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Share a small input, which Spark would leave to a task or two, among all cores by ``keys``.
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from gradeloom import CourseTables, sizing
-from gradeloom.operators import ordering, rules, scoring
-from gradeloom.operators.joins import join_matching_nulls, look_up, with_match, without_match
+from gradeloom.operators import joins, ordering, rules, scoring
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.session import BATCH_SETTINGS, apply_defaults
 from tests.support.jobs import DEFINED_JOBS, run_all
@@ -35,7 +34,7 @@ def large(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sizing, "ONE_TASK_BYTES", 0)
-        patch.setattr(ordering, "ROWS_PER_WINDOW", 3)
+        patch.setattr(sizing, "ONE_TASK_ROWS", 2)
         yield session
 
 
@@ -72,7 +71,8 @@ def test_no_plan_needs_a_small_table(results_and_plans):
     assert [found for text in plans for found in re.findall(UNSCALABLE, text)] == []
 
 
-def test_the_attempt_log_is_shuffled_once_and_pruned(large, odd_dir):
+def test_the_attempt_log_is_shuffled_once_and_pruned(large, odd_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ONE_TASK_ROWS", 1000)
     run = QuizRun(CourseTables(large, odd_dir))
     tally = scoring.tally_answers(run.check())
     audit = rules.audit_failures(run.verdicts(run.rejected, run.ungraded_sittings))
@@ -81,26 +81,36 @@ def test_the_attempt_log_is_shuffled_once_and_pruned(large, odd_dir):
     assert not re.search("student_name|problem_title|comments", plan(tally))
 
 
-@pytest.mark.parametrize("join", [look_up, with_match, without_match])
-def test_a_hot_key_is_split_when_rows_meet_their_own_summary(large, join):
+@pytest.fixture
+def skewed(large):
+    """30,000 rows, a third of them with key 0, in a session where that is enough to be split."""
     session = large.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     apply_defaults(session, BATCH_SETTINGS)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    table = session.range(30_000, numPartitions=8).withColumn("key", key)
+    return session.range(30_000, numPartitions=8).withColumn("key", key)
 
-    joined = join(table, table.groupBy("key").count(), ["key"])
 
-    assert len(joined.collect()) == (0 if join is without_match else 30_000)
+@pytest.mark.parametrize("join", [joins.look_up, joins.with_match, joins.without_match])
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(skewed, join):
+    joined = join(skewed, skewed.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == (0 if join is joins.without_match else 30_000)
+    assert "skew=true" in plan(joined)
+
+
+def test_a_hot_key_is_split_on_the_right_of_a_left_join(skewed):
+    joined = joins.attach_all(skewed.sparkSession.range(4).toDF("key"), skewed, ["key"])
+    expected = [(0, n) for n in range(0, 30_000, 3)] + [(1, 1), (2, 2), (3, None)]
+    assert sorted(joined.collect()) == expected
     assert "skew=true" in plan(joined)
 
 
 def test_nulls_match_only_nulls(large):
     left = large.sql("SELECT * FROM VALUES (NULL, 1), ('', 2), ('a', 3) AS t(key, one)")
     right = large.sql("SELECT * FROM VALUES (NULL, 10), ('', 20), ('b', 30) AS t(key, other)")
-    joined = rows(join_matching_nulls(left, right, ["key"]))
+    joined = rows(joins.join_matching_nulls(left, right, ["key"]))
     assert pick(joined, "key", "one", "other") == [(None, 1, 10), ("", 2, 20)]
 
 

@@ -25,6 +25,17 @@ def design(people: list, items: list) -> tuple[np.ndarray, dict]:
     return matrix, {item: columns["item", item] for item in items}
 
 
+def ridge_solution(data_dir: str) -> tuple[pd.DataFrame, dict]:
+    """Each student's mean fraction per course, and each course's adjusted mean."""
+    grades = pd.DataFrame(defined(data_dir, "gradebook_grades"))
+    means = grades.groupby(["course_id", "user_id"]).fraction.mean().dropna().reset_index()
+    matrix, column_of = design(list(means.user_id), list(means.course_id))
+    overall = means.fraction.mean()
+    normal = matrix.T @ matrix + np.eye(matrix.shape[1])
+    effects = np.linalg.solve(normal, matrix.T @ (means.fraction - overall))
+    return means, {course: overall + effects[column] for course, column in column_of.items()}
+
+
 def assert_courses_stay_in_one_fold(predictions: pd.DataFrame) -> None:
     assert predictions.fold.nunique() > 1
     assert (predictions.groupby("course_id").fold.nunique() == 1).all()
@@ -57,26 +68,33 @@ def test_rasch_fit_equals_the_dense_newton_solution(spark, odd_dir):
         column = column_of[item["course_id"], item["version"], item["question"]]
         assert item["responses"] == matrix[:, column].sum()
         assert item["passes"] == matrix[:, column] @ passed
-        assert item["pass_chance"] == pytest.approx(1 / (1 + np.exp(-effects[column])), abs=1e-7)
+        assert item["pass_chance"] == pytest.approx(1 / (1 + np.exp(-effects[column])), abs=1e-9)
 
 
 @pytest.mark.usefixtures("each_solver")
 def test_leniency_equals_the_dense_ridge_solution(spark, odd_dir):
-    grades = pd.DataFrame(defined(odd_dir, "gradebook_grades"))
-    means = grades.groupby(["course_id", "user_id"]).fraction.mean().dropna().reset_index()
-    matrix, column_of = design(list(means.user_id), list(means.course_id))
-    overall = means.fraction.mean()
-    normal = matrix.T @ matrix + np.eye(matrix.shape[1])
-    effects = np.linalg.solve(normal, matrix.T @ (means.fraction - overall))
+    means, adjusted = ridge_solution(odd_dir)
 
     fitted = {row["course_id"]: row for row in rows(modelling.course_leniency(spark, odd_dir))}
 
-    assert fitted.keys() == column_of.keys()
+    assert fitted.keys() == adjusted.keys()
     for course, fractions in means.groupby("course_id").fraction:
         assert fitted[course]["students"] == len(fractions)
         assert fitted[course]["raw_mean"] == pytest.approx(fractions.mean())
-        expected = overall + effects[column_of[course]]
-        assert fitted[course]["adjusted_mean"] == pytest.approx(expected, abs=5e-7)
+        assert fitted[course]["adjusted_mean"] == pytest.approx(adjusted[course], abs=1e-9)
+
+
+def test_leniency_settles_despite_an_absurd_grade(spark, tmp_path):
+    records = odd_records()
+    student = next(row for row in records["gradebook"] if row.get("user_id"))
+    student["cells"] = ["999999999"] * 4
+    data_dir = write_tables(tmp_path, **records)
+
+    fitted = rows(modelling.course_leniency(spark, data_dir))
+
+    _, expected = ridge_solution(data_dir)
+    assert max(expected.values()) > 1e5
+    assert dict(pick(fitted, "course_id", "adjusted_mean")) == pytest.approx(expected, rel=1e-8)
 
 
 def test_homework_predicts_the_quiz_totals_of_other_courses(spark, sample_dir):
