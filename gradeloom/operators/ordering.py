@@ -128,7 +128,8 @@ def _accumulate_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Running]
 ) -> DataFrame:
     # Range boundaries come from a sample, so the blocks are stored before they are used twice.
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
+    width = shuffle_width(rows.sparkSession)
+    ranges = rows.repartitionByRange(width, *keys, *order)
     blocked = materialize(ranges.withColumn("block", F.spark_partition_id()))
     block_key, earlier_blocks = [*keys, "block"], earlier_rows(keys, ["block"])
     totals, carried, combined = [], [], {}
@@ -138,7 +139,7 @@ def _accumulate_in_blocks(
         combined[name] = combine(F.col(f"carried_{name}"), F.col(name))
     offsets = blocked.groupBy(block_key).agg(*totals).select(*block_key, *carried)
     return (
-        _accumulate_in_windows(blocked, block_key, order, measures)
+        _accumulate_in_windows(blocked.repartitionById(width, "block"), block_key, order, measures)
         .join(offsets, block_key)
         .withColumns(combined)
         .select(*rows.columns, *measures)

@@ -13,9 +13,9 @@ def suggest_emails(attempts: DataFrame, roster: DataFrame) -> DataFrame:
     """For each submitter unknown to the roster, all roster emails at most one edit away.
 
     Case and surrounding spaces are no edit. Emails of a course are never compared all with all,
-    and no match is missed. One edit leaves either half of a text as it is, which rules out most of
-    the roster. Of the rest, a match shares a *variant* with the unknown email, the text itself or
-    the text less one character, so an equi-join on variants finds it.
+    and no match is missed. One edit leaves three of a text's four quarters as they are, which rules
+    out nearly all of the roster. Of the rest, a match shares a *variant* with the unknown email,
+    the text itself or the text less one character, so an equi-join on variants finds it.
     """
     emails = materialize(
         roster.select(*PERSON, F.lit(True).alias("known"))
@@ -28,7 +28,9 @@ def suggest_emails(attempts: DataFrame, roster: DataFrame) -> DataFrame:
     known = emails.where("known").withColumnsRenamed({"email": "roster_email", "folded": "listed"})
     typed, listed = F.col("typed"), F.col("listed")
     candidates = with_match(
-        _with_halves(known, listed, [-1, 1]), _with_halves(unmatched, typed, [0]), [*COURSE, "half"]
+        _with_outlines(known, listed, length_changes=[-1, 1]),
+        _with_outlines(unmatched, typed, length_changes=[0]),
+        [*COURSE, "outline"],
     )
     # Spark does not know how much the variants multiply rows, so it must not broadcast them.
     matches = (
@@ -59,11 +61,18 @@ def correct_emails(attempts: DataFrame, corrections: DataFrame) -> DataFrame:
     return corrected.withColumn("email", F.coalesce("meant", "email")).drop("meant")
 
 
-def _with_halves(emails: DataFrame, text: Column, length_changes: list[int]) -> DataFrame:
-    """Add the hashed start and end of ``text``, each ``half`` as long as it is after a change."""
-    sizes = [F.shiftright(F.length(text) + change, 1) for change in length_changes]
-    halves = (F.xxhash64(end(text, size)) for size in sizes for end in (F.left, F.right))
-    return emails.withColumn("half", F.explode(F.array(*halves)))
+def _with_outlines(emails: DataFrame, text: Column, length_changes: list[int]) -> DataFrame:
+    """Add each ``outline`` of ``text``: a hash of its start and its end, less one quarter between.
+
+    Quarters are measured on a text that is longer or shorter by each of ``length_changes``.
+    """
+    quarters = [F.shiftright(F.length(text) + change, 2) for change in length_changes]
+    outlines = (
+        F.xxhash64(F.left(text, quarter * before), F.right(text, quarter * (3 - before)))
+        for quarter in quarters
+        for before in range(4)
+    )
+    return emails.withColumn("outline", F.explode(F.array_distinct(F.array(*outlines))))
 
 
 def _with_variants(emails: DataFrame, text: Column) -> DataFrame:

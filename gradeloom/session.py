@@ -9,8 +9,9 @@ BATCH_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of one hot key compress so well that their partition looks smaller than its work.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # An attempt takes some ten bytes of Parquet, so even a megabyte is worth a task of its own.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # An attempt is stored in some ten bytes, so tasks should be given fewer bytes than usual.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.files.openCostInBytes": "1m",
 }
 
