@@ -8,8 +8,11 @@ from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import higher_grade, same_grade
 from gradeloom.functions.text import slot_name
 from gradeloom.operators.attempts import parse_file_names
-from gradeloom.operators.keys import LOGIN, PERSON, SITTING, SLOT
+from gradeloom.operators.joins import look_up
+from gradeloom.operators.keys import FILE, LOGIN, PERSON, PROBLEM, SITTING, SLOT
+from gradeloom.operators.scoring import gravest_fault, tally_answers
 from gradeloom.policy import DEFAULT_POLICY, Policy
+from gradeloom.workspace import materialize
 
 _HOUR = 3600
 
@@ -31,6 +34,33 @@ def compare_totals(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def tally_from_slot_start(checked: DataFrame) -> DataFrame:
+    """The tally in which an attempt submitted before its slot began does not count."""
+    in_slot = F.col("submitted_at") >= F.col("slot_start")
+    return tally_answers(checked.withColumn("valid", F.col("valid") & in_slot))
+
+
+def problems_outside_divisor(tally: DataFrame) -> DataFrame:
+    """The problems of graded files that were attempted, but never so that it counted.
+
+    ``submitters`` tried the problem, and the file's totals are out of ``counted_problems``.
+    """
+    problems = materialize(
+        tally.groupBy(PROBLEM).agg(
+            gravest_fault(),
+            F.count("email").alias("submitters"),
+            (F.count("percent") > 0).alias("counted"),
+        )
+    )
+    graded_files = (
+        problems.groupBy(FILE)
+        .agg(gravest_fault(), F.count_if("counted").alias("counted_problems"))
+        .where(F.isnull("fault") & (F.col("counted_problems") > 0))
+    )
+    uncounted = problems.where(~F.col("counted") & F.isnotnull("problem_id"))
+    return look_up(uncounted, graded_files, FILE).select(*PROBLEM, "submitters", "counted_problems")
+
+
 def sign_outs_outside_slots(
     attempts: DataFrame, lines: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

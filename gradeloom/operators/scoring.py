@@ -4,7 +4,6 @@
 whole file. Problems of different files never combine. A *sitting* is one email in one file.
 """
 
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -86,29 +85,27 @@ def scored_answers(tally: DataFrame) -> DataFrame:
     return tally.where(F.isnotnull("percent")).withColumn("score", as_fraction(F.col("percent")))
 
 
-def total_sittings(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def total_sittings(tally: DataFrame) -> DataFrame:
     """Each sitting's ``total``: the sum of its best scores over the file's number of problems.
 
     A file's problems are those that anybody has a counted attempt at. A skipped problem scores 0,
-    and one that nobody answered in time drops out for everybody. ``by`` names further key columns.
+    and one that nobody answered in time drops out for everybody.
     """
     scored = F.isnotnull("percent")
     problems = F.count_distinct(F.when(scored, F.col("problem_id"))).alias("problems")
     files = (
-        tally.groupBy(*FILE, *by)
+        tally.groupBy(FILE)
         .agg(gravest_fault(), problems)
         .where(F.isnull("fault"))
         .withColumn("version", quiz_version(F.col("path")))
     )
     sums = (
         tally.where(scored)
-        .groupBy(*SITTING, *by)
+        .groupBy(SITTING)
         .agg(F.count("*").alias("answered"), F.sum("percent").alias("percent"))
     )
     total = as_fraction(F.col("percent"), F.col("problems")).alias("total")
-    return look_up(sums, files, [*FILE, *by]).select(
-        *SITTING, *by, "version", "answered", "problems", total
-    )
+    return look_up(sums, files, FILE).select(*SITTING, "version", "answered", "problems", total)
 
 
 def best_totals(sittings: DataFrame) -> DataFrame:

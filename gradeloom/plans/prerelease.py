@@ -34,6 +34,16 @@ def missing_quiz_files(
     return safeguards.uncovered_sittings(files, run.lines, slots, tables.roster)
 
 
+def uncounted_problems(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find the problems that drop out of a file's totals because nobody has a valid attempt.
+
+    Everybody in that file is then graded out of fewer problems than the quiz asked.
+    """
+    return safeguards.problems_outside_divisor(QuizRun(CourseTables(spark, data_dir), policy).tally)
+
+
 def suspect_sign_outs(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -76,6 +86,22 @@ def email_correction_impact(
     return safeguards.compare_totals(*gradings)
 
 
+def early_attempt_impact(
+    spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Show whose quiz totals would change if attempts from before their slot did not count.
+
+    The deadline rule sets no earliest time, so a quiz that was opened too soon goes unnoticed.
+    """
+    tables = CourseTables(spark, data_dir)
+    gradings = run_together(
+        spark,
+        lambda: QuizRun(tables, policy).best_totals,
+        lambda: QuizRun(tables, policy, safeguards.tally_from_slot_start).best_totals,
+    )
+    return safeguards.compare_totals(*gradings)
+
+
 def percent_regrade_impact(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

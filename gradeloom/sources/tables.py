@@ -1,6 +1,8 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradeloom import filesystem
 from gradeloom.session import BATCH_SETTINGS, STREAM_SETTINGS, apply_defaults
@@ -29,17 +31,21 @@ SCHEMAS = {
     "course_files": "course_id BIGINT, path STRING, content BINARY, received_at TIMESTAMP_NTZ",
 }
 
+# The tables that say what to do. Staff write them, so they may also be CSV files.
+REQUEST_TABLES = ("courses", "import_runs")
+
 
 def column_names(table: str) -> list[str]:
     """The columns of one of the tables in ``SCHEMAS``, in order."""
-    return [column.split()[0] for column in SCHEMAS[table].split(",")]
+    return StructType.fromDDL(SCHEMAS[table]).names
 
 
 class CourseTables:
     """The records of any number of courses, with one attribute per table in ``SCHEMAS``.
 
     A table is read from ``<folder>/<name>.parquet`` on first use, unless a DataFrame is given for
-    it by name.
+    it by name. One of the ``REQUEST_TABLES`` is read from ``<folder>/<name>.csv`` if that exists;
+    its header names any of the table's columns, and the others are null.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
@@ -54,7 +60,7 @@ class CourseTables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> "CourseTables":
@@ -72,7 +78,19 @@ class CourseTables:
             return reader.parquet(self._path("{" + name + "}"))
         return reader.parquet(self._path(name))
 
-    def _path(self, name: str) -> str:
+    def _read(self, name: str) -> DataFrame:
+        csv_path = self._path(name, "csv")
+        if name not in REQUEST_TABLES or not filesystem.is_file(self.spark.sparkContext, csv_path):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        written = self.spark.read.csv(csv_path, header=True, escape='"')
+        schema = StructType.fromDDL(SCHEMAS[name])
+        if unknown := set(written.columns) - set(schema.names):
+            raise ValueError(f"unknown columns in {csv_path}: {', '.join(sorted(unknown))}")
+        left_out = {column: F.lit(None) for column in schema.names if column not in written.columns}
+        typed = (F.col(field.name).cast(field.dataType) for field in schema)
+        return written.withColumns(left_out).select(*typed)
+
+    def _path(self, name: str, extension: str = "parquet") -> str:
         if self.folder is None:
             raise ValueError(f"table {name} was not given, and there is no folder to read it from")
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}.{extension}"

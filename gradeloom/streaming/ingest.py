@@ -1,5 +1,8 @@
 """Loading attempts and workbooks exactly once as they arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,8 @@ def stream_attempt_ingest(
     """
     path = f"{output_folder(spark, out_dir)}/typed_attempts"
     attempts = CourseTables(spark, data_dir).stream("quiz_attempts", files_per_batch)
-    first_copies = attempts.select(GRADED_COLUMNS).dropDuplicates([*FILE, "row_no"])
+    thinned = _without_nearby_copies(attempts.select(GRADED_COLUMNS))
+    first_copies = thinned.dropDuplicates([*FILE, "row_no"])
     faulty = F.isnotnull("fault")
     typed = parse_attempts(first_copies, policy).select(
         *FILE,
@@ -78,3 +82,14 @@ def stream_workbook_intake(
     files = CourseTables(spark, data_dir).stream("course_files", files_per_batch)
     catch_up(files.writeStream.foreachBatch(load_workbooks), log.path)
     return log.read()
+
+
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies that one task reads together; a stream would send them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)

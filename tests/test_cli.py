@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from gradeloom import cli
+from gradeloom import CourseTables, cli
 from gradeloom.catalog import JOBS
 from tests.support.example_course import HEADER, example_course
 from tests.support.tables import pick, stored, write_tables
@@ -24,6 +24,34 @@ def test_a_job_runs_with_its_options(spark, tmp_path, capsys):
     assert pick(result, "user_id", "points")[3] == ("d", 3.0)
 
 
+def test_an_export_is_imported_from_nothing_but_csv_files(spark, tmp_path):
+    files = {
+        "import_runs.csv": "path,course_id,assignment_id,run_id,run_at\n"
+        "score_exports/lab.csv,7,012345,1,2022-11-01 08:00\n",
+        "7/gradebook.csv": "Student,ID,SIS User ID,SIS Login ID,Section,Integration ID,L (012345)\n"
+        ",,,,,,\nPoints,,,,,,20\nLee,1,u1,l1,S,,\n",
+        "7/score_exports/lab.csv": "SID,Login,Total Score,Max Points\n1,u1,3,4\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    folder = str(tmp_path)
+
+    cli.main(["import_scores_from_files", folder, "--folders", folder, "--out-dir", folder])
+
+    written = tmp_path / "score_imports" / "7" / "1" / "20221101T080000_L (012345).csv"
+    assert written.read_text().splitlines()[-1] == "Lee,1,u1,l1,S,15.0"
+
+
+def test_hand_written_settings_may_leave_columns_out_but_not_misspell_them(spark, tmp_path):
+    (tmp_path / "courses.csv").write_text("course_id,enforce_version\n7,false\n")
+    (course,) = CourseTables(spark, str(tmp_path)).courses.collect()
+    assert (course.course_id, course.enforce_version, course.grace_seconds) == (7, False, None)
+    (tmp_path / "courses.csv").write_text("course_id,grace\n7,300\n")
+    with pytest.raises(ValueError, match="grace"):
+        CourseTables(spark, str(tmp_path)).courses.collect()
+
+
 def test_a_job_refuses_the_options_of_others():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["class_list", "data", "--bins", "3"])
