@@ -3,6 +3,8 @@
 import re
 from uuid import uuid4
 
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark import SparkContext
 
 
@@ -17,6 +19,17 @@ def arrow_uri(context: SparkContext, path: str) -> str:
     return re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
+def arrow_can_reach(context: SparkContext, folder: str) -> bool:
+    """Create ``folder``, and tell whether Arrow has the libraries and the access to see it too."""
+    system, location = _locate(context, folder)
+    system.mkdirs(location)
+    try:
+        arrow_system, path = FileSystem.from_uri(arrow_uri(context, folder))
+        return arrow_system.get_file_info(path).type == FileType.Directory
+    except (ArrowException, ImportError, OSError):
+        return False
+
+
 def is_file(context: SparkContext, path: str) -> bool:
     """Whether ``path`` exists and is a file."""
     system, location = _locate(context, path)

@@ -106,10 +106,9 @@ def list_class(tables: CourseTables, policy: Policy) -> DataFrame:
 
 def publish_invites(tables: CourseTables, out_dir: str, policy: Policy) -> DataFrame:
     """Write the invite files and return one row per slot."""
-    blocks = materialize(rosters.invite_blocks(list_class(tables, policy)))
-    banners = rosters.slot_banners(blocks, tables.courses, policy)
-    write_invites(blocks, banners, f"{out_dir}/invites")
-    return rosters.invite_lists(blocks, banners)
+    invites = materialize(rosters.invite_lists(list_class(tables, policy), tables.courses, policy))
+    write_invites(invites, f"{out_dir}/invites")
+    return invites
 
 
 def publish_forms(tables: CourseTables, out_dir: str, policy: Policy) -> DataFrame:

@@ -1,19 +1,17 @@
 """The files that staff get before a quiz: invite lists and blank attendance sheets."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.text import csv_line, safe_file_name
-from gradeloom.operators.keys import PRACTICAL, SLOT
-from gradeloom.operators.ordering import earlier_rows, join_blocks, row_block
-from gradeloom.operators.rosters import EMAIL_SEPARATOR
+from gradeloom.operators.keys import PRACTICAL
+from gradeloom.operators.ordering import join_blocks, row_block
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sinks.text_files import write_text_files
 from gradeloom.sources.layouts import layouts
 
-# What an invite file puts before and after the emails of each slot; %s is the slot's banner.
-SLOT_OPENING = "\n\n------------------------\n%s\n\n------------------------\n"
-SLOT_CLOSING = "\n\n"
+# How an invite file shows one slot, given its banner and its emails.
+SLOT_TEXT = "\n\n------------------------\n%s\n\n------------------------\n%s\n\n"
 
 # The columns of a blank form, and the attendance columns that they come back as.
 _FORM_COLUMNS = {
@@ -27,22 +25,14 @@ _FORM_COLUMNS = {
 }
 
 
-def write_invites(blocks: DataFrame, banners: DataFrame, root: str) -> None:
+def write_invites(invites: DataFrame, root: str) -> None:
     """Write ``<root>/<course_id>/invites.txt``: each slot's banner and emails, in slot order."""
-    in_slot = Window.partitionBy(SLOT).orderBy("block")
-    follows_emails = F.sum("pieces").over(earlier_rows(SLOT, ["block"])) > 0
-    text = F.concat_ws(
-        "",
-        F.when(F.lag("block").over(in_slot).isNull(), F.format_string(SLOT_OPENING, "banner")),
-        F.when((F.col("pieces") > 0) & follows_emails, EMAIL_SEPARATOR),
-        "text",
-        F.when(F.lead("block").over(in_slot).isNull(), SLOT_CLOSING),
+    blocks = invites.select(
+        F.format_string("%d/invites.txt", "course_id").alias("file"),
+        F.col("slot_no").alias("block"),
+        F.format_string(SLOT_TEXT, "banner", "emails").alias("text"),
     )
-    file = F.format_string("%d/invites.txt", "course_id")
-    framed = blocks.join(banners, SLOT).select(
-        file.alias("file"), "slot_no", "block", text.alias("text")
-    )
-    write_text_files(framed, root, ["slot_no", "block"])
+    write_text_files(blocks, root)
 
 
 def write_attendance_sheets(forms: DataFrame, root: str, policy: Policy = DEFAULT_POLICY) -> None:

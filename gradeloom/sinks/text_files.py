@@ -1,93 +1,91 @@
 """Writing many text files, each under a name of its own and with its lines in order.
 
-Spark's own writers choose the file names and move every folder into place one after the other.
-Here the text is put together by Spark in blocks, in parallel however large one file is, and a task
-only streams finished blocks into place.
+The text is put together by Spark in blocks of whole lines, in parallel however large one file is,
+and a task only streams the finished blocks of a file into place.
+
+Spark's own writers choose the file names and move every folder into place one after the other, so
+tasks write the files directly where Python can reach the file system. Elsewhere Spark's writer is
+used, and each file becomes the only part of a folder ``<root>/written-<time>/file=<its path>``.
 """
 
-import posixpath
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
-from uuid import uuid4
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gradeloom import filesystem
-from gradeloom.sizing import shuffle_width
+from gradeloom.operators.ordering import earlier_rows
+from gradeloom.sinks import direct_files
+from gradeloom.sizing import spread
 from gradeloom.workspace import materialize
 
-# Tasks get this module's functions with their work, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Escaping can triple the length of a partition's name, which has to stay within 255 bytes.
+_LONGEST_PARTITION_BYTES = 80
+
+
+class WrittenFiles(NamedTuple):
+    """What is needed to check written files.
+
+    Attributes:
+        receipts: Each block's other columns, with the ``offset`` and ``length`` of its bytes.
+        read_back: Adds to some of the receipts the ``content`` that the files hold at their place.
+    """
 
-_RECEIPTS_PER_BATCH = 1000
+    receipts: DataFrame
+    read_back: Callable[[DataFrame], DataFrame]
 
 
-def write_text_files(blocks: DataFrame, root: str, order: Sequence[str] = ("block",)) -> DataFrame:
-    """Write the ``text`` of all ``blocks`` with the same ``file``, in ``order``, to ``root/file``.
+def write_text_files(blocks: DataFrame, root: str) -> WrittenFiles:
+    """Write the ``text`` of all rows with the same ``file``, by ``block``, to ``root/file``.
 
-    A file appears under its name only when complete, taking the place of an earlier one, so both a
-    retried task and a rerun are safe. Returns a receipt per block: its other columns, with the
-    ``offset`` and ``length`` of its bytes.
+    Every block ends with a line break. A file appears only when complete, and takes the place of
+    an earlier one, so both a retried task and a rerun are safe.
     """
-    receipt = _fields(blocks.drop("text")).add("offset", "long").add("length", "long")
-    uri = filesystem.arrow_uri(blocks.sparkSession.sparkContext, root)
-    write = partial(_write_blocks, root=uri, receipt=to_arrow_schema(receipt))
-    arranged = blocks.repartition("file").sortWithinPartitions("file", *order)
-    return materialize(arranged.mapInArrow(write, receipt))
-
-
-def read_back(receipts: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` that the written files hold at the place of each receipt."""
-    spark = receipts.sparkSession
-    read = partial(_read_blocks, root=filesystem.arrow_uri(spark.sparkContext, root))
-    schema = _fields(receipts).add("content", "binary")
-    return receipts.repartition(shuffle_width(spark), "file", "offset").mapInArrow(read, schema)
-
-
-def _fields(table: DataFrame) -> StructType:
-    return StructType(list(table.schema.fields))
-
-
-def _write_blocks(
-    batches: Iterator[pa.RecordBatch], root: str, receipt: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    system, base = FileSystem.from_uri(root)
-    blocks = (block for batch in batches for block in batch.to_pylist())
-    receipts = (
-        written
-        for file, its_blocks in groupby(blocks, itemgetter("file"))
-        for written in _write_file(system, f"{base}/{file}", its_blocks)
+    context = blocks.sparkSession.sparkContext
+    if not filesystem.arrow_can_reach(context, root):
+        return _write_partitions(blocks, f"{root}/written-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    uri = filesystem.arrow_uri(context, root)
+    receipts = materialize(direct_files.write(_arrange(blocks), uri))
+    return WrittenFiles(receipts, partial(direct_files.read, root=uri))
+
+
+def _write_partitions(blocks: DataFrame, folder: str) -> WrittenFiles:
+    blocks = materialize(blocks.withColumn("length", F.octet_length("text")))
+    without_last_break = F.substring("text", 1, F.length("text") - 1)
+    lines = _arrange(blocks.withColumn("file", _partition_name()))
+    lines.select("file", without_last_break).write.partitionBy("file").text(folder)
+    offset = F.zeroifnull(F.sum("length").over(earlier_rows(["file"], ["block"])))
+    receipts = blocks.drop("text").withColumn("offset", offset)
+    return WrittenFiles(receipts, partial(_read_partitions, folder=folder))
+
+
+def _arrange(blocks: DataFrame) -> DataFrame:
+    # Even a little text can be thousands of files, each of which waits for the file system.
+    return spread(blocks.repartition("file"), "file").sortWithinPartitions("file", "block")
+
+
+def _partition_name() -> Column:
+    start = F.substring("file", 1, _LONGEST_PARTITION_BYTES // 2)
+    fits = F.octet_length("file") <= _LONGEST_PARTITION_BYTES
+    return F.when(fits, F.col("file")).otherwise(F.concat_ws("~", start, F.md5("file")))
+
+
+def _read_partitions(receipts: DataFrame, folder: str) -> DataFrame:
+    if receipts.isEmpty():
+        return receipts.withColumn("content", F.lit(b""))
+    reader = receipts.sparkSession.read.schema("value STRING, file STRING")
+    whole = F.col("value").cast("binary")
+
+    def with_content(receipt: Column) -> Column:
+        start = receipt["offset"].cast("int") + 1
+        return receipt.withField("content", F.substring(whole, start, receipt["length"]))
+
+    return (
+        receipts.groupBy(_partition_name().alias("file"))
+        .agg(F.collect_list(F.struct(*receipts.columns)).alias("receipts"))
+        .join(reader.text(folder, wholetext=True), "file")
+        .select(F.inline(F.transform("receipts", with_content)))
     )
-    while finished := list(islice(receipts, _RECEIPTS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(finished, receipt)
-
-
-def _write_file(system: FileSystem, path: str, blocks: Iterator[dict]) -> list[dict]:
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid4().hex}.draft"
-    system.create_dir(folder)
-    receipts, offset = [], 0
-    with system.open_output_stream(draft) as stream:
-        for block in blocks:
-            length = stream.write(block.pop("text").encode())
-            receipts.append(block | {"offset": offset, "length": length})
-            offset += length
-    system.move(draft, path)
-    return receipts
-
-
-def _read_blocks(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    system, base = FileSystem.from_uri(root)
-    for batch in batches:
-        for place, receipt in enumerate(batch.to_pylist()):
-            with system.open_input_file(f"{base}/{receipt['file']}") as file:
-                content = file.read_at(receipt["length"], receipt["offset"])
-            yield batch.slice(place, 1).append_column("content", pa.array([content], pa.binary()))

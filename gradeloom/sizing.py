@@ -23,19 +23,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's estimate of a table's size; for a plain scan, the size of its files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(table: DataFrame) -> int:
+    """The size of the files that a table is computed from; huge if a size is not known."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the planner puts a table within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_one_task(table: DataFrame) -> bool:
-    """Whether a table is too small for any skew in it to matter."""
-    return estimated_bytes(table) < ONE_TASK_BYTES
+    """Whether a table comes from too little data for any skew in it to matter."""
+    return input_bytes(table) < ONE_TASK_BYTES
 
 
 def crowded_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from gradeloom.operators.gradebook import FIRST_STUDENT_ROW, IDENTITY
 from gradeloom.operators.joins import look_up
 from gradeloom.operators.keys import COURSE, FILE
 from gradeloom.policy import DEFAULT_POLICY, Policy
-from gradeloom.sizing import cores, estimated_bytes
+from gradeloom.sizing import cores, input_bytes
 from gradeloom.sources.decoding import decode_batches
 from gradeloom.sources.layouts import layouts
 from gradeloom.sources.tables import column_names
@@ -226,7 +226,7 @@ def _decode(files: DataFrame, policy: Policy) -> DataFrame:
         (kind == "attendance").alias("all_sheets"),
     )
     tasks = cores(files.sparkSession)
-    if estimated_bytes(files) < tasks * _FULL_SPLIT_BYTES:
+    if input_bytes(files) < tasks * _FULL_SPLIT_BYTES:
         described = described.repartition(tasks, *FILE)
     schema = StructType.fromDDL(_BLOCK_SCHEMA)
     decode = partial(decode_batches, schema=to_arrow_schema(schema), rows_per_block=ROWS_PER_BLOCK)

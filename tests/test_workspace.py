@@ -7,10 +7,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gradeloom.plans import quiz
-from gradeloom.sinks import text_files
+from gradeloom.sinks import direct_files, text_files
 from gradeloom.workspace import shared_folder
 from tests.support.example_course import example_course
-from tests.support.tables import pick, rows, write_tables
+from tests.support.jobs import run_all
+from tests.support.tables import assert_same_rows, defined, pick, rows, write_tables
 
 
 def session_on(master: str, settings: dict):
@@ -18,6 +19,13 @@ def session_on(master: str, settings: dict):
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
+def session_sharing(spark, folder: str):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", folder)
+    return session
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_has_to_name_its_shared_folder(master):
     named = session_on(master, {"spark.checkpoint.dir": "hdfs:///scratch/"})
@@ -27,9 +35,7 @@ def test_a_cluster_has_to_name_its_shared_folder(master):
 
 
 def test_intermediate_tables_and_output_go_to_the_named_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    session = session_sharing(spark, str(tmp_path / "shared"))
 
     grades = quiz.grade_quiz(session, write_tables(tmp_path / "in", **example_course()))
 
@@ -38,8 +44,23 @@ def test_intermediate_tables_and_output_go_to_the_named_folder(spark, tmp_path):
     assert len(list(tmp_path.glob("shared/*/quiz_imports/1/*.csv"))) == 1
 
 
+def test_jobs_run_on_a_file_system_that_only_spark_can_open(spark, odd_dir, tmp_path):
+    mount = "fs.viewfs.mounttable.campus.link./shared"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    session = session_sharing(spark, "viewfs://campus/shared")
+    names = ["write_gradebook_import", "import_total_scores", "build_invites", "stream_quiz_grades"]
+
+    for name, result in run_all(session, odd_dir, names).items():
+        assert_same_rows(result.result(), defined(odd_dir, name))
+
+    invite = defined(odd_dir, "build_invites")[0]
+    (part,) = tmp_path.glob(f"*/invites/written-*/file={invite['course_id']}%2Finvites.txt/part-*")
+    assert f"{invite['banner']}\n\n{'-' * 24}\n{invite['emails']}\n\n" in part.read_text()
+    assert rows(quiz.write_gradebook_import(session, write_tables(tmp_path / "empty"))) == []
+
+
 def test_a_writing_task_that_dies_leaves_no_half_file(spark, tmp_path, monkeypatch):
-    write_file = text_files._write_file
+    write_file = direct_files._write_file
 
     def die_midway_at_first(system, path, blocks):
         def interrupted():
@@ -50,15 +71,15 @@ def test_a_writing_task_that_dies_leaves_no_half_file(spark, tmp_path, monkeypat
 
         return write_file(system, path, interrupted())
 
-    monkeypatch.setattr(text_files, "_write_file", die_midway_at_first)
+    monkeypatch.setattr(direct_files, "_write_file", die_midway_at_first)
     blocks = spark.range(3).select(
         F.lit("a/list.txt").alias("file"),
         F.col("id").alias("block"),
-        F.col("id").cast("string").alias("text"),
+        F.format_string("%d\n", "id").alias("text"),
     )
 
-    receipts = text_files.write_text_files(blocks, str(tmp_path))
+    receipts = text_files.write_text_files(blocks, str(tmp_path)).receipts
 
-    assert (tmp_path / "a" / "list.txt").read_text() == "012"
-    assert [draft.read_text() for draft in tmp_path.glob("a/.*.draft")] == ["0"]
-    assert pick(rows(receipts), "block", "offset", "length") == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+    assert (tmp_path / "a" / "list.txt").read_text() == "0\n1\n2\n"
+    assert [draft.read_text() for draft in tmp_path.glob("a/.*.draft")] == ["0\n"]
+    assert pick(rows(receipts), "block", "offset", "length") == [(0, 0, 2), (1, 2, 2), (2, 4, 2)]
