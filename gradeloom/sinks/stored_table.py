@@ -114,11 +114,11 @@ class KeyedTable(_CommitFolders):
         if self._has_reached(commit_no):
             return
         number = self._next_number() if commit_no is None else commit_no
+        earlier_commits = len(list(self._live_commits()))
         changes = rows.withColumn("live", F.lit(True))
-        if clearing is not None:
+        if clearing is not None and earlier_commits:
             cleared = clearing.select(*self.key, F.lit(False).alias("live"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        earlier_commits = len(list(self._live_commits()))
         if earlier_commits >= MAX_LIVE_COMMITS:
             unchanged = without_match(self._current(), changes, self.key)
             changes = changes.unionByName(unchanged).where("live")

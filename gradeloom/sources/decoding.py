@@ -12,6 +12,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -39,6 +40,7 @@ _DAMAGE = (
 # The built-in number formats of a workbook that show a time of day.
 _TIME_FORMAT_IDS = {"18", "19", "20", "21", "45", "46", "47"}
 
+_COMPRESSIONS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 _LAST_COLUMN = 16_383
 
 
@@ -94,30 +96,43 @@ def csv_rows(content: bytes, delimiter: str) -> Rows:
 def workbook_sheets(content: bytes, all_sheets: bool) -> dict[str, Rows]:
     """The rows that hold any value, as text, of a workbook's first sheet or of all its sheets."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if any(entry.compress_type not in _COMPRESSIONS for entry in archive.infolist()):
+            raise zipfile.BadZipFile("no workbook is compressed like this")
         if archive.testzip():
             raise zipfile.BadZipFile("a part of the workbook is damaged")
 
-        def part(name: str) -> ElementTree.Element:
-            return ElementTree.fromstring(archive.read(posixpath.join("/xl", name).lstrip("/")))
+        def part(name: str) -> IO[bytes]:
+            return archive.open(posixpath.join("/xl", name).lstrip("/"))
 
-        links = [link.attrib for link in part("_rels/workbook.xml.rels")]
+        relations = ElementTree.parse(part("_rels/workbook.xml.rels")).getroot()
+        links = [link.attrib for link in relations]
         by_id = {link["Id"]: link["Target"] for link in links}
         by_type = {posixpath.basename(link["Type"]): link["Target"] for link in links}
-        shared = part(by_type["sharedStrings"]) if "sharedStrings" in by_type else ()
-        strings = [_joined_runs(item) for item in shared]
+        shared = _each(part(by_type["sharedStrings"]), "si") if "sharedStrings" in by_type else ()
+        strings = [_joined_runs(item, item.tag.removesuffix("si")) for item in shared]
         time_styles = _time_styles(part(by_type["styles"])) if "styles" in by_type else set()
+        listed = ElementTree.parse(part("workbook.xml")).findall("{*}sheets/*")
         sheets = {}
-        for sheet in part("workbook.xml").findall("{*}sheets/*")[: None if all_sheets else 1]:
+        for sheet in listed if all_sheets else listed[:1]:
             about = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            rows = part(by_id[about["id"]]).iterfind("{*}sheetData/*")
+            rows = _each(part(by_id[about["id"]]), "row")
             cells = (_row_cells(row, strings, time_styles) for row in rows)
             sheets[about["name"]] = [row for row in cells if any(row)]
         return sheets
 
 
-def _time_styles(styles: ElementTree.Element) -> set[str]:
+def _each(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name, each emptied after use; a sheet's tree is ten times its cells."""
+    qualified = "}" + name
+    for _, element in ElementTree.iterparse(part):
+        if element.tag.endswith(qualified):
+            yield element
+            element.clear()
+
+
+def _time_styles(part: IO[bytes]) -> set[str]:
     """The numbers of the cell styles that show a time of day and no date."""
-    formats = set(_TIME_FORMAT_IDS)
+    styles, formats = ElementTree.parse(part), set(_TIME_FORMAT_IDS)
     for custom in styles.iterfind("{*}numFmts/*"):
         letters = re.sub(r'"[^"]*"|\[[^]hms][^]]*]|\\.', "", custom.attrib["formatCode"].lower())
         if re.search("[hs]", letters) and not re.search("[dy]", letters):
@@ -128,23 +143,32 @@ def _time_styles(styles: ElementTree.Element) -> set[str]:
 
 def _row_cells(row: ElementTree.Element, strings: list[str], time_styles: set[str]) -> list:
     """A row's cells by column. Empty cells are not stored, so the others name their column."""
-    cells = []
+    namespace, cells = row.tag.removesuffix("row"), []
     for cell in row:
-        column = -1
-        for letter in cell.get("r", "").rstrip("0123456789"):
-            column = (column + 1) * 26 + ord(letter) - ord("A")
-        if column > _LAST_COLUMN:
-            raise ValueError("a cell lies outside the sheet")
-        cells += [None] * (column - len(cells))
-        cells.append(_cell_text(cell, strings, time_styles) or None)
+        skipped = _column_index(cell.get("r", "").rstrip("0123456789")) - len(cells)
+        if skipped > 0:
+            cells += [None] * skipped
+        cells.append(_cell_text(cell, namespace, strings, time_styles) or None)
     return cells
 
 
-def _cell_text(cell: ElementTree.Element, strings: list[str], time_styles: set[str]) -> str | None:
-    namespace, kind = cell.tag.removesuffix("c"), cell.get("t", "n")
+def _column_index(letters: str) -> int:
+    index = -1
+    for letter in letters:
+        index = (index + 1) * 26 + ord(letter) - ord("A")
+    if index > _LAST_COLUMN:
+        raise ValueError("a cell lies outside the sheet")
+    return index
+
+
+def _cell_text(
+    cell: ElementTree.Element, namespace: str, strings: list[str], time_styles: set[str]
+) -> str | None:
+    kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_joined_runs, cell.findall(f"{namespace}is")))
-    value = cell.findtext(f"{namespace}v")
+        item = cell.find(namespace + "is")
+        return None if item is None else _joined_runs(item, namespace)
+    value = cell.findtext(namespace + "v")
     if not value or kind not in ("s", "b", "n"):
         return value
     if kind == "s":
@@ -158,9 +182,11 @@ def _cell_text(cell: ElementTree.Element, strings: list[str], time_styles: set[s
     return str(int(number)) if number.is_integer() and not value.isdigit() else value
 
 
-def _joined_runs(item: ElementTree.Element) -> str:
+def _joined_runs(item: ElementTree.Element, namespace: str) -> str:
     """A string item's text without its phonetic hints, and with ``_x000D_`` and such undone."""
-    namespace = item.tag[: item.tag.find("}") + 1]
-    runs = (item, *item.findall(f"{namespace}r"))
-    text = "".join(run.findtext(f"{namespace}t", "") for run in runs)
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    if "_x" not in text:
+        return text
     return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
