@@ -12,6 +12,7 @@ BATCH_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # An attempt is stored in some ten bytes, so tasks should be given fewer bytes than usual.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "1m",
 }
 

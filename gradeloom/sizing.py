@@ -12,6 +12,11 @@ ONE_TASK_BYTES = 16 * 2**20
 ONE_TASK_ROWS = 500_000
 _PROBED_ROWS = 1000
 
+# A shuffle starts with a partition for this much input, up to a number that Spark tracks well.
+INPUT_BYTES_PER_PARTITION = 16 * 2**20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MOST_PARTITIONS = 100_000
+
 
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
@@ -20,7 +25,18 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a large table should have: those configured, and at least one a core."""
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    plain = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(cores(spark), int(spark.conf.get(_INITIAL_PARTITIONS, plain)))
+
+
+def widen_shuffles_for(table: DataFrame) -> None:
+    """Raise the session's shuffle width, if need be, to keep the partitions of a table small.
+
+    Spark merges the partitions of smaller shuffles again when it has measured them.
+    """
+    needed = min(input_bytes(table) // INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if needed > shuffle_width(table.sparkSession):
+        table.sparkSession.conf.set(_INITIAL_PARTITIONS, str(needed))
 
 
 def input_bytes(table: DataFrame) -> int:

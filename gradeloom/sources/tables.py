@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from gradeloom import filesystem
 from gradeloom.session import BATCH_SETTINGS, STREAM_SETTINGS, apply_defaults
+from gradeloom.sizing import widen_shuffles_for
 
 SCHEMAS = {
     "courses": """course_id BIGINT, code STRING, faculty STRING, quiz_assignment_id STRING,
@@ -61,6 +62,7 @@ class CourseTables:
             raise AttributeError(name)
         if name not in self._tables:
             self._tables[name] = self._read(name)
+            widen_shuffles_for(self._tables[name])
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> "CourseTables":

@@ -27,7 +27,7 @@ from gradeloom.sources.tables import column_names
 ROWS_PER_BLOCK = 2000
 
 # Decoding is slow, so files are dealt out evenly unless there is this much for every core anyway.
-_FULL_SPLIT_BYTES = 128 * 2**20
+_FULL_SPLIT_BYTES = 64 * 2**20
 
 _BLOCK_SCHEMA = """course_id BIGINT, path STRING, received_at TIMESTAMP_NTZ, kind STRING,
     size_bytes BIGINT, data_rows BIGINT, file_headers ARRAY<STRING>, leads_file BOOLEAN,

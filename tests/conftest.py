@@ -22,6 +22,8 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
             " -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving time shows up any conversion of wall-clock times.
             "spark.sql.session.timeZone": "America/New_York",

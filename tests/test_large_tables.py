@@ -1,6 +1,7 @@
 """The plans that large tables get, forced on small ones."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -81,6 +82,21 @@ def test_the_attempt_log_is_shuffled_once_and_pruned(large, odd_dir, monkeypatch
     assert not re.search("student_name|problem_title|comments", plan(tally))
 
 
+def test_shuffles_widen_with_the_largest_input_and_own_settings_stay(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5m")
+    tables = CourseTables(session, sample_dir)
+
+    tables.quiz_attempts.join(tables.roster, "email")
+
+    log_bytes = Path(sample_dir, "quiz_attempts.parquet").stat().st_size
+    assert sizing.shuffle_width(session) == log_bytes // 1000
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "5m"
+
+
 @pytest.fixture
 def skewed(large):
     """30,000 rows, a third of them with key 0, in a session where that is enough to be split."""
