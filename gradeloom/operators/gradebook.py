@@ -85,25 +85,20 @@ def resolve_columns(requests: DataFrame, columns: DataFrame, gradebook: DataFram
     asked = requests.where(F.col("wanted") != "")
     widths = asked.select(*COURSE, F.length("wanted").alias("width")).distinct()
     pieces = (
-        attach_points_possible(columns, gradebook)
-        .join(widths, COURSE)
+        columns.join(widths, COURSE)
         .where(F.length(header) > width)
         .withColumn("start", F.explode(F.sequence(F.lit(2), F.length(header) - width + 1)))
         .withColumn("wanted", F.substring(header, F.col("start"), width))
         .where(~F.startswith(header, "wanted"))
     )
-    first_columns = (
-        with_match(pieces, asked, search)
-        .groupBy(search)
-        .agg(F.min(F.struct("col_no", "header", "points_possible")).alias("found"))
-        .select(*search, "found.*")
-    )
+    first = with_match(pieces, asked, search).groupBy(search).agg(F.min("col_no").alias("col_no"))
+    found = look_up(requests, first, search, "left").join(columns, COLUMN, "left")
     status = (
         F.when(F.isnull("col_no"), "no_column")
         .when(F.isnull("points_possible"), "no_points")
         .otherwise("ok")
     )
-    return look_up(requests, first_columns, search, "left").withColumn("status", status)
+    return attach_points_possible(found, gradebook).withColumn("status", status)
 
 
 def existing_grades(columns: DataFrame, gradebook: DataFrame) -> DataFrame:

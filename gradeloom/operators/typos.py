@@ -1,6 +1,6 @@
 """Mistyped emails: finding the roster emails that their submitters meant."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.text import fold_email
@@ -8,14 +8,20 @@ from gradeloom.operators.joins import with_match
 from gradeloom.operators.keys import COURSE, PERSON
 from gradeloom.workspace import materialize
 
+# Into how many parts a text is cut: few to sift the roster, and then one for each character of any
+# real email. Longer texts get longer parts, so their rows stay few and no match is lost.
+_COARSE_PARTS = 4
+_FINE_PARTS = 256
+
+_SAME_OUTLINE = [*COURSE, "length", "start", "outline"]
+
 
 def suggest_emails(attempts: DataFrame, roster: DataFrame) -> DataFrame:
     """For each submitter unknown to the roster, all roster emails at most one edit away.
 
-    Case and surrounding spaces are no edit. Emails of a course are never compared all with all,
-    and no match is missed. One edit leaves three of a text's four quarters as they are, which rules
-    out nearly all of the roster. Of the rest, a match shares a *variant* with the unknown email,
-    the text itself or the text less one character, so an equi-join on variants finds it.
+    Case and surrounding spaces are no edit. Cut a text into parts, and one edit touches only one
+    of them. So a match always shares an *outline* with the unknown email, all that lies before and
+    after one part, and an equi-join finds it without comparing all emails of a course.
     """
     emails = materialize(
         roster.select(*PERSON, F.lit(True).alias("known"))
@@ -24,20 +30,18 @@ def suggest_emails(attempts: DataFrame, roster: DataFrame) -> DataFrame:
         .groupBy(PERSON)
         .agg(F.max("known").alias("known"), fold_email(F.col("email")).alias("folded"))
     )
-    unmatched = emails.where(~F.col("known")).withColumnRenamed("folded", "typed")
-    known = emails.where("known").withColumnsRenamed({"email": "roster_email", "folded": "listed"})
-    typed, listed = F.col("typed"), F.col("listed")
-    candidates = with_match(
-        _with_outlines(known, listed, length_changes=[-1, 1]),
-        _with_outlines(unmatched, typed, length_changes=[0]),
-        [*COURSE, "outline"],
+    unmatched = emails.where(~F.col("known")).select(*PERSON, "folded")
+    known = emails.where("known").select(*PERSON, "folded")
+    sifted = with_match(
+        _cut(known, _COARSE_PARTS, slack=1), _cut(unmatched, _COARSE_PARTS), _SAME_OUTLINE
     )
-    # Spark does not know how much the variants multiply rows, so it must not broadcast them.
+    candidates = _cut(sifted.select(known.columns).distinct(), _FINE_PARTS, slack=1)
+    # Spark does not know how much cutting multiplies rows, so it must not broadcast them.
     matches = (
-        _with_variants(candidates.select(*COURSE, "roster_email", listed).distinct(), listed)
-        .join(_with_variants(unmatched, typed).hint("merge"), [*COURSE, "variant"])
+        candidates.withColumnsRenamed({"email": "roster_email", "part": "roster_part"})
+        .join(_cut(unmatched, _FINE_PARTS).hint("merge"), _SAME_OUTLINE)
         .groupBy(*PERSON, "roster_email")
-        .agg(F.min(F.levenshtein(typed, listed, threshold=1)).alias("distance"))
+        .agg(F.min(F.levenshtein("part", "roster_part", threshold=1)).alias("distance"))
         .where(F.col("distance") >= 0)
     )
     return unmatched.select(PERSON).join(matches, PERSON, "left")
@@ -61,25 +65,19 @@ def correct_emails(attempts: DataFrame, corrections: DataFrame) -> DataFrame:
     return corrected.withColumn("email", F.coalesce("meant", "email")).drop("meant")
 
 
-def _with_outlines(emails: DataFrame, text: Column, length_changes: list[int]) -> DataFrame:
-    """Add each ``outline`` of ``text``: a hash of its start and its end, less one quarter between.
+def _cut(emails: DataFrame, parts: int, slack: int = 0) -> DataFrame:
+    """One row per ``part`` of each ``folded`` email, with the ``outline`` around it.
 
-    Quarters are measured on a text that is longer or shorter by each of ``length_changes``.
+    A text is cut as one of each ``length`` within ``slack`` of its own would be, and the part takes
+    up the difference.
     """
-    quarters = [F.shiftright(F.length(text) + change, 2) for change in length_changes]
-    outlines = (
-        F.xxhash64(F.left(text, quarter * before), F.right(text, quarter * (3 - before)))
-        for quarter in quarters
-        for before in range(4)
-    )
-    return emails.withColumn("outline", F.explode(F.array_distinct(F.array(*outlines))))
-
-
-def _with_variants(emails: DataFrame, text: Column) -> DataFrame:
-    cut = F.col("cut")
-    shortened = F.concat(F.left(text, cut), F.substr(text, cut + 2))
+    text, length, start, zero = F.col("folded"), F.col("length"), F.col("start"), F.lit(0)
+    lengths = F.sequence(F.greatest(F.length(text) - slack, zero), F.length(text) + slack)
+    stride = F.greatest(F.ceil(length / parts).cast("int"), F.lit(1))
+    tail = F.greatest(length - start - stride, zero)
     return (
-        emails.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("variant", F.xxhash64(shortened))
-        .drop("cut")
+        emails.withColumn("length", F.explode(lengths))
+        .withColumn("start", F.explode(F.sequence(zero, F.greatest(length - 1, zero), stride)))
+        .withColumn("outline", F.concat(F.left(text, start), F.right(text, tail)))
+        .withColumn("part", F.substring(text, start + 1, F.length(text) - start - tail))
     )

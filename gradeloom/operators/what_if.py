@@ -1,6 +1,6 @@
 """Quiz results under other rule settings. All scenarios share one pass over the attempts."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -62,44 +62,51 @@ def _compare(
 ) -> DataFrame:
     """One row per course and ``scenario``, a test of validity, compared with the first of them.
 
-    Every scenario has a column of its own up to the end, so no row is shuffled more than once.
+    Every scenario has a column of its own up to the end, so more of them add no rows to a shuffle.
     ``counts`` are further aggregates of attempts, summed over the course's accepted files.
     """
-    percents = [f"percent_{n}" for n in range(len(scenarios))]
-    divisors = [f"problems_{n}" for n in range(len(scenarios))]
-    tally = materialize(
-        checked.groupBy(ANSWER).agg(
-            gravest_fault(),
-            *_named(percents, (F.max(if_counted("percent", valid)) for valid in scenarios)),
-            *_named(counts, counts.values()),
-        )
+    percents = {
+        f"percent_{n}": F.max(if_counted("percent", valid)) for n, valid in enumerate(scenarios)
+    }
+    tally = materialize(checked.groupBy(ANSWER).agg(gravest_fault(), *_named(percents | counts)))
+    files = materialize(_summarize_files(tally, percents, counts))
+    accepted = F.isnull("fault")
+    people = _best_totals(tally, files.where(accepted), percents)
+    outcomes = F.array(*map(_outcome, range(len(scenarios)))).alias("outcomes")
+    sums = {name: F.zeroifnull(F.sum(F.when(accepted, F.col(name)))) for name in counts}
+    return (
+        people.unionByName(files, allowMissingColumns=True)
+        .groupBy(COURSE)
+        .agg(outcomes, *_named(sums))
+        .select(*COURSE, *counts, F.inline("outcomes"))
     )
-    summed_counts = _named(counts, map(F.sum, counts))
-    files = materialize(
+
+
+def _summarize_files(
+    tally: DataFrame, percents: Collection[str], counts: Collection[str]
+) -> DataFrame:
+    """Each file's fault and summed ``counts``, and how many problems have each of the percents."""
+    sums = {name: F.sum(name) for name in counts}
+    best = {name: F.max(name) for name in percents}
+    problems = {f"problems_with_{name}": F.count(name) for name in percents}
+    return (
         tally.groupBy(PROBLEM)
-        .agg(gravest_fault(), *_named(percents, map(F.max, percents)), *summed_counts)
+        .agg(gravest_fault(), *_named(best | sums))
         .groupBy(FILE)
-        .agg(gravest_fault(), *_named(divisors, map(F.count, percents)), *summed_counts)
+        .agg(gravest_fault(), *_named(problems | sums))
     )
-    accepted = F.isnull("fault")
-    totals = map(as_fraction, map(F.col, percents), map(F.col, divisors))
-    people = (
+
+
+def _best_totals(tally: DataFrame, files: DataFrame, percents: Collection[str]) -> DataFrame:
+    """Each person's ``best_totals`` over the given files, one for each scenario."""
+    totals = (as_fraction(F.col(name), F.col(f"problems_with_{name}")) for name in percents)
+    return (
         tally.groupBy(SITTING)
-        .agg(*_named(percents, map(F.sum, percents)))
-        .join(files.where(accepted), FILE)
+        .agg(*_named({name: F.sum(name) for name in percents}))
+        .join(files, FILE)
         .groupBy(PERSON)
         .agg(F.array(*map(F.max, totals)).alias("best_totals"))
     )
-    accepted_counts = (F.zeroifnull(F.sum(F.when(accepted, F.col(name)))) for name in counts)
-    return (
-        people.unionByName(files, allowMissingColumns=True)
-        .groupBy(COURSE)
-        .agg(
-            F.array(*map(_outcome, range(len(scenarios)))).alias("outcomes"),
-            *_named(counts, accepted_counts),
-        )
-        .select(*COURSE, *counts, F.inline("outcomes"))
-    )
 
 
 def _outcome(scenario: int) -> Column:
@@ -114,5 +121,5 @@ def _outcome(scenario: int) -> Column:
     )
 
 
-def _named(names: Iterable[str], columns: Iterable[Column]) -> list[Column]:
-    return [column.alias(name) for name, column in zip(names, columns, strict=True)]
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

@@ -49,6 +49,18 @@ class CourseTables:
     its header names any of the table's columns, and the others are null.
     """
 
+    courses: DataFrame
+    import_runs: DataFrame
+    gradebook_columns: DataFrame
+    gradebook: DataFrame
+    roster: DataFrame
+    timetable: DataFrame
+    attendance: DataFrame
+    quiz_attempts: DataFrame
+    problem_scores: DataFrame
+    total_scores: DataFrame
+    course_files: DataFrame
+
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
         if unknown := given.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")

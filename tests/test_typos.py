@@ -18,6 +18,7 @@ def single_edits(text: str) -> set[str]:
 
 def test_every_single_edit_is_found_and_no_double_one(spark, tmp_path):
     meant = {length: LETTERS[:length] for length in range(len(LETTERS))}
+    meant[-1] = LETTERS * 20
     expected = [(n, typed, text, 1) for n, text in meant.items() for typed in single_edits(text)]
     expected += [(n, f"_{text}_", None, None) for n, text in meant.items()]
     expected += [(9, " é😀ABCDEFG ", meant[9], 0), (9, "é😀bacdefg", None, None)]
@@ -30,3 +31,13 @@ def test_every_single_edit_is_found_and_no_double_one(spark, tmp_path):
     found = rows(suggest_email_matches(spark, data_dir))
 
     assert pick(found, "course_id", "email", "roster_email", "distance") == sorted(expected)
+
+
+def test_a_huge_text_in_place_of_an_email_is_compared_whole(spark, tmp_path):
+    text = "a" * 200_000
+    attempts = [{"course_id": 1, "email": text + end} for end in ("b", "bc")]
+    data_dir = write_tables(
+        tmp_path, roster=[{"course_id": 1, "email": text}], quiz_attempts=attempts
+    )
+    found = rows(suggest_email_matches(spark, data_dir))
+    assert {row["email"][-2:]: row["distance"] for row in found} == {"ab": 1, "bc": None}
