@@ -9,9 +9,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators.joins import with_match, without_match
-from gradeloom.operators.keys import COURSE
+from gradeloom.operators.keys import COURSE, FILE
 from gradeloom.policy import DEFAULT_POLICY, Policy
-from gradeloom.sinks.stored_table import store
+from gradeloom.sinks.stored_table import KeyedTable
 from gradeloom.sources.folders import read_course_folders
 from gradeloom.sources.tables import CourseTables
 from gradeloom.sources.uploads import Uploads, decode_files, decode_returned_sheets
@@ -143,5 +143,6 @@ def with_returned_sheets(
 
 
 def quarantine(uploads: Uploads, out_dir: str) -> None:
-    """Store the files that failed as the table ``quarantined_files``."""
-    store(uploads.failures(), out_dir, "quarantined_files")
+    """Put the files that failed into the table ``quarantined_files``, and release the others."""
+    table = KeyedTable(uploads.blocks.sparkSession, f"{out_dir}/quarantined_files", key=FILE)
+    table.upsert(uploads.failures(), clearing=uploads.statuses())

@@ -100,7 +100,8 @@ class StoredTable(_CommitFolders):
 class KeyedTable(_CommitFolders):
     """A table in which a commit replaces all rows of the keys that it mentions, and writes no more.
 
-    Stored rows carry their ``commit_no``, and a key is emptied by a row that is not ``live``.
+    Stored rows carry their ``commit_no``, whose metadata names the key. A key is emptied by a row
+    that is not ``live``.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -123,7 +124,8 @@ class KeyedTable(_CommitFolders):
             unchanged = without_match(self._current(), changes, self.key)
             changes = changes.unionByName(unchanged).where("live")
         kind = "delta" if 0 < earlier_commits < MAX_LIVE_COMMITS else "full"
-        self._write(changes.withColumn("commit_no", F.lit(number).cast("bigint")), kind, number)
+        stamp = F.lit(number).cast("bigint").alias("commit_no", metadata={"key": self.key})
+        self._write(changes.select("*", stamp), kind, number)
 
     def read(self) -> DataFrame:
         """The table as of its newest commit."""
@@ -151,3 +153,11 @@ class KeyedTable(_CommitFolders):
 def store(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Make ``rows`` the content of the table ``<out_dir>/<name>``, and return them as stored."""
     return StoredTable(rows.sparkSession, f"{out_dir}/{name}").replace(rows)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The present content of any table that a job has stored."""
+    rows = StoredTable(spark, path).read()
+    if "commit_no" not in rows.columns:
+        return rows
+    return KeyedTable(spark, path, rows.schema["commit_no"].metadata["key"]).read()

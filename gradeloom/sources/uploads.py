@@ -109,6 +109,10 @@ class Uploads:
             .where(F.col("reason") != "ok")
         )
 
+    def without(self, courses: DataFrame) -> "Uploads":
+        """The uploads of all other courses."""
+        return Uploads(self.blocks.join(courses, COURSE, "left_anti"), self.policy)
+
     def check_runs(self, runs: DataFrame) -> DataFrame:
         """Add the ``reason`` why an import run's files rule it out; null if all are readable."""
         readable = self.blocks.where(F.col("leads_file") & _is_ok())

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from gradeloom import read_table
 from gradeloom.definitions import sql_definition
-from gradeloom.sinks.stored_table import KeyedTable, StoredTable
 from gradeloom.sources.tables import SCHEMAS
 
 _TYPES = {
@@ -61,9 +61,8 @@ def rows(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
 
-def stored(spark, path, key=()) -> list[dict]:
-    table = KeyedTable(spark, str(path), key) if key else StoredTable(spark, str(path))
-    return rows(table.read())
+def stored(spark, path) -> list[dict]:
+    return rows(read_table(spark, str(path)))
 
 
 def pick(records: list[dict], *columns: str) -> list[tuple]:

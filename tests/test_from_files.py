@@ -97,7 +97,8 @@ def test_quiz_grading(spark, data_dir, tmp_path):
     for report in (*reports, "score_histogram"):
         expected = without(defined(data_dir, report), *skipped)
         assert_same_rows(stored(spark, tmp_path / report), expected)
-    assert pick(stored(spark, tmp_path / "skipped_courses"), "course_id", "kind", "reason") == [
+    not_graded = stored(spark, tmp_path / "courses_not_graded")
+    assert pick(not_graded, "course_id", "kind", "reason") == [
         (course, kind, "missing") for course, kind in skipped.items()
     ]
     written = {int(file.parent.name) for file in tmp_path.glob("quiz_imports/*/*.csv")}

@@ -6,7 +6,7 @@ from statistics import fmean
 import pytest
 
 from gradeloom.operators.keys import PERSON
-from gradeloom.plans import gradebooks, incremental, rosters
+from gradeloom.plans import gradebooks, imports, incremental, rosters
 from gradeloom.sinks.stored_table import StoredTable
 from tests.support.odd_records import odd_records
 from tests.support.tables import assert_same_rows, defined, pick, query, rows, stored, write_tables
@@ -77,7 +77,7 @@ def test_late_files_only_ever_raise_stored_totals(spark, odd_dir, arrivals, tmp_
     assert {row["action"] for row in second} == {"kept"}
     best = defined(odd_dir, "best_quiz_totals")
     assert_same_rows(
-        stored(spark, tmp_path / "best_totals", PERSON),
+        stored(spark, tmp_path / "best_totals"),
         [{column: row[column] for column in (*PERSON, "best_total")} for row in best],
     )
 
@@ -97,3 +97,13 @@ def test_refreshing_refreshed_sheets_adds_nothing(spark, odd_dir, tmp_path):
     line = ("course_id", "sheet", "row_no", "email", "present_raw", "time_out_raw", "comments")
     assert pick(again, *line) == pick(refreshed, *line)
     assert "added" in {row["action"] for row in refreshed} - {row["action"] for row in again}
+
+
+def test_imports_of_both_kinds_add_to_one_table_of_refusals(spark, odd_dir, tmp_path):
+    imports.import_problem_scores(spark, odd_dir, out_dir=tmp_path)
+    imports.import_total_scores(spark, odd_dir, out_dir=tmp_path)
+
+    runs = defined(odd_dir, "run_score_imports")
+    refused = [run for run in runs if run["kind"] and run["status"] != "ok"]
+    reported = stored(spark, tmp_path / "refused_runs")
+    assert pick(reported, "run_id", "reason") == pick(refused, "run_id", "status")

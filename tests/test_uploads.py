@@ -164,3 +164,11 @@ def test_workbook_cells_read_as_text():
     }
     content = workbook({"Sheet": [list(map(RawCell, cells))]})
     assert workbook_sheets(content, all_sheets=False) == {"Sheet": [list(cells.values())]}
+
+
+def test_a_file_stays_in_quarantine_until_a_job_has_read_it(spark, tmp_path):
+    broken = uploaded(tmp_path / "broken", {"roster.csv": b"", "quiz_exports/a.xlsx": b""})
+    mended = uploaded(tmp_path / "mended", {"roster.csv": b"", "quiz_exports/a.xlsx": QUIZ})
+    intake.check_course_files(spark, broken, out_dir=tmp_path)
+    intake.read_quiz_workbooks(spark, mended, out_dir=tmp_path)
+    assert pick(stored(spark, tmp_path / "quarantined_files"), "path") == [("roster.csv",)]
