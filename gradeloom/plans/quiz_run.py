@@ -20,7 +20,7 @@ class QuizRun:
     """Wires the quiz operators together. Each result is built on first use and then shared.
 
     The attempt log is by far the largest input. All grades and statistics come from the ``tally``,
-    which takes one pass over it. Only audits, which show single attempts, read the log again.
+    for which it is parsed once. Only audits, which show single attempts, parse the log again.
 
     Args:
         tally_with: What reduces the checked attempts to the tally, for runs that need more of each

@@ -57,7 +57,8 @@ def build_attendance_sheets(
 ) -> DataFrame:
     """Make the blank attendance forms that staff fill in, one sheet per practical.
 
-    Writes ``attendance_sheets/<course_id>/<practical>.csv``.
+    Writes ``attendance_sheets/<course_id>/<practical>.csv`` in place of any earlier form, so staff
+    should fill in copies.
     """
     return publish_forms(CourseTables(spark, data_dir), output_folder(spark, out_dir), policy)
 
