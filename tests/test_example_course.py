@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from gradeloom import CourseTables, Policy
-from gradeloom.plans import analytics, quiz, review, rosters
+from gradeloom.plans import analytics, prerelease, quiz, review, rosters
 from tests.support.example_course import HEADER, email, example_course
 from tests.support.tables import pick, rows, stored, write_tables
 
@@ -121,6 +121,17 @@ def test_another_policy_changes_slot_length_versions_and_reading(spark, tmp_path
     assert points(grades) == pytest.approx({"a": 25 / 3, "d": 1.5})
 
 
+def test_a_problem_that_was_only_answered_late_leaves_the_divisor(spark, enforced):
+    found = rows(prerelease.uncounted_problems(spark, enforced))
+    columns = ("path", "problem_id", "submitters", "counted_problems")
+    assert pick(found, *columns) == [(TUESDAY, "13", 1, 2)]
+
+
+def test_equating_changes_nothing_where_all_sat_one_version(spark, enforced):
+    equated = pick(rows(analytics.equate_versions(spark, enforced)), "total", "equated_total")
+    assert equated == [(total, total) for total in (0.2, 0.2, 0.4, 0.6, 0.75)]
+
+
 def test_histogram(spark, enforced):
     bins = pick(rows(analytics.score_histogram(spark, enforced)), "bin", "sittings")
     assert bins == [(n, {0: 2, 5: 1, 10: 1, 14: 1}.get(n, 0)) for n in range(15)]

@@ -95,6 +95,19 @@ def test_later_rows_lower_and_withdraw_totals_despite_a_crash(spark, tmp_path):
     assert totals() == {"a": 0.2, "b": 0.6}
 
 
+def test_a_flood_of_copies_is_stored_once_and_a_bad_row_keeps_its_text(spark, tmp_path):
+    good = example_course()["quiz_attempts"][0] | {"email": None}
+    bad = good | {"row_no": 1, "score_raw": "n/a"}
+    data_dir = write_tables(tmp_path / "in", quiz_attempts=[good, bad] * 15_000)
+
+    typed = rows(ingest.stream_attempt_ingest(spark, data_dir, out_dir=tmp_path))
+
+    assert pick(typed, "row_no", "score", "quarantined") == [(0, 0.5, False), (1, None, True)]
+    (set_aside,) = rows(spark.read.parquet(str(tmp_path / "typed_attempts" / "quarantined=true")))
+    assert set_aside["reason"] == "bad_score"
+    assert set_aside["raw"] == {"score_raw": "n/a", "submitted_raw": bad["submitted_raw"]}
+
+
 def test_a_late_row_joins_two_sessions_across_gaps_of_exactly_the_limit(spark, tmp_path):
     def attempts(*times: str) -> list[dict]:
         first = example_course()["quiz_attempts"][0]
