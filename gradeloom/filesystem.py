@@ -44,6 +44,12 @@ def list_names(context: SparkContext, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def remove_folder(context: SparkContext, folder: str) -> None:
+    """Remove a folder that this run has made, with all that it holds."""
+    system, location = _locate(context, folder)
+    system.delete(location, True)
+
+
 def make_temporary_folder(context: SparkContext, parent: str) -> str:
     """Create a new folder in ``parent`` that is removed when the application ends."""
     folder = f"{parent}/gradeloom-scratch-{uuid4().hex}"

@@ -1,6 +1,7 @@
 """Spark session settings that the jobs rely on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,41 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOB_MARK = "spark.gradeloom.job"
+
+# A session with artifacts of its own would compile all code anew and start its own Python workers.
+_SESSION_SETTINGS = {_JOB_MARK: "true", "spark.sql.artifact.isolation.enabled": "false"}
+
+
+def job_session(spark: SparkSession) -> SparkSession:
+    """A session for one job, so that what the job tunes never reaches the caller's session.
+
+    It has the caller's settings, and those of this module where the caller has chosen none. The
+    job's result belongs to it, and so keeps them whenever it is computed.
+    """
+    if spark.conf.get(_JOB_MARK, None):
+        return spark
+    job = spark.newSession()
+    inherited = job.conf.getAll
+    wanted = BATCH_SETTINGS | STREAM_SETTINGS | _SESSION_SETTINGS | spark.conf.getAll
+    for key, value in wanted.items():
+        if inherited.get(key) != value:
+            job.conf.set(key, value)
+    return job
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a setting for the length of a block, unless the session has a value for it."""
+    is_open = spark.conf.get(key, None) is None
+    if is_open:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(key)
+
 
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of ``settings`` that the session's owner has not chosen a value for."""

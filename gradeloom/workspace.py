@@ -7,11 +7,18 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom import filesystem
+from gradeloom.session import default_setting
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Where the tables that ``materialize`` has returned lie. No other folder is ever removed.
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,12 +52,23 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once and continue from a Parquet copy in the shared folder.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage, and gives the planner a
-    measured size to choose joins by. It is removed when the application ends.
+    measured size to choose joins by. The shuffle files that led to it are given up at once, and the
+    copy itself when it is released or the application ends.
     """
     spark = table.sparkSession
     path = f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid4().hex}"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    with default_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        table.write.parquet(path)
+    copy = spark.read.schema(table.schema).parquet(path)
+    _copies[copy] = path
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned and that nothing reads any more."""
+    for copy in copies:
+        if path := _copies.pop(copy, None):
+            filesystem.remove_folder(copy.sparkSession.sparkContext, path)
 
 
 def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:
