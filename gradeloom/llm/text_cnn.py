@@ -2,12 +2,13 @@
 
 The network is that of Kim, "Convolutional Neural Networks for Sentence Classification" (2014):
 word embeddings, filters of several widths, the maximum of each filter over the whole text, and a
-logistic output. It has no vocabulary. A word's embedding is the sum of those of two hash buckets,
-one for the word and one for its stem, so that unseen forms of a known word are recognised.
+logistic output. It has no vocabulary. A word's embedding is the sum of those of a few hash buckets,
+one for the word and one for each stem, so that unseen forms of a known word are recognised.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ import pyarrow.compute as pc
 from gradeloom.llm.batches import hash_strings, index_words, owners_of, pad_runs
 
 _BETWEEN_WORDS = r"[^\pL\pN\pM]+"
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 6)
+BUCKETS_PER_WORD = 1 + len(_STEM_LETTERS)
 
 # How many places of a text the filters are applied to at a time.
 _PLACES_PER_STEP = 2**15
@@ -40,10 +42,11 @@ class CnnSettings:
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of two buckets for every word of the texts, and how many words each text has."""
+    """A row of buckets for every word of the texts, and how many words each text has."""
     words = index_words(pc.split_pattern_regex(pc.utf8_lower(texts), _BETWEEN_WORDS))
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS)
-    buckets = np.stack([hash_strings(words.distinct), hash_strings(stems) >> 32], axis=1)
+    stems = (pc.utf8_slice_codeunits(words.distinct, 0, letters) for letters in _STEM_LETTERS)
+    forms = enumerate([words.distinct, *stems])
+    buckets = np.stack([hash_strings(form) + np.uint64(kind) for kind, form in forms], axis=1)
     return buckets.astype(np.int32)[words.codes], words.counts
 
 
@@ -101,7 +104,7 @@ class TextCnn:
 
     def convolve(self, rows: np.ndarray) -> np.ndarray:
         """Every filter's response at each place from which the widest one fits."""
-        words = self.embeddings.take(rows[:, 0], 0) + self.embeddings.take(rows[:, 1], 0)
+        words = sum(self.embeddings.take(column, 0) for column in rows.T)
         places = len(rows) - self.reach + 1
         responses = words[:places] @ self.filters[0] + self.filter_biases
         for tap in range(1, self.reach):
@@ -138,7 +141,8 @@ def train_cnn(
     network = TextCnn(*_weigh_buckets(texts, labels), settings)
     ends = np.cumsum([len(text) for text in texts])
     texts = np.split(network.rows_of(np.concatenate(texts)), ends[:-1])
-    random, padding = np.random.default_rng(settings.seed), np.zeros((network.reach, 2), np.int32)
+    random = np.random.default_rng(settings.seed)
+    padding = np.zeros((network.reach, BUCKETS_PER_WORD), np.int32)
 
     def thinned(rows: np.ndarray) -> np.ndarray:
         kept = random.random(rows.shape, np.float32) >= settings.word_dropout
@@ -157,20 +161,23 @@ def _weigh_buckets(
     """The buckets that occur in several texts, and for each the probability that it is telling.
 
     The alternative is that it falls into the two classes as all words do. With so many buckets
-    some look telling by chance, so each starts with odds of one in their number.
+    some look telling by chance, so each starts with odds of one in their number. A text of class 1
+    speaks for a bucket only as far as none of its others explains it better; otherwise every rare
+    word of a text with many near copies would look telling.
     """
     distinct = [np.unique(text) for text in texts]
-    found = np.concatenate(distinct)
-    in_positive = np.repeat(labels, [len(buckets) for buckets in distinct])
-    buckets, holders = np.unique(found, return_counts=True)
-    positives = np.bincount(np.searchsorted(buckets, found[in_positive]), minlength=len(buckets))
-    share = (in_positive.sum() + 1) / (len(found) + 2)
-    log_odds = (
-        positives * np.log(_PURITY / share)
-        + (holders - positives) * np.log((1 - _PURITY) / (1 - share))
-        - np.log1p(np.count_nonzero(holders > 1))
-    )
-    return buckets[holders > 1], _sigmoid(log_odds[holders > 1])
+    buckets, holders = np.unique(np.concatenate(distinct), return_counts=True)
+    positive_texts = [np.searchsorted(buckets, found) for found in compress(distinct, labels)]
+    positives = np.bincount(np.concatenate(positive_texts), minlength=len(buckets))
+    share = (positives.sum() + 1) / (holders.sum() + 2)
+    in_favour = np.log(_PURITY / share)
+    against = (holders - positives) * np.log((1 - _PURITY) / (1 - share))
+    support, credit = np.maximum(positives * in_favour + against, 0), np.zeros(len(buckets))
+    for found in positive_texts:
+        credit[found] += support[found] / support[found].max(initial=1)
+    recurs = holders > 1
+    log_odds = credit * in_favour + against - np.log1p(recurs.sum())
+    return buckets[recurs], _sigmoid(log_odds[recurs])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

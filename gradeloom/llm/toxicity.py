@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.batches import map_texts, to_lists
 from gradeloom.llm.columns import pack, unpack
-from gradeloom.llm.text_cnn import CnnSettings, TextCnn, hash_words, train_cnn
+from gradeloom.llm.text_cnn import BUCKETS_PER_WORD, CnnSettings, TextCnn, hash_words, train_cnn
 from gradeloom.operators.joins import look_up, without_match
 from gradeloom.operators.ordering import earlier_rows
 from gradeloom.sizing import spread
@@ -33,8 +33,8 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    max_documents: int = 10_000,
-    max_words: int = 5_000_000,
+    max_documents: int = 8_000,
+    max_words: int = 3_000_000,
     settings: CnnSettings = CnnSettings(),
 ) -> TextCnn:
     """Fit a network to the ``text`` of documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
@@ -57,7 +57,7 @@ def train_toxicity(
     )
     sample = _within_budget(drawn, max_words).toArrow().sort_by("draw")
     release(drawn)
-    texts = [text.values.to_numpy().reshape(-1, 2) for text in sample["buckets"]]
+    texts = [text.values.to_numpy().reshape(-1, BUCKETS_PER_WORD) for text in sample["buckets"]]
     return train_cnn(texts, np.array(sample["toxic"], bool), settings)
 
 
@@ -139,7 +139,7 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 
 def _bucket_lists(texts: pa.Array) -> pa.Array:
     buckets, counts = hash_words(texts)
-    return to_lists(buckets.ravel(), 2 * counts)
+    return to_lists(buckets.ravel(), BUCKETS_PER_WORD * counts)
 
 
 def _within_budget(drawn: DataFrame, max_words: int) -> DataFrame:
@@ -148,7 +148,7 @@ def _within_budget(drawn: DataFrame, max_words: int) -> DataFrame:
     budget = max_words * F.when(F.col("toxic"), _TOXIC_SHARE).otherwise(1 - _TOXIC_SHARE)
     earlier = F.zeroifnull(F.sum(words).over(earlier_rows(["toxic"], ["draw"])))
     fitting = (
-        drawn.select("toxic", "draw", (F.size("buckets") / 2).alias("words"))
+        drawn.select("toxic", "draw", (F.size("buckets") / BUCKETS_PER_WORD).alias("words"))
         .where(words <= budget)
         .withColumn("fits", earlier + words <= budget)
         .where("fits")
