@@ -21,6 +21,9 @@ from gradeloom.llm.page_tree import LINE, Node, parse_page
 # The sum of densities counts this many times where the markup says that the article is.
 _LANDMARK_WEIGHT = 4
 
+# A further part of an article has at least this share of the main part's text, or its class.
+_CONTINUATION_SHARE = 0.25
+
 # Blocks that are running text, however much of them is linked.
 _PROSE = frozenset([LINE, *"blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th tr".split()])
 
@@ -103,22 +106,30 @@ def _select(nodes: list[Node]) -> list[bool]:
     on_path = {nodes[place].parent: place for place in path if place <= root}
     chosen = [root == 0]
     for place, node in enumerate(nodes[1:], 1):
-        is_dense = densities[place] >= threshold
+        is_dense = densities[place] > 0 and densities[place] >= threshold
         is_link_list = node.tag not in _PROSE and 2 * node.link_chars > node.chars
         if node.is_furniture or (is_link_list and not is_dense):
             belongs = False
         elif place == root or chosen[node.parent]:
             belongs = True
         elif (sibling := on_path.get(node.parent, place)) != place and nodes[root].tag != "article":
-            is_alike = (node.tag, node.style) == (nodes[sibling].tag, nodes[sibling].style)
             is_headline = node.tag == "h1" and sibling == root and place < root
-            belongs = is_headline or (is_dense and is_alike and node.tags > 0)
+            belongs = is_headline or (is_dense and _continues(node, nodes[sibling], nodes[root]))
         else:
             belongs = False
         chosen.append(belongs)
     return chosen
 
 
+def _continues(node: Node, sibling: Node, article: Node) -> bool:
+    """Whether a container is marked up like its sibling, which holds the article so far.
+
+    Having no class in common says little, so then it must also be of some weight.
+    """
+    is_alike = (node.tag, node.style) == (sibling.tag, sibling.style) and node.tags > 0
+    return is_alike and (bool(node.style) or node.chars >= _CONTINUATION_SHARE * article.chars)
+
+
 def _densest(nodes: list[Node], densities: list[float]) -> int:
     """The place of the node whose children have the greatest sum of densities."""
     sums = [0.0] * len(nodes)

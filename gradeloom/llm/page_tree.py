@@ -39,6 +39,7 @@ _FURNITURE = frozenset(
     sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,8 +80,8 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page in page order, the body first. Only the lines have counts yet."""
     builder = _TreeBuilder()
-    # The parser would raise on a marked section that it does not know; browsers skip it.
-    builder.feed(html.replace("<![", "<!-["))
+    # The parser would raise on an unknown marked section, and on a number of thousands of digits.
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))
     builder.close()
     return builder.nodes
 
