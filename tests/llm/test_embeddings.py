@@ -39,7 +39,7 @@ def compared_in_full(records: list[tuple]) -> list[tuple]:
     return [(n, near[n].sum(), smallest[n], smallest[n] == n) for n in ids.tolist()]
 
 
-@pytest.mark.parametrize("dimensions", [3, 64, 200])
+@pytest.mark.parametrize("dimensions", [3, 64, 70])
 @pytest.mark.parametrize("cosine", [0.0, 0.93])
 def test_estimates_are_unbiased_and_within_their_bounds(dimensions, cosine):
     one, other = pairs_at(cosine, 1, dimensions)

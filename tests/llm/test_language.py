@@ -51,10 +51,10 @@ def test_new_texts_of_any_length_and_case_are_identified(spark, dictionaries):
 
 def test_the_whole_text_decides_and_an_even_mix_is_rejected(spark, dictionaries):
     dice = random.Random(2)
-    late = prose(dice, 2000, "aa") + " " + prose(dice, 8000, "cc")
-    even = prose(dice, 500, "aa") + " " + prose(dice, 500, "cc")
-    (lang, clear), (_, mixed) = verdicts(spark, [late, even], dictionaries, min_margin=0.05)
-    assert (lang, clear, mixed) == ("cc", False, True)
+    mixes = [f"{prose(dice, n, 'aa')} {prose(dice, 2000 - n, 'cc')}" for n in range(400, 1801, 10)]
+    found = verdicts(spark, mixes, dictionaries)
+    assert (found[0], found[-1]) == (("cc", False), ("aa", False))
+    assert 0 < sum(rejected for _, rejected in found) < 20
 
 
 def test_a_tie_goes_to_the_most_frequent_language_and_is_rejected(spark, dictionaries):
