@@ -18,8 +18,8 @@ BLOCK_SCHEMA = """item_ids ARRAY<BIGINT>, item ARRAY<INT>, person ARRAY<INT>,
 
 PULL_SCHEMA = "item_id BIGINT, pull DOUBLE, weight DOUBLE"
 
-# A person's effect is settled once its Newton step is this short. That takes a handful of steps,
-# unless the outcomes are so large that their rounding noise is longer.
+# A person's effect is settled once its Newton step is this small a share of the terms that it is
+# computed from. That takes a handful of steps.
 _SETTLED = 1e-12
 _MAX_STEPS = 50
 
@@ -55,9 +55,12 @@ def pull_items(
             pull, weight = outcome - trials * mean, trials * family.variance(mean)
             stiffness = np.bincount(person, weight) + 1
             step = (np.bincount(person, pull) - person_effect) / stiffness
-            if np.abs(step).max() <= _SETTLED:
+            terms = np.bincount(person, np.abs(outcome) + weight * np.abs(item_effect)) / stiffness
+            if (np.abs(step) <= _SETTLED * (1 + terms + np.abs(person_effect))).all():
                 break
             person_effect += np.clip(step, -family.max_step, family.max_step)
+        else:
+            raise RuntimeError(f"a person's effect did not settle within {_MAX_STEPS} steps")
         net_weight = weight * (1 - weight / stiffness[person])
         sums = {"pull": np.bincount(item, pull), "weight": np.bincount(item, net_weight)}
         yield pa.record_batch({"item_id": item_ids} | sums)

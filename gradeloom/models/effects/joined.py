@@ -11,7 +11,7 @@ from gradeloom.functions.numbers import clip_magnitude
 from gradeloom.models.effects.acceleration import MEMORY, Blender, is_settled
 from gradeloom.models.effects.families import Family
 from gradeloom.operators.joins import look_up
-from gradeloom.workspace import materialize
+from gradeloom.workspace import materialize, release
 
 _PERSON, _ITEM = "person_id", "item_id"
 
@@ -24,11 +24,13 @@ def fit_by_joins(links: DataFrame, items: DataFrame, family: Family) -> DataFram
     links = materialize(links.join(names, "person").drop("person"))
     start = {"effect": F.lit(0.0), "results": F.array(), "steps": F.array()}
     people, items = (ids.toDF("id").withColumns(start) for ids in (names.select(_PERSON), items))
-    blender = Blender()
+    blender, superseded = Blender(), []
     while True:
         moved_people = _step(links, _PERSON, people, items, family)
         moved_items = _step(links, _ITEM, items, moved_people, family)
         state = materialize(moved_people.unionByName(moved_items))
+        release(*superseded)
+        superseded = [state]
         longest_step, largest_effect, *dots = _measure(state, blender.depth)
         if is_settled(longest_step, largest_effect):
             return state.where(F.col("side") == _ITEM).select(F.col("id").alias(_ITEM), "effect")
