@@ -1,6 +1,6 @@
 """Wall-clock times. Nothing here depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ _ZONED_TIME = r"(?s)\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d.{4}\z"
 _TIME_OF_DAY = r"\A(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\z"
 _TWELVE_HOUR_TIME = r"(?i)\A(?:0?[1-9]|1[0-2]):[0-5]\d [AP]M\z"
 
-# About 1,900 years. A longer period would overflow timestamps and decides nothing more.
-_LONGEST_PERIOD_SECONDS = 6e10
+# A period that leads from any timestamp beyond both ends of the calendar.
+_LONGEST_PERIOD_SECONDS = (datetime.max - datetime.min).total_seconds()
 
 
 def wall_clock(moment: date) -> Column:
@@ -33,6 +33,12 @@ def bounded_duration(seconds: Column) -> Column:
     return duration(clip_magnitude(seconds, _LONGEST_PERIOD_SECONDS))
 
 
+def within_calendar(time: Column) -> Column:
+    """A time kept within the years 1 to 9999, which are all that a timestamp can hold."""
+    earliest, latest = wall_clock(datetime.min), wall_clock(datetime.max)
+    return F.when(time < earliest, earliest).when(time > latest, latest).otherwise(time)
+
+
 def read_submitted_time(text: Column) -> Column:
     """``2022-10-11 10:20:00 EDT`` as a timestamp; the zone is cut off and not applied."""
     return F.when(text.rlike(_ZONED_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))

@@ -13,7 +13,13 @@ together with the attendance, and the log meets all of them in a single join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.clock import bounded_duration, due_time, duration, seconds_past
+from gradeloom.functions.clock import (
+    bounded_duration,
+    due_time,
+    duration,
+    seconds_past,
+    within_calendar,
+)
 from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import finite
 from gradeloom.operators.attempts import Fault
@@ -143,7 +149,7 @@ def _judge(attempts: DataFrame, policy: Policy) -> DataFrame:
     return (
         attempts.fillna(True, SWITCHES)
         .withColumns(findings)
-        .withColumn("cutoff", F.col("due_at") + F.coalesce("grace", duration(0)))
+        .withColumn("cutoff", within_calendar(F.col("due_at") + F.coalesce("grace", duration(0))))
         .withColumn("late", F.col("submitted_at") > F.col("cutoff"))
         .withColumn("valid", passes(F.col("late"), *map(F.col, SWITCHES)))
     )
