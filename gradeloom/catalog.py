@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from gradeloom.plans import (
     analytics,
+    campus,
     data_quality,
     from_files,
     gradebooks,
@@ -24,7 +25,7 @@ from gradeloom.streaming import activity, grades, ingest
 
 _MODULES = (
     *(rosters, quiz, prerelease, review, incremental, imports, gradebooks, intake, from_files),
-    *(data_quality, analytics, modelling, ingest, activity, grades),
+    *(campus, data_quality, analytics, modelling, ingest, activity, grades),
 )
 
 

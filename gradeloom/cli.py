@@ -29,6 +29,7 @@ _OPTIONS = {
     "first_run_before": _TIME | {"help": "let a first run take the files older than this"},
     "late_from": _TIME | {"help": "when the grades were published"},
     "files_per_batch": _COUNT | {"help": "the most input files in one batch"},
+    "take_corrections": {"action": "store_true", "help": "let a later upload replace a known file"},
     "graces": _COUNT | {"nargs": "+", "help": "grace periods in seconds"},
     "percentiles": _COUNT | {"nargs": "+", "help": "the percentiles to estimate"},
     "window_minutes": _COUNT | {"help": "the length of a window"},

@@ -44,6 +44,19 @@ def list_names(context: SparkContext, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def move_into_place(context: SparkContext, folder: str, path: str) -> None:
+    """Move the one part file that Spark wrote into ``folder`` to ``path``, replacing any there."""
+    system, target = _locate(context, path)
+    (part,) = (name for name in list_names(context, folder) if name.startswith("part-"))
+    # Its checksum file would no longer fit once staff edit the file, nor beside the longest names.
+    system.delete(_locate(context, f"{folder}/.{part}.crc")[1], False)
+    system.mkdirs(target.getParent())
+    hadoop = context._jvm.org.apache.hadoop.fs
+    options = context._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, _locate(context, f"{folder}/{part}")[1], target, options)
+
+
 def remove_folder(context: SparkContext, folder: str) -> None:
     """Remove a folder that this run has made, with all that it holds."""
     system, location = _locate(context, folder)

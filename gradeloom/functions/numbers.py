@@ -84,6 +84,18 @@ def higher_grade(one: Column, other: Column) -> Column:
     return one - other > GRADE_TOLERANCE
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double as text that reads back as the same double and has no exponent."""
+    text = value.cast("string")
+    sign, point = F.when(value < 0, "-").otherwise(""), F.lit(".")
+    digits = F.regexp_replace(text, r"\A-|\.|0?E.*", "")
+    whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
+    tiny = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), whole_digits + 1), "0")
+    huge = F.concat(sign, F.left(padded, whole_digits), point, F.substr(padded, whole_digits + 1))
+    return F.when(~text.contains("E"), text).when(whole_digits <= 0, tiny).otherwise(huge)
+
+
 def student_number_text(value: Column) -> Column:
     """A student number that a spreadsheet turned into a double, as plain digits again."""
     return F.when(value < 2.0**63, F.rint(value).try_cast("bigint").cast("string"))

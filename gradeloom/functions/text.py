@@ -13,8 +13,9 @@ _QUIZ_FILE_NAME = r"\A[0-9]{1,2}\.[0-9]{1,2}\."
 _ASSIGNMENT_ID = r"\(([0-9]{6})\)"
 _UNSAFE_IN_FILE_NAME = r"[/:\\\x00-\x1f]"
 
-# Common file systems allow 255 bytes, which has to leave room for an extension.
-_LONGEST_FILE_NAME_BYTES = 240
+# What common file systems allow in a name, and how many characters always leave room for an ending.
+_LONGEST_FILE_NAME_BYTES = 255
+_SEGMENT_CHARACTERS = 60
 
 
 def piece(text: Column, separator: str, number: int) -> Column:
@@ -93,11 +94,15 @@ def csv_line(*fields: Column) -> Column:
     return F.concat(F.concat_ws(",", *map(written, fields)), F.lit("\n"))
 
 
-def safe_file_name(name: Column) -> Column:
-    """A name from the data that stays inside its folder and within common file name limits."""
+def file_path(name: Column, extension: str) -> Column:
+    """A name from the data as the path of a file, which cannot lead out of its folder.
+
+    A name that is too long for a file is not shortened, but carried on through nested folders.
+    """
     cleaned = F.regexp_replace(name, _UNSAFE_IN_FILE_NAME, "_")
-    shortened = F.substring(cleaned, 1, _LONGEST_FILE_NAME_BYTES // 4)
-    return F.when(F.octet_length(name) <= _LONGEST_FILE_NAME_BYTES, cleaned).otherwise(shortened)
+    segments = F.regexp_extract_all(cleaned, F.lit(f"(?s).{{1,{_SEGMENT_CHARACTERS}}}"), 0)
+    fits = F.octet_length(cleaned) + len(extension.encode()) <= _LONGEST_FILE_NAME_BYTES
+    return F.concat(F.when(fits, cleaned).otherwise(F.array_join(segments, "/")), F.lit(extension))
 
 
 def _in_any_case(name: str) -> str:

@@ -42,11 +42,16 @@ def deciding_lines(lines: DataFrame) -> DataFrame:
     An attempt counts if any line admits it, so of lines that differ only in their sign-out time
     the latest decides. However often a person is listed, at most one line per mark, version and
     kind of deadline is left, which bounds the fan-out of the join with their attempts.
+    ``first_out`` is the earliest of the sign-out times, by which an audit would find it late.
     """
     stayed = F.isnull("signed_out").alias("stayed")
     return (
         lines.groupBy(*PERSON, "present", "assigned_version", stayed)
-        .agg(F.max("signed_out").alias("signed_out"), F.max("bad_time_out").alias("bad_time_out"))
+        .agg(
+            F.max("signed_out").alias("signed_out"),
+            F.min("signed_out").alias("first_out"),
+            F.max("bad_time_out").alias("bad_time_out"),
+        )
         .drop("stayed")
     )
 
@@ -79,3 +84,47 @@ def summarize_sheets(lines: DataFrame, attempts: DataFrame) -> DataFrame:
             F.count_if(~present & submitted).alias("absent_with_attempt"),
         )
     )
+
+
+def compare_forms(issued: DataFrame, returned: DataFrame, forms: DataFrame) -> DataFrame:
+    """What became of each sheet between being ``issued`` and ``returned``.
+
+    Both have a line's sheet, ``email`` and ``student_num``, and the latter its ``present_raw``.
+    ``forms`` has every sheet that came back, and whether it is ``usable``.
+    """
+    given, back = F.col("issued_lines") > 0, F.col("returned_lines") > 0
+    sums = [F.sum(name).alias(name) for name in ("issued_lines", "returned_lines", "marks")]
+    line, mark = [*SHEET, "email", "student_num"], F.isnotnull("present_raw").cast("int")
+    lines = issued.select(*line, F.lit(1), F.lit(0), F.lit(0)).union(
+        returned.select(*line, F.lit(0), F.lit(1), mark)
+    )
+    people = (
+        lines.toDF(*line, "issued_lines", "returned_lines", "marks")
+        .groupBy(line)
+        .agg(*sums)
+        .groupBy(*SHEET, "email")
+        .agg(*sums, F.max(F.isnotnull("student_num") & (given != back)).alias("renumbered"))
+    )
+    on_any_form = returned.select(PERSON).distinct().withColumn("on_any_form", F.lit(True))
+    changes = {
+        "added": back & ~given,
+        "removed": given & ~back,
+        "lost": given & F.isnull("on_any_form"),
+        "renumbered": given & back & F.col("renumbered"),
+    }
+    counts = (F.count_if(F.isnotnull("email") & it).alias(name) for name, it in changes.items())
+    status = (
+        F.when(F.isnull("usable"), "not_returned")
+        .when(~F.col("usable"), "unusable")
+        .when(~given, "not_issued")
+        .when(F.col("marks") == 0, "unmarked")
+        .otherwise("filled")
+    )
+    return (
+        look_up(people, on_any_form, PERSON, "left")
+        .groupBy(SHEET)
+        .agg(*sums, *counts)
+        .join(forms, SHEET, "full")
+        .fillna(0)
+        .select(*SHEET, status.alias("status"), "issued_lines", "returned_lines", *changes)
+    )

@@ -11,16 +11,7 @@ from gradeloom.functions.columns import not_true
 from gradeloom.functions.numbers import as_fraction, read_percent, unit_ratio
 from gradeloom.operators.gradebook import IDENTITY, attach_emails, student_rows
 from gradeloom.operators.joins import look_up, without_match
-from gradeloom.operators.keys import (
-    ANSWER,
-    CELL,
-    COURSE,
-    FILE,
-    LOGIN,
-    PERSON,
-    SITTING,
-    STUDENT_ROW,
-)
+from gradeloom.operators.keys import CELL, COURSE, FILE, LOGIN, PERSON, STUDENT_ROW
 from gradeloom.policy import DEFAULT_POLICY, Policy
 
 PER_PROBLEM = "per_problem"
@@ -29,58 +20,70 @@ TOTALS = "totals"
 _EXPORT = [*FILE, "kind"]
 
 
-def inspect_exports(
-    problem_scores: DataFrame, total_scores: DataFrame, policy: Policy = DEFAULT_POLICY
+def tally_exports(
+    problem_scores: DataFrame,
+    total_scores: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    kind: str | None = None,
 ) -> DataFrame:
+    """One row per export, person and problem, from a single pass over the exports of some ``kind``.
+
+    It has the number of ``rows``, whether one is ``unreadable``, and the ``percent`` of a
+    per-problem export or the ``fraction`` of a totals one. A file that occurs in both tables is a
+    per-problem export.
+    """
+    rows = F.count("*").alias("rows")
+    per_problem = (
+        problem_scores.withColumn("percent", read_percent(F.col("score_raw"), policy.percent_reading))
+        .groupBy(*FILE, F.col("email").alias("person"), "problem_id")
+        .agg(rows, F.sum("percent").alias("percent"), F.count("percent").alias("readable"))
+        .withColumns({"kind": F.lit(PER_PROBLEM), "unreadable": F.col("readable") < F.col("rows")})
+        .drop("readable")
+    )
+    totals = (
+        total_scores.groupBy(*FILE, F.col("user_id").alias("person"))
+        .agg(rows, F.max(unit_ratio(F.col("total_score"), F.col("max_points"))).alias("fraction"))
+        .withColumn("kind", F.lit(TOTALS))
+    )
+    if kind == TOTALS:
+        totals = without_match(totals, problem_scores, FILE)
+    tally = per_problem.unionByName(totals, allowMissingColumns=True)
+    return tally if kind is None else tally.where(F.col("kind") == kind)
+
+
+def inspect_exports(tally: DataFrame) -> DataFrame:
     """Each export's ``kind``, ``export_rows`` and number of ``problems``, and its ``fault`` if any.
 
     An unreadable score or a repeated key is a fault of the whole export, since there is no telling
-    which value was meant. A file that occurs in both tables is a per-problem export.
+    which value was meant.
     """
-    rows = F.col("rows")
-    repeated_answer = F.max((rows > 1) & F.isnotnull("email") & F.isnotnull("problem_id"))
-    per_problem = (
-        problem_scores.groupBy(ANSWER)
-        .agg(F.count("*").alias("rows"), F.max(_percent(policy).isNull()).alias("unreadable"))
-        .groupBy(FILE)
-        .agg(
-            F.lit(PER_PROBLEM).alias("kind"),
-            F.sum(rows).alias("export_rows"),
-            F.count_distinct("problem_id").alias("problems"),
-            F.when(F.max("unreadable"), "bad_score")
-            .when(repeated_answer, "repeated_key")
-            .alias("fault"),
-        )
+    is_totals = F.col("kind") == TOTALS
+    has_key = F.isnotnull("person") & (is_totals | F.isnotnull("problem_id"))
+    repeats = F.max(has_key & (F.col("rows") > 1))
+    summary = F.struct(
+        "kind",
+        F.sum("rows").alias("export_rows"),
+        F.count_distinct("problem_id").alias("problems"),
+        F.when(F.max("unreadable"), "bad_score").when(repeats, "repeated_key").alias("fault"),
     )
-    totals = total_scores.groupBy(FILE).agg(
-        F.lit(TOTALS).alias("kind"),
-        F.count("*").alias("export_rows"),
-        F.when(F.count_distinct("user_id") < F.count("user_id"), "repeated_key").alias("fault"),
+    return (
+        tally.groupBy(_EXPORT)
+        .agg(summary.alias("summary"))
+        .groupBy(FILE)
+        .agg(F.min_by("summary", is_totals).alias("summary"))
+        .select(*FILE, "summary.*")
     )
-    only_totals = without_match(totals, problem_scores, FILE)
-    return per_problem.unionByName(only_totals, allowMissingColumns=True)
 
 
-def person_results(
-    problem_scores: DataFrame, total_scores: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def person_results(tally: DataFrame) -> DataFrame:
     """One row per export and person, with their result, provided that the export has no fault.
 
     The result is a summed ``percent`` in a per-problem export and a ``fraction`` in a totals one.
     """
-    per_problem = (
-        problem_scores.where(F.isnotnull("problem_id"))
-        .groupBy(SITTING)
-        .agg(F.sum(_percent(policy)).alias("percent"))
-        .withColumnRenamed("email", "person")
-        .withColumn("kind", F.lit(PER_PROBLEM))
+    answered = F.when(F.isnotnull("problem_id"), F.col("percent"))
+    return tally.groupBy(*_EXPORT, "person").agg(
+        F.sum(answered).alias("percent"), F.max("fraction").alias("fraction")
     )
-    totals = (
-        total_scores.groupBy(*FILE, F.col("user_id").alias("person"))
-        .agg(F.max(unit_ratio(F.col("total_score"), F.col("max_points"))).alias("fraction"))
-        .withColumn("kind", F.lit(TOTALS))
-    )
-    return per_problem.unionByName(totals, allowMissingColumns=True)
 
 
 def judge_runs(resolved_runs: DataFrame, exports: DataFrame) -> DataFrame:
@@ -176,10 +179,6 @@ def unmatched_people(
     )
 
 
-def _percent(policy: Policy) -> Column:
-    return read_percent(F.col("score_raw"), policy.percent_reading)
-
-
 def _points() -> Column:
     fraction = F.coalesce("fraction", as_fraction(F.col("percent"), F.col("problems")))
     return (fraction * F.col("points_possible")).alias("points")

@@ -88,8 +88,8 @@ def join_blocks(
 ) -> DataFrame:
     """Join the non-null values of ``text`` in order, in blocks that never fall along that order.
 
-    Returns the keys, ``block``, the block's ``text``, and how many ``entries`` (rows) and
-    ``pieces`` (values) it holds.
+    Returns the keys, ``block``, the block's ``text``, how many ``entries`` (rows) and ``pieces``
+    (values) it holds, and the ``first`` value in it of the leading column of the order.
     """
     return (
         rows.withColumns({"block": block, "text": text})
@@ -98,6 +98,7 @@ def join_blocks(
             join_in_order(F.col("text"), order, separator).alias("text"),
             F.count("*").alias("entries"),
             F.count("text").alias("pieces"),
+            F.min(order[0]).alias("first"),
         )
     )
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeloom.functions.clock import duration
 from gradeloom.operators.attendance import count_verdicts
 from gradeloom.operators.joins import look_up, without_match
 from gradeloom.operators.keys import COURSE, FILE, PERSON, SITTING
 from gradeloom.operators.ordering import join_in_order
-from gradeloom.operators.rules import REASONS
+from gradeloom.operators.rules import LATE, REASONS, list_reasons
+from gradeloom.operators.scoring import tally_answers
 from gradeloom.workspace import materialize
 
 # Why somebody has no grade, where no rule explains it.
@@ -29,6 +31,28 @@ def non_submitters(students: DataFrame, submissions: DataFrame) -> DataFrame:
     return emails.join(submissions.select(PERSON).distinct(), PERSON, "left_anti")
 
 
+def tally_with_reasons(checked: DataFrame) -> DataFrame:
+    """A tally that also has each answer's ``failures``: a bit for each of the ``REASONS``.
+
+    These are the reasons that an audit against every attendance line would give. Beyond those of
+    the deciding lines, that can only be lateness by an earlier sign-out.
+    """
+    strictest = F.col("cutoff") - duration(F.col("signed_out") - F.col("first_out"))
+    failed = {reason: F.array_contains("reasons", reason) for reason in REASONS}
+    failed[LATE] |= F.col("submitted_at") > strictest
+    bits = sum(F.when(failed[reason], 1 << n).otherwise(0) for n, reason in enumerate(REASONS))
+    return tally_answers(list_reasons(checked), F.bit_or(bits).alias("failures"))
+
+
+def tallied_findings(tally: DataFrame, sittings: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Each ``reason`` that ``tally_with_reasons`` holds against some sittings in accepted files."""
+    bits = (F.getbit("failures", F.lit(n)) == 1 for n in range(len(REASONS)))
+    reasons = F.array_compact(F.array(*map(F.when, bits, REASONS)))
+    audited = sittings.join(rejected, FILE, "left_anti")
+    failing = tally.where(F.col("failures") != 0).join(audited, SITTING, "left_semi")
+    return failing.select(*SITTING, F.explode(reasons).alias("reason"))
+
+
 def reason_lists(findings: DataFrame) -> DataFrame:
     """Each person's distinct ``reasons`` as one text, ordered by first file and then by rule."""
     reason = F.col("reason")

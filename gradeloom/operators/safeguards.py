@@ -5,41 +5,18 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.clock import time_of_day_text
 from gradeloom.functions.columns import not_true
-from gradeloom.functions.numbers import higher_grade, same_grade
+from gradeloom.functions.numbers import higher_grade
 from gradeloom.functions.text import slot_name
 from gradeloom.operators.attempts import parse_file_names
 from gradeloom.operators.joins import look_up
 from gradeloom.operators.keys import FILE, LOGIN, PERSON, PROBLEM, SITTING, SLOT
-from gradeloom.operators.scoring import gravest_fault, tally_answers
+from gradeloom.operators.scoring import gravest_fault
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.workspace import materialize
 
 _HOUR = 3600
 
 
-def compare_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The people whose best total differs between two gradings, with the ``effect``."""
-    before, after = F.col("old_total"), F.col("new_total")
-    effect = (
-        F.when(before.isNull(), "added")
-        .when(after.isNull(), "erased")
-        .when(after > before, "raised")
-        .otherwise("lowered")
-    )
-    return (
-        old.select(*PERSON, F.col("best_total").alias("old_total"))
-        .join(new.select(*PERSON, F.col("best_total").alias("new_total")), PERSON, "full")
-        .where(not_true(same_grade(before, after)))
-        .withColumn("effect", effect)
-    )
-
-
-def tally_from_slot_start(checked: DataFrame) -> DataFrame:
-    """The tally in which an attempt submitted before its slot began does not count."""
-    in_slot = F.col("submitted_at") >= F.col("slot_start")
-    return tally_answers(checked.withColumn("valid", F.col("valid") & in_slot))
-
-
 def problems_outside_divisor(tally: DataFrame) -> DataFrame:
     """The problems of graded files that were attempted, but never so that it counted.
 
@@ -88,32 +65,47 @@ def sign_outs_outside_slots(
 
 
 def uncovered_sittings(
-    files: DataFrame, lines: DataFrame, slots: DataFrame, roster: DataFrame
+    tally: DataFrame, totals: DataFrame, lines: DataFrame, slots: DataFrame, roster: DataFrame
 ) -> DataFrame:
     """The slots and versions that ``students`` marked present should have sat, with no usable file.
 
-    ``files`` comes from ``inspect_files``, and ``slots`` from ``login_slots``.
+    The ``finding`` is ``missing`` or ``rejected``, and ``without_total`` counts those students who
+    have none of the ``totals`` from another file either. No file can be named after a slot whose
+    day is no number. Such a slot is ``unresolved``, and is listed only if somebody lacks a total.
+    ``slots`` comes from ``login_slots``.
     """
     sitting = [*SLOT, "version"]
     present = (
         lines.where(F.col("present") & F.isnotnull("student_num"))
         .select(*PERSON, F.col("assigned_version").alias("version"))
         .distinct()
+        .join(totals, PERSON, "left")
     )
     delivered = (
-        parse_file_names(files)
+        parse_file_names(tally.groupBy(FILE).agg(gravest_fault()))
         .withColumn("slot", slot_name(F.col("day"), F.col("hour")))
         .groupBy(sitting)
-        .agg(F.count("reason").alias("rejected_files"), F.max(F.isnull("reason")).alias("usable"))
+        .agg(F.count("fault").alias("rejected_files"), F.max(F.isnull("fault")).alias("usable"))
+    )
+    is_resolved = F.col("slot").rlike(r"\A[0-9]")
+    finding = (
+        F.when(~is_resolved, "unresolved")
+        .when(F.col("rejected_files") > 0, "rejected")
+        .otherwise("missing")
     )
+    ungraded = F.when(F.isnull("best_total"), F.col("email"))
     return (
         roster.join(slots, LOGIN)
         .join(present, PERSON)
         .groupBy(sitting)
-        .agg(F.count_distinct("email").alias("students"))
+        .agg(
+            F.count_distinct("email").alias("students"),
+            F.count_distinct(ungraded).alias("without_total"),
+        )
         .join(delivered, sitting, "left")
-        .where(not_true(F.col("usable")))
-        .select(*sitting, "students", F.zeroifnull("rejected_files").alias("rejected_files"))
+        .where(not_true(F.col("usable")) & (is_resolved | (F.col("without_total") > 0)))
+        .fillna(0, ["rejected_files"])
+        .select(*sitting, finding.alias("finding"), "students", "without_total", "rejected_files")
     )
 
 

@@ -59,10 +59,20 @@ def certain_corrections(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def correct_emails(attempts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The attempts under the emails that their submitters meant."""
-    corrected = attempts.join(corrections, PERSON, "left")
-    return corrected.withColumn("email", F.coalesce("meant", "email")).drop("meant")
+def with_corrected_copies(attempts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The attempts, and those with a correction once more under the email that was meant.
+
+    ``as_typed`` and ``as_meant`` say in which version of the log a row stands.
+    """
+    meant, is_copy = F.col("meant"), F.col("is_copy")
+    versions = F.when(meant.isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    return (
+        attempts.join(corrections, PERSON, "left")
+        .withColumn("is_copy", F.explode(versions))
+        .withColumn("email", F.when(is_copy, meant).otherwise(F.col("email")))
+        .withColumns({"as_typed": ~is_copy, "as_meant": is_copy | meant.isNull()})
+        .drop("meant", "is_copy")
+    )
 
 
 def _cut(emails: DataFrame, parts: int, slack: int = 0) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections.abc import Collection, Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.clock import duration
-from gradeloom.functions.columns import nth
-from gradeloom.functions.numbers import as_fraction, higher_grade
+from gradeloom.functions.columns import not_true, nth
+from gradeloom.functions.numbers import as_fraction, higher_grade, read_percent, same_grade
+from gradeloom.operators.attempts import Fault
 from gradeloom.operators.attendance import count_verdicts
 from gradeloom.operators.keys import ANSWER, COURSE, FILE, PERSON, PROBLEM, SITTING
 from gradeloom.operators.rules import passes
@@ -16,6 +18,63 @@ from gradeloom.operators.scoring import gravest_fault, if_counted
 from gradeloom.workspace import materialize
 
 
+class Grading(NamedTuple):
+    """One way to grade checked attempts: the ``percent`` that counts, if any, and the ``fault``."""
+
+    percent: Column
+    fault: Column
+
+
+def grading_of(counts: Column | None = None, is_part: Column | None = None) -> Grading:
+    """The usual grading, of just the attempts that are ``is_part`` of it and with a further rule."""
+    counts, is_part = (F.lit(True) if test is None else test for test in (counts, is_part))
+    valid = F.col("valid") & counts & is_part
+    return Grading(if_counted("percent", valid), F.when(is_part, F.col("fault")))
+
+
+def compare_gradings(checked: DataFrame, old: Grading, new: Grading) -> DataFrame:
+    """The people whose best total differs between two gradings, with the ``effect``."""
+    names = ("old", "new")
+    graded = checked.select(*ANSWER, *old, *new).toDF(
+        *ANSWER, "old", "old_fault", "new", "new_fault"
+    )
+    best = [F.max(name).alias(name) for name in names]
+    best += [F.min(f"{name}_fault").alias(f"{name}_fault") for name in names]
+    tally = materialize(graded.groupBy(ANSWER).agg(*best))
+    problems = {
+        f"problems_with_{name}": F.when(F.count(f"{name}_fault") == 0, F.count(name))
+        for name in names
+    }
+    files = materialize(tally.groupBy(PROBLEM).agg(*best).groupBy(FILE).agg(*_named(problems)))
+    before, after = F.get("best_totals", 0), F.get("best_totals", 1)
+    effect = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "erased")
+        .when(after > before, "raised")
+        .otherwise("lowered")
+    )
+    return (
+        _best_totals(tally, files, names)
+        .where(F.coalesce(before, after).isNotNull() & not_true(same_grade(before, after)))
+        .select(*PERSON, before.alias("old_total"), after.alias("new_total"), effect.alias("effect"))
+    )
+
+
+def compare_readings(checked: DataFrame, old: str, new: str) -> DataFrame:
+    """``compare_gradings`` for two readings of the score texts; see ``read_percent``."""
+    fault = F.col("fault")
+    later_fault = F.when(F.isnull("submitted_at"), Fault.BAD_TIME)
+    later_fault = later_fault.when(F.col("bad_time_out"), Fault.BAD_TIME_OUT)
+    other_fault = F.when(fault == Fault.BAD_SCORE, later_fault).otherwise(fault)
+
+    def grading(reading: str) -> Grading:
+        bad_score = F.when(F.isnull(reading), Fault.BAD_SCORE)
+        return Grading(if_counted(reading), F.least(other_fault, bad_score))
+
+    percents = {reading: read_percent(F.col("score_raw"), reading) for reading in (old, new)}
+    return compare_gradings(checked.withColumns(percents), grading(old), grading(new))
+
+
 def compare_rule_modes(checked: DataFrame) -> DataFrame:
     """Each course's results with the attendance and version rules enforced or only logged.
 

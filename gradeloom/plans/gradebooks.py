@@ -54,7 +54,7 @@ def upsert_gradebook(
     The latest run for a column wins, and its blanks erase. Running again changes nothing.
     """
     tables = CourseTables(spark, data_dir)
-    stored = StoredGradebook(spark, f"{output_folder(spark, out_dir)}/gradebook")
+    stored = StoredGradebook(tables.spark, f"{output_folder(spark, out_dir)}/gradebook")
     batch, _ = run_together(
         spark, lambda: ImportBatch(tables, policy), lambda: stored.start_from(tables)
     )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.clock import wall_clock
 from gradeloom.operators import scoring
+from gradeloom.operators.joins import without_match
 from gradeloom.operators.keys import FILE, PERSON
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.policy import DEFAULT_POLICY, Policy
-from gradeloom.sinks.stored_table import KeyedTable, StoredTable
+from gradeloom.sinks.stored_table import KeyedTable
 from gradeloom.sources.tables import CourseTables
 from gradeloom.workspace import materialize, output_folder, run_together
 
@@ -28,21 +29,29 @@ class GradingLedger:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.totals = KeyedTable(spark, f"{out_dir}/sitting_totals", key=FILE)
-        self.finished = StoredTable(spark, f"{out_dir}/finished_files")
-
-    def grade_new_files(self, tables: CourseTables, policy: Policy = DEFAULT_POLICY) -> None:
-        """As the next run, score or reject the files that the record does not hold."""
-        runs_so_far = self.finished.last_commit() or 0
-        if runs_so_far:
-            unfinished = tables.quiz_attempts.join(self.finished.read(), FILE, "left_anti")
-            tables = tables.replace(quiz_attempts=unfinished)
+        self.finished = KeyedTable(spark, f"{out_dir}/finished_files", key=FILE)
+
+    def grade_new_files(
+        self, tables: CourseTables, policy: Policy = DEFAULT_POLICY, take_corrections: bool = False
+    ) -> None:
+        """As the next run, score or reject the files that the record does not hold.
+
+        With ``take_corrections``, a file that has arrived again since it was finished counts as new.
+        """
+        run_no = (self.finished.last_commit() or 0) + 1
+        attempts = tables.quiz_attempts
+        arrivals = attempts.groupBy(FILE).agg(F.max("received_at").alias("received_at"))
+        if run_no > 1:
+            same = [*FILE, "received_at"] if take_corrections else FILE
+            arrivals = materialize(without_match(arrivals, self.finished.read(), same))
+            tables = tables.replace(quiz_attempts=attempts.join(arrivals, FILE, "left_semi"))
         run = QuizRun(tables, policy)
         files = run.tally.groupBy(FILE).agg(
-            F.lit(runs_so_far + 1).alias("run_no"),
+            F.lit(run_no).alias("run_no"),
             F.when(F.count("fault") > 0, "rejected").otherwise("scored").alias("status"),
         )
         self.totals.upsert(run.sittings, clearing=files)
-        self.finished.append(files, commit_no=runs_so_far + 1)
+        self.finished.upsert(files.join(arrivals, FILE), commit_no=run_no)
 
     def sitting_totals(self) -> DataFrame:
         """The stored totals, each beside its student's best over all files finished so far."""
@@ -52,7 +61,8 @@ class GradingLedger:
         """Each finished file with its run, its status and what is stored for it."""
         by_file = self.totals.read().groupBy(FILE)
         stored = by_file.agg(F.count("*").alias("sittings"), F.avg("total").alias("mean_total"))
-        return self.finished.read().join(stored, FILE, "left").fillna(0, ["sittings"])
+        finished = self.finished.read().drop("received_at")
+        return finished.join(stored, FILE, "left").fillna(0, ["sittings"])
 
 
 def resume_quiz_grading(
@@ -61,20 +71,22 @@ def resume_quiz_grading(
     *,
     out_dir: str | None = None,
     first_run_before: datetime | None = FIRST_RUN_CUTOFF,
+    take_corrections: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Score the quiz files that earlier runs have not finished, and list which run handled each.
 
     On a new ``out_dir``, a first run takes the files that arrived before ``first_run_before``. The
     next one knows only what that run stored. The tables are ``sitting_totals`` and
-    ``finished_files``.
+    ``finished_files``. With ``take_corrections``, a finished file whose rows have been replaced by
+    a later upload is scored again.
     """
     tables = CourseTables(spark, data_dir)
-    ledger = GradingLedger(spark, output_folder(spark, out_dir))
+    ledger = GradingLedger(tables.spark, output_folder(spark, out_dir))
     if first_run_before and not ledger.finished.exists():
         early, _ = _split_by_arrival(tables, first_run_before)
         ledger.grade_new_files(early, policy)
-    ledger.grade_new_files(tables, policy)
+    ledger.grade_new_files(tables, policy, take_corrections)
     return ledger.summary()
 
 
@@ -92,7 +104,7 @@ def regrade_late_files(
     falls, so merging the same files again changes nothing.
     """
     early, late = _split_by_arrival(CourseTables(spark, data_dir), late_from)
-    published = KeyedTable(spark, f"{output_folder(spark, out_dir)}/best_totals", key=PERSON)
+    published = KeyedTable(late.spark, f"{output_folder(spark, out_dir)}/best_totals", key=PERSON)
 
     def publish() -> None:
         if not published.exists():

@@ -7,14 +7,15 @@ Each job reads the table ``course_files``, or, if ``folders`` is given, the same
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeloom.operators.joins import with_match, without_match
+from gradeloom.operators.joins import without_match
 from gradeloom.operators.keys import COURSE, FILE
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sinks.stored_table import KeyedTable
-from gradeloom.sources.folders import read_course_folders
+from gradeloom.sources.folders import UploadedFiles, files_in_folders, files_in_table
 from gradeloom.sources.tables import CourseTables
-from gradeloom.sources.uploads import Uploads, decode_files, decode_returned_sheets
+from gradeloom.sources.uploads import FORM_FOLDER, Uploads, decode_files, decode_returned_sheets
 from gradeloom.workspace import materialize, output_folder
 
 
@@ -112,34 +113,69 @@ def read_attendance_workbooks(
     return uploads.attendance()
 
 
-def course_files(spark: SparkSession, data_dir: str, folders: str | None) -> DataFrame:
+def read_attendance_sheet_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folders: str | None = None,
+    attendance_sheets: str | None = None,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Stack the attendance forms that came back as one filled-in CSV per practical, by column name.
+
+    See ``load_forms`` for where they are found. Unusable ones go to ``quarantined_files``.
+    """
+    forms = load_forms(CourseTables(spark, data_dir), folders, attendance_sheets, policy)
+    quarantine(forms, output_folder(spark, out_dir))
+    return forms.attendance()
+
+
+def course_files(spark: SparkSession, data_dir: str, folders: str | None) -> UploadedFiles:
     """The uploaded files: from ``folders`` if given, else from the table in ``data_dir``."""
     if folders:
-        return read_course_folders(spark, folders)
-    return CourseTables(spark, data_dir).course_files
+        return files_in_folders(spark, folders)
+    return files_in_table(CourseTables(spark, data_dir).course_files)
 
 
 def load_uploads(
-    files: DataFrame, kinds: Collection[str], policy: Policy = DEFAULT_POLICY
+    files: UploadedFiles, kinds: Collection[str], policy: Policy = DEFAULT_POLICY
 ) -> Uploads:
     """Decode the files of the given kinds once, for a job that reads them several times."""
-    return Uploads(materialize(decode_files(files, kinds, policy)), policy)
+    return Uploads(materialize(decode_files(files, kinds, policy), ["kind"]), policy)
+
+
+def load_forms(
+    tables: CourseTables,
+    folders: str | None = None,
+    attendance_sheets: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> Uploads:
+    """Decode the attendance forms that came back, from the first of three places that is given.
+
+    These are ``<attendance_sheets>/<course_id>/<sheet>.csv``, which is how blank forms are written,
+    ``<folders>/<course_id>/attendance/<sheet>.csv``, and the table ``attendance_files``.
+    """
+    root, subfolder = attendance_sheets or folders, "" if attendance_sheets else FORM_FOLDER
+    files = files_in_folders(tables.spark, root) if root else files_in_table(tables.attendance_files)
+    return Uploads(materialize(decode_returned_sheets(files, subfolder, policy)), policy)
 
 
 def with_returned_sheets(
     tables: CourseTables, folder: str, out_dir: str, policy: Policy = DEFAULT_POLICY
-) -> CourseTables:
+) -> tuple[CourseTables, DataFrame]:
     """The records with the attendance of the forms ``<folder>/<course_id>/<practical>.csv``.
 
     Everybody on a form that cannot be read would count as absent. So such forms are quarantined and
-    their courses left out, like those that have returned none.
+    their courses left out, like those that have returned none. These courses are returned as well,
+    as ``Uploads.lacking`` lists them.
     """
-    files = read_course_folders(tables.spark, folder)
-    forms = Uploads(materialize(decode_returned_sheets(files, policy)), policy)
+    forms = load_forms(tables, attendance_sheets=folder, policy=policy)
     quarantine(forms, out_dir)
-    returned = with_match(tables.courses, forms.statuses(), COURSE)
-    readable = without_match(returned, forms.failures(), COURSE)
-    return tables.replace(attendance=forms.attendance(), courses=readable)
+    failing = forms.failures().groupBy(*COURSE, "kind").agg(F.max("reason").alias("reason"))
+    skipped = materialize(forms.lacking(tables.courses, ["attendance"]).union(failing).distinct())
+    courses = without_match(tables.courses, skipped, COURSE)
+    return tables.replace(attendance=forms.attendance(), courses=courses), skipped
 
 
 def quarantine(uploads: Uploads, out_dir: str) -> None:

@@ -1,15 +1,16 @@
 """Checks to run before quiz grades are released."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeloom.operators import gradebook, rosters, safeguards, typos
+from gradeloom.operators import gradebook, rosters, safeguards, typos, what_if
 from gradeloom.operators.attendance import parse_lines
+from gradeloom.operators.joins import with_match
+from gradeloom.operators.keys import COURSE
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sources.tables import CourseTables
-from gradeloom.workspace import materialize, run_together
+from gradeloom.workspace import materialize
 
 
 def grade_changes(
@@ -25,13 +26,13 @@ def missing_quiz_files(
 ) -> DataFrame:
     """Find the slots and versions that students were present for but that have no usable file.
 
-    A forgotten or rejected export would otherwise blank the grades of that whole group.
+    A forgotten or rejected export would otherwise blank the grades of that whole group. A slot whose
+    day the timetable gives by name matches no file, and is listed only if a student has no total.
     """
     tables = CourseTables(spark, data_dir)
     run = QuizRun(tables, policy)
-    files = run.inspect_files()
     slots = rosters.login_slots(tables.gradebook, tables.timetable, policy)
-    return safeguards.uncovered_sittings(files, run.lines, slots, tables.roster)
+    return safeguards.uncovered_sittings(run.tally, run.best_totals, run.lines, slots, tables.roster)
 
 
 def uncounted_problems(
@@ -73,17 +74,15 @@ def email_correction_impact(
     """Show whose quiz totals would change if clearly mistyped emails were corrected.
 
     An unknown email is corrected if exactly one roster email is nearest, at most one edit away.
+    Only the courses with a correction are graded, both ways in one pass.
     """
     tables = CourseTables(spark, data_dir)
-
-    def grade_corrected() -> DataFrame:
-        suggestions = typos.suggest_emails(tables.quiz_attempts, tables.roster)
-        corrections = materialize(typos.certain_corrections(suggestions))
-        attempts = typos.correct_emails(tables.quiz_attempts, corrections)
-        return QuizRun(tables.replace(quiz_attempts=attempts), policy).best_totals
-
-    gradings = run_together(spark, lambda: QuizRun(tables, policy).best_totals, grade_corrected)
-    return safeguards.compare_totals(*gradings)
+    suggestions = typos.suggest_emails(tables.quiz_attempts, tables.roster)
+    corrections = materialize(typos.certain_corrections(suggestions))
+    concerned = with_match(tables.quiz_attempts, corrections, COURSE)
+    tables = tables.replace(quiz_attempts=typos.with_corrected_copies(concerned, corrections))
+    gradings = (what_if.grading_of(is_part=F.col(name)) for name in ("as_typed", "as_meant"))
+    return what_if.compare_gradings(QuizRun(tables, policy).check(), *gradings)
 
 
 def early_attempt_impact(
@@ -93,13 +92,9 @@ def early_attempt_impact(
 
     The deadline rule sets no earliest time, so a quiz that was opened too soon goes unnoticed.
     """
-    tables = CourseTables(spark, data_dir)
-    gradings = run_together(
-        spark,
-        lambda: QuizRun(tables, policy).best_totals,
-        lambda: QuizRun(tables, policy, safeguards.tally_from_slot_start).best_totals,
-    )
-    return safeguards.compare_totals(*gradings)
+    checked = QuizRun(CourseTables(spark, data_dir), policy).check()
+    strict = what_if.grading_of(counts=F.col("submitted_at") >= F.col("slot_start"))
+    return what_if.compare_gradings(checked, what_if.grading_of(), strict)
 
 
 def percent_regrade_impact(
@@ -109,10 +104,5 @@ def percent_regrade_impact(
 
     Run it before regrading a quiz that was published with the digits-only reading.
     """
-    tables = CourseTables(spark, data_dir)
-    gradings = run_together(
-        spark,
-        lambda: QuizRun(tables, replace(policy, percent_reading="digits")).best_totals,
-        lambda: QuizRun(tables, replace(policy, percent_reading="decimal")).best_totals,
-    )
-    return safeguards.compare_totals(*gradings)
+    checked = QuizRun(CourseTables(spark, data_dir), policy).check()
+    return what_if.compare_readings(checked, old="digits", new="decimal")

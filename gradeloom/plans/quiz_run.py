@@ -108,12 +108,17 @@ class QuizRun:
         return questions.score_matrix(self.question_scores, self.tables.roster, self.policy)
 
     @cached_property
-    def targets(self) -> DataFrame:
-        """The courses whose quiz has a gradebook column with points, and their rule settings."""
+    def quizzes(self) -> DataFrame:
+        """Every course with its rule settings and the outcome of the search for its quiz column."""
         tables = self.tables
         requests = tables.courses.withColumnRenamed("quiz_assignment_id", "wanted")
         resolved = gradebook.resolve_columns(requests, tables.gradebook_columns, tables.gradebook)
-        return materialize(rules.fill_settings(resolved.where(resolved.status == "ok")))
+        return materialize(rules.fill_settings(resolved))
+
+    @property
+    def targets(self) -> DataFrame:
+        """The ``quizzes`` that have a gradebook column with points."""
+        return self.quizzes.where("status = 'ok'")
 
     @cached_property
     def grades(self) -> DataFrame:
@@ -135,7 +140,7 @@ class QuizRun:
         people = self.ungraded_sittings
         return rules.audit_failures(self.verdicts(self.rejected, people))
 
-    def explain_ungraded(self, audit: DataFrame) -> DataFrame:
-        """Everybody without a grade and why, given the rows of ``audit_of_ungraded``."""
+    def explain_ungraded(self, findings: DataFrame) -> DataFrame:
+        """Everybody without a grade and why, given the ``reason`` of each sitting's failures."""
         silent = reconcile.non_submitters(self.grades, self.tally)
-        return reconcile.explain_ungraded(self.ungraded_sittings, silent, audit, self.rejected)
+        return reconcile.explain_ungraded(self.ungraded_sittings, silent, findings, self.rejected)

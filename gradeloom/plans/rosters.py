@@ -1,9 +1,12 @@
 """Preparing a quiz: who is invited to which slot, and the forms that record attendance."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradeloom.operators import rosters
-from gradeloom.operators.keys import STUDENT_ROW
+from gradeloom.operators import attendance, rosters
+from gradeloom.operators.joins import with_match
+from gradeloom.operators.keys import COURSE, STUDENT_ROW
+from gradeloom.plans.intake import load_forms
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sinks.roster_files import write_attendance_sheets, write_invites
 from gradeloom.sinks.stored_table import store
@@ -81,6 +84,31 @@ def refresh_attendance_sheets(
     return stored.drop("user_id", "student_num", "practical")
 
 
+def reconcile_returned_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folders: str | None = None,
+    attendance_sheets: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Check the attendance forms that came back against those issued, sheet by sheet.
+
+    A missing form, a deleted line or an altered student number costs students their grade. Emails
+    are counted as ``added`` to a sheet, ``removed`` from it, ``lost`` from all the course's forms,
+    or ``renumbered``. See ``load_forms`` for where the forms are found.
+    """
+    tables = CourseTables(spark, data_dir)
+    forms = load_forms(tables, folders, attendance_sheets, policy)
+    issued = (
+        rosters.list_students(tables.gradebook, tables.roster, policy)
+        .withColumns({"sheet": F.col("practical"), "student_num": F.col("student_num").cast("long")})
+        .dropna(subset="sheet")
+    )
+    sheets = attendance.compare_forms(issued, forms.attendance(), forms.forms())
+    return with_match(sheets, tables.gradebook, COURSE)
+
+
 def wrong_slot_sittings(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -107,9 +135,9 @@ def list_class(tables: CourseTables, policy: Policy) -> DataFrame:
 
 def publish_invites(tables: CourseTables, out_dir: str, policy: Policy) -> DataFrame:
     """Write the invite files and return one row per slot."""
-    invites = materialize(rosters.invite_lists(list_class(tables, policy), tables.courses, policy))
-    write_invites(invites, f"{out_dir}/invites")
-    return invites
+    blocks = rosters.invite_blocks(list_class(tables, policy), tables.courses, policy)
+    write_invites(blocks, f"{out_dir}/invites")
+    return rosters.invite_lists(blocks)
 
 
 def publish_forms(tables: CourseTables, out_dir: str, policy: Policy) -> DataFrame:

@@ -24,7 +24,7 @@ class StoredGradebook:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._table = KeyedTable(spark, path, key=COLUMN)
+        self._table = KeyedTable(spark, path, key=COLUMN, bucket_by=COLUMN)
 
     def start_from(self, tables: CourseTables) -> None:
         """Store the grades of the gradebook export, unless the table exists already."""
@@ -36,7 +36,8 @@ class StoredGradebook:
 
     def merge(self, batch: ImportBatch) -> None:
         """Apply each column's latest accepted run, unless a later one has been applied before."""
-        applied = self._table.read().where(F.isnull("row_no")).select(_STAMP)
+        columns = self._table.matching(batch.accepted, COLUMN)
+        applied = columns.where(F.isnull("row_no")).select(_STAMP)
         contenders = batch.accepted.unionByName(applied, allowMissingColumns=True)
         winners = latest_runs(contenders).join(applied, "run_id", "left_anti")
         cells = batch.cells(winners)

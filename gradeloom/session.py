@@ -17,7 +17,7 @@ BATCH_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
-# Streams keep every key they have seen, because no attempt is ever too late. That state belongs on
+# A stream keeps every key it has seen, because no attempt is ever too late. That state belongs on
 # disk, only its changes should be copied to the checkpoint, and counting it costs a read per write.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,9 +53,10 @@ def job_session(spark: SparkSession) -> SparkSession:
     job = spark.newSession()
     inherited = job.conf.getAll
     wanted = BATCH_SETTINGS | STREAM_SETTINGS | _SESSION_SETTINGS | spark.conf.getAll
-    for key, value in wanted.items():
-        if inherited.get(key) != value:
-            job.conf.set(key, value)
+    # The SQL settings go first, as one of them says whether a session may have others.
+    for key in sorted(wanted, key=lambda name: not name.startswith("spark.sql.")):
+        if inherited.get(key) != wanted[key]:
+            job.conf.set(key, wanted[key])
     return job
 
 
@@ -72,13 +73,6 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.unset(key)
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply those of ``settings`` that the session's owner has not chosen a value for."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.functions.text import csv_line, safe_file_name
+from gradeloom.functions.text import csv_line, file_path
 from gradeloom.operators.keys import PRACTICAL
 from gradeloom.operators.ordering import join_blocks, row_block
+from gradeloom.operators.rosters import EMAIL_SEPARATOR
 from gradeloom.policy import DEFAULT_POLICY, Policy
 from gradeloom.sinks.text_files import write_text_files
 from gradeloom.sources.layouts import layouts
 
-# How an invite file shows one slot, given its banner and its emails.
-SLOT_TEXT = "\n\n------------------------\n%s\n\n------------------------\n%s\n\n"
+# What an invite file shows before the emails of a slot, given its banner, and after them.
+SLOT_OPENING = "\n\n------------------------\n%s\n\n------------------------\n"
+SLOT_CLOSING = "\n\n"
 
 # The columns of a blank form, and the attendance columns that they come back as.
 _FORM_COLUMNS = {
@@ -26,11 +28,14 @@ _FORM_COLUMNS = {
 
 
 def write_invites(invites: DataFrame, root: str) -> None:
-    """Write ``<root>/<course_id>/invites.txt``: each slot's banner and emails, in slot order."""
+    """Write ``<root>/<course_id>/invites.txt`` from ``invite_blocks``, in slot order."""
+    opening = F.format_string(SLOT_OPENING, "banner")
+    before = F.when(F.col("block") == 0, opening).when(F.col("pieces") > 0, EMAIL_SEPARATOR)
+    after = F.when(F.col("is_last"), SLOT_CLOSING)
     blocks = invites.select(
         F.format_string("%d/invites.txt", "course_id").alias("file"),
-        F.col("slot_no").alias("block"),
-        F.format_string(SLOT_TEXT, "banner", "emails").alias("text"),
+        F.array("slot_no", "block").alias("block"),
+        F.concat_ws("", before, "text", after).alias("text"),
     )
     write_text_files(blocks, root)
 
@@ -40,7 +45,7 @@ def write_attendance_sheets(forms: DataFrame, root: str, policy: Policy = DEFAUL
     headers = layouts(policy)["attendance"].headers
     header = csv_line(*(F.lit(headers[column]) for column in _FORM_COLUMNS.values()))
     line = csv_line(*map(F.col, _FORM_COLUMNS))
-    file = F.format_string("%d/%s.csv", "course_id", safe_file_name(F.col("practical")))
+    file = F.concat_ws("/", "course_id", file_path(F.col("practical"), ".csv"))
     text = F.concat_ws("", F.when(F.col("block") == 0, header), "text")
     blocks = join_blocks(forms, PRACTICAL, ["line_no"], row_block("line_no"), line)
     write_text_files(blocks.select(file.alias("file"), "block", text.alias("text")), root)

@@ -1,9 +1,10 @@
 """Parquet tables that change by whole commits, so that a stopped job leaves nothing half done.
 
 A table is a folder of numbered Parquet folders, for one writer at a time. One of them counts once
-Spark has put its ``_SUCCESS`` marker there. A *full* commit stands for the whole table, and a
-*delta* adds to it. Nothing is overwritten or deleted, so readers are never disturbed; folders
-before the newest full commit are no longer read and may be cleaned away.
+Spark has put its ``_SUCCESS`` marker there. A *full* commit stands for the whole table, and another
+for the changes *since* the number that it names. Now and then a commit takes in the recent ones, so
+that few are live and a row is rewritten only a logarithmic number of times. Nothing is overwritten
+or deleted, so readers are never disturbed; folders that a newer one covers may be cleaned away.
 
 Writing under a ``commit_no`` that the table has reached does nothing. A stream passes its batch id,
 which makes a replayed batch harmless.
@@ -14,32 +15,50 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gradeloom import filesystem
 from gradeloom.functions.columns import not_true
-from gradeloom.operators.joins import look_up, without_match
+from gradeloom.operators.joins import look_up, with_match, without_match
+from gradeloom.sizing import input_bytes, shuffle_width
 
-# A keyed table is rewritten in one piece once reading it would take this many commits.
-MAX_LIVE_COMMITS = 24
+# So many commits of a like span are merged into one.
+COMMITS_PER_MERGE = 8
 
-_COMMIT_FOLDER = re.compile(r"(\d+)-(full|delta)-[0-9a-f]+")
+# A commit is partitioned into a bucket for this much of its input, up to a power of two.
+BYTES_PER_BUCKET = 32 * 2**20
+_MOST_BUCKETS = 2**14
+
+_COMMIT_FOLDER = re.compile(r"(\d+)-(full|delta|since(\d+))-(?:(\d+)buckets-)?[0-9a-f]+")
+_NO_BUCKET = "bucket=none"
 
 
 class _Commit(NamedTuple):
     number: int
+    since: int
+    is_full: bool
+    buckets: int
     folder: str
 
 
 class _CommitFolders:
-    """The folders of one table, and how they are numbered, written and read."""
+    """The folders of one table, and how they are numbered, written and read.
+
+    Args:
+        bucket_by: Columns by whose hash large commits are partitioned, so that ``matching`` reads
+            only the buckets that it needs.
+        schema: The columns to show while nothing has been stored. Without them that is an error.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, bucket_by: Sequence[str] = (), schema: str = ""
+    ):
         self.spark = spark
         self.path = path
-        self._written_schema: StructType | None = None
+        self.bucket_by = list(bucket_by)
+        self._declared_schema = schema
+        self._written_schema = None
 
     def last_commit(self) -> int | None:
         """The number of the newest commit; ``None`` if nothing has been stored."""
@@ -49,6 +68,21 @@ class _CommitFolders:
         """Whether anything has been stored."""
         return self.last_commit() is not None
 
+    def read(self) -> DataFrame:
+        """The table as of its newest commit."""
+        return self._content(list(self._live_commits()))
+
+    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows whose ``keys``, which must include ``bucket_by``, occur in ``wanted``."""
+        commits, buckets = list(self._live_commits()), None
+        if (finest := max((commit.buckets for commit in commits), default=1)) > 1:
+            buckets = [row[0] for row in wanted.select(self._bucket(finest)).distinct().collect()]
+        rows = self._content(commits, buckets)
+        return with_match(rows, wanted, keys).select(rows.columns)
+
+    def _content(self, commits: Sequence[_Commit], buckets: list[int] | None = None) -> DataFrame:
+        return self._read(commits, buckets)
+
     def _has_reached(self, commit_no: int | None) -> bool:
         return commit_no is not None and commit_no < self._next_number()
 
@@ -58,26 +92,62 @@ class _CommitFolders:
 
     def _live_commits(self) -> Iterator[_Commit]:
         """The finished commits that make up the table, newest first."""
-        context = self.spark.sparkContext
+        context, covered = self.spark.sparkContext, None
         for name in reversed(filesystem.list_names(context, self.path)):
-            folder = f"{self.path}/{name}"
-            parts = _COMMIT_FOLDER.fullmatch(name)
-            if parts and filesystem.is_file(context, f"{folder}/_SUCCESS"):
-                yield _Commit(int(parts[1]), folder)
-                if parts[2] == "full":
-                    return
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> _Commit:
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._written_schema = rows.schema
-        return _Commit(number, folder)
-
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+            folder, parts = f"{self.path}/{name}", _COMMIT_FOLDER.fullmatch(name)
+            if not parts or (covered is not None and int(parts[1]) >= covered):
+                continue
+            if filesystem.is_file(context, f"{folder}/_SUCCESS"):
+                is_full = parts[2] == "full"
+                covered = 0 if is_full else int(parts[3] or parts[1])
+                yield _Commit(int(parts[1]), covered, is_full, int(parts[4] or 1), folder)
+
+    def _due_for_merging(self) -> list[_Commit]:
+        """The newest commits that the next one should take in, as a counter carries its digits."""
+        commits, taken, span = list(self._live_commits()), 0, 1
+        while len(row := commits[taken : taken + COMMITS_PER_MERGE - 1]) == COMMITS_PER_MERGE - 1:
+            span *= COMMITS_PER_MERGE
+            if any(commit.number - commit.since + 1 >= span for commit in row):
+                break
+            taken += len(row)
+        return commits[:taken]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), buckets).alias("bucket")
+
+    def _write(self, rows: DataFrame, number: int, since: int | None) -> _Commit:
+        """Store the changes from commit ``since`` on, or the whole table if that is ``None``."""
+        wanted = input_bytes(rows) // BYTES_PER_BUCKET if self.bucket_by else 0
+        wanted = min(wanted, shuffle_width(self.spark), _MOST_BUCKETS)
+        buckets = 2 ** max(wanted.bit_length() - 1, 0)
+        kind = "full" if since is None else "delta" if since == number else f"since{since}"
+        layout = f"{buckets}buckets-" if buckets > 1 else ""
+        folder = f"{self.path}/{number:010d}-{kind}-{layout}{uuid4().hex}"
+        writer, self._written_schema = rows.write, rows.schema
+        if buckets > 1:
+            # Readers learn the columns from this, even if they need no bucket that has rows.
+            rows.limit(0).write.parquet(f"{folder}/{_NO_BUCKET}")
+            dealt = rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket")
+            writer = dealt.write.mode("append").partitionBy("bucket")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return _Commit(number, since or 0, since is None, buckets, folder)
+
+    def _read(self, commits: Sequence[_Commit], buckets: list[int] | None = None) -> DataFrame:
+        if not commits and not self._declared_schema:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        folders = [commit.folder for commit in commits]
-        return self.spark.read.load(folders, "parquet", self._written_schema)
+        if not commits:
+            return self.spark.createDataFrame([], self._declared_schema).limit(0)
+        folders = [folder for commit in commits for folder in self._folders(commit, buckets)]
+        return self.spark.read.load(
+            folders, "parquet", self._written_schema, recursiveFileLookup=True
+        )
+
+    def _folders(self, commit: _Commit, buckets: list[int] | None) -> list[str]:
+        if buckets is None or commit.buckets == 1:
+            return [commit.folder]
+        wanted = {_NO_BUCKET, *(f"bucket={bucket % commit.buckets}" for bucket in buckets)}
+        names = filesystem.list_names(self.spark.sparkContext, commit.folder)
+        return [f"{commit.folder}/{name}" for name in names if name in wanted]
 
 
 class StoredTable(_CommitFolders):
@@ -85,27 +155,26 @@ class StoredTable(_CommitFolders):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._read([self._write(rows, "full", self._next_number())])
+        return self._read([self._write(rows, self._next_number(), since=None)])
 
     def append(self, rows: DataFrame, commit_no: int) -> None:
         """Add ``rows`` to the table."""
-        if not self._has_reached(commit_no):
-            self._write(rows, "delta", commit_no)
-
-    def read(self) -> DataFrame:
-        """The table as of its newest commit."""
-        return self._read(list(self._live_commits()))
+        if self._has_reached(commit_no):
+            return
+        if merged := self._due_for_merging():
+            rows = rows.unionByName(self._read(merged))
+        self._write(rows, commit_no, since=merged[-1].since if merged else commit_no)
 
 
 class KeyedTable(_CommitFolders):
     """A table in which a commit replaces all rows of the keys that it mentions, and writes no more.
 
     Stored rows carry their ``commit_no``, whose metadata names the key. A key is emptied by a row
-    that is not ``live``.
+    that is not ``live``. ``bucket_by`` must be part of the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **layout):
+        super().__init__(spark, path, **layout)
         self.key = list(key)
 
     def upsert(
@@ -115,26 +184,26 @@ class KeyedTable(_CommitFolders):
         if self._has_reached(commit_no):
             return
         number = self._next_number() if commit_no is None else commit_no
-        earlier_commits = len(list(self._live_commits()))
+        since = number if self.exists() else None
         changes = rows.withColumn("live", F.lit(True))
-        if clearing is not None and earlier_commits:
+        if clearing is not None and since is not None:
             cleared = clearing.select(*self.key, F.lit(False).alias("live"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        if earlier_commits >= MAX_LIVE_COMMITS:
-            unchanged = without_match(self._current(), changes, self.key)
-            changes = changes.unionByName(unchanged).where("live")
-        kind = "delta" if 0 < earlier_commits < MAX_LIVE_COMMITS else "full"
+        if merged := self._due_for_merging():
+            changes = changes.unionByName(without_match(self._newest(merged), changes, self.key))
+            since = None if merged[-1].is_full else merged[-1].since
         stamp = F.lit(number).cast("bigint").alias("commit_no", metadata={"key": self.key})
-        self._write(changes.select("*", stamp), kind, number)
+        kept = changes.where("live") if since is None else changes
+        self._write(kept.select(*rows.columns, "live", stamp), number, since)
 
-    def read(self) -> DataFrame:
-        """The table as of its newest commit."""
-        return self._current().where("live").drop("live")
+    def _content(self, commits: Sequence[_Commit], buckets: list[int] | None = None) -> DataFrame:
+        if not commits:
+            return self._read(commits)
+        return self._newest(commits, buckets).where("live").drop("live")
 
-    def _current(self) -> DataFrame:
-        """Each key's rows in the newest commit that mentions it."""
-        commits = list(self._live_commits())
-        rows = self._read(commits)
+    def _newest(self, commits: Sequence[_Commit], buckets: list[int] | None = None) -> DataFrame:
+        """Each key's rows in the newest of the commits that mentions it."""
+        rows = self._read(commits, buckets)
         if len(commits) == 1:
             return rows.drop("commit_no")
         commit_no = F.col("commit_no")

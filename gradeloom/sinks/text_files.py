@@ -1,65 +1,50 @@
-"""Writing many text files, each under a name of its own and with its lines in order.
+"""Writing many text files, each under a name of its own and with its text in order.
 
-The text is put together by Spark in blocks of whole lines, in parallel however large one file is,
-and a task only streams the finished blocks of a file into place.
+The text is put together by Spark in blocks, in parallel however large one file is, and a task only
+streams the finished blocks of a file into place.
 
-Spark's own writers choose the file names and move every folder into place one after the other, so
-tasks write the files directly where Python can reach the file system. Elsewhere Spark's writer is
-used, and each file becomes the only part of a folder ``<root>/written-<time>/file=<its path>``.
+Tasks write the files directly where Python can reach the file system. Elsewhere Spark's writer,
+which chooses its own names, fills a staging folder, and the files are moved from there. Either way
+the same files end up under the same names.
 """
 
-from collections.abc import Callable
-from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
+from itertools import islice
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom import filesystem
-from gradeloom.operators.ordering import earlier_rows
+from gradeloom.operators.ordering import (
+    accumulate,
+    earlier_rows,
+    join_in_order,
+    running_max,
+    running_sum,
+)
 from gradeloom.sinks import direct_files
 from gradeloom.sizing import spread
-from gradeloom.workspace import materialize
+from gradeloom.workspace import materialize, release, run_together
 
-# Escaping can triple the length of a partition's name, which has to stay within 255 bytes.
-_LONGEST_PARTITION_BYTES = 80
+_MOVES_AT_A_TIME = 32
 
 
-class WrittenFiles(NamedTuple):
-    """What is needed to check written files.
-
-    Attributes:
-        receipts: Each block's other columns, with the ``offset`` and ``length`` of its bytes.
-        read_back: Adds to some of the receipts the ``content`` that the files hold at their place.
-    """
-
-    receipts: DataFrame
-    read_back: Callable[[DataFrame], DataFrame]
-
-
-def write_text_files(blocks: DataFrame, root: str) -> WrittenFiles:
+def write_text_files(blocks: DataFrame, root: str, read_back: bool = False) -> DataFrame:
     """Write the ``text`` of all rows with the same ``file``, by ``block``, to ``root/file``.
 
-    Every block ends with a line break. A file appears only when complete, and takes the place of
-    an earlier one, so both a retried task and a rerun are safe.
+    A file ends with a line break. It appears only when complete, and takes the place of an earlier
+    one, so both a retried task and a rerun are safe.
+
+    Returns each block's other columns with the ``offset`` and ``length`` of its bytes. With
+    ``read_back``, for which blocks must be whole lines, it adds the ``content`` found there.
     """
     context = blocks.sparkSession.sparkContext
     if not filesystem.arrow_can_reach(context, root):
-        return _write_partitions(blocks, f"{root}/written-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        return _write_through_spark(blocks, root, read_back)
     uri = filesystem.arrow_uri(context, root)
     receipts = materialize(direct_files.write(_arrange(blocks), uri))
-    return WrittenFiles(receipts, partial(direct_files.read, root=uri))
-
-
-def _write_partitions(blocks: DataFrame, folder: str) -> WrittenFiles:
-    blocks = materialize(blocks.withColumn("length", F.octet_length("text")))
-    without_last_break = F.substring("text", 1, F.length("text") - 1)
-    lines = _arrange(blocks.withColumn("file", _partition_name()))
-    lines.select("file", without_last_break).write.partitionBy("file").text(folder)
-    offset = F.zeroifnull(F.sum("length").over(earlier_rows(["file"], ["block"])))
-    receipts = blocks.drop("text").withColumn("offset", offset)
-    return WrittenFiles(receipts, partial(_read_partitions, folder=folder))
+    return direct_files.read(receipts, uri) if read_back else receipts
 
 
 def _arrange(blocks: DataFrame) -> DataFrame:
@@ -67,25 +52,68 @@ def _arrange(blocks: DataFrame) -> DataFrame:
     return spread(blocks.repartition("file"), "file").sortWithinPartitions("file", "block")
 
 
-def _partition_name() -> Column:
-    start = F.substring("file", 1, _LONGEST_PARTITION_BYTES // 2)
-    fits = F.octet_length("file") <= _LONGEST_PARTITION_BYTES
-    return F.when(fits, F.col("file")).otherwise(F.concat_ws("~", start, F.md5("file")))
+def _write_through_spark(blocks: DataFrame, root: str, read_back: bool) -> DataFrame:
+    spark, staging = blocks.sparkSession, f"{root}/staging-{uuid4().hex}"
+    blocks = materialize(blocks.withColumn("staged", F.sha2("file", 256)))
+    offset = F.zeroifnull(F.sum("length").over(earlier_rows(["file"], ["block"])))
+    measured = blocks.withColumn("length", F.octet_length("text").cast("long")).drop("text")
+    receipts = materialize(measured.withColumn("offset", offset))
+    try:
+        lines = _whole_lines(blocks.select(F.col("staged").alias("file"), "block", "text"))
+        without_last_break = F.substring("text", 1, F.length("text") - 1)
+        _arrange(lines).select("file", without_last_break).write.partitionBy("file").text(staging)
+        if read_back:
+            receipts = materialize(_with_content(receipts, staging))
+        move = partial(filesystem.move_into_place, spark.sparkContext)
+        moves = (
+            partial(move, f"{staging}/file={staged}", f"{root}/{file}")
+            for staged, file in receipts.select("staged", "file").distinct().toLocalIterator()
+        )
+        while some := list(islice(moves, _MOVES_AT_A_TIME)):
+            run_together(spark, *some)
+    finally:
+        filesystem.remove_folder(spark.sparkContext, staging)
+        release(blocks)
+    return receipts.drop("staged")
+
+
+def _whole_lines(blocks: DataFrame) -> DataFrame:
+    """Join the blocks that end within a line to the next, as Spark's writer ends each with one."""
+    ends_line = F.col("text").endswith("\n")
+    if blocks.where(~ends_line).isEmpty():
+        return blocks
+    numbered = accumulate(blocks, ["file"], ["block"], line=running_sum(ends_line.cast("int")))
+    return numbered.groupBy("file", "line").agg(
+        F.min("block").alias("block"), join_in_order(F.col("text"), ["block"]).alias("text")
+    )
 
 
-def _read_partitions(receipts: DataFrame, folder: str) -> DataFrame:
+def _with_content(receipts: DataFrame, staging: str) -> DataFrame:
+    """Read the staged files line by line, and give each receipt the lines from its offset on."""
     if receipts.isEmpty():
         return receipts.withColumn("content", F.lit(b""))
     reader = receipts.sparkSession.read.schema("value STRING, file STRING")
-    whole = F.col("value").cast("binary")
-
-    def with_content(receipt: Column) -> Column:
-        start = receipt["offset"].cast("int") + 1
-        return receipt.withField("content", F.substring(whole, start, receipt["length"]))
-
-    return (
-        receipts.groupBy(_partition_name().alias("file"))
-        .agg(F.collect_list(F.struct(*receipts.columns)).alias("receipts"))
-        .join(reader.text(folder, wholetext=True), "file")
-        .select(F.inline(F.transform("receipts", with_content)))
+    lines = materialize(
+        reader.text(staging, lineSep="\n").select(
+            F.col("file").alias("staged"),
+            F.concat("value", F.lit("\n")).alias("line"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+    )
+    placed = accumulate(
+        lines, ["staged"], ["split", "place"], at=running_sum(F.octet_length("line"))
+    )
+    starts = receipts.select("staged", F.col("offset").alias("at"), F.col("offset").alias("start"))
+    contents = (
+        accumulate(
+            placed.unionByName(starts, allowMissingColumns=True),
+            ["staged"],
+            ["at", F.isnull("start")],
+            offset=running_max(F.col("start")),
+        )
+        .where(F.isnull("start"))
+        .groupBy("staged", "offset")
+        .agg(join_in_order(F.col("line"), ["at"]).cast("binary").alias("content"))
     )
+    return receipts.join(contents, ["staged", "offset"])

@@ -14,6 +14,7 @@ _PROBED_ROWS = 1000
 
 # A shuffle starts with a partition for this much input, up to a number that Spark tracks well.
 INPUT_BYTES_PER_PARTITION = 16 * 2**20
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MOST_PARTITIONS = 100_000
 
@@ -25,18 +26,25 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a large table should have: those configured, and at least one a core."""
-    plain = spark.conf.get("spark.sql.shuffle.partitions")
+    plain = spark.conf.get(_PARTITIONS)
     return max(cores(spark), int(spark.conf.get(_INITIAL_PARTITIONS, plain)))
 
 
-def widen_shuffles_for(table: DataFrame) -> None:
-    """Raise the session's shuffle width, if need be, to keep the partitions of a table small.
+def widen_shuffles(job: SparkSession, stored_bytes: int) -> None:
+    """Raise the shuffle width of a job's session, if need be, to keep partitions small.
 
     Spark merges the partitions of smaller shuffles again when it has measured them.
     """
-    needed = min(input_bytes(table) // INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-    if needed > shuffle_width(table.sparkSession):
-        table.sparkSession.conf.set(_INITIAL_PARTITIONS, str(needed))
+    needed = min(stored_bytes // INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    if needed > shuffle_width(job):
+        # Streams with state go by the plain setting only.
+        for setting in (_INITIAL_PARTITIONS, _PARTITIONS):
+            job.conf.set(setting, str(needed))
+
+
+def widen_shuffles_for(table: DataFrame) -> None:
+    """``widen_shuffles`` for a table that was read in a job's session."""
+    widen_shuffles(table.sparkSession, input_bytes(table))
 
 
 def input_bytes(table: DataFrame) -> int:

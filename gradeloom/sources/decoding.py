@@ -4,6 +4,7 @@ Spark cannot open a workbook, nor parse a CSV file that is held in a column. Thi
 in Python; finding columns, typing values and judging files happens in ``uploads``.
 """
 
+import codecs
 import csv
 import io
 import posixpath
@@ -12,6 +13,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import count, islice
 from typing import IO
 from xml.etree import ElementTree
 
@@ -21,7 +23,11 @@ from pyspark import cloudpickle
 # Tasks get this module's functions with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Rows = list[list[str | None]]
+Rows = Iterator[list[str | None]]
+Sheets = Iterator[tuple[str | None, Rows]]
+
+# A file with more blocks than this is not held in memory, but read once more after it is checked.
+HELD_BLOCKS = 10
 
 # What the standard library raises for a file that is damaged or is not what its name says.
 _DAMAGE = (
@@ -50,7 +56,8 @@ def decode_batches(
     """Turn files into blocks of rows; see ``uploads.decode_files`` for the columns."""
     blocks, held_rows = [], 0
     for batch in batches:
-        for file in batch.to_pylist():
+        for place in range(len(batch)):
+            (file,) = batch.slice(place, 1).to_pylist()
             for block in _file_blocks(file, rows_per_block):
                 blocks.append(block)
                 held_rows += 1 + len(block.get("rows", ()))
@@ -62,38 +69,50 @@ def decode_batches(
 
 
 def _file_blocks(file: dict, rows_per_block: int) -> Iterator[dict]:
-    content = file.pop("content")
+    """No block leaves before the whole file has proved readable, as a damaged one gives no rows."""
+    content, held, blocks, rows, headers = file.pop("content"), [], 0, 0, set()
+
+    def read() -> Iterator[dict]:
+        if file["delimiter"]:
+            return _cut(iter([(None, csv_rows(content, file["delimiter"]))]), rows_per_block)
+        return _cut(workbook_sheets(content, file["all_sheets"]), rows_per_block)
+
     try:
-        if not content:
-            sheets = {}
-        elif file["delimiter"]:
-            sheets = {None: csv_rows(content, file["delimiter"])}
-        else:
-            sheets = workbook_sheets(content, file["all_sheets"])
+        for blocks, block in enumerate(read() if content else (), 1):
+            rows += len(block["rows"])
+            headers.update(filter(None, block["headers"]))
+            held = [*held, block] if blocks <= HELD_BLOCKS else []
     except _DAMAGE:
-        sheets = {}
-    file["leads_file"] = True
-    if not sheets:
-        yield file
+        blocks = 0
+    if not blocks:
+        yield file | {"leads_file": True}
         return
-    tables = {name: (rows[0], rows[1:]) if rows else ([], []) for name, rows in sheets.items()}
-    file["data_rows"] = sum(len(rows) for _, rows in tables.values())
-    file["file_headers"] = sorted({name for names, _ in tables.values() for name in names if name})
-    for sheet, (headers, rows) in tables.items():
-        for start in range(0, len(rows) or 1, rows_per_block):
-            cut = rows[start : start + rows_per_block]
-            yield file | {"sheet": sheet, "headers": headers, "first_row": start, "rows": cut}
-            file["leads_file"] = False
+    file |= {"data_rows": rows, "file_headers": sorted(headers)}
+    for place, block in enumerate(held or read()):
+        yield file | block | {"leads_file": place == 0}
+
+
+def _cut(sheets: Sheets, rows_per_block: int) -> Iterator[dict]:
+    """The data rows of each sheet in blocks, of which even an empty sheet has one."""
+    for sheet, rows in sheets:
+        headers = next(rows, [])
+        for start in count(0, rows_per_block):
+            if not (cut := list(islice(rows, rows_per_block))) and start:
+                break
+            yield {"sheet": sheet, "headers": headers, "first_row": start, "rows": cut}
 
 
 def csv_rows(content: bytes, delimiter: str) -> Rows:
     """The records of a UTF-8 CSV file without its empty lines; an empty field is ``None``."""
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), delimiter=delimiter)
-    return [[field or None for field in record] for record in records if record]
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8", newline="")
+    if content.startswith(codecs.BOM_UTF8):
+        text.read(1)
+    records = csv.reader(text, delimiter=delimiter)
+    return ([field or None for field in record] for record in records if record)
 
 
-def workbook_sheets(content: bytes, all_sheets: bool) -> dict[str, Rows]:
+def workbook_sheets(content: bytes, all_sheets: bool) -> Sheets:
     """The rows that hold any value, as text, of a workbook's first sheet or of all its sheets."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if any(entry.compress_type not in _COMPRESSIONS for entry in archive.infolist()):
@@ -112,13 +131,13 @@ def workbook_sheets(content: bytes, all_sheets: bool) -> dict[str, Rows]:
         strings = [_joined_runs(item, item.tag.removesuffix("si")) for item in shared]
         time_styles = _time_styles(part(by_type["styles"])) if "styles" in by_type else set()
         listed = ElementTree.parse(part("workbook.xml")).findall("{*}sheets/*")
-        sheets = {}
+        parts = {}
         for sheet in listed if all_sheets else listed[:1]:
             about = {name.rpartition("}")[2]: value for name, value in sheet.items()}
-            rows = _each(part(by_id[about["id"]]), "row")
-            cells = (_row_cells(row, strings, time_styles) for row in rows)
-            sheets[about["name"]] = [row for row in cells if any(row)]
-        return sheets
+            parts[about["name"]] = by_id[about["id"]]
+        for sheet, name in parts.items():
+            cells = (_row_cells(row, strings, time_styles) for row in _each(part(name), "row"))
+            yield sheet, filter(any, cells)
 
 
 def _each(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:

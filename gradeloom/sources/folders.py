@@ -1,4 +1,4 @@
-"""Course folders as a table of files.
+"""Uploaded files, from a table or from one folder per course.
 
 Spark's ``binaryFile`` source passes over empty files and those whose name starts with ``_`` or
 ``.``, and an intake check has to report them too. So tasks list the folders and read the files.
@@ -6,55 +6,97 @@ Spark's ``binaryFile`` source passes over empty files and those whose name start
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gradeloom import filesystem
-from gradeloom.sizing import shuffle_width
+from gradeloom.session import job_session
+from gradeloom.sizing import cores, input_bytes, shuffle_width, widen_shuffles
+from gradeloom.workspace import materialize
 
 # Tasks get this module's functions with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LISTED = pa.schema({"folder": pa.string(), "path": pa.string(), "received_at": pa.timestamp("us")})
-_READ = _LISTED.append(pa.field("content", pa.binary()))
+# Decoding is slow, so files are dealt out evenly unless there is this much for every core anyway.
+_FULL_SPLIT_BYTES = 64 * 2**20
 
+_FILE = {"course_id": pa.int64(), "path": pa.string(), "received_at": pa.timestamp("us")}
+_LISTED = pa.schema(_FILE | {"folder": pa.string(), "size": pa.int64()})
+_READ = pa.schema(_FILE | {"content": pa.binary()})
 
-def read_course_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files ``<root>/<course_id>/<path>`` as a ``course_files`` table.
+
+class UploadedFiles(NamedTuple):
+    """Files that can be listed without reading them.
+
+    Attributes:
+        listed: The ``course_id``, ``path`` and ``received_at`` of every file.
+        read: Gives the files whose path meets a condition, with their ``content`` and shared out
+            among the tasks. No other file is opened.
+    """
+
+    listed: DataFrame
+    read: Callable[[Column], DataFrame]
+
+
+def files_in_table(table: DataFrame) -> UploadedFiles:
+    """The files of a table like ``course_files``. Conditions on the path reach its scan."""
+
+    def read(wanted: Column) -> DataFrame:
+        tasks = cores(table.sparkSession)
+        if input_bytes(table) >= tasks * _FULL_SPLIT_BYTES:
+            return table.where(wanted)
+        return table.where(wanted).repartition(tasks, "course_id", "path")
+
+    return UploadedFiles(table.select(*_FILE), read)
+
+
+def files_in_folders(spark: SparkSession, root: str) -> UploadedFiles:
+    """The files ``<root>/<course_id>/<path>``, in a session whose shuffles are sized by them.
 
     ``received_at`` is a file's modification time in UTC. Folders with other names are left alone.
     """
-    uri = filesystem.arrow_uri(spark.sparkContext, root)
-    system, base = FileSystem.from_uri(uri)
+    job, uri = job_session(spark), filesystem.arrow_uri(spark.sparkContext, root)
+    listed = materialize(
+        job.range(1, numPartitions=1)
+        .mapInArrow(partial(_list_folders, root=uri), "folder STRING")
+        .repartition(cores(job), "folder")
+        .mapInArrow(partial(_list_files, root=uri), from_arrow_schema(_LISTED))
+    )
+    widen_shuffles(job, listed.agg(F.sum("size")).first()[0] or 0)
+
+    def read(wanted: Column) -> DataFrame:
+        dealt = listed.where(wanted).repartition(shuffle_width(job), "folder", "path")
+        return dealt.mapInArrow(partial(_read_files, root=uri), from_arrow_schema(_READ))
+
+    return UploadedFiles(listed.select(*_FILE), read)
+
+
+def _list_folders(_: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, base = FileSystem.from_uri(root)
     names = [
         entry.base_name
         for entry in system.get_file_info(FileSelector(base))
         if not entry.is_file and re.fullmatch("[0-9]{1,18}", entry.base_name)
     ]
-    tasks = shuffle_width(spark)
-    return (
-        spark.createDataFrame(pa.table({"folder": pa.array(names, pa.string())}))
-        .repartition(tasks, "folder")
-        .mapInArrow(partial(_list_files, root=uri), from_arrow_schema(_LISTED))
-        .repartition(tasks, "folder", "path")
-        .mapInArrow(partial(_read_files, root=uri), from_arrow_schema(_READ))
-        .select(F.col("folder").cast("bigint").alias("course_id"), "path", "content", "received_at")
-    )
+    yield pa.record_batch({"folder": pa.array(names, pa.string())})
 
 
 def _list_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, base = FileSystem.from_uri(root)
     for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-        prefix = f"{base}/{folder}/"
+        prefix, course = f"{base}/{folder}/", {"course_id": int(folder), "folder": folder}
         files = [
-            {"folder": folder, "path": entry.path.removeprefix(prefix), "received_at": entry.mtime}
+            course
+            | {"path": entry.path.removeprefix(prefix)}
+            | {"received_at": entry.mtime, "size": entry.size}
             for entry in system.get_file_info(FileSelector(prefix, recursive=True))
             if entry.is_file
         ]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom import filesystem
-from gradeloom.session import BATCH_SETTINGS, STREAM_SETTINGS, apply_defaults
-from gradeloom.sizing import widen_shuffles_for
+from gradeloom.session import job_session
+from gradeloom.sizing import cores, widen_shuffles_for
 
 SCHEMAS = {
     "courses": """course_id BIGINT, code STRING, faculty STRING, quiz_assignment_id STRING,
@@ -30,11 +30,17 @@ SCHEMAS = {
     "total_scores": """course_id BIGINT, path STRING, row_no BIGINT, sid STRING, user_id STRING,
         total_score DOUBLE, max_points DOUBLE""",
     "course_files": "course_id BIGINT, path STRING, content BINARY, received_at TIMESTAMP_NTZ",
+    "attendance_files": "course_id BIGINT, path STRING, content BINARY, received_at TIMESTAMP_NTZ",
+    "course_reuploads": """upload_id BIGINT, course_id BIGINT, path STRING, content BINARY,
+        received_at TIMESTAMP_NTZ""",
 }
 
 # The tables that say what to do. Staff write them, so they may also be CSV files.
 REQUEST_TABLES = ("courses", "import_runs")
 
+# A batch of a stream takes at most this much input for each core, however long the backlog is.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def column_names(table: str) -> list[str]:
     """The columns of one of the tables in ``SCHEMAS``, in order."""
@@ -47,6 +53,9 @@ class CourseTables:
     A table is read from ``<folder>/<name>.parquet`` on first use, unless a DataFrame is given for
     it by name. One of the ``REQUEST_TABLES`` is read from ``<folder>/<name>.csv`` if that exists;
     its header names any of the table's columns, and the others are null.
+
+    Attributes:
+        spark: The job's own session, in which the tables are read; see ``job_session``.
     """
 
     courses: DataFrame
@@ -60,12 +69,13 @@ class CourseTables:
     problem_scores: DataFrame
     total_scores: DataFrame
     course_files: DataFrame
+    attendance_files: DataFrame
+    course_reuploads: DataFrame
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
         if unknown := given.keys() - SCHEMAS.keys():
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
-        apply_defaults(spark, BATCH_SETTINGS)
-        self.spark = spark
+        self.spark = job_session(spark)
         self.folder = folder
         self._tables = given
 
@@ -82,11 +92,16 @@ class CourseTables:
         return CourseTables(self.spark, self.folder, **(self._tables | tables))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the Parquet files that arrive in its folder."""
-        apply_defaults(self.spark, STREAM_SETTINGS)
+        """A table as a stream of the Parquet files that arrive in its folder, in bounded batches.
+
+        Shuffles are made wide enough for all that the folder holds so far.
+        """
+        widen_shuffles_for(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores(self.spark))
         if filesystem.is_file(self.spark.sparkContext, self._path(name)):
             # The file source takes folders and patterns only, so a lone file is named by a pattern.
             return reader.parquet(self._path("{" + name + "}"))

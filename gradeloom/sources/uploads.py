@@ -5,7 +5,8 @@ projection of those blocks, so no row is shuffled while it is read.
 """
 
 from collections.abc import Collection
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,56 +18,70 @@ from gradeloom.functions.numbers import read_decimal, read_whole_number
 from gradeloom.operators.exports import PER_PROBLEM, TOTALS
 from gradeloom.operators.gradebook import FIRST_STUDENT_ROW, IDENTITY
 from gradeloom.operators.joins import look_up
-from gradeloom.operators.keys import COURSE, FILE
+from gradeloom.operators.keys import COURSE, FILE, SHEET
 from gradeloom.policy import DEFAULT_POLICY, Policy
-from gradeloom.sizing import cores, input_bytes
 from gradeloom.sources.decoding import decode_batches
+from gradeloom.sources.folders import UploadedFiles
 from gradeloom.sources.layouts import layouts
 from gradeloom.sources.tables import column_names
 
 ROWS_PER_BLOCK = 2000
 
-# Decoding is slow, so files are dealt out evenly unless there is this much for every core anyway.
-_FULL_SPLIT_BYTES = 64 * 2**20
+# Where a course's folder holds the attendance forms that came back.
+FORM_FOLDER = "attendance/"
 
 _BLOCK_SCHEMA = """course_id BIGINT, path STRING, received_at TIMESTAMP_NTZ, kind STRING,
     size_bytes BIGINT, data_rows BIGINT, file_headers ARRAY<STRING>, leads_file BOOLEAN,
     sheet STRING, headers ARRAY<STRING>, first_row BIGINT, rows ARRAY<ARRAY<STRING>>"""
 
 
-def file_kind(path: Column) -> Column:
-    """What a file holds, by its exact path within the course's folder."""
+def paths_by_kind() -> dict[str, Column]:
+    """For each kind of file, the condition on its exact ``path`` within the course's folder."""
+    path = F.col("path")
     is_csv, is_workbook = path.endswith(".csv"), path.endswith(".xlsx")
-    return (
-        F.when(path == "gradebook.csv", "gradebook")
-        .when(path == "roster.csv", "roster")
-        .when(path == "timetable.csv", "timetable")
-        .when(path == "attendance.xlsx", "attendance")
-        .when(path.startswith("quiz_exports/") & is_workbook, "quiz")
-        .when(path.startswith("score_exports/") & (is_csv | is_workbook), "scores")
-        .otherwise("other")
-    )
+    return {
+        "gradebook": path == "gradebook.csv",
+        "roster": path == "roster.csv",
+        "timetable": path == "timetable.csv",
+        "attendance": path == "attendance.xlsx",
+        "quiz": path.startswith("quiz_exports/") & is_workbook,
+        "scores": path.startswith("score_exports/") & (is_csv | is_workbook),
+    }
 
 
 def decode_files(
-    files: DataFrame, kinds: Collection[str] | None = None, policy: Policy = DEFAULT_POLICY
+    files: UploadedFiles, kinds: Collection[str] | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Decode the ``course_files`` of the given kinds, or all of them, into blocks of rows.
+    """Decode the files of the given kinds, or all of them, into blocks of rows.
 
     A block holds ``rows`` of one ``sheet`` from ``first_row`` on, and that sheet's ``headers``. It
     also repeats what is known of its file: ``kind``, ``layout``, ``status`` and ``data_rows``.
     Every file, even one that cannot be read, has exactly one block that ``leads_file``.
     """
-    sorted_files = files.withColumn("kind", file_kind(F.col("path")))
-    if kinds is not None:
-        sorted_files = sorted_files.where(F.col("kind").isin(list(kinds)))
-    return _decode(sorted_files, policy)
+    paths = paths_by_kind()
+    wanted = F.lit(True) if kinds is None else reduce(or_, (paths[kind] for kind in kinds))
+    kind = first_match((fits, kind) for kind, fits in paths.items()).otherwise("other")
+    return _decode(files.read(wanted).withColumn("kind", kind), policy)
+
+
+def decode_returned_sheets(
+    files: UploadedFiles, folder: str = FORM_FOLDER, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Like ``decode_files``, for attendance that comes back as forms ``<folder><sheet>.csv``."""
+    path = F.col("path")
+    sheet = F.regexp_extract(path, rf"\A\Q{folder}\E([^/]+)\.csv\z", 1)
+    forms = files.read(path.startswith(folder) & (sheet != ""))
+    return _decode(forms.withColumn("kind", F.lit("attendance")), policy).withColumn("sheet", sheet)
 
 
-def decode_returned_sheets(files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Like ``decode_files``, for attendance that comes back as the forms ``<practical>.csv``."""
-    forms = files.where(F.col("path").endswith(".csv")).withColumn("kind", F.lit("attendance"))
-    return _decode(forms, policy).withColumn("sheet", F.regexp_replace("path", r"\.csv\z", ""))
+def current_files(first: DataFrame, further: DataFrame) -> DataFrame:
+    """The latest upload of each path among ``course_files`` and ``course_reuploads``.
+
+    At equal times a further upload wins, and among those the highest ``upload_id``.
+    """
+    latest = F.max_by(F.struct("content", "received_at"), F.struct("received_at", "upload_id"))
+    uploads = first.unionByName(further, allowMissingColumns=True)
+    return uploads.groupBy(FILE).agg(latest.alias("latest")).select(*FILE, "latest.*")
 
 
 class Uploads:
@@ -92,11 +107,17 @@ class Uploads:
         failed = self.statuses().where(~F.col("status").isin("ok", "ignored"))
         return failed.select(*FILE, "kind", F.col("status").alias("reason"))
 
+    def forms(self) -> DataFrame:
+        """The ``sheet`` of each attendance form that came back, and whether it is ``usable``."""
+        forms = self.blocks.where(F.col("leads_file") & (F.col("kind") == "attendance"))
+        return forms.select(*SHEET, _is_ok().alias("usable"))
+
     def lacking(self, courses: DataFrame, kinds: Collection[str]) -> DataFrame:
         """The ``kinds`` of which each of the courses has no readable file, with the ``reason``."""
 
         def state(kind: str) -> Column:
-            status = F.max(F.when(F.col("kind") == kind, F.col("status")))
+            rank = F.when(F.col("kind") == kind, F.struct(_is_ok(), "status"))
+            status = F.max_by("status", rank)
             reason = F.coalesce(status, F.lit("missing"))
             return F.struct(F.lit(kind).alias("kind"), reason.alias("reason"))
 
@@ -113,6 +134,10 @@ class Uploads:
         """The uploads of all other courses."""
         return Uploads(self.blocks.join(courses, COURSE, "left_anti"), self.policy)
 
+    def together_with(self, others: "Uploads") -> "Uploads":
+        """These uploads and some more."""
+        return Uploads(self.blocks.unionByName(others.blocks), self.policy)
+
     def check_runs(self, runs: DataFrame) -> DataFrame:
         """Add the ``reason`` why an import run's files rule it out; null if all are readable."""
         readable = self.blocks.where(F.col("leads_file") & _is_ok())
@@ -191,7 +216,8 @@ class Uploads:
             for name in layout_names
             for column, header in self._layouts[name].headers.items()
         )
-        chosen = self.blocks.where(_is_ok() & layout.isin(*layout_names))
+        kinds = {"scores" if name in (PER_PROBLEM, TOTALS) else name for name in layout_names}
+        chosen = self.blocks.where(F.col("kind").isin(kinds) & _is_ok())
         return chosen.withColumn("places", F.struct(*places))
 
     def _gradebook_blocks(self) -> DataFrame:
@@ -229,9 +255,6 @@ def _decode(files: DataFrame, policy: Policy) -> DataFrame:
         delimiter.alias("delimiter"),
         (kind == "attendance").alias("all_sheets"),
     )
-    tasks = cores(files.sparkSession)
-    if input_bytes(files) < tasks * _FULL_SPLIT_BYTES:
-        described = described.repartition(tasks, *FILE)
     schema = StructType.fromDDL(_BLOCK_SCHEMA)
     decode = partial(decode_batches, schema=to_arrow_schema(schema), rows_per_block=ROWS_PER_BLOCK)
     return _judge(described.mapInArrow(decode, schema), policy)

@@ -1,8 +1,10 @@
 """The streaming jobs.
 
-Each takes in all Parquet files that have arrived in its input table since it last ran, at most
-``files_per_batch`` at a time, brings its stored table up to date, and returns that table. Run it
-again with the same ``out_dir`` to continue; after a stop, no row is lost or doubled.
+Each takes in all Parquet files that have arrived in its input table since it last ran, in batches
+of bounded size or of ``files_per_batch``, brings its stored table up to date, and returns that
+table, which is empty until a file arrives. Run it again with the same ``out_dir`` to continue;
+after a stop, no row is lost or doubled. A batch reads only those buckets of the stored tables that
+hold its own keys.
 
 No job sets a watermark. Files come weeks after their slot, and being late is a matter for the
 audit and no reason to discard a row.

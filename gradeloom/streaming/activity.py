@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.clock import seconds_past
 from gradeloom.operators.attempts import GRADED_COLUMNS, parse_attempts
-from gradeloom.operators.joins import with_match
 from gradeloom.operators.keys import FILE, PERSON
 from gradeloom.operators.sessions import activity_spans, merge_spans
 from gradeloom.plans.quiz_run import QuizRun
@@ -15,6 +14,13 @@ from gradeloom.sources.tables import CourseTables
 from gradeloom.streaming.runner import catch_up
 from gradeloom.workspace import materialize, output_folder
 
+_LATE_ATTEMPTS = """course_id BIGINT, path STRING, row_no BIGINT, email STRING,
+    submitted_at TIMESTAMP_NTZ, cutoff TIMESTAMP_NTZ, seconds_past_due DOUBLE"""
+_SUBMISSION_LOAD = """course_id BIGINT, window_start TIMESTAMP_NTZ, attempts BIGINT,
+    full_marks BIGINT, mean_score DOUBLE"""
+_WORK_SESSIONS = """course_id BIGINT, email STRING, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ,
+    attempts BIGINT"""
+
 
 def stream_late_attempts(
     spark: SparkSession,
@@ -28,8 +34,8 @@ def stream_late_attempts(
 
     Rows are judged singly: no file is rejected, and an unreadable sign-out time counts as none.
     """
-    tables = CourseTables(spark, data_dir)
-    audit = StoredTable(spark, f"{output_folder(spark, out_dir)}/late_attempts")
+    out_dir, tables = output_folder(spark, out_dir), CourseTables(spark, data_dir)
+    audit = StoredTable(tables.spark, f"{out_dir}/late_attempts", schema=_LATE_ATTEMPTS)
 
     def append_late(attempts: DataFrame, batch_id: int) -> None:
         checked = QuizRun(tables.replace(quiz_attempts=attempts), policy).verdicts()
@@ -38,7 +44,7 @@ def stream_late_attempts(
         audit.append(checked.where("late").select(*columns), batch_id)
 
     attempts = tables.stream("quiz_attempts", files_per_batch)
-    catch_up(attempts.select(GRADED_COLUMNS).writeStream.foreachBatch(append_late), audit.path)
+    catch_up(attempts.select(GRADED_COLUMNS), append_late, audit.path)
     return audit.read()
 
 
@@ -55,9 +61,9 @@ def stream_submission_load(
 
     The windows that a batch changes are updated in the table ``submission_load``.
     """
-    path = f"{output_folder(spark, out_dir)}/submission_load"
-    load = KeyedTable(spark, path, key=["course_id", "window_start"])
-    attempts = CourseTables(spark, data_dir).stream("quiz_attempts", files_per_batch)
+    tables, path = CourseTables(spark, data_dir), f"{output_folder(spark, out_dir)}/submission_load"
+    load = KeyedTable(tables.spark, path, ["course_id", "window_start"], schema=_SUBMISSION_LOAD)
+    attempts = tables.stream("quiz_attempts", files_per_batch)
     windows = (
         parse_attempts(attempts, policy)
         .groupBy("course_id", F.window("submitted_at", f"{window_minutes} minutes"))
@@ -74,7 +80,7 @@ def stream_submission_load(
         # Spark saves its counts only if the batch is read, also when its result is stored already.
         load.upsert(materialize(changed), commit_no=batch_id)
 
-    catch_up(windows.writeStream.outputMode("update").foreachBatch(update_windows), path)
+    catch_up(windows, update_windows, path, output_mode="update")
     return load.read()
 
 
@@ -91,16 +97,17 @@ def stream_work_sessions(
     A session ends at a gap of more than ``gap_minutes``. A late row can extend a session or join
     two, so each batch rewrites the sessions of its own students in the table ``work_sessions``.
     """
-    sessions = KeyedTable(spark, f"{output_folder(spark, out_dir)}/work_sessions", key=PERSON)
+    tables, path = CourseTables(spark, data_dir), f"{output_folder(spark, out_dir)}/work_sessions"
+    sessions = KeyedTable(tables.spark, path, PERSON, bucket_by=PERSON, schema=_WORK_SESSIONS)
 
     def extend_sessions(attempts: DataFrame, batch_id: int) -> None:
         spans = activity_spans(attempts, gap_minutes)
         if sessions.exists():
             spans = materialize(spans)
-            spans = spans.unionByName(with_match(sessions.read(), spans, PERSON))
+            spans = spans.unionByName(sessions.matching(spans, PERSON))
         sessions.upsert(merge_spans(spans, gap_minutes), commit_no=batch_id)
 
-    attempts = CourseTables(spark, data_dir).stream("quiz_attempts", files_per_batch)
+    attempts = tables.stream("quiz_attempts", files_per_batch)
     times = parse_attempts(attempts).select(*PERSON, "submitted_at")
-    catch_up(times.writeStream.foreachBatch(extend_sessions), sessions.path)
+    catch_up(times, extend_sessions, sessions.path)
     return sessions.read()

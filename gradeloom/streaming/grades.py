@@ -1,11 +1,13 @@
 """Keeping stored grades up to date as attempts and import requests arrive."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.operators import scoring
 from gradeloom.operators.attempts import GRADED_COLUMNS
-from gradeloom.operators.joins import with_match
-from gradeloom.operators.keys import FILE, PERSON
+from gradeloom.operators.exports import tally_exports
+from gradeloom.operators.keys import FILE, PERSON, SITTING
 from gradeloom.plans.import_batch import ImportBatch
 from gradeloom.plans.quiz_run import QuizRun
 from gradeloom.plans.stored_gradebook import StoredGradebook
@@ -15,6 +17,8 @@ from gradeloom.sources.tables import CourseTables
 from gradeloom.streaming.runner import catch_up
 from gradeloom.workspace import materialize, output_folder, run_together
 
+_BEST_TOTALS = "course_id BIGINT, email STRING, best_total DOUBLE, sittings BIGINT"
+
 
 def stream_quiz_grades(
     spark: SparkSession,
@@ -32,23 +36,23 @@ def stream_quiz_grades(
     """
     out_dir = output_folder(spark, out_dir)
     tables = CourseTables(spark, data_dir)
-    tallies = StoredTable(spark, f"{out_dir}/quiz_tallies")
-    sittings = KeyedTable(spark, f"{out_dir}/quiz_sittings", key=FILE)
-    best = KeyedTable(spark, f"{out_dir}/quiz_best_totals", key=PERSON)
+    job = tables.spark
+    tallies = StoredTable(job, f"{out_dir}/quiz_tallies", bucket_by=FILE)
+    sittings = KeyedTable(job, f"{out_dir}/quiz_sittings", SITTING, bucket_by=PERSON)
+    best = KeyedTable(job, f"{out_dir}/quiz_best_totals", PERSON, schema=_BEST_TOTALS)
 
     def update_totals(attempts: DataFrame, batch_id: int) -> None:
         tally = QuizRun(tables.replace(quiz_attempts=attempts), policy).tally
         tallies.append(tally, batch_id)
-        files = tally.select(FILE).distinct()
         if batch_id > 0:
-            tally = materialize(scoring.merge_tallies(with_match(tallies.read(), files, FILE)))
-        sittings.upsert(scoring.total_sittings(tally), files, batch_id)
-        people = scoring.scored_answers(tally).select(PERSON).distinct()
-        theirs = with_match(sittings.read(), people, PERSON)
-        best.upsert(scoring.best_totals(theirs), people, batch_id)
+            tally = materialize(scoring.merge_tallies(tallies.matching(tally, FILE)))
+        scored = scoring.scored_answers(tally).select(SITTING).distinct()
+        sittings.upsert(scoring.total_sittings(tally), scored, batch_id)
+        people = scored.select(PERSON).distinct()
+        best.upsert(scoring.best_totals(sittings.matching(people, PERSON)), people, batch_id)
 
     attempts = tables.stream("quiz_attempts", files_per_batch)
-    catch_up(attempts.select(GRADED_COLUMNS).writeStream.foreachBatch(update_totals), best.path)
+    catch_up(attempts.select(GRADED_COLUMNS), update_totals, best.path)
     return best.read()
 
 
@@ -63,25 +67,27 @@ def stream_gradebook_upserts(
     """Apply import requests to the stored table ``gradebook`` as they arrive, even out of order.
 
     A run that arrives after a newer one for its column changes nothing. Refused runs are appended
-    to the table ``refused_run_log``.
+    to the table ``refused_run_log``. The exports are read once, into the table ``export_tallies``,
+    from which each batch takes its own.
     """
     out_dir = output_folder(spark, out_dir)
     tables = CourseTables(spark, data_dir)
-    stored = StoredGradebook(spark, f"{out_dir}/gradebook")
-    refused = StoredTable(spark, f"{out_dir}/refused_run_log")
+    stored = StoredGradebook(tables.spark, f"{out_dir}/gradebook")
+    refused = StoredTable(tables.spark, f"{out_dir}/refused_run_log")
+
+    @cache
+    def tallies() -> StoredTable:
+        table = StoredTable(tables.spark, f"{out_dir}/export_tallies", bucket_by=FILE)
+        table.replace(tally_exports(tables.problem_scores, tables.total_scores, policy))
+        return table
 
     def apply_runs(runs: DataFrame, batch_id: int) -> None:
-        requested = tables.replace(
-            import_runs=runs,
-            problem_scores=with_match(tables.problem_scores, runs, FILE),
-            total_scores=with_match(tables.total_scores, runs, FILE),
-        )
-        batch = ImportBatch(requested, policy)
+        tally = tallies().matching(runs, FILE)
+        batch = ImportBatch(tables.replace(import_runs=runs), policy, tally=tally)
         run_together(
             spark, lambda: stored.merge(batch), lambda: refused.append(batch.refused, batch_id)
         )
 
     stored.start_from(tables)
-    runs = tables.stream("import_runs", files_per_batch)
-    catch_up(runs.writeStream.foreachBatch(apply_runs), stored.path)
+    catch_up(tables.stream("import_runs", files_per_batch), apply_runs, stored.path)
     return stored.cells()

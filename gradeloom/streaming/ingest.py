@@ -1,20 +1,26 @@
 """Loading attempts and workbooks exactly once as they arrive."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.operators.attempts import GRADED_COLUMNS, fault_reason, parse_attempts
+from gradeloom.operators.joins import without_match
 from gradeloom.operators.keys import FILE
 from gradeloom.plans.intake import load_uploads
 from gradeloom.policy import DEFAULT_POLICY, Policy
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable, StoredTable
+from gradeloom.sources.folders import files_in_table
 from gradeloom.sources.tables import CourseTables
+from gradeloom.sources.uploads import paths_by_kind
 from gradeloom.streaming.runner import catch_up
 from gradeloom.workspace import output_folder
 
+_TYPED_ATTEMPTS = """course_id BIGINT, path STRING, row_no BIGINT, email STRING, problem_id STRING,
+    version STRING, slot_start TIMESTAMP_NTZ, score DOUBLE, submitted_at TIMESTAMP_NTZ,
+    quarantined BOOLEAN, reason STRING, raw STRUCT<score_raw: STRING, submitted_raw: STRING>"""
+_WORKBOOK_LOG = """course_id BIGINT, path STRING, received_at TIMESTAMP_NTZ, status STRING,
+    stored_rows BIGINT, submitters BIGINT"""
+
 
 def stream_attempt_ingest(
     spark: SparkSession,
@@ -26,30 +32,27 @@ def stream_attempt_ingest(
 ) -> DataFrame:
     """Load arriving attempts into a typed table, dropping rows that are delivered again.
 
-    The Parquet table ``typed_attempts`` is partitioned by ``quarantined``. Rows that cannot be read
-    are set aside there with the ``reason`` and their ``raw`` text; the rest of their file is kept.
+    In the table ``typed_attempts``, rows that cannot be read are ``quarantined``, with the
+    ``reason`` and their ``raw`` text; the rest of their file is kept. The stream has no state of
+    its own: a batch is held against the stored rows of its files.
     """
-    path = f"{output_folder(spark, out_dir)}/typed_attempts"
-    attempts = CourseTables(spark, data_dir).stream("quiz_attempts", files_per_batch)
-    thinned = _without_nearby_copies(attempts.select(GRADED_COLUMNS))
-    first_copies = thinned.dropDuplicates([*FILE, "row_no"])
-    faulty = F.isnotnull("fault")
-    typed = parse_attempts(first_copies, policy).select(
-        *FILE,
-        "row_no",
-        "email",
-        "problem_id",
-        "version",
-        "slot_start",
-        "score",
-        "submitted_at",
-        fault_reason(F.col("fault")).alias("reason"),
-        F.when(faulty, F.struct("score_raw", "submitted_raw")).alias("raw"),
-        faulty.alias("quarantined"),
-    )
-    writer = typed.writeStream.format("parquet").partitionBy("quarantined").option("path", path)
-    catch_up(writer, path)
-    return spark.read.schema(typed.schema).parquet(path).drop("reason", "raw")
+    tables, path = CourseTables(spark, data_dir), f"{output_folder(spark, out_dir)}/typed_attempts"
+    stored = StoredTable(tables.spark, path, bucket_by=FILE, schema=_TYPED_ATTEMPTS)
+
+    def append_new(attempts: DataFrame, batch_id: int) -> None:
+        row, faulty = [*FILE, "row_no"], F.isnotnull("fault")
+        new = without_match(attempts.dropDuplicates(row), stored.matching(attempts, FILE), row)
+        typed = parse_attempts(new, policy).select(
+            *row,
+            *("email", "problem_id", "version", "slot_start", "score", "submitted_at"),
+            faulty.alias("quarantined"),
+            fault_reason(F.col("fault")).alias("reason"),
+            F.when(faulty, F.struct("score_raw", "submitted_raw")).alias("raw"),
+        )
+        stored.append(typed, batch_id)
+
+    catch_up(tables.stream("quiz_attempts", files_per_batch).select(GRADED_COLUMNS), append_new, path)
+    return stored.read().drop("reason", "raw")
 
 
 def stream_workbook_intake(
@@ -58,38 +61,38 @@ def stream_workbook_intake(
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    take_corrections: bool = False,
 ) -> DataFrame:
     """Load each uploaded quiz workbook into the table ``quiz_attempts``, and log the outcome.
 
-    Returns the table ``workbook_log``. A workbook that fails is logged and stops nothing.
+    Returns the table ``workbook_log``. A workbook that fails is logged and stops nothing. A path
+    that is in the log is skipped, unless ``take_corrections`` lets a later upload replace it whole.
     """
-    out_dir = output_folder(spark, out_dir)
-    attempts = StoredTable(spark, f"{out_dir}/quiz_attempts")
-    log = StoredTable(spark, f"{out_dir}/workbook_log")
+    out_dir, tables = output_folder(spark, out_dir), CourseTables(spark, data_dir)
+    job = tables.spark
+    attempts = KeyedTable(job, f"{out_dir}/quiz_attempts", FILE)
+    log = KeyedTable(job, f"{out_dir}/workbook_log", FILE, bucket_by=FILE, schema=_WORKBOOK_LOG)
 
     def load_workbooks(files: DataFrame, batch_id: int) -> None:
-        if log.exists():
-            files = files.join(log.read(), FILE, "left_anti")
-        uploads = load_uploads(files, ["quiz"])
+        logged = log.matching(files, FILE).select(*FILE, F.col("received_at").alias("logged_at"))
+        is_correction = F.lit(take_corrections) & (F.col("received_at") > F.col("logged_at"))
+        choose = F.max if take_corrections else F.min
+        wanted = (
+            files.join(logged, FILE, "left")
+            .where(F.isnull("logged_at") | is_correction)
+            .groupBy(FILE)
+            .agg(choose(F.struct("received_at", "content")).alias("upload"))
+            .select(*FILE, "upload.*")
+        )
+        uploads = load_uploads(files_in_table(wanted), ["quiz"])
         rows = uploads.quiz_attempts()
         counts = rows.groupBy(FILE).agg(
             F.count("*").alias("stored_rows"), F.count_distinct("email").alias("submitters")
         )
         outcomes = uploads.statuses().select(*FILE, "received_at", "status")
-        attempts.append(rows, batch_id)
-        log.append(outcomes.join(counts, FILE, "left").fillna(0), batch_id)
+        attempts.upsert(rows, outcomes, batch_id)
+        log.upsert(outcomes.join(counts, FILE, "left").fillna(0), commit_no=batch_id)
 
-    files = CourseTables(spark, data_dir).stream("course_files", files_per_batch)
-    catch_up(files.writeStream.foreachBatch(load_workbooks), log.path)
+    files = tables.stream("course_files", files_per_batch)
+    catch_up(files.where(paths_by_kind()["quiz"]), load_workbooks, log.path)
     return log.read()
-
-
-def _without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies that one task reads together; a stream would send them all to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from alike.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)

@@ -1,15 +1,35 @@
 """Running a stream until it has caught up."""
 
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 
-def catch_up(writer: DataStreamWriter, table_path: str) -> None:
-    """Process every batch that is waiting and then stop; progress is kept beside ``table_path``.
+from gradeloom.workspace import scratch_scope
+
+
+def catch_up(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    table_path: str,
+    output_mode: str = "append",
+) -> None:
+    """Handle every batch that is waiting and then stop; progress is kept beside ``table_path``.
 
     A batch that was interrupted comes again under the same id, so handling it must be repeatable.
+    What is materialized for a batch is released after it.
     """
-    checkpoint = f"{table_path}_checkpoint"
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle_and_release)
+        .option("checkpointLocation", f"{table_path}_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:

@@ -2,8 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, partial
 from typing import Any
 from uuid import uuid4
@@ -19,6 +21,7 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Where the tables that ``materialize`` has returned lie. No other folder is ever removed.
 _copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def _scratch_folder(context: SparkContext, parent: str) -> str:
     return filesystem.make_temporary_folder(context, parent)
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``table`` once and continue from a Parquet copy in the shared folder.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage, and gives the planner a
@@ -58,9 +61,10 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid4().hex}"
     with default_setting(spark, _DROP_SHUFFLE_FILES, "true"):
-        table.write.parquet(path)
+        table.write.partitionBy(*partition_by).parquet(path)
     copy = spark.read.schema(table.schema).parquet(path)
     _copies[copy] = path
+    _made_in_scope.get([]).append(copy)
     return copy
 
 
@@ -71,6 +75,18 @@ def release(*copies: DataFrame) -> None:
             filesystem.remove_folder(copy.sparkSession.sparkContext, path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all that is materialized within a block when it ends."""
+    copies = []
+    outer = _made_in_scope.set(copies)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        release(*copies)
+
+
 def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:
     """Materialize independent tables side by side, and return them under the same names."""
     spark = next(iter(tables.values())).sparkSession
@@ -81,5 +97,6 @@ def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in running]

@@ -87,3 +87,34 @@ def example_course(enforced: bool = True) -> dict[str, list[dict]]:
         name: [{"course_id": 1, "row_no": n} | record for n, record in enumerate(records)]
         for name, records in tables.items()
     }
+
+
+def example_course_with_homework() -> dict[str, list[dict]]:
+    """The course with a homework worth 20 points, in which c has 4 before any import.
+
+    Run 1 imports a per-problem export into it and run 2 a totals export. Run 3 names no column.
+    """
+    tables = example_course()
+    tables["gradebook_columns"].append({"course_id": 1, "col_no": 1, "header": "Homework (222222)"})
+    for line in tables["gradebook"]:
+        line["cells"].append({1: "20", 4: "4"}.get(line["row_no"]))
+    answers = [("a", "1", "100%"), ("a", "2", "50%"), ("b", "1", "87.5%"), ("x", "2", "10%")]
+    runs = [("each.csv", "222222"), ("sums.csv", "2222"), ("each.csv", "999999")]
+    added = {
+        "problem_scores": [
+            {"path": "each.csv", "email": email(who), "problem_id": problem, "score_raw": score}
+            for who, problem, score in answers
+        ],
+        "total_scores": [
+            {"path": "sums.csv", "user_id": who, "total_score": total, "max_points": 40.0}
+            for who, total in (("a", 30.0), ("d", 44.0))
+        ],
+        "import_runs": [
+            {"run_id": n, "path": path, "assignment_id": wanted, "run_at": datetime(2022, 11, n)}
+            for n, (path, wanted) in enumerate(runs, start=1)
+        ],
+    }
+    return tables | {
+        name: [{"course_id": 1, "row_no": n} | record for n, record in enumerate(records)]
+        for name, records in added.items()
+    }

@@ -1,7 +1,12 @@
-"""Running many jobs at once."""
+"""Running many jobs at once, and watching what a job writes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import NamedTuple
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from gradeloom.catalog import JOBS
 from gradeloom.definitions import has_definition
@@ -18,3 +23,23 @@ def run_all(spark, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
+
+
+class Plan(NamedTuple):
+    text: str
+    files: list[str]
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[Plan]]:
+    """The physical plan and the input files of every table that is written within a block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        text = writer._df._jdf.queryExecution().executedPlan().toString()
+        plans.append(Plan(text, writer._df.inputFiles()))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans

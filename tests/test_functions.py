@@ -172,8 +172,22 @@ def test_lateness_ignores_daylight_saving_time(spark):
 
 
 def test_file_names_cannot_leave_their_folder(spark):
-    names = map(string, ["../a\\b:c\n", "é" * 300])
-    assert evaluate(spark, *map(text.safe_file_name, names)) == [".._a_b_c_", "é" * 60]
+    names = ["../a\\b:c\n", "x" * 251, "x" * 252, "é" * 130]
+    assert evaluate(spark, *(text.file_path(string(name), ".csv") for name in names)) == [
+        ".._a_b_c_.csv",
+        "x" * 251 + ".csv",
+        f"{'x' * 60}/" * 4 + "x" * 12 + ".csv",
+        f"{'é' * 60}/" * 2 + "é" * 10 + ".csv",
+    ]
+
+
+def test_plain_decimals_have_no_exponent_and_lose_nothing(spark):
+    written = {5e-4: "0.0005", -1.25e-5: "-0.0000125", 1e7: "10000000.0", 7.5: "7.5", None: None}
+    written |= {12345678.25: "12345678.25", -1.5e9: "-1500000000.0", 0.0: "0.0"}
+    extremes = [5e-324, 1.7976931348623157e308, 1 / 3e5, 1e7 / 0.3]
+    texts = evaluate(spark, *(numbers.plain_decimal(double(x)) for x in [*written, *extremes]))
+    assert texts[: len(written)] == list(written.values())
+    assert [float(text) for text in texts[len(written) :] if "E" not in text] == extremes
 
 
 @settings(max_examples=25, deadline=None, database=None)

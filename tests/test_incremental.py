@@ -1,13 +1,15 @@
 """Jobs that continue from stored results: stops, restarts and repeated runs."""
 
 from collections import defaultdict
+from datetime import datetime
 from statistics import fmean
 
 import pytest
 
 from gradeloom.operators.keys import PERSON
 from gradeloom.plans import gradebooks, imports, incremental, rosters
-from gradeloom.sinks.stored_table import StoredTable
+from gradeloom.sinks.stored_table import KeyedTable
+from tests.support.example_course import example_course
 from tests.support.odd_records import odd_records
 from tests.support.tables import assert_same_rows, defined, pick, query, rows, stored, write_tables
 
@@ -23,15 +25,15 @@ def arrivals(odd_dir) -> dict:
 
 
 def test_resuming_after_a_stop_neither_loses_nor_doubles(spark, odd_dir, arrivals, tmp_path):
-    record = StoredTable.append
+    record = KeyedTable.upsert
 
-    def stop_second_run(table, files, commit_no):
+    def stop_second_run(table, files, clearing=None, commit_no=None):
         if commit_no == 2:
             raise InterruptedError
-        record(table, files, commit_no)
+        record(table, files, clearing, commit_no)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "append", stop_second_run)
+        patch.setattr(KeyedTable, "upsert", stop_second_run)
         incremental.resume_quiz_grading(spark, odd_dir, out_dir=tmp_path)
 
     sittings = defined(odd_dir, "sitting_totals")
@@ -57,6 +59,24 @@ def test_resuming_after_a_stop_neither_loses_nor_doubles(spark, odd_dir, arrival
     assert_same_rows(rows(ledger.sitting_totals()), sittings)
 
 
+def test_a_repaired_file_is_scored_again_only_on_request(spark, tmp_path):
+    broken, repaired = example_course(), example_course()
+    broken["quiz_attempts"][0]["score_raw"] = "n/a"
+    repaired["quiz_attempts"][0]["received_at"] = datetime(2022, 10, 25)
+    seen = []
+    for n, (tables, option) in enumerate([(broken, False), (repaired, False), (repaired, True)]):
+        summary = incremental.resume_quiz_grading(
+            spark,
+            write_tables(tmp_path / str(n), **tables),
+            out_dir=tmp_path,
+            first_run_before=None,
+            take_corrections=option,
+        )
+        seen.append(pick(rows(summary), "run_no", "status", "sittings"))
+    assert seen[0] == seen[1] == [(1, "rejected", 0), (1, "scored", 2)]
+    assert seen[2] == [(1, "scored", 2), (3, "scored", 3)]
+
+
 def test_late_files_only_ever_raise_stored_totals(spark, odd_dir, arrivals, tmp_path):
     early, late = defaultdict(list), defaultdict(list)
     for sitting in defined(odd_dir, "sitting_totals"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradeloom import CourseTables, sizing
 from gradeloom.operators import joins, ordering, rules, scoring
 from gradeloom.plans.quiz_run import QuizRun
-from gradeloom.session import BATCH_SETTINGS, apply_defaults
+from gradeloom.session import job_session
 from tests.support.jobs import DEFINED_JOBS, run_all
 from tests.support.tables import assert_same_rows, defined, pick, rows
 
@@ -82,19 +82,21 @@ def test_the_attempt_log_is_shuffled_once_and_pruned(large, odd_dir, monkeypatch
     assert not re.search("student_name|problem_title|comments", plan(tally))
 
 
-def test_shuffles_widen_with_the_largest_input_and_own_settings_stay(
+def test_shuffles_widen_with_the_largest_input_for_that_job_only(
     spark, sample_dir, monkeypatch
 ):
     monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "5m")
+    before = session.conf.getAll
     tables = CourseTables(session, sample_dir)
 
     tables.quiz_attempts.join(tables.roster, "email")
 
     log_bytes = Path(sample_dir, "quiz_attempts.parquet").stat().st_size
-    assert sizing.shuffle_width(session) == log_bytes // 1000
-    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "5m"
+    assert sizing.shuffle_width(tables.spark) == log_bytes // 1000
+    assert tables.spark.conf.get("spark.sql.files.maxPartitionBytes") == "5m"
+    assert session.conf.getAll == before
 
 
 @pytest.fixture
@@ -104,9 +106,8 @@ def skewed(large):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    apply_defaults(session, BATCH_SETTINGS)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return session.range(30_000, numPartitions=8).withColumn("key", key)
+    return job_session(session).range(30_000, numPartitions=8).withColumn("key", key)
 
 
 @pytest.mark.parametrize("join", [joins.look_up, joins.with_match, joins.without_match])

@@ -1,6 +1,7 @@
 """Commits of stored tables: replays, leftovers of a stopped writer, and compaction."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradeloom.sinks import stored_table
 from gradeloom.sinks.stored_table import KeyedTable, StoredTable
@@ -51,7 +52,7 @@ def test_an_unfinished_commit_is_invisible_and_can_be_repeated(spark, tmp_path,
 
 @pytest.mark.parametrize("live_commits", [2, 24])
 def test_upserts_replace_and_clear_whole_keys(spark, tmp_path, frame, monkeypatch, live_commits):
-    monkeypatch.setattr(stored_table, "MAX_LIVE_COMMITS", live_commits)
+    monkeypatch.setattr(stored_table, "COMMITS_PER_MERGE", live_commits)
     table = KeyedTable(spark, str(tmp_path), key=["name"])
     table.upsert(frame(("a", 1), ("a", 2), ("b", 1), ("c", 1), ("d", 1)))
     table.upsert(frame(("a", 3)), clearing=frame(("a", 0), ("b", 0)))
@@ -61,3 +62,29 @@ def test_upserts_replace_and_clear_whole_keys(spark, tmp_path, frame, monkeypatc
     assert content(table) == [("a", 3), ("b", 5), ("b", 6), ("d", 1), ("e", 4)]
     _, *later_commits = sorted(tmp_path.iterdir())
     assert any("full" in folder.name for folder in later_commits) == (live_commits == 2)
+
+
+def test_few_commits_stay_live_and_rows_are_seldom_rewritten(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMMITS_PER_MERGE", 3)
+    table = StoredTable(spark, str(tmp_path))
+    for commit_no in range(13):
+        table.append(frame(("a", commit_no)), commit_no)
+
+    assert content(table) == [("a", n) for n in range(13)]
+    live = {file.split("/")[-2].rpartition("-")[0] for file in table.read().inputFiles()}
+    assert live == {"0000000008-since0", "0000000011-since9", "0000000012-delta"}
+    assert spark.read.parquet(str(tmp_path / "*")).count() == 27
+
+
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, tmp_path, frame, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), ["name"], bucket_by=["name"])
+    monkeypatch.setattr(stored_table, "BYTES_PER_BUCKET", 1)
+    table.upsert(spark.range(100).select(F.col("id").cast("string").alias("name"), F.lit(0).alias("value")))
+    monkeypatch.undo()
+    table.upsert(frame(("7", 1)), clearing=frame(("8", 0)))
+
+    found = table.matching(frame(("7", 0), ("8", 0), ("9", 0)), ["name"])
+
+    assert pick(rows(found), "name", "value") == [("7", 1), ("9", 0)]
+    assert len(found.inputFiles()) <= 5 < len(table.read().inputFiles())
+    assert len(rows(stored_table.read_table(spark, str(tmp_path)))) == 99

@@ -1,16 +1,22 @@
 """Streams give their batch result whatever the arrival order, the batches and the restarts."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gradeloom import sizing
 from gradeloom.catalog import JOBS
+from gradeloom.sinks import stored_table
 from gradeloom.sinks.stored_table import KeyedTable
+from gradeloom.sources import tables as sources
 from gradeloom.streaming import activity, grades, ingest
 from tests.support.example_course import email, example_course
 from tests.support.files import upload, workbook
+from tests.support.jobs import recorded_plans
 from tests.support.odd_records import odd_records
 from tests.support.tables import (
     add_file,
@@ -22,6 +28,7 @@ from tests.support.tables import (
     write_tables,
 )
 from tests.test_uploads import QUIZ_HEADERS
+from tests.test_workspace import session_sharing
 
 STREAMED_TABLES = {
     "stream_attempt_ingest": "quiz_attempts",
@@ -103,7 +110,7 @@ def test_a_flood_of_copies_is_stored_once_and_a_bad_row_keeps_its_text(spark, tm
     typed = rows(ingest.stream_attempt_ingest(spark, data_dir, out_dir=tmp_path))
 
     assert pick(typed, "row_no", "score", "quarantined") == [(0, 0.5, False), (1, None, True)]
-    (set_aside,) = rows(spark.read.parquet(str(tmp_path / "typed_attempts" / "quarantined=true")))
+    (set_aside,) = (row for row in stored(spark, tmp_path / "typed_attempts") if row["quarantined"])
     assert set_aside["reason"] == "bad_score"
     assert set_aside["raw"] == {"score_raw": "n/a", "submitted_raw": bad["submitted_raw"]}
 
@@ -145,3 +152,65 @@ def test_workbooks_are_loaded_once_and_failures_are_logged(spark, tmp_path):
     ]
     assert {row["received_at"] for row in log} == {good["received_at"]}
     assert pick(stored(spark, tmp_path / "quiz_attempts"), "row_no") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_corrected_workbook_replaces_the_first_only_on_request(spark, tmp_path):
+    def sent(day: int, *people: str) -> dict:
+        content = workbook({"Sheet": [QUIZ_HEADERS, *([email(who)] for who in people)]})
+        return upload(1, "quiz_exports/a.xlsx", content) | {"received_at": datetime(2022, 10, day)}
+
+    data_dir, seen = write_tables(tmp_path / "in"), []
+    arrivals = [(sent(12, "a", "b"), False), (sent(13, "c"), False), (sent(15, "d"), True)]
+    for file, option in [*arrivals, (sent(14, "e"), True)]:
+        add_file(data_dir, "course_files", [file])
+        ingest.stream_workbook_intake(spark, data_dir, out_dir=tmp_path, take_corrections=option)
+        seen.append("".join(sorted(r["email"][0] for r in stored(spark, tmp_path / "quiz_attempts"))))
+    assert seen == ["ab", "ab", "d", "d"]
+
+
+@pytest.mark.parametrize("name", [*STREAMED_TABLES, "stream_workbook_intake"])
+def test_a_stream_gives_no_rows_before_the_first_file_arrives(spark, tmp_path, name):
+    table = STREAMED_TABLES.get(name, "course_files")
+    for other in sources.SCHEMAS.keys() - {table}:
+        add_file(tmp_path, other, [])
+    (tmp_path / f"{table}.parquet").mkdir()
+
+    before = JOBS[name](spark, str(tmp_path), out_dir=tmp_path / "out")
+    add_file(tmp_path, table, [])
+    after = JOBS[name](spark, str(tmp_path), out_dir=tmp_path / "out")
+
+    assert rows(before) == [] and before.dtypes == after.dtypes
+
+
+def test_width_and_batches_follow_the_streamed_table(spark, tmp_path, monkeypatch):
+    attempts = example_course()["quiz_attempts"]
+    data_dir = write_tables(tmp_path / "in", quiz_attempts=attempts)
+    add_file(data_dir, "quiz_attempts", attempts)
+    size = sum(file.stat().st_size for file in tmp_path.glob("in/quiz_attempts.parquet/*"))
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_PARTITION", size // 11)
+    monkeypatch.setattr(sources, "BATCH_BYTES_PER_CORE", 1)
+
+    activity.stream_submission_load(spark, data_dir, out_dir=tmp_path)
+
+    assert len(list(tmp_path.glob("*_checkpoint/state/0/[0-9]*"))) == 11
+    assert len(list(tmp_path.glob("*_checkpoint/commits/[0-9]*"))) == 2
+
+
+@pytest.mark.parametrize("name", ["stream_attempt_ingest", "stream_quiz_grades", "stream_work_sessions"])
+def test_a_small_batch_reads_its_own_buckets_and_leaves_no_scratch(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(stored_table, "BYTES_PER_BUCKET", 1)
+    session, records = session_sharing(spark, str(tmp_path / "shared")), odd_records()
+    data_dir = write_tables(tmp_path / "in", **records)
+    JOBS[name](session, data_dir, out_dir=tmp_path / "out")
+    arriving = example_course()["quiz_attempts"][0] | {"path": "quiz_exports/2.10.1.late.xlsx"}
+    add_file(data_dir, "quiz_attempts", [arriving])
+
+    with recorded_plans() as written:
+        result = JOBS[name](session, data_dir, out_dir=tmp_path / "out")
+
+    assert_same_rows(rows(result), defined(data_dir, name))
+    files = " ".join(file for plan in written for file in plan.files)
+    read = set(re.findall(r"(\w+)/0{10}-[^/]+/bucket=(\d+)", files))
+    assert len(read) == len(dict(read)) and len(list(tmp_path.glob("out/*/0000000000-*/bucket=*"))) > 5
+    assert not any(re.search("Python|Arrow|Pandas", plan.text) for plan in written)
+    assert list(tmp_path.glob("shared/*/*")) == []

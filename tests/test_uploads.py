@@ -163,7 +163,8 @@ def test_workbook_cells_read_as_text():
         's="1">': None,
     }
     content = workbook({"Sheet": [list(map(RawCell, cells))]})
-    assert workbook_sheets(content, all_sheets=False) == {"Sheet": [list(cells.values())]}
+    sheets = {name: list(lines) for name, lines in workbook_sheets(content, all_sheets=False)}
+    assert sheets == {"Sheet": [list(cells.values())]}
 
 
 def test_a_file_stays_in_quarantine_until_a_job_has_read_it(spark, tmp_path):

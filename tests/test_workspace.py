@@ -6,9 +6,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from gradeloom.plans import quiz
+from gradeloom.plans import quiz, rosters
 from gradeloom.sinks import direct_files, text_files
-from gradeloom.workspace import shared_folder
+from gradeloom.workspace import (
+    materialize,
+    materialize_all,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support.example_course import example_course
 from tests.support.jobs import run_all
 from tests.support.tables import assert_same_rows, defined, pick, rows, write_tables
@@ -54,11 +60,43 @@ def test_jobs_run_on_a_file_system_that_only_spark_can_open(spark, odd_dir, tmp_
         assert_same_rows(result.result(), defined(odd_dir, name))
 
     invite = defined(odd_dir, "build_invites")[0]
-    (part,) = tmp_path.glob(f"*/invites/written-*/file={invite['course_id']}%2Finvites.txt/part-*")
+    (part,) = tmp_path.glob(f"*/invites/{invite['course_id']}/invites.txt")
     assert f"{invite['banner']}\n\n{'-' * 24}\n{invite['emails']}\n\n" in part.read_text()
     assert rows(quiz.write_gradebook_import(session, write_tables(tmp_path / "empty"))) == []
 
 
+def test_such_a_file_system_gets_the_same_files_and_reruns_replace_them(spark, tmp_path):
+    mounted, plain = tmp_path / "mounted", tmp_path / "plain"
+    mount = "fs.viewfs.mounttable.results.link./out"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, mounted.as_uri())
+    for enforced, out_dirs in ((True, []), (False, [plain])):
+        tables = example_course(enforced)
+        tables["gradebook_columns"][0]["header"] = "[a*] 100% " + "x" * 216 + "(123456)"
+        data_dir = write_tables(tmp_path / str(enforced), **tables)
+        for out_dir in ("viewfs://results/out", *out_dirs):
+            quiz.write_gradebook_import(spark, data_dir, out_dir=out_dir)
+            rosters.build_invites(spark, data_dir, out_dir=out_dir)
+
+    def files(root) -> dict:
+        found = [*root.glob("quiz_imports/**/*"), *root.glob("invites/**/*")]
+        return {path.relative_to(root): path.is_file() and path.read_bytes() for path in found}
+
+    assert files(mounted) == files(plain) and len(list(mounted.rglob("*.csv"))) == 1
+
+
+def test_only_copies_are_released_and_a_scope_covers_its_threads(spark, tmp_path):
+    session = session_sharing(spark, str(tmp_path / "shared"))
+    session.range(1).write.parquet(str(tmp_path / "given"))
+    outside = materialize(session.range(1))
+    with scratch_scope():
+        materialize_all(one=session.range(1), other=session.range(2))
+    release(session.read.parquet(str(tmp_path / "given")), outside.select("id"))
+
+    assert len(list(tmp_path.glob("shared/*/*"))) == 1 and (tmp_path / "given").exists()
+    release(outside)
+    assert list(tmp_path.glob("shared/*/*")) == []
+
+
 def test_a_writing_task_that_dies_leaves_no_half_file(spark, tmp_path, monkeypatch):
     write_file = direct_files._write_file
 
@@ -78,7 +116,7 @@ def test_a_writing_task_that_dies_leaves_no_half_file(spark, tmp_path, monkeypat
         F.format_string("%d\n", "id").alias("text"),
     )
 
-    receipts = text_files.write_text_files(blocks, str(tmp_path)).receipts
+    receipts = text_files.write_text_files(blocks, str(tmp_path))
 
     assert (tmp_path / "a" / "list.txt").read_text() == "0\n1\n2\n"
     assert [draft.read_text() for draft in tmp_path.glob("a/.*.draft")] == ["0\n"]
