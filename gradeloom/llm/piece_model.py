@@ -4,7 +4,7 @@ import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers
 
 # What a space is written as within pieces.
 MARKER = "▁"
@@ -90,25 +90,29 @@ def build_normalizer(model: PieceModel) -> normalizers.Normalizer:
 
 
 def build_tokenizer(model: PieceModel) -> Tokenizer:
-    """A tokenizer that encodes normalised text, and decodes ids other than control ids."""
+    """A tokenizer that encodes normalised text."""
     unknown = next(place for place, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
     build = _unigram if model.algorithm == UNIGRAM else _bpe
     tokenizer = Tokenizer(build(model, unknown))
     whole = (piece.text for piece in model.pieces if piece.kind == USER_DEFINED)
     tokenizer.add_tokens([AddedToken(text, normalized=False) for text in whole])
-    steps = [
-        decoders.Metaspace(MARKER, prepend_scheme="never"),
-        decoders.ByteFallback(),
-        decoders.Fuse(),
-    ]
-    if model.add_prefix or model.trim_spaces:
-        steps.append(decoders.Strip(" ", left=1))
-    if not model.byte_fallback:
-        steps.append(decoders.Replace(model.pieces[unknown].text, model.unknown_surface))
-    tokenizer.decoder = decoders.Sequence(steps)
     return tokenizer
 
 
+def surfaces(model: PieceModel, opens_text: bool) -> list[bytes]:
+    """What each id is decoded to. The marker that normalising puts before a text is no space."""
+
+    def surface(piece: Piece) -> bytes:
+        if piece.kind == BYTE:
+            return bytes([int(piece.text.strip("<>"), 16)])
+        if piece.kind in (UNKNOWN, CONTROL):
+            return model.unknown_surface.encode() if piece.kind == UNKNOWN else b""
+        has_prefix = opens_text and (model.add_prefix or model.trim_spaces)
+        return piece.text.removeprefix(MARKER * has_prefix).replace(MARKER, " ").encode()
+
+    return list(map(surface, model.pieces))
+
+
 def _unigram(model: PieceModel, unknown: int) -> models.Model:
     # The library would find the names of control and byte pieces in a text, unless spelling them
     # out letter by letter always scores better.

@@ -7,6 +7,7 @@ That also makes it affordable to hold every text against the sentencepiece libra
 """
 
 import os
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.batches import as_bytes, map_texts, owners_of, starts_of
+from gradeloom.llm.batches import as_bytes, map_texts, owners_of, starts_of, to_lists
 from gradeloom.llm.piece_model import (
     CONTROL,
     NORMAL,
@@ -26,6 +27,7 @@ from gradeloom.llm.piece_model import (
     build_normalizer,
     build_tokenizer,
     parse_model,
+    surfaces,
     without_normalizer,
 )
 
@@ -36,7 +38,6 @@ _SLICE_BYTES = 8 * 2**20
 
 # The libraries take much memory for each item, so they are handed only so many at a time.
 _SEGMENTS_PER_CALL = 20_000
-_TOKENS_PER_CALL = 200_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -72,51 +73,47 @@ def encode_pieces(
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def decode_pieces(
-    rows: DataFrame, model: bytes, *, threads: int = 2, ids_col: str = "token_ids"
-) -> DataFrame:
+def decode_pieces(rows: DataFrame, model: bytes, ids_col: str = "token_ids") -> DataFrame:
     """Add the ``text`` that each array of ids stands for, in place of any column of that name.
 
     Control ids, nulls and ids outside the vocabulary stand for nothing, and so does a null array.
     Byte pieces that form no character become U+FFFD.
     """
 
-    def decode(batches):
-        decoder = _Codec(model, threads)
-        for ids in batches:
-            yield decoder.decode(ids)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(_Decoder(parse_model(model)), batches)
 
-    decoded = F.arrow_udf(decode, "STRING", F.ArrowUDFType.SCALAR_ITER)
-    return rows.withColumn("text", decoded(F.col(ids_col)))
+    return rows.withColumn("text", F.arrow_udf(decode, "STRING")(F.col(ids_col)))
 
 
-class _Codec:
-    """One task's rebuilt tokenizer."""
+class _Decoder:
+    """Decodes by looking the ids up in a table, which has a second half for the start of a text."""
 
-    def __init__(self, content: bytes, threads: int):
-        # The library would otherwise start a thread for every core of the machine in each worker.
-        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        self.model = parse_model(content)
-        self.tokenizer = build_tokenizer(self.model)
-        self.is_text = np.array([piece.kind != CONTROL for piece in self.model.pieces] + [False])
+    def __init__(self, model: PieceModel):
+        self.size = len(model.pieces)
+        self.table = pa.array(surfaces(model, False) + surfaces(model, True), pa.binary())
+        self.is_text = np.array([piece.kind != CONTROL for piece in model.pieces] + [False])
 
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        counts = id_lists.value_lengths().fill_null(0).to_numpy()
-        ids, starts = id_lists.flatten().fill_null(-1).to_numpy(), starts_of(counts)
-        calls = np.flatnonzero(np.diff(starts // _TOKENS_PER_CALL)) + 1
-        texts = []
-        for rows in np.split(np.arange(len(counts)), calls):
-            given = (ids[starts[row] : starts[row] + counts[row]] for row in rows)
-            known = (one[self.is_text[one.clip(-1, len(self.model.pieces))]] for one in given)
-            texts += self.tokenizer.decode_batch([one.tolist() for one in known], False)
-        return pa.array(texts, pa.string())
+    def __call__(self, id_lists: pa.ListArray) -> pa.Array:
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        is_text = self.is_text[ids.clip(-1, self.size)]
+        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+        counts = np.diff(ends - np.searchsorted(np.flatnonzero(~is_text), ends), prepend=0)
+        ids = ids[is_text]
+        ids[starts_of(counts)[counts > 0]] += self.size
+        joined = as_bytes(pc.binary_join(to_lists(self.table.take(ids), counts), b""))
+        return pa.array((text.decode(errors="replace") for text in joined), pa.string())
 
 
-class _Encoder(_Codec):
+class _Encoder:
     """Encodes slices of texts, and compares the outcome with the sentencepiece library."""
 
     def __init__(self, content: bytes, threads: int, verify: bool):
-        super().__init__(content, threads)
+        # The library would otherwise start a thread for every core of the machine in each worker.
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+        self.model = parse_model(content)
+        self.tokenizer = build_tokenizer(self.model)
+        self.decode = _Decoder(self.model)
         self.normalizer = build_normalizer(self.model)
         self.cuts = _cut_table(self.model)
         self.verify = verify
