@@ -53,10 +53,9 @@ def job_session(spark: SparkSession) -> SparkSession:
     job = spark.newSession()
     inherited = job.conf.getAll
     wanted = BATCH_SETTINGS | STREAM_SETTINGS | _SESSION_SETTINGS | spark.conf.getAll
-    # The SQL settings go first, as one of them says whether a session may have others.
-    for key in sorted(wanted, key=lambda name: not name.startswith("spark.sql.")):
-        if inherited.get(key) != wanted[key]:
-            job.conf.set(key, wanted[key])
+    for key, value in wanted.items() - inherited.items():
+        # A builder can leave core settings in a session, which ``conf.set`` would refuse.
+        job._jconf.setConfString(key, value)
     return job
 
 
