@@ -2,8 +2,8 @@
 
 A sketch is the sorted array of the ``k`` smallest different hashes of a text's word shingles, and
 so a random sample of them that every text draws alike (Broder, "On the resemblance and containment
-of documents", 1997). A sketch with fewer than ``k`` hashes is the whole set, and estimates from such
-sketches are exact. Sketches can be compared or merged only if they were made with the same ``k``.
+of documents", 1997). A sketch with fewer than ``k`` hashes is the whole set, and estimates from
+such sketches are exact. Only sketches with the same ``k`` can be compared or merged.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ _LARGEST_HASH = 2**63 - 1
 def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sketch of a whole text, whose words stand between white space, with A-Z in lower case.
 
-    A text with too few words for a shingle is one shingle. Null and blank texts have empty sketches.
+    A text with too few words for a shingle is one shingle. A null or blank text has none.
     """
     words = F.transform(words_of(ascii_lower(text)), lambda word: F.xxhash64(word))
     shingles = let(words, lambda hashed: runs_of(hashed, shingle_words))

@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 from gradeloom.llm.batches import map_texts
 from gradeloom.llm.page_tree import LINE, Node, parse_page
 
-# The sum of densities counts this many times where the markup says that the article is.
+# The sum of densities counts this many times where the markup says that the article is: in an
+# ``article`` or ``main`` element, around the headline, or right after it.
 _LANDMARK_WEIGHT = 4
 
-# A further part of an article has at least this share of the main part's text, or its class.
-_CONTINUATION_SHARE = 0.25
+# A further part of an article that has no class must have these shares of the main part's text and
+# of its characters per tag.
+_CONTINUATION_SHARE = 0.5
+_CONTINUATION_GRAIN = 0.75
 
-# Blocks that are running text, however much of them is linked.
+# Blocks that are running text, however much of them is linked, and with them those that are only
+# ever part of an article.
 _PROSE = frozenset([LINE, *"blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th tr".split()])
+_ARTICLE_PARTS = _PROSE - {"td"} | {"dl", "figure", "ol", "table", "tbody", "thead", "ul"}
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -68,18 +73,23 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def _settle_furniture(nodes: list[Node]) -> None:
-    """Pass ``is_furniture`` down to all that furniture holds, sparing wrappers of the whole article.
+    """Pass ``is_furniture`` down to all that furniture holds, sparing wrappers of the article.
 
-    A wrapper, such as ``<div class="with-sidebar">``, holds the headline and most plain text.
+    A wrapper, such as ``<div class="with-sidebar">``, holds the ``main`` element, an article with
+    the headline, or the headline and most of the page's plain text.
     """
     plain = [node.chars - node.link_chars for node in nodes]
-    has_headline = [node.tag in ("h1", "main") for node in nodes]
+    has_headline = [node.tag == "h1" for node in nodes]
+    has_article = [node.tag == "main" for node in nodes]
     for place in range(len(nodes) - 1, 0, -1):
-        plain[nodes[place].parent] += plain[place]
-        has_headline[nodes[place].parent] |= has_headline[place]
+        parent = nodes[place].parent
+        has_article[place] |= has_headline[place] and nodes[place].tag == "article"
+        plain[parent] += plain[place]
+        has_headline[parent] |= has_headline[place]
+        has_article[parent] |= has_article[place]
     for place, node in enumerate(nodes[1:], 1):
-        is_wrapper = has_headline[place] and 2 * plain[place] > plain[0]
-        is_named = node.is_furniture and not is_wrapper
+        has_most = has_headline[place] and node.tag != "header" and 2 * plain[place] > plain[0]
+        is_named = node.is_furniture and not (has_article[place] or has_most)
         node.is_furniture = is_named or nodes[node.parent].is_furniture
 
 
@@ -98,12 +108,16 @@ def _add_up(nodes: list[Node]) -> None:
 def _select(nodes: list[Node]) -> list[bool]:
     """Whether each node belongs to the article."""
     densities = [composite_density(node, nodes[0]) for node in nodes]
-    path = [_densest(nodes, densities)]
+    headlines = _headlines(nodes)
+    path = [_densest(nodes, densities, headlines)]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
     threshold = min(densities[place] for place in path)
-    root = next((place for place in path if nodes[place].tag == "article"), path[0])
-    on_path = {nodes[place].parent: place for place in path if place <= root}
+    articles = [place for place in path if nodes[place].tag == "article"]
+    root, *_ = articles or [place for place in path if nodes[place].tag not in _ARTICLE_PARTS]
+    on_path = {} if articles else {nodes[place].parent: place for place in path if place <= root}
+    # What stands beside the root from its headline on is the article too, unless it is a container.
+    opening = headlines.get(nodes[root].parent, len(nodes))
     chosen = [root == 0]
     for place, node in enumerate(nodes[1:], 1):
         is_dense = densities[place] > 0 and densities[place] >= threshold
@@ -112,30 +126,49 @@ def _select(nodes: list[Node]) -> list[bool]:
             belongs = False
         elif place == root or chosen[node.parent]:
             belongs = True
-        elif (sibling := on_path.get(node.parent, place)) != place and nodes[root].tag != "article":
-            is_headline = node.tag == "h1" and sibling == root and place < root
-            belongs = is_headline or (is_dense and _continues(node, nodes[sibling], nodes[root]))
+        elif (sibling := on_path.get(node.parent, place)) != place:
+            is_part = place == opening or (place > opening and node.tag in _ARTICLE_PARTS)
+            belongs = is_dense and _continues(node, nodes[sibling], nodes[root])
+            belongs |= is_part and sibling == root and opening < root
         else:
             belongs = False
         chosen.append(belongs)
     return chosen
 
 
-def _continues(node: Node, sibling: Node, article: Node) -> bool:
-    """Whether a container is marked up like its sibling, which holds the article so far.
+def _headlines(nodes: list[Node]) -> dict[int, int]:
+    """For each node that has a headline beside other text, the child that is or wraps the first."""
+    found = {}
+    for place, node in enumerate(nodes):
+        if node.tag == "h1" and node.chars > node.link_chars:
+            while place and nodes[nodes[place].parent].chars == node.chars:
+                place = nodes[place].parent
+            found.setdefault(nodes[place].parent, place)
+    return found
 
-    Having no class in common says little, so then it must also be of some weight.
-    """
-    is_alike = (node.tag, node.style) == (sibling.tag, sibling.style) and node.tags > 0
-    return is_alike and (bool(node.style) or node.chars >= _CONTINUATION_SHARE * article.chars)
 
-
-def _densest(nodes: list[Node], densities: list[float]) -> int:
+def _densest(nodes: list[Node], densities: list[float], headlines: dict[int, int]) -> int:
     """The place of the node whose children have the greatest sum of densities."""
     sums = [0.0] * len(nodes)
-    is_landmark = [node.in_article for node in nodes]
-    for node, density in zip(nodes[1:], densities[1:]):
-        sums[node.parent] += density
-        is_landmark[node.parent] |= node.tag == "h1" and nodes[node.parent].chars > node.chars
+    is_landmark = [node.in_article or place in headlines for place, node in enumerate(nodes)]
+    awaiting_text = dict(headlines)
+    for place, node in enumerate(nodes[1:], 1):
+        sums[node.parent] += densities[place]
+        if densities[place] and place > awaiting_text.get(node.parent, place):
+            is_landmark[place] = True
+            if node.chars >= nodes[awaiting_text[node.parent]].chars:
+                del awaiting_text[node.parent]
     weighted = [total * _LANDMARK_WEIGHT**marked for total, marked in zip(sums, is_landmark)]
     return weighted.index(max(weighted))
+
+
+def _continues(node: Node, sibling: Node, article: Node) -> bool:
+    """Whether a container is marked up like its sibling, which holds the article so far.
+
+    Having no class in common says little, so then it must also be of some weight, and of as long
+    blocks as the article has.
+    """
+    is_alike = (node.tag, node.style) == (sibling.tag, sibling.style) and node.tags > 0
+    has_weight = node.chars >= _CONTINUATION_SHARE * article.chars
+    has_grain = node.chars * article.tags >= _CONTINUATION_GRAIN * article.chars * node.tags
+    return is_alike and (bool(node.style) or node.tag == "section" or (has_weight and has_grain))

@@ -72,8 +72,8 @@ def seat_in_tiles(members: DataFrame, keys: Sequence[str], capacity: int) -> Dat
 
 def gather_tiles(seats: DataFrame, contents: DataFrame) -> DataFrame:
     """Give each seat the contents of its ``id``, with the rows of a tile following each other."""
-    filled = seats.join(contents, "id")
-    return filled.repartition(shuffle_width(seats.sparkSession), "tile").sortWithinPartitions("tile")
+    tasks = shuffle_width(seats.sparkSession)
+    return seats.join(contents, "id").repartition(tasks, "tile").sortWithinPartitions("tile")
 
 
 def each_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,14 +8,17 @@ end to end in a random order, and each gets the moment at which its middle is du
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.llm.columns import let, pack, unpack
-from gradeloom.operators.joins import look_up
 from gradeloom.operators.ordering import accumulate, earlier_rows, running_sum
 from gradeloom.workspace import materialize
 
+# Two numbers for each of this many files may be broadcast.
+BROADCAST_FILES = 5_000_000
+
 
 def plan_curriculum(
     docs: DataFrame,
@@ -69,6 +72,27 @@ def training_order(plan: DataFrame) -> DataFrame:
     return copies.orderBy("position", F.xxhash64(copies[0]))
 
 
+def number_as_stored(rows: DataFrame) -> DataFrame:
+    """Add ``sequence_no``, which counts rows from 0 in the order of their Parquet files' names.
+
+    Spark reads files in any order, and this recovers that of a stored ``training_order``. It is
+    null for rows that do not come straight from Parquet files.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = pack(rows, file=origin["file_path"], row_no=origin["row_index"])
+    except AnalysisException:
+        return rows.withColumn("sequence_no", F.lit(None).cast("long"))
+    files = materialize(located.groupBy("file").count().withColumn("mix", F.lit(0)))
+    starts = accumulate(files, ["mix"], ["file"], start=running_sum(F.col("count")))
+    starts = starts.select(F.xxhash64("file").alias("file"), "start")
+    numbered = located.withColumn("file", F.xxhash64("file")).join(
+        F.broadcast(starts) if files.count() <= BROADCAST_FILES else starts, "file"
+    )
+    sequence_no = F.col("start") + F.col("row_no")
+    return unpack(numbered.withColumn("sequence_no", sequence_no), "sequence_no")
+
+
 def _source_key(source: Column) -> Column:
     # Unlike nulls themselves, structs of nulls are equal in a join.
     return F.struct(source.alias("name"))

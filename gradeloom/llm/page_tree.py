@@ -20,6 +20,7 @@ _UNREAD = frozenset(
     title video""".split()
 )
 _WHOLE_PAGE = frozenset(["html", "head", "body"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements whose start ends an open one of the first kinds, within the innermost of the second.
 _IMPLIED_ENDS = {
@@ -162,7 +163,9 @@ class _TreeBuilder(HTMLParser):
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    names = " ".join([tag, *(attributes.get(key) or "" for key in ("class", "id", "role"))])
+    # The id of a heading is made of its words, as in "related-work".
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join([tag, *(attributes.get(key) or "" for key in keys)])
     words = {word.lower() for word in _NAME_WORDS.findall(names)}
     # Within an article, a header holds the headline.
     return not words.isdisjoint(_FURNITURE) or ("header" in words and not in_article)

@@ -67,9 +67,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its verified SentencePiece ids; a null or empty text has none.
 
-    Every row stays, repeated or not.
+    Every row stays, repeated or not, and ``sequence_no`` is its place in the training order.
     """
-    return pieces.encode_pieces(docs.select(*_DOCUMENT), pieces.read_model()).drop("text")
+    numbered = mixing.number_as_stored(docs.select(*_DOCUMENT))
+    return pieces.encode_pieces(spread(numbered), pieces.read_model()).drop("text")
 
 
 def run_stages(

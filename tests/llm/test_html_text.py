@@ -43,6 +43,14 @@ LAYOUTS = {
     "breaks": f"<div>{LINKS}</div><div>Pears<br>{FIRST}<br><br>Yes.<br/>{SECOND}</div>",
     "hidden": f"""<article>{STORY}<p hidden>{CHATTER}</p><div style="display: none">x</div>
         <!-- <p>{CHATTER}</p> --><button>Like</button><svg><text>1</text></svg></article>""",
+    "listed": f"""{LINKS}<div><h2 id="related-fruit">Pears</h2>
+        <ul><li>{FIRST}<li>Yes.<li>{SECOND}</ul></div>""",
+    "introduced": f"""{LINKS}<div class="k1"><div class="k2"><h1>Pears</h1></div><p>{FIRST}</p>
+        <div class="k3"><p>Yes.</p><p>{SECOND}</p></div></div>""",
+    "discussed": f"""{LINKS}<div class="k1"><h1>Pears</h1>
+        <div class="k2"><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>
+        <div class="k3">{f'<div><a href="/">Ann</a><p>{CHATTER}</p></div>' * 9}</div></div>""",
+    "misnamed": f"""<article class="has-comments">{STORY}</article><aside>{CHATTER * 9}</aside>""",
     "bare": STORY,
 }
 
@@ -77,7 +85,7 @@ def test_very_long_and_very_deep_pages_are_read_whole():
 @given(
     st.lists(
         st.sampled_from(
-            """<p> </p> <div> </div> <a href=x> </a> <li> <td> <table> <nav> <h1> <article> <br> <svg>
+            """<p> </p> <div> </div> </a> <li> <td> <table> <nav> <h1> <article> <br> <svg>
             <script> </script> <!-- --> <![x[ ]]> <! <? < > & &#; &#x110000; " word é""".split()
         )
         | st.just("<a href=x>")

@@ -46,7 +46,8 @@ def test_new_texts_of_any_length_and_case_are_identified(spark, dictionaries):
     cases = [(lang, words) for lang in SYLLABLES for words in (8, 40, 50_000)]
     texts = [prose(dice, words, lang) for lang, words in cases]
     shouted = [text.upper().replace(" ", "!! ") for text in texts]
-    assert verdicts(spark, texts + shouted, dictionaries) == [(lang, False) for lang, _ in cases] * 2
+    expected = [(lang, False) for lang, _ in cases]
+    assert verdicts(spark, texts + shouted, dictionaries) == expected * 2
 
 
 def test_the_whole_text_decides_and_an_even_mix_is_rejected(spark, dictionaries):

@@ -48,7 +48,7 @@ def assert_job_agrees_with_search(spark, data_dir: str) -> None:
 
 
 def spans(spark, texts: list[str], templates: list[Template]) -> list[list[tuple]]:
-    found = sorted(rows(scan_licenses(documents(spark, texts), templates)), key=lambda r: r["doc_id"])
+    found = rows(scan_licenses(documents(spark, texts), templates).orderBy("doc_id"))
     return [pick(row["spans"], "first_word", "last_word", "score", "verbatim") for row in found]
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradeloom.llm import jobs
-from gradeloom.llm.mixing import plan_curriculum, training_order
+from gradeloom.llm.mixing import number_as_stored, plan_curriculum, training_order
 from tests.llm.corpus import DOCUMENTS, read_records, table, write_corpus
 from tests.support.tables import pick, rows
 
@@ -85,6 +85,15 @@ def test_the_tokens_given_by_each_moment_follow_the_schedule(spark):
         assert given == pytest.approx(due, abs=4)
 
 
+def test_the_order_survives_being_stored_in_many_files(spark, tmp_path):
+    spark.range(1000).repartitionByRange(7, "id").sortWithinPartitions("id").write.option(
+        "maxRecordsPerFile", 60
+    ).parquet(str(tmp_path / "mix"))
+    numbered = rows(number_as_stored(spark.read.parquet(str(tmp_path / "mix"))))
+    assert pick(numbered, "id", "sequence_no") == [(n, n) for n in range(1000)]
+    assert rows(number_as_stored(spark.range(1))) == [{"id": 0, "sequence_no": None}]
+
+
 def test_positions_worked_out_by_hand(spark):
     docs = table(spark, [(1, "a", 10)], SIZED)
     (row,) = rows(plan_curriculum(docs, table(spark, [("a", [0, 1])], SCHEDULES), budget_share=9))
@@ -101,7 +110,8 @@ def test_odd_rows_and_schedules_and_clashing_columns(spark):
     planned = rows(plan_curriculum(docs, schedules, budget_share=0.75))
 
     assert {row["block"] for row in planned} == {"mine"}
-    assert pick([row | {"n": len(row["positions"])} for row in planned], "doc_id", "target", "n") == [
+    counted = [row | {"copies": len(row["positions"])} for row in planned]
+    assert pick(counted, "doc_id", "target", "copies") == [
         *((None, 24, 1), (None, 24, 1), (None, 24, 2), (None, 24, 2)),
         *((1, 24, 0), (2, 24, 0), (3, 0, 0), (4, 0, 0), (5, 0, 0)),
     ]

@@ -48,7 +48,8 @@ def compared_in_full(texts: list[str | None]) -> list[tuple]:
     links = [
         (a, b)
         for a, b in combinations(range(len(own)), 2)
-        if (shared := len(own[a] & own[b])) and 4 * shared >= 3 * (len(own[a]) + len(own[b]) - shared)
+        if (shared := len(own[a] & own[b]))
+        and 4 * shared >= 3 * (len(own[a]) + len(own[b]) - shared)
     ]
     smallest = components(range(len(own)), links)
     return [(n, len(own[n]), smallest[n], smallest[n] == n) for n in range(len(own))]

@@ -68,17 +68,20 @@ def test_the_mix_takes_effect(outputs):
 def test_the_run_gives_the_tokens_of_the_mix(spark, data_dir, outputs):
     decoded = pieces.decode_pieces(corpus_pipeline.run(spark, data_dir), pieces.read_model())
     assert pick(rows(decoded), "doc_id", "text") == pick(rows(outputs[3]), "doc_id", "text")
+    in_order = rows(dict(corpus_pipeline.STAGES)["source_mix"](spark, outputs[2], data_dir))
+    numbered = [(n, row["doc_id"]) for n, row in enumerate(in_order)]
+    assert pick(rows(decoded), "sequence_no", "doc_id") == numbered
 
 
 @pytest.mark.parametrize(
     ("name", "expected"),
-    [("language_id", 4), ("toxicity", 6), ("near_dedup", 5), ("source_mix", 7), ("sentencepiece", 6)],
+    {"language_id": 4, "toxicity": 6, "near_dedup": 5, "source_mix": 7, "sentencepiece": 6}.items(),
 )
 def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, expected):
     stage, dice = dict(corpus_pipeline.STAGES)[name], random.Random(1)
     odd = [(None,), (900, ""), (None, prose(dice, 30)), (901, prose(dice, 100_000), "aa", "long")]
     odd += [(902, prose(dice, 30), "aa")] * 2
-    clashing = ["score", "rejected", "flagged", "kept", "size", "position", "token_ids", "row", "id"]
+    clashing = "score rejected flagged kept size position token_ids row id".split()
     docs = table(spark, odd, DOCUMENTS).withColumns(dict.fromkeys(clashing, F.lit("mine")))
 
     assert len(rows(stage(spark, docs, data_dir))) == expected

@@ -66,7 +66,8 @@ def test_a_step_follows_the_numerical_gradient(weights):
     labels, given = np.array(labels), pa.array(texts)
     learner, still = (train_cnn(hashed(texts), labels, CnnSettings(steps=0)) for _ in range(2))
     padding = np.zeros((learner.reach - 1, text_cnn.BUCKETS_PER_WORD), np.int32)
-    learner.learn([np.vstack([learner.rows_of(text), padding]) for text in hashed(texts)], labels, 1)
+    padded = [np.vstack([learner.rows_of(text), padding]) for text in hashed(texts)]
+    learner.learn(padded, labels, rate=1)
     gradient = getattr(still, weights) - getattr(learner, weights)
     steepest = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
 
@@ -82,7 +83,7 @@ def test_odd_rows_get_scores_and_a_long_text_is_read_to_its_end(spark, network):
     texts = [None, "", "?!", long, long + " grumbo snarfle", "grumbo snarfle", "grumbo snarfle"]
     docs = documents(spark, texts).withColumn("score", F.lit("mine"))
 
-    scores = [score for _, score in pick(rows(toxicity.score_toxicity(docs, network)), "doc_id", "score")]
+    scores = [row.score for row in toxicity.score_toxicity(docs, network).sort("doc_id").collect()]
 
     assert [score >= 0.7 for score in scores] == [False] * 4 + [True] * 3
     assert scores[0] == scores[1] == scores[2] and scores[5] == pytest.approx(scores[6])
@@ -151,7 +152,8 @@ def test_the_job_learns_nothing_from_held_out_labels(spark, sample_dir, tmp_path
 
     scored, again = (rows(jobs.toxicity_scores(spark, one)) for one in (sample_dir, other_dir))
 
-    assert dict(pick(scored, "doc_id", "score")) == pytest.approx(dict(pick(again, "doc_id", "score")))
+    first, second = (dict(pick(run, "doc_id", "score")) for run in (scored, again))
+    assert first == pytest.approx(second)
     judged = [row for row in scored if row["held_out"] and row["doc_id"] in truth]
     assert {row["doc_id"] for row in judged} == held_out
     assert np.mean([row["predicted"] == truth[row["doc_id"]] for row in judged]) > 0.9

@@ -11,6 +11,7 @@ from tests.llm.corpus import ascii_lower, defined, plan, table, write_corpus
 from tests.support.tables import assert_same_rows, pick, rows
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
+LONG_HOST, LONG_PATH = "a." * 50_000 + "net", "/b" * 50_000
 
 # A URL, and the host, path, rule and verdict that the standard rules give it.
 CASES = [
@@ -21,14 +22,14 @@ CASES = [
     ("http://example.net?/en/", "example.net", "", None, "allow"),
     ("http://net/#x", "net", "/", "net/", "block"),
     ("http://example.com/de", "example.com", "/de", None, "allow"),
-    ("x://example.com/de/\n://org/fr/", "example.com", "/de/\n://org/fr/", "example.com/de/", "block"),
+    ("x://example.com/de/\n://a", "example.com", "/de/\n://a", "example.com/de/", "block"),
     ("://É.org/fr/", "É.org", "/fr/", "org/fr/", "allow"),
     ("http://a.net:80/", "a.net:80", "/", None, "allow"),
     ("http://a.net./", "a.net.", "/", None, "allow"),
     ("example.net/en/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
-    ("x://" + "a." * 50_000 + "net" + "/b" * 50_000, "a." * 50_000 + "net", "/b" * 50_000, "net/", "block"),
+    (f"x://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/", "block"),
 ]
 
 
@@ -80,6 +81,7 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark):
 
     judged = rows(urls.filter_urls(pages, rules))
 
-    assert pick(judged, "host", "row", "winner", "verdict") == [("a.net", "mine", "mine", "block")] * 2
+    expected = [("a.net", "mine", "mine", "block")] * 2
+    assert pick(judged, "host", "row", "winner", "verdict") == expected
     assert pick(rows(urls.filter_urls(pages, rules.limit(0))), "verdict") == [("allow",)] * 2
     assert rows(urls.filter_urls(pages.limit(0), rules)) == []
