@@ -33,8 +33,9 @@ def tally_exports(
     per-problem export.
     """
     rows = F.count("*").alias("rows")
+    percent = read_percent(F.col("score_raw"), policy.percent_reading)
     per_problem = (
-        problem_scores.withColumn("percent", read_percent(F.col("score_raw"), policy.percent_reading))
+        problem_scores.withColumn("percent", percent)
         .groupBy(*FILE, F.col("email").alias("person"), "problem_id")
         .agg(rows, F.sum("percent").alias("percent"), F.count("percent").alias("readable"))
         .withColumns({"kind": F.lit(PER_PROBLEM), "unreadable": F.col("readable") < F.col("rows")})

@@ -26,7 +26,7 @@ class Grading(NamedTuple):
 
 
 def grading_of(counts: Column | None = None, is_part: Column | None = None) -> Grading:
-    """The usual grading, of just the attempts that are ``is_part`` of it and with a further rule."""
+    """The usual grading of each attempt that ``is_part`` of it, with ``counts`` as one more rule."""
     counts, is_part = (F.lit(True) if test is None else test for test in (counts, is_part))
     valid = F.col("valid") & counts & is_part
     return Grading(if_counted("percent", valid), F.when(is_part, F.col("fault")))
@@ -56,7 +56,8 @@ def compare_gradings(checked: DataFrame, old: Grading, new: Grading) -> DataFram
     return (
         _best_totals(tally, files, names)
         .where(F.coalesce(before, after).isNotNull() & not_true(same_grade(before, after)))
-        .select(*PERSON, before.alias("old_total"), after.alias("new_total"), effect.alias("effect"))
+        .select(*PERSON, before, after, effect)
+        .toDF(*PERSON, "old_total", "new_total", "effect")
     )
 
 

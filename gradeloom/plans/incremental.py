@@ -36,7 +36,7 @@ class GradingLedger:
     ) -> None:
         """As the next run, score or reject the files that the record does not hold.
 
-        With ``take_corrections``, a file that has arrived again since it was finished counts as new.
+        With ``take_corrections``, a file that has arrived again since it was finished is new.
         """
         run_no = (self.finished.last_commit() or 0) + 1
         attempts = tables.quiz_attempts

@@ -157,7 +157,10 @@ def load_forms(
     ``<folders>/<course_id>/attendance/<sheet>.csv``, and the table ``attendance_files``.
     """
     root, subfolder = attendance_sheets or folders, "" if attendance_sheets else FORM_FOLDER
-    files = files_in_folders(tables.spark, root) if root else files_in_table(tables.attendance_files)
+    if root:
+        files = files_in_folders(tables.spark, root)
+    else:
+        files = files_in_table(tables.attendance_files)
     return Uploads(materialize(decode_returned_sheets(files, subfolder, policy)), policy)
 
 

@@ -26,13 +26,15 @@ def missing_quiz_files(
 ) -> DataFrame:
     """Find the slots and versions that students were present for but that have no usable file.
 
-    A forgotten or rejected export would otherwise blank the grades of that whole group. A slot whose
-    day the timetable gives by name matches no file, and is listed only if a student has no total.
+    A forgotten or rejected export would otherwise blank the grades of that whole group. A slot
+    whose day is given by name matches no file, and is listed only if a student has no total.
     """
     tables = CourseTables(spark, data_dir)
     run = QuizRun(tables, policy)
     slots = rosters.login_slots(tables.gradebook, tables.timetable, policy)
-    return safeguards.uncovered_sittings(run.tally, run.best_totals, run.lines, slots, tables.roster)
+    return safeguards.uncovered_sittings(
+        run.tally, run.best_totals, run.lines, slots, tables.roster
+    )
 
 
 def uncounted_problems(

@@ -102,7 +102,8 @@ def reconcile_returned_sheets(
     forms = load_forms(tables, folders, attendance_sheets, policy)
     issued = (
         rosters.list_students(tables.gradebook, tables.roster, policy)
-        .withColumns({"sheet": F.col("practical"), "student_num": F.col("student_num").cast("long")})
+        .withColumnRenamed("practical", "sheet")
+        .withColumn("student_num", F.col("student_num").cast("bigint"))
         .dropna(subset="sheet")
     )
     sheets = attendance.compare_forms(issued, forms.attendance(), forms.forms())

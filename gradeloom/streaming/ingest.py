@@ -51,7 +51,8 @@ def stream_attempt_ingest(
         )
         stored.append(typed, batch_id)
 
-    catch_up(tables.stream("quiz_attempts", files_per_batch).select(GRADED_COLUMNS), append_new, path)
+    attempts = tables.stream("quiz_attempts", files_per_batch)
+    catch_up(attempts.select(GRADED_COLUMNS), append_new, path)
     return stored.read().drop("reason", "raw")
 
 

@@ -44,10 +44,10 @@ def write_tables(folder, **tables: list[dict]) -> str:
 def query(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

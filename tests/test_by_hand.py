@@ -23,7 +23,8 @@ def tables():
 @pytest.fixture
 def check(spark, tmp_path, tables):
     def compare(job: str, columns: str, *expected: tuple) -> None:
-        found = pick(rows(JOBS[job](spark, write_tables(tmp_path / job, **tables))), *columns.split())
+        result = JOBS[job](spark, write_tables(tmp_path / job, **tables))
+        found = pick(rows(result), *columns.split())
         near = [[pytest.approx(v) if isinstance(v, float) else v for v in row] for row in expected]
         assert list(map(list, found)) == near
 
@@ -201,7 +202,7 @@ def test_a_file_that_never_came(check):
     check(*MISSING, ("2.10", "2", "missing", 1, 1, 0))
 
 
-def test_a_rejected_file_one_of_whose_students_was_graded_in_another_slot(check, tables, two_versions):
+def test_a_rejected_file_with_a_student_graded_in_another_slot(check, tables, two_versions):
     tables["quiz_attempts"][0]["score_raw"] = "n/a"
     del tables["quiz_attempts"][10]
     check(*MISSING, ("2.10", "1", "rejected", 2, 1, 1))

@@ -22,8 +22,9 @@ def example_files(tables: dict | None = None) -> dict[str, bytes]:
     tables = tables or example_course_with_homework()
     cells = [[column["header"] for column in tables["gradebook_columns"]]]
     cells += [line["cells"] for line in tables["gradebook"]]
+    identities = grid(tables["gradebook"], "gradebook")
     files = {
-        "gradebook.csv": csv_file(list(map(list.__add__, grid(tables["gradebook"], "gradebook"), cells))),
+        "gradebook.csv": csv_file([who + grades for who, grades in zip(identities, cells)]),
         "roster.csv": csv_file(grid(tables["roster"], "roster")),
         "timetable.csv": csv_file(grid(tables["timetable"], "timetable"), "\t"),
         "attendance.xlsx": workbook({"All": grid(tables["attendance"], "attendance")}),
@@ -61,7 +62,9 @@ def test_forms_are_stacked_by_column_name_from_a_table_or_folders(spark, tmp_pat
         (tmp_path / "term" / "1" / path).write_bytes(content)
 
     for folders in (None, str(tmp_path / "term")):
-        read = intake.read_attendance_sheet_files(spark, data_dir, folders=folders, out_dir=tmp_path)
+        read = intake.read_attendance_sheet_files(
+            spark, data_dir, folders=folders, out_dir=tmp_path
+        )
         assert pick(rows(read), "sheet", "row_no", "email", "student_num", "present_raw") == [
             ("A (1)", 0, "a\nb", None, " Y"),
             ("A (1)", 1, None, None, None),
@@ -131,8 +134,9 @@ def test_one_run_grades_tables_and_files_and_explains_the_rest(spark, tmp_path):
         *uploads(5, files),
         *uploads(6, example_files(pointless)),
     ]
+    data_dir = write_tables(tmp_path / "in", **tables)
 
-    found = campus.run_quiz_grading(spark, write_tables(tmp_path / "in", **tables), out_dir=tmp_path)
+    found = campus.run_quiz_grading(spark, data_dir, out_dir=tmp_path)
 
     reasons = ["missing_file", "failing_file", "no_column", "no_points", "no_data"]
     assert pick(rows(found), *found.columns) == [
@@ -160,12 +164,13 @@ def test_corrected_uploads_regrade_their_courses_only(spark, tmp_path):
         upload(2, EXPORT, b""),
         upload(3, "attendance.xlsx", files["attendance.xlsx"]),
     ]
+    failing = files | {"attendance.xlsx": b""}
     run = {"path": EXPORT, "assignment_id": "222222", "run_at": datetime(2022, 11, 1)}
     data_dir = write_tables(
         tmp_path / "in",
         courses=courses(1, 2, 3),
         import_runs=[run | {"run_id": 9, "course_id": 2}],
-        course_files=uploads(1, files) + uploads(2, files) + uploads(3, files | {"attendance.xlsx": b""}),
+        course_files=uploads(1, files) + uploads(2, files) + uploads(3, failing),
         course_reuploads=[file | {"upload_id": n} for n, file in enumerate(further)],
     )
     from_files.import_scores_from_files(spark, data_dir, out_dir=tmp_path)

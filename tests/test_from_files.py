@@ -98,8 +98,11 @@ def test_quiz_grading(spark, data_dir, tmp_path):
         expected = without(defined(data_dir, report), *skipped)
         assert_same_rows(stored(spark, tmp_path / report), expected)
     not_graded = stored(spark, tmp_path / "courses_not_graded")
+    quizzes = without(defined(data_dir, "resolve_assignments"), *skipped)
+    quizzes = pick([one for one in quizzes if one["kind"] == "quiz"], "course_id", "status")
     assert pick(not_graded, "course_id", "kind", "reason") == [
-        (course, kind, "missing") for course, kind in skipped.items()
+        *((course, None, why) for course, why in quizzes if why != "ok"),
+        *((course, kind, "missing") for course, kind in skipped.items()),
     ]
     written = {int(file.parent.name) for file in tmp_path.glob("quiz_imports/*/*.csv")}
     assert written == {row["course_id"] for row in grades}

@@ -1,7 +1,6 @@
 """Commits of stored tables: replays, leftovers of a stopped writer, and compaction."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from gradeloom.sinks import stored_table
 from gradeloom.sinks.stored_table import KeyedTable, StoredTable
@@ -79,7 +78,7 @@ def test_few_commits_stay_live_and_rows_are_seldom_rewritten(spark, tmp_path, fr
 def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, tmp_path, frame, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["name"], bucket_by=["name"])
     monkeypatch.setattr(stored_table, "BYTES_PER_BUCKET", 1)
-    table.upsert(spark.range(100).select(F.col("id").cast("string").alias("name"), F.lit(0).alias("value")))
+    table.upsert(spark.range(100).selectExpr("string(id) AS name", "0 AS value"))
     monkeypatch.undo()
     table.upsert(frame(("7", 1)), clearing=frame(("8", 0)))
 

@@ -164,7 +164,8 @@ def test_a_corrected_workbook_replaces_the_first_only_on_request(spark, tmp_path
     for file, option in [*arrivals, (sent(14, "e"), True)]:
         add_file(data_dir, "course_files", [file])
         ingest.stream_workbook_intake(spark, data_dir, out_dir=tmp_path, take_corrections=option)
-        seen.append("".join(sorted(r["email"][0] for r in stored(spark, tmp_path / "quiz_attempts"))))
+        attempts = stored(spark, tmp_path / "quiz_attempts")
+        seen.append("".join(sorted(row["email"][0] for row in attempts)))
     assert seen == ["ab", "ab", "d", "d"]
 
 
@@ -196,8 +197,12 @@ def test_width_and_batches_follow_the_streamed_table(spark, tmp_path, monkeypatc
     assert len(list(tmp_path.glob("*_checkpoint/commits/[0-9]*"))) == 2
 
 
-@pytest.mark.parametrize("name", ["stream_attempt_ingest", "stream_quiz_grades", "stream_work_sessions"])
-def test_a_small_batch_reads_its_own_buckets_and_leaves_no_scratch(spark, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(
+    "name", ["stream_attempt_ingest", "stream_quiz_grades", "stream_work_sessions"]
+)
+def test_a_small_batch_reads_its_own_buckets_and_leaves_no_scratch(
+    spark, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr(stored_table, "BYTES_PER_BUCKET", 1)
     session, records = session_sharing(spark, str(tmp_path / "shared")), odd_records()
     data_dir = write_tables(tmp_path / "in", **records)
@@ -211,6 +216,7 @@ def test_a_small_batch_reads_its_own_buckets_and_leaves_no_scratch(spark, tmp_pa
     assert_same_rows(rows(result), defined(data_dir, name))
     files = " ".join(file for plan in written for file in plan.files)
     read = set(re.findall(r"(\w+)/0{10}-[^/]+/bucket=(\d+)", files))
-    assert len(read) == len(dict(read)) and len(list(tmp_path.glob("out/*/0000000000-*/bucket=*"))) > 5
+    assert len(read) == len(dict(read))
+    assert len(list(tmp_path.glob("out/*/0000000000-*/bucket=*"))) > 5
     assert not any(re.search("Python|Arrow|Pandas", plan.text) for plan in written)
     assert list(tmp_path.glob("shared/*/*")) == []
