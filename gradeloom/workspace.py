@@ -55,13 +55,11 @@ def materialize(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """Compute ``table`` once and continue from a Parquet copy in the shared folder.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage, and gives the planner a
-    measured size to choose joins by. The shuffle files that led to it are given up at once, and the
-    copy itself when it is released or the application ends.
+    measured size to choose joins by. It is removed when it is released or the application ends.
     """
     spark = table.sparkSession
     path = f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid4().hex}"
-    with default_setting(spark, _DROP_SHUFFLE_FILES, "true"):
-        table.write.partitionBy(*partition_by).parquet(path)
+    table.write.partitionBy(*partition_by).parquet(path)
     copy = spark.read.schema(table.schema).parquet(path)
     _copies[copy] = path
     _made_in_scope.get([]).append(copy)
@@ -76,17 +74,29 @@ def release(*copies: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[DataFrame]]:
     """Release all that is materialized within a block when it ends."""
     copies = []
     outer = _made_in_scope.set(copies)
     try:
-        yield
+        yield copies
     finally:
         _made_in_scope.reset(outer)
         release(*copies)
 
 
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of many steps, and keep nothing else that they have put on disk.
+
+    The shuffle files of each step are given up as soon as it ends, so that they do not add up.
+    """
+    with default_setting(spark, _DROP_SHUFFLE_FILES, "true"), scratch_scope() as copies:
+        result = materialize(compute())
+        copies.remove(result)
+    _made_in_scope.get([]).append(result)
+    return result
+
+
 def materialize_all(**tables: DataFrame) -> dict[str, DataFrame]:
     """Materialize independent tables side by side, and return them under the same names."""
     spark = next(iter(tables.values())).sparkSession
