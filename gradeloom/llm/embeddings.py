@@ -30,7 +30,7 @@ from gradeloom.llm.linking import (
     unite,
 )
 from gradeloom.operators.joins import look_up
-from gradeloom.workspace import materialize, release
+from gradeloom.workspace import distill, materialize, release
 
 # A block of a tile holds about this many vectors.
 BLOCK_VECTORS = 2048
@@ -89,6 +89,18 @@ def find_near_vectors(
         (F.col(label_col) if label_col else F.lit(0)).alias("label"),
         F.col(vector_col).alias("vector"),
     )
+    results = distill(embeddings.sparkSession, partial(_link, rows, settings))
+    component = F.coalesce("parent", "node", "id")
+    return rows.join(results, "id", "left").select(
+        F.col("id").alias(id_col),
+        F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+        component.alias("component_id"),
+        F.equal_null("id", component).alias("kept"),
+    )
+
+
+def _link(rows: DataFrame, settings: CosineSettings) -> DataFrame:
+    """For each usable ``id``, the ``node`` that stands for its ``copies``, and that one's links."""
     vectors = materialize(
         rows.where(_is_usable(F.col("vector")))
         .dropna()
@@ -112,14 +124,7 @@ def find_near_vectors(
     release(vectors, originals, index)
     components = unite(linked.where(F.col("parent") < F.col("node")))
     degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    results = look_up(members, degrees.join(components, "node", "left"), ["node"], "left")
-    component = F.coalesce("parent", "node", "id")
-    return rows.join(results, "id", "left").select(
-        F.col("id").alias(id_col),
-        F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-        component.alias("component_id"),
-        F.equal_null("id", component).alias("kept"),
-    )
+    return look_up(members, degrees.join(components, "node", "left"), ["node"], "left")
 
 
 def _is_usable(vector: Column) -> Column:

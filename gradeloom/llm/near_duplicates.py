@@ -33,7 +33,7 @@ from gradeloom.llm.linking import (
 from gradeloom.llm.shingles import band_keys, overlaps, shingle_sets, superminhash
 from gradeloom.operators.joins import look_up, with_match, without_match
 from gradeloom.sizing import spread
-from gradeloom.workspace import materialize, release
+from gradeloom.workspace import distill, materialize, release
 
 # A block of a tile holds about this many shingles, or this many documents if they are short.
 BLOCK_SHINGLES = 2**18
@@ -78,21 +78,7 @@ def find_near_duplicates(
     id is linked with nothing and kept, with a null component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketch = map_texts(F.col("text"), lambda: partial(_sketch, settings=settings), _SKETCH)
-    sketches = materialize(spread(texts).select("id", sketch.alias("its")).select("id", "its.*"))
-    originals = materialize(
-        sketches.where((F.col("n_shingles") > 0) & F.isnotnull("id"))
-        .groupBy("digest", "n_shingles")
-        .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
-    )
-    firsts = originals.select("digest", F.col("id").alias("parent"))
-    rows = materialize(sketches.join(firsts, "digest", "left").select("id", "n_shingles", "parent"))
-    members = _shared_buckets(originals)
-    release(sketches, originals)
-    copies = rows.where(F.col("parent") < F.col("id")).select(F.col("id").alias("node"), "parent")
-    components = unite(copies.union(_confirmed_links(members, texts, settings)))
-    release(members)
-    return _with_components(rows.drop("parent"), components).select(
+    return distill(docs.sparkSession, partial(_group, texts, settings)).select(
         F.col("id").alias(id_col),
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -116,6 +102,24 @@ def drop_near_duplicates(
     return unpack(without_match(named, dropped, ["id"]).dropDuplicates(["id", "text"]))
 
 
+def _group(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each row's ``id``, ``n_shingles`` and ``component``."""
+    sketch = map_texts(F.col("text"), lambda: partial(_sketch, settings=settings), _SKETCH)
+    sketches = materialize(spread(texts).select("id", sketch.alias("its")).select("id", "its.*"))
+    originals = materialize(
+        sketches.where((F.col("n_shingles") > 0) & F.isnotnull("id"))
+        .groupBy("digest", "n_shingles")
+        .agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
+    )
+    firsts = originals.select("digest", F.col("id").alias("parent"))
+    rows = materialize(sketches.join(firsts, "digest", "left").select("id", "n_shingles", "parent"))
+    members = _shared_buckets(originals)
+    release(sketches, originals)
+    copies = rows.where(F.col("parent") < F.col("id")).select(F.col("id").alias("node"), "parent")
+    components = unite(copies.union(_confirmed_links(members, texts, settings)))
+    return _with_components(rows.drop("parent"), components)
+
+
 def _shared_buckets(originals: DataFrame) -> DataFrame:
     """A row for each member of a ``bucket`` that has several, with the bucket's ``crowd``."""
     members = originals.select("id", "n_shingles", F.explode("buckets").alias("bucket"))

@@ -6,6 +6,7 @@ return the columns of ``documents``; any other column is left out, whatever its
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from gradeloom.llm.columns import word_count
 from gradeloom.llm.jobs import plan_standard_mix
 from gradeloom.llm.tables import COLUMNS, read_corpus_table
 from gradeloom.sizing import spread
-from gradeloom.workspace import materialize, release
+from gradeloom.workspace import distill, release
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -83,6 +84,7 @@ def run_stages(
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     for _, stage in stages:
-        earlier, docs = docs, materialize(stage(docs.sparkSession, docs, data_dir))
+        job = docs.sparkSession
+        earlier, docs = docs, distill(job, partial(stage, job, docs, data_dir))
         release(earlier)
     return docs
