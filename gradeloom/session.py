@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_SETTINGS = {
     # Spark leaves a skewed partition whole if splitting it would cost a shuffle later on.
@@ -15,6 +15,8 @@ BATCH_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "1m",
+    # A batch for Python lies outside the heap, in the executor and in its worker, several times.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # A stream keeps every key it has seen, because no attempt is ever too late. That state belongs on
@@ -59,6 +61,15 @@ def job_session(spark: SparkSession) -> SparkSession:
     return job
 
 
+def in_job_session(table: DataFrame, job: SparkSession | None = None) -> DataFrame:
+    """A table that the caller has given, as one of ``job`` or of a new ``job_session``."""
+    if table.sparkSession.conf.get(_JOB_MARK, None):
+        return table
+    job = job or job_session(table.sparkSession)
+    datasets = job._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(job._jsparkSession, table._jdf.logicalPlan()), job)
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a setting for the length of a block, unless the session has a value for it."""

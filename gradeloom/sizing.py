@@ -43,8 +43,9 @@ def widen_shuffles(job: SparkSession, stored_bytes: int) -> None:
 
 
 def widen_shuffles_for(table: DataFrame) -> None:
-    """``widen_shuffles`` for a table that was read in a job's session."""
-    widen_shuffles(table.sparkSession, input_bytes(table))
+    """``widen_shuffles`` for a table of a job's session, if its size is known."""
+    if (size := input_bytes(table)) < table.sparkSession._jconf.defaultSizeInBytes():
+        widen_shuffles(table.sparkSession, size)
 
 
 def input_bytes(table: DataFrame) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom import filesystem
-from gradeloom.session import job_session
+from gradeloom.session import in_job_session, job_session
 from gradeloom.sizing import cores, widen_shuffles_for
 
 SCHEMAS = {
@@ -77,7 +77,10 @@ class CourseTables:
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
         self.spark = job_session(spark)
         self.folder = folder
-        self._tables = given
+        self._tables = {name: in_job_session(table, self.spark) for name, table in given.items()}
+        for name, table in self._tables.items():
+            if table is not given[name]:
+                widen_shuffles_for(table)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

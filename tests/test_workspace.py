@@ -7,8 +7,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gradeloom.plans import quiz, rosters
+from gradeloom.session import in_job_session, job_session
 from gradeloom.sinks import direct_files, text_files
 from gradeloom.workspace import (
+    distill,
     materialize,
     materialize_all,
     release,
@@ -97,6 +99,23 @@ def test_only_copies_are_released_and_a_scope_covers_its_threads(spark, tmp_path
     assert list(tmp_path.glob("shared/*/*")) == []
 
 
+def test_distilling_keeps_only_the_result(spark, tmp_path):
+    session = session_sharing(spark, str(tmp_path))
+    before = session.conf.getAll
+    result = distill(session, lambda: materialize(session.range(9).distinct()).groupBy().count())
+    assert rows(result) == [{"count": 9}]
+    assert len(list(tmp_path.glob("*/*"))) == 1 and session.conf.getAll == before
+
+
+def test_a_given_table_moves_to_a_session_with_all_the_callers_settings(spark):
+    session = spark.newSession()
+    session._jconf.setConfString("spark.driver.memory", "7g")
+    table = in_job_session(session.range(3))
+    job = table.sparkSession
+    assert job is not session and job_session(job) is job and in_job_session(table) is table
+    assert job.conf.get("spark.driver.memory") == "7g" and table.count() == 3
+
+
 def test_a_writing_task_that_dies_leaves_no_half_file(spark, tmp_path, monkeypatch):
     write_file = direct_files._write_file
 
