@@ -44,6 +44,8 @@ def map_texts(
         for texts in batches:
             for first, end in slice_bounds(texts, slice_bytes):
                 yield task(texts[first:end])
+        # The worker lives on, and Arrow would keep its peak of memory for good.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

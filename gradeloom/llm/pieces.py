@@ -34,7 +34,7 @@ from gradeloom.llm.piece_model import (
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The more text is encoded at a time, the more of its segments are repeats.
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 # The libraries take much memory for each item, so they are handed only so many at a time.
 _SEGMENTS_PER_CALL = 20_000

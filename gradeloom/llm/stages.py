@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gradeloom.llm import language, mixing, near_duplicates, pieces, toxicity
 from gradeloom.llm.columns import word_count
 from gradeloom.llm.jobs import plan_standard_mix
-from gradeloom.llm.tables import COLUMNS, read_corpus_table
+from gradeloom.llm.tables import COLUMNS, as_corpus_table, read_corpus_table
 from gradeloom.sizing import spread
 from gradeloom.workspace import distill, release
 
@@ -29,7 +29,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Languages are learnt from the rows that state a ``lang``. If none does, there is nothing to
     judge by, and only texts without a letter go. Repeated rows stay or go together.
     """
-    docs = docs.select(*_DOCUMENT)
+    docs = _documents(docs)
     dictionaries = language.train_dictionaries(docs)
     if not dictionaries:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -43,8 +43,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     The classifier learns from the table ``labels`` in ``data_dir``; without examples of both
     classes all documents stay. A null text is scored as empty. Repeated rows stay or go together.
     """
-    labels = read_corpus_table(spark, data_dir, "labels")
-    return toxicity.drop_toxic(docs.select(*_DOCUMENT), labels)
+    docs = _documents(docs)
+    return toxicity.drop_toxic(docs, read_corpus_table(docs.sparkSession, data_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and blank texts and rows without an id are nobody's duplicates. A repeated row stays once.
     """
-    return near_duplicates.drop_near_duplicates(docs.select(*_DOCUMENT))
+    return near_duplicates.drop_near_duplicates(_documents(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Null is a source of its own, texts without words are not taken, and repeated rows count as
     separate documents.
     """
-    sized = docs.select(*_DOCUMENT, word_count(F.col("text")).alias("size"))
+    sized = _documents(docs).withColumn("size", word_count(F.col("text")))
     return mixing.training_order(plan_standard_mix(sized)).select(*_DOCUMENT)
 
 
@@ -70,7 +70,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Every row stays, repeated or not, and ``sequence_no`` is its place in the training order.
     """
-    numbered = mixing.number_as_stored(docs.select(*_DOCUMENT))
+    numbered = mixing.number_as_stored(_documents(docs))
     return pieces.encode_pieces(spread(numbered), pieces.read_model()).drop("text")
 
 
@@ -88,3 +88,7 @@ def run_stages(
         earlier, docs = docs, distill(job, partial(stage, job, docs, data_dir))
         release(earlier)
     return docs
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    return as_corpus_table(docs, "documents")

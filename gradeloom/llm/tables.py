@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.session import job_session
+from gradeloom.session import in_job_session, job_session
 from gradeloom.sizing import widen_shuffles_for
 
 COLUMNS = {
@@ -15,6 +15,11 @@ COLUMNS = {
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` in a job's session, with shuffles wide enough for it."""
-    table = job_session(spark).read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
+    return as_corpus_table(job_session(spark).read.parquet(f"{data_dir}/{name}.parquet"), name)
+
+
+def as_corpus_table(rows: DataFrame, name: str) -> DataFrame:
+    """Some rows as ``read_corpus_table`` would give them for the table of this name."""
+    table = in_job_session(rows).select(*COLUMNS[name])
     widen_shuffles_for(table)
     return table

@@ -6,7 +6,7 @@ logistic output. It has no vocabulary. A word's embedding is the sum of those of
 one for the word and one for each stem, so that unseen forms of a known word are recognised.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -20,8 +20,9 @@ _BETWEEN_WORDS = r"[^\pL\pN\pM]+"
 _STEM_LETTERS = (4, 6)
 BUCKETS_PER_WORD = 1 + len(_STEM_LETTERS)
 
-# How many places of a text the filters are applied to at a time.
+# How many places of a text the filters are applied to at a time, and how many texts are looked up.
 _PLACES_PER_STEP = 2**15
+_TEXTS_PER_STEP = 250
 
 # A telling bucket is taken to occur in texts of class 1 this often.
 _PURITY = 0.98
@@ -139,8 +140,7 @@ def train_cnn(
     if not all(map(len, classes)):
         return TextCnn(np.empty(0, np.int32), np.empty(0), settings)
     network = TextCnn(*_weigh_buckets(texts, labels), settings)
-    ends = np.cumsum([len(text) for text in texts])
-    texts = np.split(network.rows_of(np.concatenate(texts)), ends[:-1])
+    texts = list(_as_rows(texts, network))
     random = np.random.default_rng(settings.seed)
     padding = np.zeros((network.reach, BUCKETS_PER_WORD), np.int32)
 
@@ -155,6 +155,13 @@ def train_cnn(
     return network
 
 
+def _as_rows(texts: Sequence[np.ndarray], network: TextCnn) -> Iterator[np.ndarray]:
+    for first in range(0, len(texts), _TEXTS_PER_STEP):
+        some = texts[first : first + _TEXTS_PER_STEP]
+        ends = np.cumsum([len(text) for text in some])
+        yield from np.split(network.rows_of(np.concatenate(some)), ends[:-1])
+
+
 def _weigh_buckets(
     texts: Sequence[np.ndarray], labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,6 @@ from gradeloom.llm.batches import map_texts, to_lists
 from gradeloom.llm.columns import pack, unpack
 from gradeloom.llm.text_cnn import BUCKETS_PER_WORD, CnnSettings, TextCnn, hash_words, train_cnn
 from gradeloom.operators.joins import look_up, without_match
-from gradeloom.operators.ordering import earlier_rows
 from gradeloom.sizing import spread
 from gradeloom.workspace import materialize, release
 
@@ -55,10 +54,10 @@ def train_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .select("toxic", F.xxhash64("text").alias("draw"), buckets.alias("buckets"))
     )
-    sample = _within_budget(drawn, max_words).toArrow().sort_by("draw")
+    network = _fit(_within_budget(drawn, max_words).toArrow(), settings)
     release(drawn)
-    texts = [text.values.to_numpy().reshape(-1, BUCKETS_PER_WORD) for text in sample["buckets"]]
-    return train_cnn(texts, np.array(sample["toxic"], bool), settings)
+    pa.default_memory_pool().release_unused()
+    return network
 
 
 def score_toxicity(docs: DataFrame, network: TextCnn, text_col: str = "text") -> DataFrame:
@@ -114,7 +113,7 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 def detect_toxicity(docs: DataFrame, labels: DataFrame, **training) -> DataFrame:
     """Train, score and calibrate in one go, without shuffling the corpus.
 
-    Returns each row's ``doc_id``, ``lang``, ``text_hash``, ``score``, ``threshold`` and ``flagged``.
+    Returns ``doc_id``, ``lang``, ``text_hash``, ``score``, ``threshold`` and ``flagged``.
     """
     network = train_toxicity(docs, labels, **training)
     scored = materialize(score_toxicity(spread(docs), network).select(*_identity(), "score"))
@@ -142,15 +141,20 @@ def _bucket_lists(texts: pa.Array) -> pa.Array:
     return to_lists(buckets.ravel(), BUCKETS_PER_WORD * counts)
 
 
+def _fit(sample: pa.Table, settings: CnnSettings) -> TextCnn:
+    order, buckets = np.argsort(sample["draw"].to_numpy()), sample["buckets"]
+    texts = [buckets[one].values.to_numpy().reshape(-1, BUCKETS_PER_WORD) for one in order]
+    return train_cnn(texts, np.array(sample["toxic"], bool)[order], settings)
+
+
 def _within_budget(drawn: DataFrame, max_words: int) -> DataFrame:
     """The first documents of each class that fit into its share of ``max_words``."""
-    words = F.col("words")
-    budget = max_words * F.when(F.col("toxic"), _TOXIC_SHARE).otherwise(1 - _TOXIC_SHARE)
-    earlier = F.zeroifnull(F.sum(words).over(earlier_rows(["toxic"], ["draw"])))
-    fitting = (
-        drawn.select("toxic", "draw", (F.size("buckets") / BUCKETS_PER_WORD).alias("words"))
-        .where(words <= budget)
-        .withColumn("fits", earlier + words <= budget)
-        .where("fits")
-    )
-    return drawn.join(F.broadcast(fitting), "draw", "left_semi")
+    room = {True: max_words * _TOXIC_SHARE, False: max_words * (1 - _TOXIC_SHARE)}
+    sizes = drawn.select("draw", "toxic", F.size("buckets") / BUCKETS_PER_WORD).collect()
+    fitting = []
+    for draw, toxic, words in sorted(sizes):
+        if words <= room[toxic]:
+            room[toxic] -= words
+            fitting.append(draw)
+    chosen = drawn.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
+    return drawn.join(F.broadcast(chosen), "draw", "left_semi")
