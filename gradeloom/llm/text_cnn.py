@@ -27,6 +27,9 @@ _TEXTS_PER_STEP = 250
 # A telling bucket is taken to occur in texts of class 1 this often.
 _PURITY = 0.98
 
+# Odds are flattened by this root, so that training also gets to try the doubtful buckets.
+_TEMPERATURE = 2
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -184,7 +187,7 @@ def _weigh_buckets(
         credit[found] += support[found] / support[found].max(initial=1)
     recurs = holders > 1
     log_odds = credit * in_favour + against - np.log1p(recurs.sum())
-    return buckets[recurs], _sigmoid(log_odds[recurs])
+    return buckets[recurs], _sigmoid(log_odds[recurs] / _TEMPERATURE)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
