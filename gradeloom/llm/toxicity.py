@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gradeloom.llm.batches import map_texts, to_lists
 from gradeloom.llm.columns import pack, unpack
 from gradeloom.llm.text_cnn import BUCKETS_PER_WORD, CnnSettings, TextCnn, hash_words, train_cnn
-from gradeloom.operators.joins import look_up, without_match
+from gradeloom.operators.joins import look_up, with_match, without_match
 from gradeloom.sizing import spread
 from gradeloom.workspace import materialize, release
 
@@ -41,7 +41,7 @@ def train_toxicity(
     The sample is drawn by hash and holds whole, different texts: at most ``max_documents``, with
     at most ``max_words`` together. That also bounds the network, which is sent to every task.
     """
-    verdicts = _verdicts(labels)
+    verdicts = materialize(_verdicts(with_match(labels, docs, ["doc_id"])))
     draw = F.xxhash64("doc_id", F.lit(settings.seed))
     toxic_places = int(max_documents * _TOXIC_SHARE)
     toxic = verdicts.where("toxic").orderBy(draw).limit(toxic_places)
@@ -55,7 +55,7 @@ def train_toxicity(
         .select("toxic", F.xxhash64("text").alias("draw"), buckets.alias("buckets"))
     )
     network = _fit(_within_budget(drawn, max_words).toArrow(), settings)
-    release(drawn)
+    release(verdicts, drawn)
     pa.default_memory_pool().release_unused()
     return network
 
