@@ -29,7 +29,7 @@ _MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The functions of a module that take ``(spark, data_dir)`` and otherwise only options."""
     return {
         name: member
@@ -39,4 +39,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS = {name: job for module in _MODULES for name, job in jobs_of(module).items()}

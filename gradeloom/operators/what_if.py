@@ -26,7 +26,7 @@ class Grading(NamedTuple):
 
 
 def grading_of(counts: Column | None = None, is_part: Column | None = None) -> Grading:
-    """The usual grading of each attempt that ``is_part`` of it, with ``counts`` as one more rule."""
+    """The usual grading of each attempt that ``is_part`` of it, with the extra rule ``counts``."""
     counts, is_part = (F.lit(True) if test is None else test for test in (counts, is_part))
     valid = F.col("valid") & counts & is_part
     return Grading(if_counted("percent", valid), F.when(is_part, F.col("fault")))
