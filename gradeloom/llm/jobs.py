@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm import embeddings, language, licenses, mixing, near_duplicates, pieces, toxicity
 from gradeloom.llm.columns import constant_table, in_fold, word_count
+from gradeloom.llm.fingerprints import distinct_shingles, fingerprint_documents
 from gradeloom.llm.html_text import extract_main_text
 from gradeloom.llm.license_templates import BASE_PHRASES
 from gradeloom.llm.tables import read_corpus_table
@@ -92,6 +93,12 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch every document, and estimate how many different shingles it has."""
+    docs = fingerprint_documents(spread(read_corpus_table(spark, data_dir, "documents")))
+    return docs.select("doc_id", "sketch", distinct_shingles(F.col("sketch")).alias("n_shingles"))
+
+
 def plan_standard_mix(sized: DataFrame) -> DataFrame:
     """Plan the standard mix for documents with a ``size``.
 
