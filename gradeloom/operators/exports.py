@@ -4,6 +4,8 @@ A per-problem export has a row per email and problem, and a totals export a row
 first reduced to one row per *person* (that email or login), and are handled alike from there on.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,21 +60,29 @@ def inspect_exports(tally: DataFrame) -> DataFrame:
     An unreadable score or a repeated key is a fault of the whole export, since there is no telling
     which value was meant.
     """
-    is_totals = F.col("kind") == TOTALS
+    is_totals, by_problem = F.col("is_totals"), ~F.min("is_totals")
     has_key = F.isnotnull("person") & (is_totals | F.isnotnull("problem_id"))
-    repeats = F.max(has_key & (F.col("rows") > 1))
-    summary = F.struct(
-        "kind",
-        F.sum("rows").alias("export_rows"),
-        F.count_distinct("problem_id").alias("problems"),
-        F.when(F.max("unreadable"), "bad_score").when(repeats, "repeated_key").alias("fault"),
-    )
+
+    def of_export(aggregate: Callable[[Column], Column], name: str) -> Column:
+        return F.coalesce(aggregate(F.when(~is_totals, F.col(name))), aggregate(F.col(name)))
+
+    repeats = of_export(F.max, "repeats")
+    fault = F.when(F.max("unreadable"), "bad_score").when(repeats, "repeated_key")
     return (
-        tally.groupBy(_EXPORT)
-        .agg(summary.alias("summary"))
+        tally.withColumn("is_totals", F.col("kind") == TOTALS)
+        .groupBy(*FILE, "is_totals", "problem_id")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max("unreadable").alias("unreadable"),
+            F.max(has_key & (F.col("rows") > 1)).alias("repeats"),
+        )
         .groupBy(FILE)
-        .agg(F.min_by("summary", is_totals).alias("summary"))
-        .select(*FILE, "summary.*")
+        .agg(
+            F.when(by_problem, PER_PROBLEM).otherwise(TOTALS).alias("kind"),
+            of_export(F.sum, "rows").alias("export_rows"),
+            F.count("problem_id").alias("problems"),
+            fault.alias("fault"),
+        )
     )
 
 

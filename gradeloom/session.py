@@ -13,6 +13,7 @@ BATCH_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # An attempt is stored in some ten bytes, so tasks should be given fewer bytes than usual.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "1m",
     # A batch for Python lies outside the heap, in the executor and in its worker, several times.
@@ -36,6 +37,9 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and aggregate clears a page of memory, and every new stage describes its plan.
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _JOB_MARK = "spark.gradeloom.job"
