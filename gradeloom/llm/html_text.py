@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.llm.batches import map_texts
-from gradeloom.llm.page_tree import LINE, Node, parse_page
+from gradeloom.llm.page_tree import HEADINGS, LINE, Node, parse_page
 
 # The sum of densities counts this many times where the markup says that the article is: in an
 # ``article`` or ``main`` element, around the headline, or right after it.
@@ -29,7 +29,7 @@ _CONTINUATION_GRAIN = 0.75
 
 # Blocks that are running text, however much of them is linked, and with them those that are only
 # ever part of an article.
-_PROSE = frozenset([LINE, *"blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre td th tr".split()])
+_PROSE = HEADINGS | {LINE, "blockquote", "dd", "dt", "li", "p", "pre", "td", "th", "tr"}
 _ARTICLE_PARTS = _PROSE - {"td"} | {"dl", "figure", "ol", "table", "tbody", "thead", "ul"}
 
 
@@ -117,7 +117,7 @@ def _select(nodes: list[Node]) -> list[bool]:
     root, *_ = articles or [place for place in path if nodes[place].tag not in _ARTICLE_PARTS]
     on_path = {} if articles else {nodes[place].parent: place for place in path if place <= root}
     # What stands beside the root from its headline on is the article too, unless it is a container.
-    opening = headlines.get(nodes[root].parent, len(nodes))
+    opening = headlines.get(nodes[root].parent) or _heading_before(nodes, root)
     chosen = [root == 0]
     for place, node in enumerate(nodes[1:], 1):
         is_dense = densities[place] > 0 and densities[place] >= threshold
@@ -147,6 +147,12 @@ def _headlines(nodes: list[Node]) -> dict[int, int]:
     return found
 
 
+def _heading_before(nodes: list[Node], place: int) -> int:
+    """The place of the sibling just before a node if that is a heading, and else the node's own."""
+    siblings = [other for other in range(place) if nodes[other].parent == nodes[place].parent]
+    return siblings[-1] if siblings and nodes[siblings[-1]].tag in HEADINGS else place
+
+
 def _densest(nodes: list[Node], densities: list[float], headlines: dict[int, int]) -> int:
     """The place of the node whose children have the greatest sum of densities."""
     sums = [0.0] * len(nodes)

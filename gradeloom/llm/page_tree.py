@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 LINE = "#line"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements by how they behave: those that flow within a line, those without content, those
 # whose content is no text to read, and those that stand for the page as a whole.
@@ -20,7 +21,6 @@ _UNREAD = frozenset(
     title video""".split()
 )
 _WHOLE_PAGE = frozenset(["html", "head", "body"])
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements whose start ends an open one of the first kinds, within the innermost of the second.
 _IMPLIED_ENDS = {
@@ -35,9 +35,10 @@ _IMPLIED_ENDS = {
 # Words by which a tag, class, id or role gives away page furniture.
 _FURNITURE = frozenset(
     """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer form masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe toolbar""".split()
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer
+    form gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -164,7 +165,7 @@ class _TreeBuilder(HTMLParser):
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
     # The id of a heading is made of its words, as in "related-work".
-    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = " ".join([tag, *(attributes.get(key) or "" for key in keys)])
     words = {word.lower() for word in _NAME_WORDS.findall(names)}
     # Within an article, a header holds the headline.

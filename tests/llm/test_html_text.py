@@ -50,6 +50,8 @@ LAYOUTS = {
     "discussed": f"""{LINKS}<div class="k1"><h1>Pears</h1>
         <div class="k2"><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>
         <div class="k3">{f'<div><a href="/">Ann</a><p>{CHATTER}</p></div>' * 9}</div></div>""",
+    "subheaded": f"""<div>{LINKS}</div><div><h2>Pears</h2>
+        <div><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div></div>""",
     "misnamed": f"""<article class="has-comments">{STORY}</article><aside>{CHATTER * 9}</aside>""",
     "bare": STORY,
 }
