@@ -7,7 +7,7 @@ That also makes it affordable to hold every text against the sentencepiece libra
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.batches import as_bytes, map_texts, owners_of, starts_of, to_lists
+from gradeloom.llm.batches import as_bytes, map_texts, owners_of, slice_bounds, starts_of, to_lists
 from gradeloom.llm.piece_model import (
     CONTROL,
     NORMAL,
@@ -36,8 +36,11 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The more text is encoded at a time, the more of its segments are repeats.
 _SLICE_BYTES = 4 * 2**20
 
+# All that gains nothing from repeats is done on smaller parts, which take less memory.
+_PART_BYTES = 2**18
+
 # The libraries take much memory for each item, so they are handed only so many at a time.
-_SEGMENTS_PER_CALL = 20_000
+_SEGMENTS_PER_CALL = 4000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -123,19 +126,28 @@ class _Encoder:
             self.bare_original = sentencepiece.SentencePieceProcessor(model_proto=bare)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        plain = texts.to_pylist()
-        normal = pa.array(map(self.normalizer.normalize_str, plain), pa.large_string())
-        segments, bounds = self._segments(normal)
-        known, agrees = self._encode(segments.dictionary)
-        placed = known.take(segments.indices)
-        found = {"token_ids": pa.ListArray.from_arrays(placed.offsets.take(bounds), placed.values)}
-        if self.verify:
-            expected = pa.array(map(self.original.normalize, plain), pa.large_string())
-            parity = np.array(pc.equal(normal, expected))
-            parity[owners_of(np.diff(bounds))[~agrees[segments.indices.to_numpy()]]] = False
-            found["parity"] = pa.array(parity)
-            found["round_trip"] = pc.equal(self.decode(found["token_ids"]), texts)
-        return pa.StructArray.from_arrays(list(found.values()), list(found))
+        parts = [texts[first:end] for first, end in slice_bounds(texts, _PART_BYTES)]
+        normal = [self._normalize(part, self.normalizer.normalize_str) for part in parts]
+        segments, bounds = zip(*map(self._segments, normal))
+        coded = pa.concat_arrays(segments).dictionary_encode()
+        known, agrees = self._encode(coded.dictionary)
+        codes = np.split(coded.indices.to_numpy(), np.cumsum([len(one) for one in segments]))
+        results = []
+        for part, own_normal, own_bounds, own_codes in zip(parts, normal, bounds, codes):
+            placed = known.take(own_codes)
+            ids = pa.ListArray.from_arrays(placed.offsets.take(own_bounds), placed.values)
+            found = {"token_ids": ids}
+            if self.verify:
+                expected = self._normalize(part, self.original.normalize)
+                parity = np.array(pc.equal(own_normal, expected))
+                parity[owners_of(np.diff(own_bounds))[~agrees[own_codes]]] = False
+                found |= {"parity": parity, "round_trip": pc.equal(self.decode(ids), part)}
+            results.append(pa.StructArray.from_arrays(list(found.values()), list(found)))
+        return pa.concat_arrays(results)
+
+    @staticmethod
+    def _normalize(texts: pa.Array, normalize: Callable[[str], str]) -> pa.Array:
+        return pa.array(map(normalize, texts.to_pylist()), pa.string())
 
     def _segments(self, normal: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The segments of all texts in a row, and where those of each text start and end."""
@@ -145,10 +157,10 @@ class _Encoder:
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = self.cuts[values[:-1], values[1:]]
         is_cut[text_bounds] = True
-        offsets = np.flatnonzero(is_cut)
+        offsets = np.flatnonzero(is_cut).astype(np.int32)
         buffers = pa.py_buffer(offsets), pa.py_buffer(content)
-        segments = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
-        return segments.dictionary_encode(), np.searchsorted(offsets, text_bounds)
+        segments = pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
+        return segments, np.searchsorted(offsets, text_bounds)
 
     def _encode(self, segments: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of each segment, and whether the sentencepiece library agrees."""
