@@ -40,7 +40,7 @@ BLOCK_SHINGLES = 2**18
 BLOCK_DOCUMENTS = 256
 
 # Beyond so many blocks, sifting a bucket costs less than filling its tiles.
-CROWDED_BLOCKS = 16
+CROWDED_BLOCKS = 8
 
 _SKETCH = "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
 _EDGES_PER_BATCH = 10_000
