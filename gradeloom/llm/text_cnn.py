@@ -4,6 +4,9 @@ The network is that of Kim, "Convolutional Neural Networks for Sentence Classifi
 word embeddings, filters of several widths, the maximum of each filter over the whole text, and a
 logistic output. It has no vocabulary. A word's embedding is the sum of those of a few hash buckets,
 one for the word and one for each stem, so that unseen forms of a known word are recognised.
+
+Beside its maximum each filter keeps the next greatest responses, as in the k-max pooling of
+Kalchbrenner et al. (2014), so that one stray word in a long text counts for less than several.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,11 +27,11 @@ BUCKETS_PER_WORD = 1 + len(_STEM_LETTERS)
 _PLACES_PER_STEP = 2**15
 _TEXTS_PER_STEP = 250
 
-# A telling bucket is taken to occur in texts of class 1 this often.
-_PURITY = 0.98
+# A telling bucket is taken to be this many times as frequent in class 1 as in class 0.
+_LIFT = 12
 
 # Odds are flattened by this root, so that training also gets to try the doubtful buckets.
-_TEMPERATURE = 2
+_TEMPERATURE = 4
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,8 @@ class CnnSettings:
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 500
+    maxima: int = 3
+    steps: int = 250
     batch_size: int = 32
     learning_rate: float = 0.1
     word_dropout: float = 0.1
@@ -74,15 +78,16 @@ class TextCnn:
 
         self.embeddings = noise(0.02, len(buckets) + 1, settings.dimensions)
         self.filters = noise(0.2, self.reach, settings.dimensions, len(widths)) * self.taps
-        self.filter_biases = np.zeros(len(widths), np.float32)
-        self.output = noise(0.1, len(widths))
+        # Unknown words start just below the rectifier's kink, on which the gradient is undefined.
+        self.filter_biases = np.full(len(widths), -0.01, np.float32)
+        self.output = noise(0.1 / settings.maxima, settings.maxima, len(widths))
         self.output_bias = np.full(1, -3, np.float32)
         # A filter learns only from the place that excites it most, which in a long text would
         # hardly ever be the telling one. So one filter of each width starts out looking for it.
         self.embeddings[0] = 0
         self.embeddings[1:, 0] = evidence
         self.filters[0, 0, :: settings.filters_per_width] = 1
-        self.output[:: settings.filters_per_width] = 1
+        self.output[:, :: settings.filters_per_width] = 1 / settings.maxima
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each whole text."""
@@ -91,15 +96,16 @@ class TextCnn:
         rows = pad_runs(self.rows_of(buckets), counts, padding)
         is_word = pad_runs(np.ones(len(buckets), bool), counts, padding)
         owners = owners_of(counts + padding)
-        pooled = np.zeros((len(texts), len(self.output)))
+        pooled = np.zeros((len(texts), *self.output.shape), np.float32)
         for first in range(0, len(rows) - padding, _PLACES_PER_STEP):
             responses = self.convolve(rows[first : first + _PLACES_PER_STEP + padding])
             places = slice(first, first + len(responses))
             responses[~is_word[places]] = 0
             starts = np.flatnonzero(np.diff(owners[places], prepend=-1))
-            present = owners[places][starts]
-            pooled[present] = np.maximum(pooled[present], np.maximum.reduceat(responses, starts))
-        return _sigmoid(pooled @ self.output + self.output_bias)
+            for owner, own in zip(owners[places][starts], np.split(responses, starts[1:])):
+                rivals = np.concatenate([pooled[owner], own])
+                pooled[owner] = np.take_along_axis(rivals, self._peaks(rivals), axis=0)
+        return self._probabilities(pooled)
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         """The row of ``embeddings`` for each bucket."""
@@ -108,7 +114,7 @@ class TextCnn:
 
     def convolve(self, rows: np.ndarray) -> np.ndarray:
         """Every filter's response at each place from which the widest one fits."""
-        words = sum(self.embeddings.take(column, 0) for column in rows.T)
+        words = self._embed(rows)
         places = len(rows) - self.reach + 1
         responses = words[:places] @ self.filters[0] + self.filter_biases
         for tap in range(1, self.reach):
@@ -118,19 +124,36 @@ class TextCnn:
     def learn(self, texts: Sequence[np.ndarray], labels: np.ndarray, rate: float) -> None:
         """Take one gradient step on the cross-entropy of some texts, given as padded rows."""
         reach = np.arange(self.reach)
-        peaks = np.stack([rows[self.convolve(rows).argmax(0)[:, None] + reach] for rows in texts])
-        words = self.embeddings[peaks].sum(axis=3)
-        pooled = np.maximum(np.einsum("bftd,tdf->bf", words, self.filters) + self.filter_biases, 0)
-        at_output = (_sigmoid(pooled @ self.output + self.output_bias) - labels) / len(texts)
-        at_filters = np.outer(at_output, self.output) * (pooled > 0)
-        at_words = np.einsum("bf,tdf->bftd", at_filters, self.filters)
-        self.output -= rate * at_output @ pooled
+        places = np.stack([self._peaks(self.convolve(rows)) for rows in texts])
+        peaks = np.stack([rows[found[:, :, None] + reach] for rows, found in zip(texts, places)])
+        words = self._embed(peaks)
+        responses = np.einsum("bkftd,tdf->bkf", words, self.filters) + self.filter_biases
+        pooled = np.maximum(responses, 0)
+        at_output = (self._probabilities(pooled) - labels).astype(np.float32) / len(texts)
+        at_filters = np.multiply.outer(at_output, self.output) * (pooled > 0)
+        at_words = np.einsum("bkf,tdf->bkftd", at_filters, self.filters)
+        self.output -= rate * np.tensordot(at_output, pooled, 1)
         self.output_bias -= rate * at_output.sum()
-        self.filters -= rate * np.einsum("bf,bftd->tdf", at_filters, words) * self.taps
-        self.filter_biases -= rate * at_filters.sum(axis=0)
-        np.subtract.at(self.embeddings, peaks, rate * at_words[:, :, :, None])
+        self.filters -= rate * np.einsum("bkf,bkftd->tdf", at_filters, words) * self.taps
+        self.filter_biases -= rate * at_filters.sum(axis=(0, 1))
+        for weights, slopes in zip(self.embeddings.T, np.moveaxis(at_words, -1, 0)):
+            np.subtract.at(weights, peaks.ravel(), rate * slopes.repeat(BUCKETS_PER_WORD))
         self.embeddings[0] = 0
 
+    def _embed(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(column, 0) for column in np.moveaxis(rows, -1, 0))
+
+    def _peaks(self, responses: np.ndarray) -> np.ndarray:
+        """The places of each filter's greatest responses, the greatest first."""
+        left, places = responses.T.copy(), np.empty(self.output.shape, np.intp)
+        for rank in places:
+            rank[:] = left.argmax(axis=1)
+            left[np.arange(len(left)), rank] = -np.inf
+        return places
+
+    def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
+        return _sigmoid((pooled * self.output).sum(axis=(1, 2), dtype=float) + self.output_bias)
+
 
 def train_cnn(
     texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettings = CnnSettings()
@@ -145,7 +168,7 @@ def train_cnn(
     network = TextCnn(*_weigh_buckets(texts, labels), settings)
     texts = list(_as_rows(texts, network))
     random = np.random.default_rng(settings.seed)
-    padding = np.zeros((network.reach, BUCKETS_PER_WORD), np.int32)
+    padding = np.zeros((network.reach - 1 + settings.maxima, BUCKETS_PER_WORD), np.int32)
 
     def thinned(rows: np.ndarray) -> np.ndarray:
         kept = random.random(rows.shape, np.float32) >= settings.word_dropout
@@ -180,8 +203,9 @@ def _weigh_buckets(
     positive_texts = [np.searchsorted(buckets, found) for found in compress(distinct, labels)]
     positives = np.bincount(np.concatenate(positive_texts), minlength=len(buckets))
     share = (positives.sum() + 1) / (holders.sum() + 2)
-    in_favour = np.log(_PURITY / share)
-    against = (holders - positives) * np.log((1 - _PURITY) / (1 - share))
+    overall_lift = share * _LIFT + 1 - share
+    in_favour = np.log(_LIFT / overall_lift)
+    against = (positives - holders) * np.log(overall_lift)
     support, credit = np.maximum(positives * in_favour + against, 0), np.zeros(len(buckets))
     for found in positive_texts:
         credit[found] += support[found] / support[found].max(initial=1)

@@ -53,6 +53,19 @@ def test_case_punctuation_and_endings_do_not_hide_a_word(network):
     assert list(scores >= 0.7) == [True, True, False, False]
 
 
+def test_a_word_that_strays_into_clean_texts_counts_only_in_company():
+    def with_strays(seed: int) -> tuple[list[str], list[bool]]:
+        dice, insults = random.Random(seed), [3, 3, 1, *[0] * 7] * 60
+        texts = [reworded(dice, prose(dice, 200), count, INSULTS) for count in insults]
+        return texts, [count > 1 for count in insults]
+
+    (texts, labels), (new_texts, expected) = with_strays(6), with_strays(7)
+
+    flagged = train_cnn(hashed(texts), np.array(labels)).score(pa.array(new_texts)) >= 0.7
+
+    assert list(flagged) == expected
+
+
 def test_a_score_depends_neither_on_neighbours_nor_on_the_step(network, monkeypatch):
     texts = ["", *examples(2, 20)[0], "", "grumbo"]
     alone = [network.score(pa.array([text]))[0] for text in texts]
