@@ -97,9 +97,11 @@ def drop_near_duplicates(
 
     Of rows that agree in id and text, one stays.
     """
-    named = pack(docs, id=F.col(id_col), text=F.col(text_col))
-    dropped = find_near_duplicates(named, settings, id_col="id").where("NOT kept")
-    return unpack(without_match(named, dropped, ["id"]).dropDuplicates(["id", "text"]))
+    found = find_near_duplicates(docs, settings, id_col=id_col, text_col=text_col)
+    dropped = found.where("NOT kept").select(F.col(id_col).alias("id"))
+    # With the text itself as a key, every row would be shuffled with two copies of it.
+    keyed = pack(docs, id=F.col(id_col), text_hash=F.xxhash64(text_col))
+    return unpack(without_match(keyed, dropped, ["id"]).dropDuplicates(["id", "text_hash"]))
 
 
 def _group(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
