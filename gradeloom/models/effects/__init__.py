@@ -14,8 +14,8 @@ from gradeloom.models.effects.families import Family
 from gradeloom.models.effects.joined import fit_by_joins
 from gradeloom.workspace import materialize
 
-# The ids and effects of this many items take 32 MB.
-MAX_BROADCAST_ITEMS = 2_000_000
+# The driver gets 24 bytes per item in every sweep: for this many, 50 MB in the usual twenty sweeps.
+MAX_BROADCAST_ITEMS = 100_000
 
 
 def fit_item_effects(observations: DataFrame, family: Family) -> DataFrame:
@@ -32,16 +32,21 @@ def fit_item_effects(observations: DataFrame, family: Family) -> DataFrame:
             F.sum("trials").alias("trials"),
             F.sum("outcome").alias("outcome"),
         )
+        .sort("item")
         .withColumn("item_id", F.monotonically_increasing_id())
     )
     item_count, link_count = items.agg(F.count("*"), F.sum("people")).first()
     if not item_count:
         return items.withColumn("effect", F.lit(0.0))
+    are_few = item_count <= MAX_BROADCAST_ITEMS
+    if not are_few:
+        # Sorted items are stored so compactly that Spark would broadcast millions of them.
+        items = items.hint("merge")
     links = observations.join(items.select("item", "item_id"), "item").select(
         "person", "item_id", "trials", "outcome"
     )
-    if item_count <= MAX_BROADCAST_ITEMS:
+    if are_few:
         effects = fit_by_broadcast(links, items.select("item_id"), link_count, family)
     else:
-        effects = fit_by_joins(links, items.select("item_id"), family)
+        effects = fit_by_joins(links, link_count, family)
     return items.join(effects, "item_id")

@@ -40,27 +40,39 @@ def pack_block(links: pa.Table) -> pa.Table:
 def pull_items(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, family: Family
 ) -> Iterator[pa.RecordBatch]:
-    """Fit each block's people to the ``shared`` item ids and effects, and weigh what is left.
+    """The ``pull_block`` of each block, given the ``shared`` item ids and effects."""
+    ids, effects = shared.value
+    for block in (block for batch in batches for block in zip(*batch.columns)):
+        item_ids, *links = (cell.values.to_numpy() for cell in block)
+        pull, weight = pull_block(effects[np.searchsorted(ids, item_ids)], *links, family)
+        yield pa.record_batch({"item_id": item_ids, "pull": pull, "weight": weight})
+
+
+def pull_block(
+    effects: np.ndarray,
+    item: np.ndarray,
+    person: np.ndarray,
+    trials: np.ndarray,
+    outcome: np.ndarray,
+    family: Family,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit a block's people to the ``effects`` of its items, and weigh what is left.
 
     An item's ``pull`` is its outcome less the expected one, and its ``weight`` how fast that gap
     closes when the item's effect rises and the people adjust.
     """
-    ids, effects = shared.value
-    for block in (block for batch in batches for block in zip(*batch.columns)):
-        item_ids, item, person, trials, outcome = (cell.values.to_numpy() for cell in block)
-        item_effect = effects[np.searchsorted(ids, item_ids)][item]
-        person_effect = np.zeros(person.max() + 1)
-        for _ in range(_MAX_STEPS):
-            mean = family.mean(person_effect[person] + item_effect, np.exp)
-            pull, weight = outcome - trials * mean, trials * family.variance(mean)
-            stiffness = np.bincount(person, weight) + 1
-            step = (np.bincount(person, pull) - person_effect) / stiffness
-            terms = np.bincount(person, np.abs(outcome) + weight * np.abs(item_effect)) / stiffness
-            if (np.abs(step) <= _SETTLED * (1 + terms + np.abs(person_effect))).all():
-                break
-            person_effect += np.clip(step, -family.max_step, family.max_step)
-        else:
-            raise RuntimeError(f"a person's effect did not settle within {_MAX_STEPS} steps")
-        net_weight = weight * (1 - weight / stiffness[person])
-        sums = {"pull": np.bincount(item, pull), "weight": np.bincount(item, net_weight)}
-        yield pa.record_batch({"item_id": item_ids} | sums)
+    item_effect = effects[item]
+    person_effect = np.zeros(person.max() + 1)
+    for _ in range(_MAX_STEPS):
+        mean = family.mean(person_effect[person] + item_effect, np.exp)
+        pull, weight = outcome - trials * mean, trials * family.variance(mean)
+        stiffness = np.bincount(person, weight) + 1
+        step = (np.bincount(person, pull) - person_effect) / stiffness
+        terms = np.bincount(person, np.abs(outcome) + weight * np.abs(item_effect)) / stiffness
+        if (np.abs(step) <= _SETTLED * (1 + terms + np.abs(person_effect))).all():
+            break
+        person_effect += np.clip(step, -family.max_step, family.max_step)
+    else:
+        raise RuntimeError(f"a person's effect did not settle within {_MAX_STEPS} steps")
+    net_weight = weight * (1 - weight / stiffness[person])
+    return np.bincount(item, pull), np.bincount(item, net_weight)

@@ -1,74 +1,103 @@
-"""Sweeps that keep all effects in a table, for any number of people and items.
+"""Sweeps that keep the items' effects in a table, for any number of people and items.
 
-A sweep takes a Newton step for all people at once and then for all items, each a join and a sum.
-Every effect carries its recent ``results`` and ``steps``, newest first, to be blended.
+People lie in blocks with their observations, and items in shards with their recent results. Both
+stay where they are. A sweep shuffles only the effects that each block asks of each shard and the
+pulls that it sends back, and the driver gets one row that measures the step.
 """
 
-from pyspark.sql import DataFrame, Row
+import math
+from functools import partial, reduce
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gradeloom.functions.numbers import clip_magnitude
-from gradeloom.models.effects.acceleration import MEMORY, Blender, is_settled
+from gradeloom.models.effects import shards
+from gradeloom.models.effects.acceleration import Blender, is_settled
 from gradeloom.models.effects.families import Family
-from gradeloom.operators.joins import look_up
+from gradeloom.sizing import cores
 from gradeloom.workspace import materialize, release
 
-_PERSON, _ITEM = "person_id", "item_id"
+# About how many observations a block holds, and how many blocks a task takes in turn.
+LINKS_PER_BLOCK = 250_000
+_BLOCKS_PER_TASK = 8
+
+# A shard is a run of so many item ids. A place in it has to fit a SMALLINT.
+ITEMS_PER_SHARD = 2**15
+
+
+def fit_by_joins(links: DataFrame, link_count: int, family: Family) -> DataFrame:
+    """The ``effect`` of each ``item_id``. The ids should come in long runs without gaps."""
+    spark, size = links.sparkSession, ITEMS_PER_SHARD
+    block_count = math.ceil(link_count / LINKS_PER_BLOCK)
+    width = min(block_count, max(cores(spark), block_count // _BLOCKS_PER_TASK))
+    held = []
+
+    def hold(table: DataFrame, key: str) -> DataFrame:
+        # Spark remembers how a cache is partitioned, and rebuilds a lost part from the stored copy.
+        held.append(table.repartition(width, key).persist(StorageLevel.DISK_ONLY))
+        return held[-1]
 
+    def meet(one: DataFrame, other: DataFrame, key: str):
+        # Naming the columns anew tells them from those that ``one`` was computed from.
+        return one.groupBy(key).cogroup(other.toDF(*other.columns).groupBy(key))
 
-def fit_by_joins(links: DataFrame, items: DataFrame, family: Family) -> DataFrame:
-    """The ``effect`` of each ``item_id``."""
-    names = materialize(
-        links.select("person").distinct().withColumn(_PERSON, F.monotonically_increasing_id())
+    packed = materialize(_pack_blocks(links, block_count))
+    asked = packed.select("block", "item_ids").mapInArrow(
+        partial(shards.list_routes, size=size), shards.ROUTE_SCHEMA
     )
-    links = materialize(links.join(names, "person").drop("person"))
-    start = {"effect": F.lit(0.0), "results": F.array(), "steps": F.array()}
-    people, items = (ids.toDF("id").withColumns(start) for ids in (names.select(_PERSON), items))
-    blender, superseded = Blender(), []
-    while True:
-        moved_people = _step(links, _PERSON, people, items, family)
-        moved_items = _step(links, _ITEM, items, moved_people, family)
-        state = materialize(moved_people.unionByName(moved_items))
-        release(*superseded)
-        superseded = [state]
-        longest_step, largest_effect, *dots = _measure(state, blender.depth)
-        if is_settled(longest_step, largest_effect):
-            return state.where(F.col("side") == _ITEM).select(F.col("id").alias(_ITEM), "effect")
-        blend = sum(share * F.get("results", n) for n, share in enumerate(blender.weigh(dots)))
-        state = state.withColumn("effect", blend)
-        people, items = (state.where(F.col("side") == side) for side in (_PERSON, _ITEM))
-
-
-def _step(
-    links: DataFrame, side: str, own: DataFrame, other: DataFrame, family: Family
-) -> DataFrame:
-    """Move every effect of one side by a Newton step, the other side standing still."""
-    other_side = _ITEM if side == _PERSON else _PERSON
-    own = own.withColumnRenamed("id", side)
-    effect, trials = F.col("effect"), F.col("trials")
-    mean = family.mean(effect + F.col("other_effect"), F.exp)
-    step = clip_magnitude((F.col("pull") - effect) / (F.col("weight") + 1), family.max_step)
+    try:
+        blocks, routes = hold(packed, "block"), hold(asked, "shard")
+        blocks.count()
+        routes.count()
+        recent = spark.createDataFrame([], shards.STATE_SCHEMA).limit(0)
+        blender, history, shares, sweep = Blender(), [], {}, 0
+        while True:
+            effects = meet(routes, recent, "shard").applyInArrow(
+                shards.sender(shares), shards.EFFECT_SCHEMA
+            )
+            pulls = meet(effects.repartition(width, "block"), blocks, "block").applyInArrow(
+                shards.puller(family, size), shards.PULL_SCHEMA
+            )
+            moved = meet(pulls.repartition(width, "shard"), recent, "shard").applyInArrow(
+                shards.mover(family, shares, sweep), shards.STATE_SCHEMA
+            )
+            stored = materialize(moved)
+            state = hold(stored, "shard")
+            longest_step, largest_effect, *dots = _measure(state, blender.depth)
+            if is_settled(longest_step, largest_effect):
+                break
+            shares = {sweep - age: share for age, share in enumerate(blender.weigh(dots))}
+            history.insert(0, (state, stored))
+            while len(history) > len(shares):
+                cache, copy = history.pop()
+                cache.unpersist()
+                release(copy)
+            recent = reduce(DataFrame.unionByName, (cache for cache, _ in history))
+            sweep += 1
+    finally:
+        for cache in held:
+            cache.unpersist()
+    release(packed, *(copy for _, copy in history))
+    return stored.select("shard", F.posexplode("result").alias("place", "effect")).select(
+        (F.col("shard") * size + F.col("place")).alias("item_id"), "effect"
+    )
+
+
+def _pack_blocks(links: DataFrame, block_count: int) -> DataFrame:
+    """Cut the people into even blocks in the order of their first item.
+
+    That keeps classmates together, so an item is asked for by fewer blocks.
+    """
     return (
-        look_up(links, other.select("id", "effect").toDF(other_side, "other_effect"), [other_side])
-        .join(own, side)
-        .groupBy(side)
-        .agg(
-            F.sum(F.col("outcome") - trials * mean).alias("pull"),
-            F.sum(trials * family.variance(mean)).alias("weight"),
-        )
-        .join(own, side)
-        .select(
-            F.lit(side).alias("side"),
-            F.col(side).alias("id"),
-            (effect + step).alias("effect"),
-            F.slice(F.concat(F.array(effect + step), "results"), 1, MEMORY).alias("results"),
-            F.slice(F.concat(F.array(step), "steps"), 1, MEMORY).alias("steps"),
-        )
+        links.withColumn("first_item", F.min("item_id").over(Window.partitionBy("person")))
+        .repartitionByRange(block_count, "first_item", "person")
+        .select(F.spark_partition_id().alias("block"), *links.columns)
+        .mapInArrow(shards.pack_partition, shards.NUMBERED_BLOCK_SCHEMA)
     )
 
 
 def _measure(state: DataFrame, depth: int) -> Row:
     """The last sweep's longest step and largest effect, and its dot products with recent steps."""
-    step = F.get("steps", 0)
-    dots = (F.sum(step * F.get("steps", n)) for n in range(depth))
-    return state.agg(F.max(F.abs(step)), F.max(F.abs("effect")), *dots).first()
+    dots = (F.sum(F.get("dots", n)) for n in range(depth))
+    return state.agg(F.max("longest_step"), F.max("largest_effect"), *dots).first()

@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gradeloom.models.effects import broadcast
+from gradeloom.models.effects import broadcast, fit_item_effects, joined
+from gradeloom.models.effects.families import LEAST_SQUARES
 from gradeloom.plans import modelling
 from gradeloom.policy import QUESTIONS
 from tests.support.example_course import example_course
@@ -84,6 +85,41 @@ def test_leniency_equals_the_dense_ridge_solution(spark, odd_dir):
         assert fitted[course]["adjusted_mean"] == pytest.approx(adjusted[course], abs=1e-9)
 
 
+def test_the_effects_of_many_items_are_never_collected(spark, monkeypatch):
+    observations = spark.range(150_000).selectExpr(
+        "id AS person", "id AS item", "1 AS trials", "id % 7 AS outcome"
+    )
+    collected = []
+
+    def counting(fetch):
+        def fetch_and_count(table):
+            collected.append(len(fetched := fetch(table)))
+            return fetched
+
+        return fetch_and_count
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(observations), name, counting(getattr(type(observations), name)))
+
+    fitted = fit_item_effects(observations, LEAST_SQUARES)
+
+    assert max(collected) == 1
+    # A lone observation is split evenly among its person, its item and the residual.
+    effects = fitted.sort("item").toArrow()["effect"].to_numpy()
+    np.testing.assert_allclose(effects, np.arange(150_000) % 7 / 3, rtol=0, atol=1e-9)
+
+
+def test_many_blocks_and_shards_give_the_dense_solution(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("gradeloom.models.effects.MAX_BROADCAST_ITEMS", 0)
+    monkeypatch.setattr(joined, "LINKS_PER_BLOCK", 5)
+    monkeypatch.setattr(joined, "ITEMS_PER_SHARD", 2)
+
+    fitted = rows(modelling.course_leniency(spark, odd_dir))
+
+    _, expected = ridge_solution(odd_dir)
+    assert dict(pick(fitted, "course_id", "adjusted_mean")) == pytest.approx(expected, abs=1e-9)
+
+
 def test_leniency_settles_despite_an_absurd_grade(spark, tmp_path):
     records = odd_records()
     student = next(row for row in records["gradebook"] if row.get("user_id"))
