@@ -51,7 +51,7 @@ def stream_attempt_ingest(
         )
         stored.append(typed, batch_id)
 
-    attempts = tables.stream("quiz_attempts", files_per_batch)
+    attempts = tables.stream("quiz_attempts", files_per_batch, sorts_rows=True)
     catch_up(attempts.select(GRADED_COLUMNS), append_new, path)
     return stored.read().drop("reason", "raw")
 

@@ -115,6 +115,34 @@ def test_a_flood_of_copies_is_stored_once_and_a_bad_row_keeps_its_text(spark, tm
     assert set_aside["raw"] == {"score_raw": "n/a", "submitted_raw": bad["submitted_raw"]}
 
 
+def test_a_longer_backlog_is_ingested_by_more_tasks_and_not_by_larger_ones(
+    spark, tmp_path, monkeypatch
+):
+    first, per_file, files = example_course()["quiz_attempts"][0], 50, 12
+    for course in range(files):
+        attempts = [first | {"course_id": course, "row_no": n} for n in range(per_file)]
+        add_file(tmp_path, "quiz_attempts", attempts)
+    size = min(file.stat().st_size for file in tmp_path.glob("quiz_attempts.parquet/*"))
+    monkeypatch.setattr(sizing, "HELD_BYTES_PER_TASK", size, raising=False)
+    task_rows, widths, catch_up = [], [], ingest.catch_up
+
+    def watch_batches(stream, handle, path):
+        def measure_and_handle(batch, batch_id):
+            tasks = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            task_rows.extend(task["count"] for task in rows(tasks))
+            widths.append(sizing.shuffle_width(batch.sparkSession))
+            handle(batch, batch_id)
+
+        catch_up(stream, measure_and_handle, path)
+
+    monkeypatch.setattr(ingest, "catch_up", watch_batches)
+
+    typed = rows(ingest.stream_attempt_ingest(spark, str(tmp_path), out_dir=tmp_path / "out"))
+
+    assert (max(task_rows), widths) == (per_file, [files])
+    assert_same_rows(typed, defined(str(tmp_path), "stream_attempt_ingest"))
+
+
 def test_a_late_row_joins_two_sessions_across_gaps_of_exactly_the_limit(spark, tmp_path):
     def attempts(*times: str) -> list[dict]:
         first = example_course()["quiz_attempts"][0]
